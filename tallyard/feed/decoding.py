@@ -7,12 +7,21 @@ over gets a second, slower look, which tells a bad entry from its good neighbour
 Input frames have ``line_id``, ``file_name`` and ``line``, and may be streams. Nothing shuffles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.feed.format import DEFAULT_NAMESPACE, EVENT_PARTS, EVENT_TYPES, event_body
+from tallyard.feed.format import (
+    COLUMN_TYPES,
+    DEFAULT_NAMESPACE,
+    EVENT_TYPES,
+    RESOURCE_KEYS,
+    attribute_key,
+    event_body,
+)
+from tallyard.functions.evaluation import computed_once
 from tallyard.functions.json_text import is_flawless, is_object, parse_object
 
 _WHITE_SPACE = " \t\n\r\f\v"
@@ -22,13 +31,20 @@ _ENTRY_FIELDS = "id string, timestamp bigint, message string"
 _BATCH_FIELDS = f"{_HEADER_FIELDS}, logEvents array<struct<{_ENTRY_FIELDS}>>"
 
 
-def _fenced(**columns: Column) -> Column:
-    """Emit columns through a generator, so that later filters on them stay above it.
+def _text_fields(keys: Iterable[str]) -> str:
+    fields = ", ".join(f"`{key}` string" for key in keys)
+    return f"struct<{fields}>"
 
-    Catalyst pushes a filter below a plain projection by copying the projected expression into
-    it, which would parse the same JSON once for every mention.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+# Which of an event's objects to decode, and into what. A map holds every key. A struct holds only
+# the keys that the tables use, and is much cheaper to build and to look into.
+Parts = Mapping[str, str]
+ALL_PARTS: Parts = dict.fromkeys(("attributes", "scope", "resource"), "map<string, string>")
+FACT_PARTS: Parts = {
+    "attributes": _text_fields(attribute_key(c) for c in COLUMN_TYPES if c not in RESOURCE_KEYS)
+}
+SESSION_PARTS: Parts = {**FACT_PARTS, "resource": _text_fields(RESOURCE_KEYS.values())}
+BODY_ONLY: Parts = {}
 
 
 def _salvaged_batch(line: Column) -> Column:
@@ -50,14 +66,19 @@ def _salvaged_batch(line: Column) -> Column:
     return F.when(is_flawless(as_text), batch)
 
 
+@cache
+def _batch() -> Column:
+    parsed = F.col("parsed")
+    return F.when(is_flawless(parsed), parsed["value"]).otherwise(_salvaged_batch(F.col("line")))
+
+
 def _decode_lines(lines: DataFrame) -> DataFrame:
     """Keep the non-blank lines and add ``batch``, which is null for a malformed one."""
-    line, parsed = F.col("line"), F.col("parsed")
-    batch = F.when(is_flawless(parsed), parsed["value"]).otherwise(_salvaged_batch(line))
+    line = F.col("line")
     return (
         lines.where(line.startswith("{") | line.rlike(r"\S"))
         .withColumn("parsed", parse_object(line, _BATCH_FIELDS))
-        .select("line_id", "file_name", "line", _fenced(batch=batch))
+        .select("line_id", "file_name", "line", _batch().alias("batch"))
     )
 
 
@@ -76,63 +97,84 @@ def describe_batches(lines: DataFrame) -> DataFrame:
     )
 
 
-def decode_entries(
-    lines: DataFrame, parts: Sequence[str] = EVENT_PARTS, namespace: str = DEFAULT_NAMESPACE
-) -> DataFrame:
-    """One row per log entry, plus one with ``entry_pos`` -1 for each line without entries.
-
-    Each row is an event (``is_event``), a failure (``failure`` is ``line``, ``entry`` or
-    ``message``), or neither when there was nothing to decode. ``raw_text`` is the message, or
-    the malformed line. ``target_table`` is the fact table that the event's body routes it to.
-
-    ``parts`` names the objects to keep, each as a map in which an absent key differs from a
-    null value. Leaving out those that a job does not use saves building their maps.
-    """
-    batch, entry, parsed = F.col("batch"), F.col("entry"), F.col("parsed")
-    bad_line, message, event = F.col("bad_line"), entry["message"], parsed["value"]
-    fields = ", ".join(["body string", *(f"{part} map<string, string>" for part in parts)])
+@cache
+def _null_attributes() -> Column:
+    """The attribute keys that hold null. Few messages have the word, so few are parsed again."""
+    message = F.col("message")
+    attributes = parse_object(message, "attributes map<string, string>")["value"]["attributes"]
+    keys = F.map_keys(F.map_filter(attributes, lambda _, text: text.isNull()))
+    return F.coalesce(F.when(message.rlike("null"), keys), F.array())
 
-    decoded = (
-        _decode_lines(lines)
-        .select("line_id", "file_name", "batch", F.when(batch.isNull(), F.col("line")).alias("bad_line"))
-        .select("*", F.posexplode_outer(batch["logEvents"]).alias("position", "entry"))
-        .withColumn("parsed", parse_object(message, fields))
-        .select(
-            "*",
-            _fenced(
-                is_event=is_flawless(parsed) | is_object(message),
-                body=event["body"],
-                **{part: F.coalesce(event[part], F.create_map()) for part in parts},
-            ),
-        )
-    )
 
-    is_event, body = F.col("is_event"), F.when(F.col("is_event"), F.col("body"))
+@cache
+def _entry_columns(namespace: str) -> tuple[Column | str, ...]:
+    message, bad_line, is_event = F.col("message"), F.col("bad_line"), F.col("is_event")
     failure = (
         F.when(bad_line.isNotNull(), "line")
-        .when(F.col("position").isNotNull() & entry.isNull(), "entry")
+        .when(F.col("bad_entry"), "entry")
         .when(~is_event & (message != ""), "message")
     )
+    body = F.when(is_event, F.col("body"))
     has_body = body.isNotNull() | F.array_contains(F.json_object_keys(message), "body")
     routes = [F.when(body == event_body(table, namespace), table) for table in EVENT_TYPES]
-    return decoded.select(
+    return (
         "line_id",
-        F.coalesce("position", F.lit(-1)).alias("entry_pos"),
+        "entry_pos",
         "file_name",
-        entry["id"].alias("entry_id"),
-        entry["timestamp"].alias("entry_ms"),
+        "entry_id",
+        "entry_ms",
         "is_event",
         failure.alias("failure"),
         F.coalesce(bad_line, message).alias("raw_text"),
         (is_event & has_body).alias("has_body"),
         body.alias("body"),
         F.coalesce(*routes).alias("target_table"),
-        *parts,
+    )
+
+
+def decode_entries(
+    lines: DataFrame, parts: Parts = ALL_PARTS, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """One row per log entry, plus one with ``entry_pos`` -1 for each line without entries.
+
+    Each row is an event (``is_event``), a failure (``failure`` is ``line``, ``entry`` or
+    ``message``), or neither when there was nothing to decode. ``raw_text`` is the message, or
+    the malformed line. ``target_table`` is the fact table that the event's body routes it to.
+
+    Each of ``parts`` becomes a column of text values, which is null if the event has no such
+    object. ``null_attributes`` tells the attributes that hold null from those that are absent.
+    """
+    entries = (
+        _decode_lines(lines)
+        .selectExpr("line_id", "file_name", "batch", "if(batch IS NULL, line, NULL) AS bad_line")
+        .select("*", F.posexplode_outer("batch.logEvents").alias("position", "entry"))
+        .selectExpr(
+            "line_id",
+            "coalesce(position, -1) AS entry_pos",
+            "file_name",
+            "entry.id AS entry_id",
+            "entry.timestamp AS entry_ms",
+            "entry.message",
+            "bad_line",
+            "position IS NOT NULL AND entry IS NULL AS bad_entry",
+        )
+    )
+
+    message, parsed = F.col("message"), F.col("parsed")
+    fields = {"body": "string", **parts}
+    decoded = {name: parsed["value"][name] for name in fields}
+    if "attributes" in parts:
+        decoded["null_attributes"] = _null_attributes()
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())
+    return (
+        entries.withColumn("parsed", parse_object(message, schema))
+        .select("*", computed_once(is_event=is_flawless(parsed) | is_object(message), **decoded))
+        .select(*_entry_columns(namespace), *(name for name in decoded if name != "body"))
     )
 
 
 def decode_events(
-    lines: DataFrame, parts: Sequence[str] = EVENT_PARTS, namespace: str = DEFAULT_NAMESPACE
+    lines: DataFrame, parts: Parts = ALL_PARTS, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """The rows of :func:`decode_entries` that are events."""
     return decode_entries(lines, parts, namespace).where("is_event")
@@ -145,11 +187,15 @@ def parse_errors(entries: DataFrame) -> DataFrame:
     )
 
 
+def opens_batch() -> Column:
+    """Whether a row of :func:`decode_entries` is the first of a well-formed batch."""
+    return (F.col("entry_pos") <= 0) & ~F.col("failure").eqNullSafe("line")
+
+
 def parse_stats(entries: DataFrame) -> DataFrame:
     """Count batches, events and failures in one row."""
-    opens_batch = (F.col("entry_pos") <= 0) & ~F.col("failure").eqNullSafe("line")
     return entries.agg(
-        F.count_if(opens_batch).alias("batches_parsed"),
+        F.count_if(opens_batch()).alias("batches_parsed"),
         F.count_if("is_event").alias("events_parsed"),
         F.count("failure").alias("parse_errors"),
     )

@@ -1,18 +1,15 @@
 """Turn the text attributes of decoded events into typed columns."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.feed.format import RESOURCE_KEYS, VALUES_IF_ABSENT, attribute_key
+from tallyard.feed.format import COLUMN_TYPES, RESOURCE_KEYS, VALUES_IF_ABSENT, attribute_key
 from tallyard.functions.dates import is_standard_timestamp, parse_timestamp
 from tallyard.functions.values import parse_finite, parse_flag, parse_int
 from tallyard.tables import FACT_TABLES, SESSION_DETAILS
 
-# A column that several tables share has the same type and meaning in all of them.
-COLUMN_TYPES = {
-    name: sql_type for spec in FACT_TABLES.values() for name, sql_type in spec.columns.items()
-} | dict.fromkeys(SESSION_DETAILS, "string")
-
 _PARSERS = {
     "string": lambda text: text,
     "int": parse_int,
@@ -22,15 +19,27 @@ _PARSERS = {
 }
 
 
+@cache
+def attribute(key: str) -> Column:
+    """The text of one of an event's attributes. Null if it is absent or holds null."""
+    return F.col("attributes")[key]
+
+
+@cache
+def has_attribute(key: str) -> Column:
+    """Whether an event has an attribute, even one that holds null."""
+    return attribute(key).isNotNull() | F.array_contains("null_attributes", key)
+
+
+@cache
 def typed_column(name: str) -> Column:
     """A fact or session column, read from an event's attributes or resource."""
     if name in RESOURCE_KEYS:
         return F.col("resource")[RESOURCE_KEYS[name]].alias(name)
     key = attribute_key(name)
-    value = _PARSERS[COLUMN_TYPES[name]](F.col("attributes")[key])
+    value = _PARSERS[COLUMN_TYPES[name]](attribute(key))
     if name in VALUES_IF_ABSENT:
-        present = F.map_contains_key("attributes", key)
-        value = F.when(present, value).otherwise(VALUES_IF_ABSENT[name])
+        value = F.when(has_attribute(key), value).otherwise(VALUES_IF_ABSENT[name])
     return value.alias(name)
 
 
@@ -48,7 +57,7 @@ def extract_session_info(events: DataFrame) -> DataFrame:
 
 def extract_event_times(events: DataFrame) -> DataFrame:
     """Each event's timestamp text, the instant it names and whether it has the standard form."""
-    text = F.col("attributes")[attribute_key("timestamp")]
+    text = attribute(attribute_key("timestamp"))
     return events.select(
         "line_id",
         "entry_pos",

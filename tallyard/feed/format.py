@@ -1,5 +1,7 @@
 """The wire format of the usage feed: event types, attribute keys and their rules."""
 
+from tallyard.tables import FACT_TABLES, SESSION_DETAILS
+
 # An event's body is "<namespace>.<event type>".
 DEFAULT_NAMESPACE = "assistant"
 
@@ -12,8 +14,10 @@ EVENT_TYPES = {
     "api_errors": "api_error",
 }
 
-# The flat objects of an event, beside its body.
-EVENT_PARTS = ("attributes", "scope", "resource")
+# Every column that is read from events. One that tables share means the same in all of them.
+COLUMN_TYPES = {
+    name: sql_type for spec in FACT_TABLES.values() for name, sql_type in spec.columns.items()
+} | dict.fromkeys(SESSION_DETAILS, "string")
 
 # The attribute behind each column whose key is not simply the column's name.
 ATTRIBUTE_KEYS = {

@@ -5,29 +5,30 @@ Parsing JSON is by far the most expensive step of a load, and a load has many ou
 selection from those records. Raw text is kept only for what is set aside.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.feed.decoding import decode_entries
-from tallyard.feed.extraction import COLUMN_TYPES, typed_column
-from tallyard.feed.format import DEFAULT_NAMESPACE
-from tallyard.feed.sessions import SESSION_PARTS, build_sessions
-from tallyard.feed.validation import with_errors, with_warnings
+from tallyard.feed.decoding import SESSION_PARTS, decode_entries
+from tallyard.feed.extraction import typed_column
+from tallyard.feed.format import COLUMN_TYPES, DEFAULT_NAMESPACE
+from tallyard.feed.sessions import build_sessions
+from tallyard.feed.validation import (
+    codes_that_apply,
+    required_by_table,
+    with_errors,
+    with_warnings,
+)
+from tallyard.functions.evaluation import computed_once
 from tallyard.tables import FACT_TABLES, QUARANTINE, SESSIONS
 
 
+@cache
 def _broken_constraints() -> Column:
     """``null_<column>``, in order, for each null that the record's fact table forbids."""
-    requiring: dict[str, list[str]] = {}
-    for table, spec in FACT_TABLES.items():
-        for column in spec.required:
-            requiring.setdefault(column, []).append(table)
-    table = F.col("target_table")
-    codes = [
-        F.when(F.isnull(column) & table.isin(requiring[column]), f"null_{column}")
-        for column in sorted(requiring)
-    ]
-    return F.array_compact(F.array(*codes))
+    required = required_by_table({table: spec.required for table, spec in FACT_TABLES.items()})
+    return codes_that_apply({f"null_{name}": F.isnull(name) & required[name] for name in required})
 
 
 def screen_entries(entries: DataFrame, keep_invalid: bool = False) -> DataFrame:
@@ -47,7 +48,7 @@ def screen_entries(entries: DataFrame, keep_invalid: bool = False) -> DataFrame:
         .otherwise(broken)
     )
     return (
-        typed.withColumn("broken", _broken_constraints())
+        typed.select("*", computed_once(broken=_broken_constraints()))
         .withColumns({"stage": stage, "reasons": reasons})
         .drop("broken")
     )
@@ -59,7 +60,8 @@ def screen_lines(
     """Decode and screen log lines, keeping only what a load needs."""
     records = screen_entries(decode_entries(lines, SESSION_PARTS, namespace), keep_invalid)
     raw_text = F.when(F.col("stage").isNotNull(), F.col("raw_text"))
-    return records.withColumn("raw_text", raw_text).drop("entry_ms", "has_body", *SESSION_PARTS)
+    used_up = ("entry_ms", "has_body", "null_attributes", *SESSION_PARTS)
+    return records.withColumn("raw_text", raw_text).drop(*used_up)
 
 
 def fact_rows(records: DataFrame, table: str) -> DataFrame:

@@ -12,9 +12,6 @@ from tallyard.feed.extraction import extract_session_info
 from tallyard.feed.validation import valid_events
 from tallyard.tables import SESSION_DETAILS
 
-# The parts of an event that sessions are built from.
-SESSION_PARTS = ("attributes", "resource")
-
 
 def _nulls_last(name: str) -> tuple[Column, Column]:
     return F.isnull(name).alias(f"no_{name}"), F.col(name)

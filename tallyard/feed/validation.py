@@ -3,9 +3,13 @@
 An error makes an event invalid. A warning marks a suspicious value and changes nothing.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.feed.extraction import attribute, has_attribute
 from tallyard.feed.format import (
     COUNT_KEYS,
     EXPECTED_VALUES,
@@ -14,61 +18,75 @@ from tallyard.feed.format import (
     attribute_key,
 )
 from tallyard.functions.dates import is_standard_timestamp
+from tallyard.functions.evaluation import computed_once
 from tallyard.functions.values import is_negative_number, is_number
 
 
-def _codes(prefix: str, keys: Column) -> Column:
-    return F.transform(keys, lambda key: F.concat(F.lit(prefix), key))
-
-
-def _missing_keys() -> Column:
-    """Required keys that are absent. A key with a null value is present."""
-    table = F.col("target_table")
-    required = [F.when(table == name, F.lit(list(keys))) for name, keys in REQUIRED_KEYS.items()]
-    return F.array_except(F.coalesce(*required, F.array()), F.map_keys("attributes"))
-
-
-def _non_numeric_keys() -> Column:
-    """Numeric keys that are present and hold something other than a number."""
-    return F.map_keys(
-        F.map_filter("attributes", lambda key, text: key.isin(*NUMERIC_KEYS) & ~is_number(text))
-    )
-
-
-def _warning(key: Column, text: Column) -> Column:
-    """The warning that one attribute earns, or null."""
-    odd_time = (key == attribute_key("timestamp")) & (text != "") & ~is_standard_timestamp(text)
-    warning = F.when(odd_time, "nonstandard_timestamp").when(
-        key.isin(*COUNT_KEYS) & is_negative_number(text), "negative_value"
-    )
-    for name, expected in EXPECTED_VALUES.items():
-        unexpected = text.isNull() | ~text.isin(*expected)
-        warning = warning.when((key == name) & unexpected, "unexpected_value")
-    return warning
+def codes_that_apply(conditions: Mapping[str, Column]) -> Column:
+    """The sorted array of the codes whose conditions are true."""
+    codes = [F.when(conditions[code], code) for code in sorted(conditions)]
+    return F.array_compact(F.array(*codes))
+
+
+def required_by_table(names_by_table: Mapping[str, tuple[str, ...]]) -> dict[str, Column]:
+    """For each name that some table requires, whether an event is routed to such a table."""
+    tables_by_name: dict[str, list[str]] = {}
+    for table, names in names_by_table.items():
+        for name in names:
+            tables_by_name.setdefault(name, []).append(table)
+    return {name: F.col("target_table").isin(tables) for name, tables in tables_by_name.items()}
+
+
+@cache
+def _errors() -> Column:
+    missing = {
+        f"missing_{key}": ~has_attribute(key) & required
+        for key, required in required_by_table(REQUIRED_KEYS).items()
+    }
+    invalid = {
+        f"invalid_{key}": has_attribute(key) & ~is_number(attribute(key)) for key in NUMERIC_KEYS
+    }
+    codes = codes_that_apply(missing | invalid)
+    return F.when(F.col("has_body"), codes).otherwise(F.lit(["missing_body"]))
+
+
+@cache
+def _warnings() -> Column:
+    time_key = attribute_key("timestamp")
+    time = attribute(time_key)
+    rules = [
+        (time_key, "nonstandard_timestamp", (time != "") & ~is_standard_timestamp(time)),
+        *((key, "negative_value", is_negative_number(attribute(key))) for key in COUNT_KEYS),
+    ]
+    for key, values in EXPECTED_VALUES.items():
+        is_expected = attribute(key).isin(*values).eqNullSafe(True)
+        rules.append((key, "unexpected_value", has_attribute(key) & ~is_expected))
+
+    def finding(key: str, warning: str) -> Column:
+        return F.struct(
+            F.lit(key).alias("attribute"),
+            F.lit(warning).alias("warning"),
+            attribute(key).alias("raw_value"),
+        )
+
+    findings = F.array(*(F.when(applies, finding(key, name)) for key, name, applies in rules))
+    return F.when(F.col("has_body"), F.array_compact(findings)).otherwise(F.array())
 
 
 def with_errors(events: DataFrame) -> DataFrame:
     """Add ``errors``, the sorted error codes, and ``is_valid``.
 
-    An event without a body key gets ``missing_body`` and no further checks.
+    A required key that is absent gives ``missing_<key>``; one that holds null is present. A
+    numeric key that holds anything but a number gives ``invalid_<key>``. An event without a
+    body key gets ``missing_body`` and no further checks.
     """
-    codes = F.concat(_codes("invalid_", _non_numeric_keys()), _codes("missing_", _missing_keys()))
-    errors = F.when(F.col("has_body"), F.sort_array(codes)).otherwise(F.lit(["missing_body"]))
-    return events.withColumn("errors", errors).withColumn("is_valid", F.size("errors") == 0)
+    checked = events.select("*", computed_once(errors=_errors()))
+    return checked.withColumn("is_valid", F.size("errors") == 0)
 
 
 def with_warnings(events: DataFrame) -> DataFrame:
     """Add ``warnings``, an array of ``struct<attribute, warning, raw_value>``."""
-    checked = F.transform(
-        F.map_entries("attributes"),
-        lambda pair: F.struct(
-            pair["key"].alias("attribute"),
-            _warning(pair["key"], pair["value"]).alias("warning"),
-            pair["value"].alias("raw_value"),
-        ),
-    )
-    warnings = F.filter(checked, lambda check: check["warning"].isNotNull())
-    return events.withColumn("warnings", F.when(F.col("has_body"), warnings).otherwise(F.array()))
+    return events.withColumn("warnings", _warnings())
 
 
 def valid_events(events: DataFrame) -> DataFrame:

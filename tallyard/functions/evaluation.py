@@ -1,0 +1,13 @@
+"""Control over how often Spark evaluates an expensive expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(**columns: Column) -> Column:
+    """Emit columns through a generator, so that later filters on them stay above it.
+
+    Catalyst pushes a filter below a plain projection by copying the projected expression into
+    it, which would parse the same JSON or run the same checks once for every mention.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

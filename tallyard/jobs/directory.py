@@ -1,43 +1,39 @@
-"""Keep the employee directory in step with the staff roster."""
+"""Keep the employee directory in step with the staff roster.
+
+Both jobs replace ``roster_quarantine`` with the records that they could not use.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.concurrency import run_together
-from tallyard.feed.roster import (
-    accepted_employees,
-    merge_employees,
-    rejected_records,
-    screen_roster,
-)
+from tallyard.feed import roster
 from tallyard.sources.lines import read_lines
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import new_load_id
 from tallyard.sources.warehouse import Warehouse
 
 
-def _apply_roster(spark: SparkSession, roster_path: str, target: str, store):
-    """Screen a roster, quarantine its rejects and hand the employees to ``store``."""
-    warehouse = Warehouse(spark, target)
-    with Scratch(spark) as scratch:
-        roster = scratch.table(screen_roster(read_lines(spark, roster_path)))
-        writes = {
-            "employees": lambda: store(warehouse.table("employees"), accepted_employees(roster)),
-            "rejects": lambda: warehouse.table("roster_quarantine").replace(
-                rejected_records(roster)
-            ),
-        }
-        return run_together(spark, writes)["employees"]
+@contextmanager
+def _roster_employees(warehouse: Warehouse, roster_path: str) -> Iterator[DataFrame]:
+    with Scratch(warehouse.spark) as scratch:
+        screened = scratch.table(roster.screen_roster(read_lines(warehouse.spark, roster_path)))
+        warehouse.table("roster_quarantine").replace(roster.rejected_records(screened))
+        yield roster.accepted_employees(screened)
 
 
 def replace_employees(spark: SparkSession, roster_path: str, target: str) -> int:
     """Replace the directory with the roster's sound records and return their number."""
-    return _apply_roster(spark, roster_path, target, lambda table, rows: table.replace(rows))
+    warehouse = Warehouse(spark, target)
+    with _roster_employees(warehouse, roster_path) as incoming:
+        return warehouse.table("employees").replace(incoming)
 
 
 def upsert_employees(spark: SparkSession, roster_path: str, target: str) -> DataFrame:
     """Merge the roster into the directory. Returns the new directory with ``merge_action``."""
-
-    def merge(table, incoming: DataFrame) -> DataFrame:
-        return table.rewrite(new_load_id(), lambda stored: merge_employees(stored, incoming))
-
-    return _apply_roster(spark, roster_path, target, merge)
+    warehouse = Warehouse(spark, target)
+    with _roster_employees(warehouse, roster_path) as incoming:
+        return warehouse.table("employees").rewrite(
+            new_load_id(), lambda stored: roster.merge_employees(stored, incoming)
+        )

@@ -1,71 +1,79 @@
-"""What a load found in its delivery, as rows of the ``load_metrics`` table."""
+"""What a load found in its delivery, as rows of the ``load_metrics`` table.
+
+The sections are ``parse``, ``validation``, ``error`` (per code), ``event_type`` (per body),
+``rejected`` and ``from_invalid`` (per table), and ``integrity``.
+"""
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.feed.constraints import orphan_sessions
-from tallyard.feed.decoding import event_type_counts, parse_stats
-from tallyard.feed.validation import errors_by_type, validation_summary
-from tallyard.operators.joins import union_all
+from tallyard.feed.decoding import opens_batch
 
 logger = logging.getLogger(__name__)
 
-
-def _section(counts: DataFrame, section: str) -> DataFrame:
-    """Label a frame of name and count."""
-    return counts.toDF("name", "value").withColumn("section", F.lit(section))
-
-
-def _one_per_column(totals: DataFrame, section: str) -> DataFrame:
-    return _section(totals.unpivot([], None, "name", "value"), section)
+# What `n` records of one kind add to the counters, as (section, name, value).
+_LOG_COUNTERS = """
+    concat(
+        array(
+            ('parse', 'batches_parsed', if(opens_batch, n, 0)),
+            ('parse', 'events_parsed', if(is_event, n, 0)),
+            ('parse', 'parse_errors', if(failure IS NOT NULL, n, 0)),
+            ('validation', 'valid_records', if(is_event AND is_valid, n, 0)),
+            ('validation', 'invalid_records', if(is_event AND NOT is_valid, n, 0)),
+            ('validation', 'warnings_count', if(is_event, warnings, 0)),
+            ('event_type', if(is_event, coalesce(body, ''), NULL), bigint(n)),
+            ('rejected', string(target_table), if(stage IS NOT NULL, n, 0)),
+            ('from_invalid', string(target_table), if(stage IS NULL AND NOT is_valid, n, 0))
+        ),
+        transform(errors, code -> ('error', if(is_event, code, NULL), bigint(n)))
+    )
+"""
 
 
-def _per_table(rows: DataFrame, table: Column, **counts: Column) -> DataFrame:
-    named = (count.alias(section) for section, count in counts.items())
-    return rows.groupBy(table.alias("name")).agg(*named).unpivot("name", None, "section", "value")
+def log_metrics(records: DataFrame) -> DataFrame:
+    """All counters of screened log records, from one pass that counts records of each kind."""
+    traits = ("is_event", "failure", "body", "target_table", "is_valid", "errors", "stage")
+    kinds = records.groupBy(opens_batch().alias("opens_batch"), *traits).agg(
+        F.count("*").alias("n"), F.sum(F.size("warnings")).alias("warnings")
+    )
+    return (
+        kinds.selectExpr(f"inline({_LOG_COUNTERS}) AS (section, name, value)")
+        .where(F.col("name").isNotNull())
+        .groupBy("section", "name")
+        .agg(F.sum("value").alias("value"))
+    )
 
 
-def log_metrics(records: DataFrame) -> DataFrame:
-    """Parse, validation, error, event type and per-table counts of screened log records."""
-    events = records.where("is_event")
-    return union_all(
-        [
-            _one_per_column(parse_stats(records), "parse"),
-            _one_per_column(validation_summary(events).drop("validity_rate"), "validation"),
-            _section(errors_by_type(events), "error"),
-            _section(event_type_counts(events).drop("target_table"), "event_type"),
-            _per_table(
-                events.where(F.col("target_table").isNotNull()),
-                F.col("target_table"),
-                rejected=F.count("stage"),
-                from_invalid=F.expr("count_if(stage IS NULL AND NOT is_valid)"),
-            ),
-        ]
+def _counters(rows: DataFrame, name: str, **aggregate_by_section: str) -> DataFrame:
+    counters = ", ".join(
+        f"'{section}', '{name}', {aggregate}" for section, aggregate in aggregate_by_section.items()
     )
+    stacked = f"stack({len(aggregate_by_section)}, {counters}) AS (section, name, value)"
+    return rows.selectExpr(stacked)
 
 
 def session_metrics(sessions: DataFrame) -> DataFrame:
     """How many of a delivery's sessions were rejected, and how many hold invalid events."""
-    return _per_table(
+    return _counters(
         sessions,
-        F.lit("sessions"),
-        rejected=F.expr("count_if(user_id IS NULL)"),
-        from_invalid=F.expr("count_if(user_id IS NOT NULL AND has_invalid_event)"),
+        "sessions",
+        rejected="count_if(user_id IS NULL)",
+        from_invalid="count_if(user_id IS NOT NULL AND has_invalid_event)",
     )
 
 
 def roster_metrics(screened: DataFrame) -> DataFrame:
     """How many roster records did not become a row, repeats of a loaded record included."""
-    loaded = F.count_distinct(F.when(F.col("reason").isNull(), F.col("email")))
-    return _per_table(screened, F.lit("employees"), rejected=F.count("*") - loaded)
+    unloaded = "count(*) - count(DISTINCT if(reason IS NULL, email, NULL))"
+    return _counters(screened, "employees", rejected=unloaded)
 
 
 def integrity_metrics(sessions: DataFrame, employees: DataFrame) -> DataFrame:
     """How many sessions name an email that is not in the directory."""
-    orphans = orphan_sessions(sessions, employees).agg(F.count("*").alias("orphan_sessions"))
-    return _one_per_column(orphans, "integrity")
+    return _counters(orphan_sessions(sessions, employees), "orphan_sessions", integrity="count(*)")
 
 
 def report(metrics: DataFrame) -> None:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.feed import screening
-from tallyard.feed.decoding import decode_events
+from tallyard.feed.decoding import SESSION_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
-from tallyard.feed.sessions import SESSION_PARTS, combine_sessions, sessions_of_valid_events
-from tallyard.functions.dates import utc_date
+from tallyard.feed.sessions import combine_sessions, sessions_of_valid_events
+from tallyard.functions.dates import week_start
 from tallyard.operators.joins import union_all
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.literals import literal_rows
@@ -22,10 +22,10 @@ def _merged(stored: DataFrame, incoming: DataFrame, tie_break: str) -> DataFrame
         for rows, side in ((stored, False), (incoming, True))
     )
     is_new = F.bool_and("is_incoming")
-    filed_date = F.when(is_new, utc_date(F.min("started_at"))).otherwise(F.max("filed_date"))
+    filed_week = F.when(is_new, week_start(F.min("started_at"))).otherwise(F.max("filed_week"))
     action = F.when(is_new, "inserted").otherwise("updated")
     merged = combine_sessions(
-        both, tie_break, filed_date.alias("filed_date"), action.alias("merge_action")
+        both, tie_break, filed_week.alias("filed_week"), action.alias("merge_action")
     )
     return merged.drop("is_incoming")
 

@@ -1,7 +1,12 @@
 """Stored summaries of the requests, which spare their readers a scan of the fact table."""
 
+import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyard.concurrency import run_together
 from tallyard.feed import screening
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.operators.joins import union_all
@@ -29,9 +34,9 @@ DAILY_USAGE = TableSpec(
 
 USER_DAY_USAGE = TableSpec(
     "user_day_usage",
-    {"user_id": "string", **_SUMS, "total_latency_ms": "bigint", "date": "date"},
-    key=("date", "user_id"),
-    date_partition="date",
+    {"date": "date", "user_id": "string", **_SUMS, "total_latency_ms": "bigint", "week": "date"},
+    key=("week", "date", "user_id"),
+    date_partition="week",
 )
 
 ACTIVITY_SKETCHES = TableSpec(
@@ -66,34 +71,44 @@ class DailyUsageSummary:
         """Replace the summary with that of the given requests."""
         with Scratch(self._spark) as scratch:
             user_days = scratch.table(_user_days(requests))
-            self._user_days.replace(user_days)
-            self._days.replace(summarize_days(user_days))
-
-    def add_requests(self, requests: DataFrame, load_id: str) -> DataFrame:
-        """Count new requests in, however late, once per ``load_id``. Returns the changed dates."""
+            writes = {
+                "user_days": partial(self._user_days.replace, user_days),
+                "days": partial(self._days.replace, summarize_days(user_days)),
+            }
+            run_together(self._spark, writes)
+
+    def add_requests(self, requests: DataFrame, load_id: str) -> set[datetime.date]:
+        """Count new requests in, however late, once per ``load_id``. Returns their dates."""
         with Scratch(self._spark) as scratch:
             new = scratch.table(_user_days(requests))
             self._user_days.upsert(
-                load_id, new, lambda stored: usage_by(union_all([stored, new]), "date", "user_id")
+                load_id, new, lambda stored: usage_by(union_all([stored, new]), *USER_DAY_USAGE.key)
             )
-            touched = self._user_days.in_partitions_of(self._user_days.read(), new)
-            days = scratch.table(summarize_days(touched))
-            return self._days.upsert(load_id, days)
-
-    def add_new_files(self, log_path: str, namespace: str = DEFAULT_NAMESPACE) -> list:
+            weeks = dict(new.select("date", "week").distinct().collect())
+
+        touched = F.col("date").isin(set(weeks))
+        user_days = self._user_days.read().where(F.col("week").isin(set(weeks.values())) & touched)
+        self._days.rewrite(
+            load_id, lambda stored: union_all([stored.where(~touched), summarize_days(user_days)])
+        )
+        return set(weeks)
+
+    def add_new_files(
+        self, log_path: str, namespace: str = DEFAULT_NAMESPACE
+    ) -> set[datetime.date]:
         """Count in the sound requests of the log files not seen before. Returns their dates."""
         dates = set()
         for delivery in self._ledger.claim(log_path):
             records = screening.screen_lines(delivery.lines, namespace=namespace)
             requests = screening.fact_rows(records, "api_requests")
-            changed = self.add_requests(requests, delivery.load_id)
-            dates.update(row.date for row in changed.select("date").collect())
+            dates |= self.add_requests(requests, delivery.load_id)
             self._ledger.finish(delivery)
-        return sorted(dates)
+        return dates
 
 
 def _user_days(requests: DataFrame) -> DataFrame:
-    return usage_by_user_day(requests).select(*USER_DAY_USAGE.columns)
+    user_days = usage_by_user_day(requests).withColumn("week", F.trunc("date", "week"))
+    return user_days.select(*USER_DAY_USAGE.columns)
 
 
 def write_activity_sketches(requests: DataFrame, root: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.feed.decoding import decode_events
+from tallyard.feed.decoding import SESSION_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.screening import screen_entries
-from tallyard.feed.sessions import SESSION_PARTS
+from tallyard.sources.files import refuse_foreign_folder
 from tallyard.tables import QUARANTINE
 
 
@@ -18,6 +18,7 @@ def split_events(
     One pass fills both ``verdict=clean`` and ``verdict=quarantined`` below ``folder``, and a
     rerun replaces both. A quarantined event has the ``stage`` and ``reasons`` of its rejection.
     """
+    refuse_foreign_folder(lines.sparkSession, folder)
     screened = screen_entries(decode_events(lines, SESSION_PARTS, namespace))
     verdict = F.when(F.col("stage").isNull(), "clean").otherwise("quarantined")
     events = screened.select(*QUARANTINE.columns, verdict.alias("verdict"))

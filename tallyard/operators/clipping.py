@@ -6,16 +6,16 @@ too wide for a task, each round is a distributed aggregation. Once all that are
 fit, their remaining rounds run as one fold, which saves dozens of tiny jobs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_groups
 from tallyard.operators.series import ANOMALY_THRESHOLD
 from tallyard.sources.scratch import materialize
 
-MAX_VALUES_PER_TASK = 200_000
+MAX_VALUES_PER_TASK = 100_000
 
 _EXACT = "decimal(38, 0)"
 _SUMS = ("count", "total", "squares")
@@ -50,31 +50,41 @@ def _has_outliers(kept: Column, threshold: float) -> Column:
     return _is_outlier(kept["min"], kept, threshold) | _is_outlier(kept["max"], kept, threshold)
 
 
-def _settled(bins: Column, kept: Column, threshold: float) -> Column:
-    """Run all remaining rounds on a sorted array of histogram bins.
+def _leading(bins: Column, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, how many bins have a value that ``holds``, given that those come first."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        probe = F.get(bins, count + stride - 1)["value"]
+        return F.when(holds(probe), count + stride).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(30))]), F.lit(0), advance)
+
+
+def _settled(bins: Column, start: Column, threshold: float) -> Column:
+    """Run all remaining rounds on a sorted array of bins that hold cumulative sums.
 
     Every round removes a bin, so one step per bin is always enough.
     """
 
-    def without(sums: Column, removed: Column) -> Column:
-        return F.struct(*((sums[name] - removed[name]).alias(name) for name in _SUMS))
+    def step(kept: Column, _: Column) -> Column:
+        def too_low(value: Column) -> Column:
+            cut = (value < kept["mean"]) & _is_outlier(value, kept, threshold)
+            return (value < kept["min"]) | cut
 
-    def step(fold: Column, _: Column) -> Column:
-        before = fold["kept"]
-        outliers = F.filter(fold["bins"], lambda b: _is_outlier(b["value"], before, threshold))
-        rest = F.filter(fold["bins"], lambda b: ~_is_outlier(b["value"], before, threshold))
-        sums = F.aggregate(outliers, F.struct(*(before[n].alias(n) for n in _SUMS)), without)
+        def not_too_high(value: Column) -> Column:
+            cut = (value > kept["mean"]) & _is_outlier(value, kept, threshold)
+            return (value <= kept["max"]) & ~cut
 
-        def describe(after: Column) -> Column:
-            left = after["bins"]
-            low, high = (F.element_at(left, end)["value"] for end in (1, -1))
-            now = _kept([after["sums"][name] for name in _SUMS], low, high, before["rounds"] + 1)
-            return F.struct(left.alias("bins"), now.alias("kept"))
+        def describe(ends: Column) -> Column:
+            before, first, last = (F.get(bins, i) for i in (ends[0] - 1, ends[0], ends[1] - 1))
+            sums = [last[name] - F.coalesce(before[name], F.lit(0)) for name in _SUMS]
+            return _kept(sums, first["value"], last["value"], kept["rounds"] + 1)
 
-        clipped = F.transform(F.array(F.struct(rest.alias("bins"), sums.alias("sums"))), describe)
-        return F.when(_has_outliers(before, threshold), clipped[0]).otherwise(fold)
+        ends = F.array(_leading(bins, too_low), _leading(bins, not_too_high))
+        clipped = F.transform(F.array(ends), describe)[0]
+        return F.when(_has_outliers(kept, threshold), clipped).otherwise(kept)
 
-    return F.aggregate(bins, F.struct(bins.alias("bins"), kept.alias("kept")), step)["kept"]
+    return F.aggregate(bins, start, step)
 
 
 def sigma_clip(
@@ -121,8 +131,10 @@ def sigma_clip(
             .agg(_kept_of_rows(rounds).alias("kept"), width)
         )
 
+    ascending = Window.partitionBy(*by).orderBy("value")
     folded = (
         kept_bins(groups.where(unsettled))
+        .withColumns({name: F.sum(name).over(ascending) for name in _SUMS})
         .groupBy(*by, "row_count")
         .agg(
             F.first(kept).alias("kept"),

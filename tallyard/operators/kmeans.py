@@ -30,13 +30,12 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
     """The closest centre's number, as one SQL expression because it is rebuilt at every step."""
 
     def squared_distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow(`{name}` - ({at!r}D), 2)" for name, at in zip(features, centre))
+        gaps = [f"(`{name}` - ({at!r}D))" for name, at in zip(features, centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    options = ", ".join(
-        f"named_struct('distance', {squared_distance(centre)}, 'cluster', {cluster})"
-        for cluster, centre in centres.items()
-    )
-    return F.expr(f"array_min(array({options})).cluster")
+    distances = f"array({', '.join(map(squared_distance, centres.values()))})"
+    numbers = f"array({', '.join(map(str, centres))})"
+    return F.expr(f"element_at({numbers}, int(array_position({distances}, array_min({distances}))))")
 
 
 def _split_point(points: DataFrame, features: Sequence[str], members: Column, cluster: Row) -> list:
@@ -47,7 +46,7 @@ def _split_point(points: DataFrame, features: Sequence[str], members: Column, cl
 
 
 def refine_clusters(
-    points: DataFrame, features: Sequence[str], start: Column, k: int, tolerance: float = 0.01
+    points: DataFrame, features: Sequence[str], start: Column, k: int, tolerance: float = 0.02
 ) -> Column:
     """Improve the assignment ``start`` of points to clusters 0 to k-1, and return the result.
 

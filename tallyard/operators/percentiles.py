@@ -1,45 +1,67 @@
 """Exact percentiles without gathering a group's values in one task.
 
-Spark's ``percentile`` holds every distinct value of a group in one aggregation buffer. Here the
-values are counted and sorted into narrow bands on a logarithmic scale. The bands' sizes, of
-which a group has a few thousand however many rows it has, tell which bands hold the wanted
-ranks, and only those bands are put in order.
+Spark's ``percentile`` holds every distinct value of a group in one aggregation buffer. Here a
+first pass counts the values in narrow bands on a logarithmic scale, of which a group has about
+a thousand however many rows it has. The counts tell which bands hold the wanted ranks. A second
+pass keeps only the rows of those bands, so few values are ever shuffled or put in order.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import join_groups
+from tallyard.operators.joins import Mergeable, join_groups
+from tallyard.operators.nulls import zero_for_null
+from tallyard.sources.scratch import materialize
 
 DEFAULT_PERCENTS = (50, 75, 90, 95, 99)
 
-# Each band spans less than 1% of its values' size, down to values of about a millionth.
-_BANDS_PER_E_FOLD = 128
-_SMALLEST_SCALE = 1e-6
+# A label that never decreases as the value grows. Each band spans under 2% of its values' size,
+# down to values of about a millionth.
+_BAND = "signum(_value) * rint(log1p(abs(_value) * 1e6) * 64)"
 
 
-def _band(value: Column) -> Column:
-    """A band label that never decreases as the value grows."""
-    return F.signum(value) * F.rint(F.log1p(F.abs(value) / _SMALLEST_SCALE) * _BANDS_PER_E_FOLD)
+def percentile_name(percent: float) -> str:
+    """The column name of a percentile, like ``p95`` or ``p99_9``."""
+    return f"p{percent:g}".replace(".", "_")
 
 
-def _value_at(rank: Column) -> Column:
-    return F.min(F.when(F.col("_ranks_through") > rank, F.col("_value")))
+def _position(percent: float) -> str:
+    """SQL for a percentile's zero-based place among the sorted values, often between two."""
+    if not 0 <= percent <= 100:
+        raise ValueError(f"{percent} is not a percentage")
+    return f"((value_count - 1) * {float(percent)!r}D / 100)"
 
 
-def _interpolated(position: Column) -> Column:
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    between = below + (above - below) * (position - F.floor(position))
-    return F.when(below == above, below).otherwise(between)
+def _interpolated(position: str) -> Column:
+    below = f"min(_value) FILTER (WHERE _ranks_through > floor({position}))"
+    above = f"min(_value) FILTER (WHERE _ranks_through > ceil({position}))"
+    fraction = f"max({position} - floor({position}))"
+    return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {fraction})")
 
 
-def percentile_name(percent: float) -> str:
-    """The column name of a percentile, like ``p95`` or ``p99_9``."""
-    return f"p{percent:g}".replace(".", "_")
+def _wanted_bands(
+    banded: DataFrame,
+    by: Sequence[str],
+    positions: Sequence[str],
+    totals: Mapping[str, tuple[Mergeable, Column | str]],
+) -> DataFrame:
+    """The bands around each position, with the ranks before them and their group's totals."""
+    size, group = F.col("_size"), Window.partitionBy(*by)
+    bands = banded.groupBy(*by, "_band").agg(
+        F.expr("sum(if(_value IS NULL, 0, _count)) AS _size"),
+        *(aggregate(column).alias(name) for name, (aggregate, column) in totals.items()),
+    )
+    placed = bands.withColumns(
+        {
+            "_ranks_before": F.sum(size).over(group.orderBy("_band")) - size,
+            "value_count": F.sum(size).over(group),
+            **{name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()},
+        }
+    )
+    near = (f"{at} BETWEEN _ranks_before - 1 AND _ranks_before + _size" for at in positions)
+    return placed.where(" OR ".join(near))
 
 
 def exact_percentiles(
@@ -48,43 +70,43 @@ def exact_percentiles(
     percents: Sequence[float] = DEFAULT_PERCENTS,
     by: Sequence[str] = (),
     weight: str | None = None,
+    **totals: tuple[Mergeable, Column | str],
 ) -> DataFrame:
-    """Linearly interpolated percentiles of ``value``, one row per group that has rows.
+    """Linearly interpolated percentiles of ``value`` per group, beside its ``value_count``.
 
-    The result also has ``row_count``, ``value_count`` (which skips nulls) and ``mean``. The
-    percentiles of a group with only nulls are null. ``weight`` names a column that says how
-    many rows each input row stands for.
+    Nulls are skipped, and the percentiles of no values are null. ``weight`` names a column that
+    says how many values each row stands for. ``totals``, each given as
+    ``name=(aggregate, column)``, come along with the first pass and save the caller a third.
     """
-    counts = (
-        rows.groupBy(*by, value.cast("double").alias("_value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
-        .withColumn("_band", _band(F.col("_value")))
-    )
-    band, count, size = F.col("_band"), F.col("_count"), F.col("_size")
-    bands = counts.groupBy(*by, band).agg(
-        F.sum(count).alias("_size"), F.sum(count * F.col("_value")).alias("_total")
+    positions = {percentile_name(percent): _position(percent) for percent in percents}
+    banded = rows.withColumn("_value", value.cast("double")).withColumns(
+        {"_band": F.expr(_BAND), "_count": F.col(weight) if weight else F.lit(1)}
     )
+    # Once written, the bands have a known size, and Spark broadcasts them only if it is small.
+    wanted = materialize(_wanted_bands(banded, by, list(positions.values()), totals))
 
-    group = Window.partitionBy(*by)
-    value_count = F.sum(F.when(band.isNotNull(), size).otherwise(0)).over(group)
-    placed = bands.withColumns(
-        {
-            "_ranks_before": F.sum(size).over(group.orderBy(band.asc_nulls_last())) - size,
-            "row_count": F.sum(size).over(group),
-            "value_count": value_count,
-            "mean": F.try_divide(F.sum("_total").over(group), value_count),
-        }
+    band, per_group = [*by, "_band"], ["value_count", *totals]
+    counts = (
+        join_groups(banded.select(*band, "_value", "_count"), wanted, band)
+        .groupBy(*band, "_value")
+        .agg(
+            F.sum("_count").alias("_count"),
+            *(F.max(name).alias(name) for name in ("_ranks_before", *per_group)),
+        )
     )
-
-    before, last_rank = F.col("_ranks_before"), F.col("value_count") - 1
-    positions = {percentile_name(percent): last_rank * percent / 100 for percent in percents}
-    near = [position.between(before - 1, before + size) for position in positions.values()]
-    wanted = placed.where(reduce(operator.or_, near))
-
-    in_band = Window.partitionBy(*by, band).orderBy("_value")
+    within_band = F.sum("_count").over(Window.partitionBy(*band).orderBy("_value"))
     return (
-        join_groups(counts, wanted, [*by, "_band"])
-        .withColumn("_ranks_through", before + F.sum(count).over(in_band))
-        .groupBy(*by, "row_count", "value_count", "mean")
-        .agg(*(_interpolated(position).alias(name) for name, position in positions.items()))
+        counts.withColumn("_ranks_through", F.col("_ranks_before") + within_band)
+        .groupBy(*by)
+        .agg(
+            *(F.max(name).alias(name) for name in per_group),
+            *(_interpolated(position).alias(name) for name, position in positions.items()),
+        )
     )
+
+
+def column_percentiles(
+    rows: DataFrame, column: str, percents: Sequence[float] = DEFAULT_PERCENTS
+) -> DataFrame:
+    """The exact percentiles of one whole column in one row, all zero if it has no values."""
+    return zero_for_null(exact_percentiles(rows, F.col(column), percents).drop("value_count"))

@@ -2,16 +2,31 @@
 
 This is the building block for as-of matching ("the latest prompt before this request") and for
 sweeps ("sessions open at this instant").
+
+A timeline is cut into short slices of time, and no window sees more than one of them. A first
+pass reduces each slice to one row, and turns these into the balance that each slice opens with.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tallyard.operators.joins import Mergeable, union_all
+from tallyard.sources.scratch import materialize
+
+HALF_AN_HOUR_IN_MICROS = 1_800_000_000
+
+# No task is slowed down noticeably by a slice with fewer rows than this.
+HARMLESS_SLICE_ROWS = 200_000
 
-TEN_MINUTES_IN_MICROS = 600_000_000
+
+def _has_crowded_slice(slices: DataFrame, harmless_rows: int) -> bool:
+    """Whether a slice has more rows than a task would get if all were shared out evenly."""
+    largest, total = slices.agg(F.max("_rows"), F.sum("_rows")).first()
+    cores = slices.sparkSession.sparkContext.defaultParallelism
+    return total is not None and largest > max(harmless_rows, total / cores)
 
 
 def running_totals(
@@ -20,41 +35,43 @@ def running_totals(
     running: Mapping[str, Mergeable],
     by: Sequence[str] = (),
     summed: Sequence[str] = (),
-    labels: Sequence[str] = (),
-    slice_width: int = TEN_MINUTES_IN_MICROS,
+    slice_width: int = HALF_AN_HOUR_IN_MICROS,
+    harmless_slice_rows: int = HARMLESS_SLICE_ROWS,
 ) -> DataFrame:
-    """Merge each timeline's rows per instant and accumulate along it.
+    """Accumulate columns along each timeline.
 
     Args:
         clock: A whole-number column without nulls that orders the timeline.
         running: The columns to accumulate, each with its aggregate. In the result they cover all
             of the timeline's rows up to and including the row's instant.
         by: The columns that tell timelines apart.
-        summed: Columns that are only added up within an instant.
-        labels: Columns whose values keep the rows of one instant apart.
+        summed: The columns to add up when rows are merged. Time cannot split a flood of rows at
+            one instant, so if any slice is crowded, rows that agree in all other columns are
+            merged before the shuffle.
         slice_width: The span of ``clock`` that is put in order as one piece.
-
-    No window sees a whole timeline. One sees the instants of a slice, and the other one summary
-    row per slice, which it turns into the opening balance of the next. Both are bounded by
-    elapsed time, however many rows a timeline has.
+        harmless_slice_rows: The size up to which a slice never counts as crowded.
     """
+
+    def accumulated(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window) for name, aggregate in running.items()}
+
     sliced = rows.withColumn("_slice", F.floor(F.col(clock) / slice_width))
     merged = [aggregate(name).alias(name) for name, aggregate in running.items()]
-    instants = sliced.groupBy(*by, "_slice", clock, *labels).agg(
-        *merged, *(F.sum(name).alias(name) for name in summed)
-    )
-
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening_balances = (
+    opening_balances = materialize(
         sliced.groupBy(*by, "_slice")
-        .agg(*merged)
-        .withColumns({name: aggregate(name).over(earlier) for name, aggregate in running.items()})
+        .agg(F.count("*").alias("_rows"), *merged)
+        .withColumns(accumulated(earlier))
     )
 
-    so_far = Window.partitionBy(*by, "_slice").orderBy(F.asc_nulls_first(clock))
+    if _has_crowded_slice(opening_balances, harmless_slice_rows):
+        others = [name for name in sliced.columns if name not in {*running, *summed}]
+        sliced = sliced.groupBy(*others).agg(*merged, *(F.sum(name).alias(name) for name in summed))
+
+    so_far = Window.partitionBy("_slice", *by).orderBy(F.asc_nulls_first(clock))
     return (
-        union_all([instants, opening_balances])
-        .withColumns({name: aggregate(name).over(so_far) for name, aggregate in running.items()})
+        union_all([sliced, opening_balances.drop("_rows")])
+        .withColumns(accumulated(so_far))
         .where(F.col(clock).isNotNull())
         .drop("_slice")
     )

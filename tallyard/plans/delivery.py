@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.feed import constraints, decoding, extraction, screening, validation
+from tallyard.feed.decoding import ALL_PARTS, BODY_ONLY, FACT_PARTS, SESSION_PARTS, Parts
 from tallyard.feed.roster import parse_roster
-from tallyard.feed.sessions import SESSION_PARTS, sessions_of_valid_events
+from tallyard.feed.sessions import sessions_of_valid_events
 from tallyard.operators.joins import union_all
 from tallyard.plans.dataset import Dataset
 from tallyard.sources.scratch import materialize
@@ -13,10 +14,10 @@ from tallyard.tables import FACT_TABLES, SESSIONS
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoding.decode_entries(Dataset(spark, data_dir).log_lines(), parts=())
+    return decoding.decode_entries(Dataset(spark, data_dir).log_lines(), BODY_ONLY)
 
 
-def _events(spark: SparkSession, data_dir: str, parts=("attributes",)) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, parts: Parts = FACT_PARTS) -> DataFrame:
     return decoding.decode_events(Dataset(spark, data_dir).log_lines(), parts)
 
 
@@ -27,14 +28,14 @@ def read_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded event, with its place, its body and who sent it."""
-    return _events(spark, data_dir, SESSION_PARTS).select(
+    return _events(spark, data_dir, ALL_PARTS).select(
         "line_id",
         "entry_pos",
         "entry_id",
         "entry_ms",
         "body",
         *map(extraction.typed_column, ("session_id", "email", "service_version")),
-        F.size("attributes").alias("attribute_count"),
+        F.size(F.coalesce("attributes", F.create_map())).alias("attribute_count"),
     )
 
 
@@ -50,7 +51,7 @@ def parse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events by type before validation, with the fact table that each type goes to."""
-    return decoding.event_type_counts(_events(spark, data_dir, parts=()))
+    return decoding.event_type_counts(_events(spark, data_dir, BODY_ONLY))
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,11 @@ def fit_token_prices(
     """What each model charges for input, output and cache tokens, learned from the costs."""
     tables = read_tables(spark, data_dir, ["api_requests"], start_date, end_date)
     return pricing.fit_token_prices(*tables)
+
+
+def cache_usage_by_model(
+    spark: SparkSession, data_dir: str, start_date: DateBound = None, end_date: DateBound = None
+) -> DataFrame:
+    """How much of each model's prompts is written to and read from the cache."""
+    tables = read_tables(spark, data_dir, ["api_requests"], start_date, end_date)
+    return pricing.cache_usage_by_model(*tables)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.feed import constraints
 from tallyard.plans.dataset import read_tables
+from tallyard.reports import inventory
 from tallyard.sources.warehouse import Warehouse
 
 TOOL_SUCCESS_STATEMENT = """
@@ -30,6 +31,12 @@ def orphan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select("session_id", "user_id", "email", "started_at", event_count)
 
 
+def reconcile_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that are missing from the session table, or that it does not fully cover."""
+    warehouse = Warehouse(spark, data_dir)
+    return inventory.reconcile_sessions(warehouse.read("sessions"), warehouse.read_facts())
+
+
 def adhoc_sql_tool_success(spark: SparkSession, data_dir: str, outcome: bool = True) -> DataFrame:
     """Each tool's share of runs with an outcome, as an example of SQL with a parameter."""
     return Warehouse(spark, data_dir).sql(TOOL_SUCCESS_STATEMENT, [outcome])

@@ -17,20 +17,13 @@ def request_percentiles(
 ) -> DataFrame:
     """Exact percentiles of latency, tokens and cost per model, and overall under a null model."""
     measures = ["duration_ms", "total_tokens", "cost_usd"]
-    counts = (
+    values = (
         requests.select("model", "duration_ms", measure(requests, "total_tokens"), "cost_usd")
-        .unpivot("model", measures, "measure", "value")
-        .groupBy("model", "measure", "value")
-        .count()
         .withColumn("model", F.explode(F.array("model", F.lit(None))))
+        .unpivot("model", measures, "measure", "value")
     )
-    found = exact_percentiles(counts, F.col("value"), percents, ["model", "measure"], "count")
-    return found.select(
-        "model",
-        "measure",
-        F.col("row_count").alias("request_count"),
-        *map(percentile_name, percents),
-    )
+    found = exact_percentiles(values, F.col("value"), percents, by=["model", "measure"])
+    return found.withColumnRenamed("value_count", "request_count")
 
 
 def approx_tool_duration_percentiles(

@@ -9,6 +9,7 @@ from tallyard.operators.nulls import zero_for_null
 from tallyard.operators.percentiles import exact_percentiles
 from tallyard.operators.running import running_totals
 from tallyard.reports.measures import measure
+from tallyard.sources.scratch import materialize
 
 
 def _error_rate() -> Column:
@@ -74,7 +75,8 @@ def error_recovery(requests: DataFrame, errors: DataFrame) -> DataFrame:
     enters the sweep a microsecond late, so that only strictly later answers reach it.
     """
     micros = F.unix_micros("timestamp")
-    answers = requests.where(F.col("session_id") != "").select(
+    troubled = materialize(errors.where(F.col("session_id") != "").select("session_id").distinct())
+    answers = requests.join(troubled, "session_id", "left_semi").select(
         "session_id", (-micros).alias("clock"), micros.alias("answered_at")
     )
     failures = errors.select(
@@ -86,15 +88,24 @@ def error_recovery(requests: DataFrame, errors: DataFrame) -> DataFrame:
         {"answered_at": F.min},
         by=["session_id"],
         summed=["errors"],
-        labels=["status_code"],
-    ).where(F.col("errors").isNotNull())
+    )
 
     failed_at = -F.col("clock") - 1
-    wait_seconds = (F.col("answered_at") - failed_at) / 1e6
-    return exact_percentiles(swept, wait_seconds, [50], by=["status_code"], weight="errors").select(
+    seconds = ((F.col("answered_at") - failed_at) / 1e6).alias("seconds")
+    waits = materialize(swept.where("errors > 0").select("status_code", "errors", seconds))
+    by_status = exact_percentiles(
+        waits,
+        F.col("seconds"),
+        [50],
+        by=["status_code"],
+        weight="errors",
+        error_count=(F.sum, "errors"),
+        total_seconds=(F.sum, F.col("seconds") * F.col("errors")),
+    )
+    return by_status.selectExpr(
         "status_code",
-        F.col("row_count").alias("error_count"),
-        F.col("value_count").alias("recovered_count"),
-        F.col("mean").alias("avg_wait_seconds"),
-        F.col("p50").alias("median_wait_seconds"),
+        "error_count",
+        "value_count AS recovered_count",
+        "try_divide(total_seconds, value_count) AS avg_wait_seconds",
+        "p50 AS median_wait_seconds",
     )

@@ -1,11 +1,11 @@
-"""What stored tables and exports hold, day by day, for reconciling them with their sources."""
+"""What stored tables and exports hold, for reconciling them with their sources and each other."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.feed.extraction import typed_column
+from tallyard.feed.extraction import has_attribute, typed_column
 from tallyard.feed.format import attribute_key
 from tallyard.functions.dates import utc_date
 from tallyard.operators.joins import union_all
@@ -31,7 +31,7 @@ def entries_by_day(events: DataFrame) -> DataFrame:
         "body",
         "entry_ms",
         typed_column("session_id"),
-        F.map_contains_key("attributes", attribute_key("email")).alias("has_email"),
+        has_attribute(attribute_key("email")).alias("has_email"),
     )
     event_date = utc_date(F.timestamp_millis("entry_ms")).alias("event_date")
     return entries.groupBy("body", event_date).agg(
@@ -41,3 +41,32 @@ def entries_by_day(events: DataFrame) -> DataFrame:
         F.min("entry_ms").alias("first_ms"),
         F.max("entry_ms").alias("last_ms"),
     )
+
+
+def reconcile_sessions(sessions: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """The sessions on which the session table and the fact tables disagree, with the ``problem``.
+
+    A session may count more events than it has fact rows, since not every event becomes one. It
+    should not count fewer, be missing, or have fact rows outside its own time span.
+    """
+    seen = (
+        union_all(rows.select("session_id", "timestamp") for rows in facts.values())
+        .where(F.col("session_id") != "")
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.min("timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+        )
+    )
+    covered = (F.col("started_at") <= F.col("first_at")) & (F.col("last_at") <= F.col("ended_at"))
+    problem = (
+        F.when(F.col("user_id").isNull(), "missing_session")
+        .when(~covered.eqNullSafe(True), "facts_outside_span")
+        .when(F.coalesce("event_count", F.lit(0)) < F.col("fact_rows"), "too_few_events")
+    )
+    return (
+        seen.join(sessions, "session_id", "left")
+        .select(*seen.columns, "event_count", "started_at", "ended_at", problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )

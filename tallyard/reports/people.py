@@ -96,13 +96,11 @@ def _top(people: DataFrame, measure: str, top_n: int) -> DataFrame:
 
 def top_users_by_tokens(requests: DataFrame, employees: DataFrame, top_n: int = 10) -> DataFrame:
     """The employees who use the most tokens. Strangers compete as one row."""
-    person = ("email", *_PERSON, "location")
-    by_session = usage_by(requests, "email", "session_id")
-    people = usage_by(
-        _as_employees(by_session, employees), *person, session_count=F.count_distinct("session_id")
-    )
+    by_session = _as_employees(usage_by(requests, "email", "session_id"), employees)
+    by_email = usage_by(by_session, "email", session_count=F.count_distinct("session_id"))
     measures = ("total_tokens", "total_cost", "request_count", "session_count")
-    return _top(people.select(*person, *measures), "total_tokens", top_n)
+    people = with_employees(by_email, employees).select("email", *_PERSON, "location", *measures)
+    return _top(people, "total_tokens", top_n)
 
 
 def top_users_by_cost(requests: DataFrame, employees: DataFrame, top_n: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the recorded costs say about each model's prices."""
+"""What lies behind the costs: each model's prices, and how much its prompt cache is used."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +20,26 @@ def fit_token_prices(requests: DataFrame) -> DataFrame:
         (F.col("weights")[i] * 1e6).alias(f"{kind}_price") for i, kind in enumerate(_TOKEN_KINDS)
     ]
     return fitted.select("model", F.col("row_count").alias("request_count"), *prices, "rmse")
+
+
+def cache_usage_by_model(requests: DataFrame) -> DataFrame:
+    """Each model's cache tokens, which cost money but appear in no token total.
+
+    ``cache_hit_rate`` is the share of all prompt tokens that were read from the cache, and
+    ``reads_per_write`` says how often a cached token was reused.
+    """
+    totals = requests.groupBy("model").agg(
+        F.count("*").alias("request_count"),
+        F.count_if(F.col("cache_read_tokens") > 0).alias("cached_requests"),
+        *(
+            F.coalesce(F.sum(name), F.lit(0)).alias(name)
+            for name in ("input_tokens", "cache_creation_tokens", "cache_read_tokens")
+        ),
+    )
+    written, read = F.col("cache_creation_tokens"), F.col("cache_read_tokens")
+    return totals.withColumns(
+        {
+            "cache_hit_rate": F.try_divide(read, F.col("input_tokens") + written + read),
+            "reads_per_write": F.try_divide(read, written),
+        }
+    ).orderBy(read.desc(), "model")

@@ -22,32 +22,49 @@ def _minutes() -> Column:
     return minutes_between("started_at", "ended_at")
 
 
-def _median(rows: DataFrame, value: Column) -> Column:
-    return exact_percentiles(rows, value, [50]).select("p50").scalar()
+def _describe(sessions: DataFrame, counted: Column, median_of: str) -> DataFrame:
+    """One row on the sessions that meet ``counted``, with the median of one column as ``p50``."""
+    sizes = sessions.select(
+        F.when(counted, _minutes()).alias("minutes"),
+        F.when(counted, F.col("event_count")).alias("events"),
+    )
+    totals = exact_percentiles(
+        sizes,
+        F.col(median_of),
+        [50],
+        all_sessions=(F.sum, F.lit(1)),
+        counted_sessions=(F.sum, F.isnotnull("minutes").cast("int")),
+        sessions_with_events=(F.sum, F.isnotnull("events").cast("int")),
+        total_events=(F.sum, "events"),
+        total_minutes=(F.sum, "minutes"),
+        max_duration_minutes=(F.max, "minutes"),
+    )
+    means = {
+        "avg_events_per_session": F.try_divide("total_events", "sessions_with_events"),
+        "avg_duration_minutes": F.try_divide("total_minutes", "counted_sessions"),
+    }
+    return zero_for_null(totals.withColumns(means))
 
 
 def session_statistics(sessions: DataFrame) -> DataFrame:
     """Length and size of the sessions that have both times, those of no length included."""
-    timed = sessions.where(_minutes().isNotNull())
-    totals = timed.agg(
-        F.count("*").alias("total_sessions"),
-        F.avg("event_count").alias("avg_events_per_session"),
-        F.avg(_minutes()).alias("avg_duration_minutes"),
-        F.max(_minutes()).alias("max_duration_minutes"),
+    return _describe(sessions, _minutes().isNotNull(), median_of="events").selectExpr(
+        "counted_sessions AS total_sessions",
+        "avg_events_per_session",
+        "avg_duration_minutes",
+        "max_duration_minutes",
+        "p50 AS median_events",
     )
-    return zero_for_null(totals.withColumn("median_events", _median(timed, F.col("event_count"))))
 
 
 def session_metrics(sessions: DataFrame) -> DataFrame:
     """The number of all sessions, and the length and size of those that lasted any time."""
-    lasted = F.col("ended_at") > F.col("started_at")
-    totals = sessions.agg(
-        F.count("*").alias("total_sessions"),
-        F.avg(F.when(lasted, F.col("event_count"))).alias("avg_events_per_session"),
-        F.avg(F.when(lasted, _minutes())).alias("avg_duration_minutes"),
+    return _describe(sessions, _minutes() > 0, median_of="minutes").selectExpr(
+        "all_sessions AS total_sessions",
+        "avg_events_per_session",
+        "avg_duration_minutes",
+        "p50 AS median_duration_minutes",
     )
-    median = _median(sessions.where(lasted), _minutes())
-    return zero_for_null(totals.withColumn("median_duration_minutes", median))
 
 
 def session_cost_breakdown(

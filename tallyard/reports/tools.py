@@ -38,9 +38,20 @@ def _run_totals(results: DataFrame) -> DataFrame:
 
 def tool_result_stats(results: DataFrame) -> DataFrame:
     """Each tool's runs, successes, and mean and exact 95th percentile duration."""
-    tails = exact_percentiles(results, F.col("duration_ms"), [95], by=["tool_name"])
-    return _run_totals(results).join(
-        tails.select("tool_name", F.col("p95").alias("p95_duration_ms")), "tool_name"
+    runs = exact_percentiles(
+        results,
+        F.col("duration_ms"),
+        [95],
+        by=["tool_name"],
+        successes=(F.sum, F.col("success").cast("int")),
+        total_ms=(F.sum, "duration_ms"),
+    )
+    return runs.selectExpr(
+        "tool_name",
+        "value_count AS total_executions",
+        "successes",
+        "total_ms / value_count AS avg_duration_ms",
+        "p95 AS p95_duration_ms",
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import day_of_week, utc_date, week_start
-from tallyard.operators.joins import join_groups
 from tallyard.operators.percentiles import exact_percentiles
 from tallyard.operators.series import (
     ANOMALY_THRESHOLD,
@@ -21,7 +20,7 @@ from tallyard.operators.smoothing import (
     with_fitted_parameters,
     with_fixed_parameters,
 )
-from tallyard.reports.measures import usage_by, with_employees
+from tallyard.reports.measures import avg_latency_ms, usage_by, with_employees
 from tallyard.reports.usage import date_range
 
 
@@ -64,19 +63,24 @@ def practice_weekly_growth(requests: DataFrame, employees: DataFrame) -> DataFra
 
 def model_daily_trends(requests: DataFrame) -> DataFrame:
     """Each model's daily cost, smoothed and cumulative, and its mean and tail latency."""
-    keys = ["model", "date"]
-    dated = requests.withColumn("date", utc_date("timestamp"))
-    cost = usage_by(dated, *keys).select(
-        *keys,
+    days = exact_percentiles(
+        requests.withColumn("date", utc_date("timestamp")),
+        F.col("duration_ms"),
+        [95],
+        by=["model", "date"],
+        total_cost=(F.sum, "cost_usd"),
+        total_latency_ms=(F.sum, "duration_ms"),
+    )
+    return days.withColumnRenamed("value_count", "request_count").select(
+        "model",
+        "date",
         "request_count",
         "total_cost",
         moving_average("total_cost", "date", ["model"]).alias("moving_avg_cost"),
         cumulative_sum("total_cost", "date", ["model"]).alias("cumulative_cost"),
+        avg_latency_ms(),
+        F.col("p95").alias("p95_latency_ms"),
     )
-    latency = exact_percentiles(dated, F.col("duration_ms"), [95], by=keys).select(
-        *keys, F.col("mean").alias("avg_latency_ms"), F.col("p95").alias("p95_latency_ms")
-    )
-    return join_groups(cost, latency, keys)
 
 
 def usage_seasonality(requests: DataFrame, employees: DataFrame) -> DataFrame:

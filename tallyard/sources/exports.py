@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.feed.encoding import MAX_BATCH_SIZE, encode_log_lines
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.roster import CSV_OPTIONS
+from tallyard.sources.files import refuse_foreign_folder
 from tallyard.tables import ROSTER_COLUMNS
 
 # Naming the line separator stops the reader from rewriting carriage returns inside fields.
@@ -22,11 +23,13 @@ def write_log_batches(
 ) -> None:
     """Write the rows of the given fact tables as JSONL files with one log batch per line."""
     lines = encode_log_lines(facts, batch_size, namespace)
+    refuse_foreign_folder(lines.sparkSession, folder)
     lines.write.mode("overwrite").text(folder, compression=compression)
 
 
 def write_employees_csv(employees: DataFrame, folder: str) -> None:
     """Write the directory as CSV files that each start with a header."""
+    refuse_foreign_folder(employees.sparkSession, folder)
     employees.select(*ROSTER_COLUMNS).write.options(**_CSV_FILES).csv(folder, mode="overwrite")
 
 

@@ -35,3 +35,12 @@ def holds_parquet_files(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file, or a folder with Parquet files directly inside it."""
     file_system, pattern = locate(spark, f"{path}/*.parquet")
     return is_file(spark, path) or bool(file_system.globStatus(pattern))
+
+
+def refuse_foreign_folder(spark: SparkSession, folder: str) -> None:
+    """Raise unless a folder that is about to be overwritten is new, empty or earlier output."""
+    file_system, path = locate(spark, folder)
+    if not file_system.exists(path) or not file_system.listStatusIterator(path).hasNext():
+        return
+    if not any(exists(spark, f"{folder}/{marker}") for marker in ("_SUCCESS", "_temporary")):
+        raise FileExistsError(f"{folder} holds files that no earlier run wrote")

@@ -16,7 +16,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import DateBound, utc_date
+from tallyard.functions.dates import DateBound
 from tallyard.operators.filters import filter_dates
 from tallyard.operators.joins import union_all
 from tallyard.sources import files
@@ -112,27 +112,24 @@ class Table:
         return self._save(rows, load_folder, "overwrite", self._date_folders)
 
     def upsert(
-        self,
-        load_id: str,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        self, load_id: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Insert or update rows by the table's key, once per load, and return them.
 
         ``combine`` maps the stored rows that share a key with ``incoming`` to the rows to store
-        for all incoming keys. Without it, the incoming rows are stored as they are. A row must
-        stay in its date partition, and only partitions with a changed row are rewritten.
+        for all incoming keys. A row must stay in its date partition, and only partitions with a
+        changed row are rewritten.
         """
         key = list(self.spec.key)
         incoming_keys = incoming.select(*key)
 
         def touched_partitions(stored: DataFrame) -> DataFrame:
-            if self.spec.date_partition in key:
-                stored = self.in_partitions_of(stored, incoming)
-            matched = stored.join(incoming_keys, key, "left_semi")
-            changed = self._with_date_partition(combine(matched) if combine else incoming)
-            if self.spec.date_partition not in (None, *key):
-                stored = self.in_partitions_of(stored, changed)
+            key_tells_partition = self.spec.date_partition in key
+            if key_tells_partition:
+                stored = self._in_partitions_of(stored, incoming)
+            changed = combine(stored.join(incoming_keys, key, "left_semi"))
+            if not key_tells_partition:
+                stored = self._in_partitions_of(stored, changed)
             neighbours = stored.join(incoming_keys, key, "left_anti")
             return union_all([changed.withColumn("_changed", F.lit(True)), neighbours])
 
@@ -155,7 +152,7 @@ class Table:
             self._publish_merge()
         return self.spark.read.schema(rows.schema).parquet(self._staging).drop(LOAD_ID)
 
-    def in_partitions_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def _in_partitions_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """Narrow stored rows to the date partitions that ``rows`` fall in.
 
         The dates, which the calendar bounds, become literals so that the scan is pruned.
@@ -209,8 +206,9 @@ class Table:
         name = self.spec.date_partition
         if name is None:
             return rows
-        date = F.col(name).cast("date") if name in rows.columns else utc_date(self.spec.time_column)
-        return rows.withColumn(name, date)
+        if name in rows.columns:
+            return rows.withColumn(name, F.col(name).cast("date"))
+        return rows.withColumn(name, self.spec.partition_of(self.spec.time_column))
 
     def _refuse_nulls(self, rows: DataFrame) -> None:
         required = self.spec.required

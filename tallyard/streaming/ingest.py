@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.feed.decoding import decode_events
+from tallyard.feed.decoding import SESSION_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
-from tallyard.feed.sessions import SESSION_PARTS, sessions_of_valid_events
+from tallyard.feed.sessions import sessions_of_valid_events
 from tallyard.jobs.incremental import load_delivery
 from tallyard.jobs.sessions import merge_sessions
 from tallyard.sources.broker import read_topic, records_as_lines

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.feed.decoding import decode_events
+from tallyard.feed.decoding import BODY_ONLY, decode_events
 from tallyard.sources.table import Table
 from tallyard.streaming.sinks import checkpointed
 from tallyard.tables import TableSpec
@@ -45,5 +45,5 @@ def drop_redeliveries(events: DataFrame) -> DataFrame:
 def start_unique_events(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append each event's first copy, with its original message, to ``unique_events``."""
     table = Table(lines.sparkSession, target, UNIQUE_EVENTS)
-    events = drop_redeliveries(decode_events(lines, parts=()).select(*UNIQUE_EVENTS.columns))
+    events = drop_redeliveries(decode_events(lines, BODY_ONLY).select(*UNIQUE_EVENTS.columns))
     return checkpointed(events, target, UNIQUE_EVENTS.name, every).start(table.path, "parquet")

@@ -1,8 +1,12 @@
 """The warehouse's tables: columns, constraints and layout."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+
+from tallyard.functions.dates import utc_date, week_start
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -14,8 +18,8 @@ class TableSpec:
         defaults: SQL for columns that a writer leaves out. Any other omitted column is null.
         key: The columns that identify a row, if any do.
         time_column: The timestamp that date ranges apply to.
-        date_partition: The date column that names the table's folders. Rows that do not bring
-            it get the UTC date of ``time_column``.
+        date_partition: The date column that names the table's folders.
+        partition_of: How rows that do not bring that column get it from ``time_column``.
         by_load: Whether each load has a folder of its own, which makes appends repeatable.
     """
 
@@ -26,6 +30,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     time_column: str | None = None
     date_partition: str | None = None
+    partition_of: Callable[[str], Column] = utc_date
     by_load: bool = False
 
     @property
@@ -79,8 +84,8 @@ SESSION_DETAILS = (
     "service_version",
 )
 
-# A session stays filed under the start date it had when it was first stored. Late events can
-# move its start, but never its folder, so a merge rewrites only the folders that it touches.
+# A session stays filed under the week that it started in when it was first stored. Late events
+# can move its start, but never its folder, so a merge rewrites only the folders that it touches.
 SESSIONS = TableSpec(
     "sessions",
     {
@@ -94,7 +99,8 @@ SESSIONS = TableSpec(
     defaults={"event_count": "0"},
     key=("session_id",),
     time_column="started_at",
-    date_partition="filed_date",
+    date_partition="filed_week",
+    partition_of=week_start,
 )
 
 API_REQUESTS = _fact_table(
