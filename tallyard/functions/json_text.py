@@ -11,20 +11,19 @@ _STRICT = {
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Parse text as one JSON object with the given DDL fields, into ``struct<value, flaw>``.
+    """Parse text as one JSON object with the given DDL fields, into a struct's ``value``.
 
-    ``flaw`` is set if the text is malformed or a field has the wrong type; in the second case
-    the other fields of ``value`` are still good. The text is parsed inside a wrapper object
-    because ``from_json`` would otherwise ignore whatever follows the first value, and two
-    batches that ran together on one line would silently lose the second.
+    A field of the wrong type is null and leaves the others intact. The text is parsed inside a
+    wrapper object because ``from_json`` would otherwise ignore whatever follows the first value,
+    and two batches that ran together on one line would silently lose the second.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(wrapped, f"value struct<{fields}>, flaw string", _STRICT)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    return F.from_json(wrapped, f"value struct<{fields}>, ended boolean, flaw string", _STRICT)
 
 
 def is_flawless(parsed: Column) -> Column:
-    """Whether a result of :func:`parse_object` is an object whose fields all fit."""
-    return parsed["flaw"].isNull() & parsed["value"].isNotNull()
+    """Whether :func:`parse_object` found exactly one well-formed object whose fields all fit."""
+    return parsed["flaw"].isNull() & parsed["value"].isNotNull() & parsed["ended"].isNotNull()
 
 
 def is_object(text: Column) -> Column:

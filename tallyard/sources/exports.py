@@ -21,7 +21,11 @@ def write_log_batches(
     namespace: str = DEFAULT_NAMESPACE,
     compression: str | None = None,
 ) -> None:
-    """Write the rows of the given fact tables as JSONL files with one log batch per line."""
+    """Write the rows of the given fact tables as JSONL files with one log batch per line.
+
+    The format keeps times to the millisecond and leaves nulls out, so when the files are loaded
+    again, a null number comes back as its column's default.
+    """
     lines = encode_log_lines(facts, batch_size, namespace)
     refuse_foreign_folder(lines.sparkSession, folder)
     lines.write.mode("overwrite").text(folder, compression=compression)

@@ -2,12 +2,15 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyard import Warehouse
+from tallyard.concurrency import run_together
 from tallyard.tables import DATA_TABLES
 
 DATASET_TABLES = (*DATA_TABLES, "telemetry_lines", "roster_lines")
@@ -65,3 +68,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
     found, wanted = ([(f.name, _kind(f.type)) for f in t.schema] for t in (actual, expected))
     assert found == wanted, f"{found} != {wanted}"
     assert_rows(actual, rows_of(expected), ordered)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. Once the result has been fetched, it shows the adaptive choices too."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def contents(warehouse: Warehouse, names: Iterable[str]) -> dict[str, list[tuple]]:
+    """The sorted rows of tables, without the columns that tell when or from where they came."""
+    incidental = ("load_id", "filed_week", "created_at", "line_id", "file_name")
+
+    def read(name: str) -> list[tuple]:
+        return sorted(rows_of(warehouse.read(name).drop(*incidental)), key=_sort_key)
+
+    return run_together(warehouse.spark, {name: partial(read, name) for name in names})
