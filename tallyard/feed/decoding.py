@@ -21,8 +21,8 @@ from tallyard.feed.format import (
     attribute_key,
     event_body,
 )
-from tallyard.functions.evaluation import computed_once
 from tallyard.functions.json_text import is_flawless, is_object, parse_object
+from tallyard.operators.evaluation import with_computed_once
 
 _WHITE_SPACE = " \t\n\r\f\v"
 _HEADER = {"messageType": "string", "year": "int", "month": "int", "day": "int"}
@@ -68,18 +68,15 @@ def _salvaged_batch(line: Column) -> Column:
 
 @cache
 def _batch() -> Column:
-    parsed = F.col("parsed")
-    return F.when(is_flawless(parsed), parsed["value"]).otherwise(_salvaged_batch(F.col("line")))
+    line = F.col("line")
+    parsed = parse_object(line, _BATCH_FIELDS)
+    return F.when(is_flawless(parsed), parsed["value"]).otherwise(_salvaged_batch(line))
 
 
 def _decode_lines(lines: DataFrame) -> DataFrame:
     """Keep the non-blank lines and add ``batch``, which is null for a malformed one."""
     line = F.col("line")
-    return (
-        lines.where(line.startswith("{") | line.rlike(r"\S"))
-        .withColumn("parsed", parse_object(line, _BATCH_FIELDS))
-        .select("line_id", "file_name", "line", _batch().alias("batch"))
-    )
+    return lines.where(line.startswith("{") | line.rlike(r"\S")).withColumn("batch", _batch())
 
 
 def describe_batches(lines: DataFrame) -> DataFrame:
@@ -160,16 +157,15 @@ def decode_entries(
         )
     )
 
-    message, parsed = F.col("message"), F.col("parsed")
-    fields = {"body": "string", **parts}
+    message, fields = F.col("message"), {"body": "string", **parts}
+    parsed = parse_object(message, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     decoded = {name: parsed["value"][name] for name in fields}
     if "attributes" in parts:
         decoded["null_attributes"] = _null_attributes()
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())
-    return (
-        entries.withColumn("parsed", parse_object(message, schema))
-        .select("*", computed_once(is_event=is_flawless(parsed) | is_object(message), **decoded))
-        .select(*_entry_columns(namespace), *(name for name in decoded if name != "body"))
+    # Written with OR, the second parse would be hoisted and run on every message.
+    is_event = F.coalesce(F.when(is_flawless(parsed), True), is_object(message))
+    return with_computed_once(entries, is_event=is_event, **decoded).select(
+        *_entry_columns(namespace), *(name for name in decoded if name != "body")
     )
 
 

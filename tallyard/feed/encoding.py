@@ -23,29 +23,53 @@ _EXPORTER = "tallyard-export"
 _FEED_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
 
 
-def _attribute(table: str, column: str) -> Column:
+def _attribute(row: Column, table: str, column: str) -> Column:
     """A column as a text attribute. A null is left out, unless validation requires the key."""
     spec, key = FACT_TABLES[table], attribute_key(column)
     if spec.columns[column] == "timestamp":
-        return F.col(column).alias(key)
-    text = F.col(column).cast("string")
+        return row[column].alias(key)
+    text = row[column].cast("string")
     if key in REQUIRED_KEYS[table] and column not in spec.required:
         text = F.coalesce(text.cast("variant"), F.parse_json(F.lit("null")))
     return text.alias(key)
 
 
-def _messages(rows: DataFrame, table: str, namespace: str) -> DataFrame:
-    attributes = [_attribute(table, column) for column in FACT_TABLES[table].columns]
+def _message(row: Column, table: str, namespace: str) -> Column:
+    attributes = [_attribute(row, table, column) for column in FACT_TABLES[table].columns]
     event = F.struct(
         F.lit(event_body(table, namespace)).alias("body"),
         F.struct(F.lit(EVENT_TYPES[table]).alias("event.name"), *attributes).alias("attributes"),
         F.struct(F.lit(_EXPORTER).alias("name")).alias("scope"),
         F.struct().alias("resource"),
     )
-    return rows.select(
-        F.unix_millis("timestamp").alias("timestamp"),
-        F.to_json(event, _FEED_TIMES).alias("message"),
+    return F.to_json(event, _FEED_TIMES)
+
+
+def _entry_lists(rows: DataFrame, table: str, batch_size: int, namespace: str) -> DataFrame:
+    """Cut a fact table into short runs of entries, one ``logEvents`` array per row.
+
+    Rows are numbered in time order within each input split, so there is no global sort and no
+    group is larger than one batch. Sorting by all columns makes a retried task number its rows
+    the same way. They turn into bulky JSON only after the shuffle.
+    """
+    columns, number = list(FACT_TABLES[table].columns), F.col("number")
+    runs = (
+        rows.sortWithinPartitions("timestamp", *columns)
+        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy(number - number % batch_size)
+        .agg(F.sort_array(F.collect_list(F.struct(number, *columns))).alias("run"))
     )
+    table_digit = F.lit(str(list(FACT_TABLES).index(table) + 1))
+
+    def as_entry(row: Column) -> Column:
+        digits = F.lpad(row["number"].cast("string"), _ENTRY_ID_DIGITS - 1, "0")
+        return F.struct(
+            F.concat(table_digit, digits).alias("id"),
+            F.unix_millis(row["timestamp"]).alias("timestamp"),
+            _message(row, table, namespace).alias("message"),
+        )
+
+    return runs.select(F.transform("run", as_entry).alias("logEvents"))
 
 
 def encode_log_lines(
@@ -53,22 +77,10 @@ def encode_log_lines(
     batch_size: int = MAX_BATCH_SIZE,
     namespace: str = DEFAULT_NAMESPACE,
 ) -> DataFrame:
-    """Pack the rows of the given fact tables into batches, one JSON ``line`` each.
-
-    Entries are numbered in time order within each input split and cut into runs of
-    ``batch_size``, so there is no global sort and no group is larger than one batch. Sorting
-    by the whole message makes a retried task number its entries the same way.
-    """
-    number = F.col("number")
-    numbered = (
-        union_all(_messages(rows, table, namespace) for table, rows in facts.items())
-        .sortWithinPartitions("timestamp", "message")
-        .withColumn("number", F.monotonically_increasing_id())
+    """Pack the rows of the given fact tables into batches, one JSON ``line`` each."""
+    batches = union_all(
+        _entry_lists(rows, table, batch_size, namespace) for table, rows in facts.items()
     )
-    entry_id = F.lpad(number.cast("string"), _ENTRY_ID_DIGITS, "0")
-    entries = F.sort_array(F.collect_list(F.struct(entry_id.alias("id"), "timestamp", "message")))
-    batches = numbered.groupBy(number - number % batch_size).agg(entries.alias("logEvents"))
-
     first_date = utc_date(F.timestamp_millis(F.col("logEvents")[0]["timestamp"]))
     batch = F.struct(
         F.lit("DATA").alias("messageType"),

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.evaluation import with_computed_once
 from tallyard.operators.joins import with_group_totals
 from tallyard.tables import ROSTER_COLUMNS
 
 HEADER = ",".join(ROSTER_COLUMNS)
+CSV_SCHEMA = ", ".join(f"{name} string" for name in ROSTER_COLUMNS)
 
 # Standard CSV: a quote inside a quoted field is doubled, and spaces belong to the field.
 CSV_OPTIONS = {
@@ -15,31 +17,31 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_FIVE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{4}}\z"
+
 _DETAILS = ROSTER_COLUMNS[1:]
 
 
 def parse_roster(lines: DataFrame) -> DataFrame:
     """One row per record, with its fields. Blank lines and headers are not records.
 
-    An empty field is null. ``has_five_fields`` and ``is_complete`` tell how far the record can
-    be trusted.
+    An empty field is null. Only a record that ``has_five_fields`` goes to the CSV parser, which
+    would fail the job on a line of many thousand commas. It ``is_complete`` if none is empty.
     """
     line, record = F.col("line"), F.col("record")
-    schema = ", ".join(f"{name} string" for name in (*ROSTER_COLUMNS, "flaw"))
-    options = {**CSV_OPTIONS, "columnNameOfCorruptRecord": "flaw"}
-    all_filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ROSTER_COLUMNS))
-    return (
-        lines.where(line.rlike(r"\S") & (line != HEADER))
-        .select("*", F.explode(F.array(F.from_csv(line, schema, options))).alias("record"))
-        .select(
-            "line_id",
-            "file_name",
-            line.alias("raw_text"),
-            *(F.nullif(record[name], F.lit("")).alias(name) for name in ROSTER_COLUMNS),
-            record["flaw"].isNull().alias("has_five_fields"),
-        )
-        .withColumn("is_complete", F.col("has_five_fields") & all_filled)
+    records = with_computed_once(
+        lines.where(line.rlike(r"\S") & (line != HEADER)),
+        record=F.when(line.rlike(_FIVE_FIELDS), F.from_csv(line, CSV_SCHEMA, CSV_OPTIONS)),
     )
+    all_filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ROSTER_COLUMNS))
+    return records.select(
+        "line_id",
+        "file_name",
+        line.alias("raw_text"),
+        *(F.nullif(record[name], F.lit("")).alias(name) for name in ROSTER_COLUMNS),
+        record.isNotNull().alias("has_five_fields"),
+    ).withColumn("is_complete", all_filled)
 
 
 def screen_roster(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyard.feed.validation import (
     with_errors,
     with_warnings,
 )
-from tallyard.functions.evaluation import computed_once
+from tallyard.operators.evaluation import with_computed_once
 from tallyard.tables import FACT_TABLES, QUARANTINE, SESSIONS
 
 
@@ -38,17 +38,21 @@ def screen_entries(entries: DataFrame, keep_invalid: bool = False) -> DataFrame:
     (``line``, ``entry``, ``message``, ``validation`` or ``constraint``) and ``reasons`` says
     why. With ``keep_invalid``, validation only reports and sets nothing aside.
     """
-    typed = with_warnings(with_errors(entries)).select("*", *map(typed_column, COLUMN_TYPES))
+    typed = with_errors(with_warnings(entries.select("*", *map(typed_column, COLUMN_TYPES))))
     failure, broken = F.col("failure"), F.col("broken")
     refused = F.lit(False) if keep_invalid else F.col("is_event") & ~F.col("is_valid")
-    stage = F.coalesce(failure, F.when(refused, "validation").when(F.size(broken) > 0, "constraint"))
+    stage = (
+        F.when(failure.isNotNull(), failure)
+        .when(refused, "validation")
+        .when(F.size(broken) > 0, "constraint")
+    )
     reasons = (
         F.when(failure.isNotNull(), F.array(F.concat(F.lit("malformed_"), failure)))
         .when(refused, F.col("errors"))
         .otherwise(broken)
     )
     return (
-        typed.select("*", computed_once(broken=_broken_constraints()))
+        with_computed_once(typed, broken=_broken_constraints())
         .withColumns({"stage": stage, "reasons": reasons})
         .drop("broken")
     )

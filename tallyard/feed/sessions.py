@@ -20,17 +20,18 @@ def _nulls_last(name: str) -> tuple[Column, Column]:
 def combine_sessions(pieces: DataFrame, tie_break: str, *extra: Column) -> DataFrame:
     """Combine the pieces of each session into one row.
 
-    The details all come from the piece that starts first and, among those, has the least
-    ``tie_break``. Nulls sort last in both. ``extra`` holds further aggregates to compute.
+    The details that the pieces have all come from the one that starts first and, among those,
+    has the least ``tie_break``. Nulls sort last in both. ``extra`` holds further aggregates.
     """
-    first = F.min(F.struct(*_nulls_last("started_at"), *_nulls_last(tie_break), *SESSION_DETAILS))
+    details = [name for name in SESSION_DETAILS if name in pieces.columns]
+    first = F.min(F.struct(*_nulls_last("started_at"), *_nulls_last(tie_break), *details))
     combined = pieces.groupBy("session_id").agg(
         first.alias("first"),
         F.max("ended_at").alias("ended_at"),
         F.coalesce(F.sum("event_count"), F.lit(0)).alias("event_count"),
         *extra,
     )
-    from_first = [f"first.{name}" for name in (*SESSION_DETAILS, "started_at", tie_break)]
+    from_first = [f"first.{name}" for name in (*details, "started_at", tie_break)]
     return combined.select("*", *from_first).drop("first")
 
 

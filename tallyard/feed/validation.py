@@ -3,8 +3,9 @@
 An error makes an event invalid. A warning marks a suspicious value and changes nothing.
 """
 
-from collections.abc import Mapping
-from functools import cache
+import operator
+from collections.abc import Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,24 @@ from tallyard.feed.format import (
     attribute_key,
 )
 from tallyard.functions.dates import is_standard_timestamp
-from tallyard.functions.evaluation import computed_once
 from tallyard.functions.values import is_negative_number, is_number
+from tallyard.operators.evaluation import with_computed_once
+
+
+def _findings(checks: Sequence[tuple[Column, Column | str]]) -> Column:
+    """The array of the values whose conditions are true.
+
+    Spark interprets ``array_compact`` and all that is inside it. Nearly all events have no
+    finding, so a compiled test settles those first.
+    """
+    any_found = reduce(operator.or_, (condition for condition, _ in checks))
+    found = F.array_compact(F.array(*(F.when(*check) for check in checks)))
+    return F.when(any_found, found).otherwise(F.array())
 
 
 def codes_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of the codes whose conditions are true."""
-    codes = [F.when(conditions[code], code) for code in sorted(conditions)]
-    return F.array_compact(F.array(*codes))
+    return _findings([(conditions[code], code) for code in sorted(conditions)])
 
 
 def required_by_table(names_by_table: Mapping[str, tuple[str, ...]]) -> dict[str, Column]:
@@ -69,8 +80,8 @@ def _warnings() -> Column:
             attribute(key).alias("raw_value"),
         )
 
-    findings = F.array(*(F.when(applies, finding(key, name)) for key, name, applies in rules))
-    return F.when(F.col("has_body"), F.array_compact(findings)).otherwise(F.array())
+    findings = _findings([(applies, finding(key, name)) for key, name, applies in rules])
+    return F.when(F.col("has_body"), findings).otherwise(F.array())
 
 
 def with_errors(events: DataFrame) -> DataFrame:
@@ -80,7 +91,7 @@ def with_errors(events: DataFrame) -> DataFrame:
     numeric key that holds anything but a number gives ``invalid_<key>``. An event without a
     body key gets ``missing_body`` and no further checks.
     """
-    checked = events.select("*", computed_once(errors=_errors()))
+    checked = with_computed_once(events, errors=_errors())
     return checked.withColumn("is_valid", F.size("errors") == 0)
 
 
@@ -96,9 +107,8 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 def list_warnings(events: DataFrame) -> DataFrame:
     """One row per event and attribute that warns."""
-    return with_warnings(events).select("line_id", "entry_pos", F.inline_outer("warnings")).where(
-        F.col("warning").isNotNull()
-    )
+    checked = with_computed_once(events, warnings=_warnings())
+    return checked.select("line_id", "entry_pos", F.inline("warnings"))
 
 
 def validation_summary(checked: DataFrame) -> DataFrame:
@@ -116,8 +126,7 @@ def validation_summary(checked: DataFrame) -> DataFrame:
 def errors_by_type(checked: DataFrame) -> DataFrame:
     """Count the events that have each error code, most frequent first."""
     return (
-        checked.select(F.explode_outer("errors").alias("error_type"))
-        .where(F.col("error_type").isNotNull())
+        checked.select(F.explode("errors").alias("error_type"))
         .groupBy("error_type")
         .agg(F.count("*").alias("error_count"))
         .orderBy(F.desc("error_count"), "error_type")

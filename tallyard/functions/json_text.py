@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "flaw",
 }
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
@@ -123,7 +123,7 @@ def full_refresh(
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """Each table's ``row_count``, and its loads' ``rejected_count`` and ``from_invalid``."""
 
-    def total(section: str):
+    def total(section: str) -> Column:
         return F.sum(F.when(F.col("section") == section, F.col("value")))
 
     counts = (

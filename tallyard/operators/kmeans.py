@@ -35,7 +35,8 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
 
     distances = f"array({', '.join(map(squared_distance, centres.values()))})"
     numbers = f"array({', '.join(map(str, centres))})"
-    return F.expr(f"element_at({numbers}, int(array_position({distances}, array_min({distances}))))")
+    closest = f"array_position({distances}, array_min({distances}))"
+    return F.expr(f"element_at({numbers}, int({closest}))")
 
 
 def _split_point(points: DataFrame, features: Sequence[str], members: Column, cluster: Row) -> list:
@@ -73,8 +74,8 @@ def refine_clusters(
         nearest = _nearest(features, centres)
         regrouped = describe(nearest, assignment)
         moved = sum(cluster.newcomers for cluster in regrouped)
-        same_clusters = [c.number for c in regrouped] == [c.number for c in clusters]
-        if same_clusters and moved <= tolerance * sum(cluster.size for cluster in clusters):
+        none_added_or_lost = len(clusters) == len(centres) == len(regrouped)
+        if none_added_or_lost and moved <= tolerance * sum(cluster.size for cluster in clusters):
             break
         assignment, clusters = nearest, regrouped
     return assignment

@@ -47,7 +47,11 @@ def detect_anomalies(
 
 
 def dense_series(
-    daily: DataFrame, value: str, by: Sequence[str], last_date: Column, first_date: Column | None = None
+    daily: DataFrame,
+    value: str,
+    by: Sequence[str],
+    last_date: Column,
+    first_date: Column | None = None,
 ) -> DataFrame:
     """One row per series, whose ``values`` hold a number for every date and 0 in the gaps.
 

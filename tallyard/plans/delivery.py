@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.feed import constraints, decoding, extraction, screening, validation
+from tallyard.feed import constraints, decoding, extraction, sessions, validation
 from tallyard.feed.decoding import ALL_PARTS, BODY_ONLY, FACT_PARTS, SESSION_PARTS, Parts
 from tallyard.feed.roster import parse_roster
-from tallyard.feed.sessions import sessions_of_valid_events
 from tallyard.operators.joins import union_all
 from tallyard.plans.dataset import Dataset
 from tallyard.sources.scratch import materialize
@@ -91,8 +90,8 @@ def extract_session_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the valid events, with client details, time span and event count."""
-    sessions = sessions_of_valid_events(_events(spark, data_dir, SESSION_PARTS))
-    return sessions.select(*SESSIONS.columns)
+    events = _events(spark, data_dir, SESSION_PARTS)
+    return sessions.sessions_of_valid_events(events).select(*SESSIONS.columns)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def event_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and invalid events, warnings and the validity rate, in one row."""
-    checked = validation.with_warnings(validation.with_errors(_events(spark, data_dir)))
+    checked = validation.with_errors(validation.with_warnings(_events(spark, data_dir)))
     return validation.validation_summary(checked)
 
 
@@ -120,15 +119,17 @@ def errors_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls that valid events and five-field roster records have in required columns."""
     dataset = Dataset(spark, data_dir)
-    records = materialize(screening.screen_lines(dataset.log_lines()))
+    required = {name for spec in FACT_TABLES.values() for name in spec.required}
+    typed = map(extraction.typed_column, sorted(required))
+    valid = validation.valid_events(_events(spark, data_dir))
+    events = materialize(valid.select("entry_id", "target_table", *typed))
     routed = {table: F.col("target_table") == table for table in FACT_TABLES}
+    roster = parse_roster(dataset.roster_lines())
     return union_all(
         [
-            constraints.count_nulls(
-                parse_roster(dataset.roster_lines()), {"employees": F.col("has_five_fields")}
-            ),
-            constraints.count_nulls(screening.delivery_sessions(records), {"sessions": F.lit(True)}),
-            constraints.count_nulls(records.where("is_valid"), routed),
+            constraints.count_nulls(roster, {"employees": F.col("has_five_fields")}),
+            constraints.count_nulls(sessions.build_sessions(events), {"sessions": F.lit(True)}),
+            constraints.count_nulls(events, routed),
         ]
     )
 

@@ -7,7 +7,8 @@ WITH periods AS (
     WHERE max_date IS NOT NULL
 ),
 keyed AS (
-    SELECT "timestamp", 1 AS weight, unnest(map_keys(keys)) AS report, unnest(map_values(keys)) AS key
+    SELECT "timestamp", 1 AS weight, unnest(map_keys(keys)) AS report,
+           unnest(map_values(keys)) AS key
     FROM (
         SELECT "timestamp", MAP {
             'overview_metrics': '', 'daily_token_usage': date::VARCHAR,
@@ -21,7 +22,8 @@ keyed AS (
     )
     UNION ALL SELECT "timestamp", 0, 'tool_usage_summary', tool_name FROM tool_decisions
     UNION ALL SELECT "timestamp", 1, 'tool_usage_summary', tool_name FROM tool_results
-    UNION ALL SELECT "timestamp", 1, 'tool_usage_by_practice', to_json([practice, tool_name])::VARCHAR
+    UNION ALL SELECT "timestamp", 1, 'tool_usage_by_practice',
+                     to_json([practice, tool_name])::VARCHAR
               FROM tool_results LEFT JOIN employees USING (email)
     UNION ALL SELECT "timestamp", 1, 'error_summary', to_json([status_code, error_message])::VARCHAR
               FROM api_errors

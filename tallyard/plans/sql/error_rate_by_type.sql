@@ -1,5 +1,6 @@
 WITH kinds AS (
-    SELECT model, status_code, count(*) AS error_count, count(*) FILTER (attempt > 1) AS retry_errors,
+    SELECT model, status_code, count(*) AS error_count,
+           count(*) FILTER (attempt > 1) AS retry_errors,
            (SELECT count(*) FROM api_requests r WHERE r.model = e.model) AS request_count
     FROM api_errors e
     GROUP BY model, status_code

@@ -10,6 +10,7 @@ SELECT table_name, count(target_table) AS row_count, count(*) FILTER (NOT is_val
 FROM fact_table_names LEFT JOIN typed_events ON target_table = table_name AND broken = []
 GROUP BY table_name
 UNION ALL
-SELECT 'sessions', count(*), count(*) FILTER (NOT is_valid) FROM all_sessions WHERE user_id IS NOT NULL
+SELECT 'sessions', count(*), count(*) FILTER (NOT is_valid)
+FROM all_sessions WHERE user_id IS NOT NULL
 UNION ALL
 SELECT 'employees', count(*), 0 FROM load_employees

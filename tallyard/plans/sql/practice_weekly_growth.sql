@@ -1,6 +1,7 @@
 -- uses: labelled_requests
 WITH weeks AS (
-    SELECT practice, date_trunc('week', date)::DATE AS week_start, sum(tokens)::BIGINT AS total_tokens
+    SELECT practice, date_trunc('week', date)::DATE AS week_start,
+           sum(tokens)::BIGINT AS total_tokens
     FROM labelled_requests
     GROUP BY ALL
 )

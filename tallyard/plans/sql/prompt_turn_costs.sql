@@ -8,7 +8,8 @@ WITH turns AS (
     GROUP BY session_id, "timestamp"
 ),
 asked AS (
-    SELECT t.session_id, turn_start, count(*) AS requests, sum(tokens) AS tokens, sum(cost_usd) AS cost
+    SELECT t.session_id, turn_start, count(*) AS requests, sum(tokens) AS tokens,
+           sum(cost_usd) AS cost
     FROM dated_requests r ASOF JOIN turns t
       ON r.session_id = t.session_id AND r."timestamp" >= t.turn_start
     GROUP BY ALL
@@ -21,4 +22,6 @@ ran AS (
 )
 SELECT turns.*, coalesce(requests, 0) AS request_count, coalesce(tokens, 0)::BIGINT AS total_tokens,
        coalesce(cost, 0) AS total_cost, coalesce(runs, 0) AS tool_executions
-FROM turns LEFT JOIN asked USING (session_id, turn_start) LEFT JOIN ran USING (session_id, turn_start)
+FROM turns
+LEFT JOIN asked USING (session_id, turn_start)
+LEFT JOIN ran USING (session_id, turn_start)

@@ -14,7 +14,8 @@ numbers AS (
                   CASE WHEN regexp_full_match(value, ' *[+-]?\d+ *') THEN TRY_CAST(value AS INT) END
                   FOR value IN map_values(text)
               ]) AS whole,
-           CASE WHEN regexp_full_match(text['cost_usd'], '(?i) *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *')
+           CASE WHEN regexp_full_match(text['cost_usd'],
+                                       '(?i) *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *')
                 THEN TRY_CAST(text['cost_usd'] AS DOUBLE) END AS cost
     FROM texts
 ),

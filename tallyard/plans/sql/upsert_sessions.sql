@@ -4,7 +4,8 @@ WITH sides AS (
     UNION ALL BY NAME
     SELECT *, 'inserted' AS action, 2 AS precedence FROM build_sessions WHERE user_id IS NOT NULL
 )
-SELECT * EXCLUDE (ended_at, event_count, action, precedence), max(ended_at) OVER session AS ended_at,
+SELECT * EXCLUDE (ended_at, event_count, action, precedence),
+       max(ended_at) OVER session AS ended_at,
        (sum(event_count) OVER session)::BIGINT AS event_count,
        if(count(*) OVER session = 2, 'updated', action) AS merge_action
 FROM sides

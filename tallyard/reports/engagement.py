@@ -3,7 +3,7 @@
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import utc_date, week_start
@@ -32,7 +32,7 @@ def rolling_active_users(requests: DataFrame, windows: Sequence[int] = (1, 7, 30
     visits = requests.select("user_id", utc_date("timestamp").alias("date")).distinct()
     next_visit = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
 
-    def step(date, changes):
+    def step(date: Column, changes: dict[str, int]) -> Column:
         counts = (F.lit(changes.get(name, 0)).alias(name) for name in names)
         return F.struct(date.alias("date"), *counts)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.feed.encoding import MAX_BATCH_SIZE, encode_log_lines
 from tallyard.feed.format import DEFAULT_NAMESPACE
-from tallyard.feed.roster import CSV_OPTIONS
+from tallyard.feed.roster import CSV_OPTIONS, CSV_SCHEMA
 from tallyard.sources.files import refuse_foreign_folder
 from tallyard.tables import ROSTER_COLUMNS
 
@@ -39,6 +39,5 @@ def write_employees_csv(employees: DataFrame, folder: str) -> None:
 
 def read_employees_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back exactly, with its empty fields and line breaks inside fields."""
-    schema = ", ".join(f"{name} string" for name in ROSTER_COLUMNS)
     reader = spark.read.options(**_CSV_FILES, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(folder).fillna("")
+    return reader.schema(CSV_SCHEMA).csv(folder).fillna("")

@@ -1,7 +1,7 @@
 """Read raw text as rows of ``line_id``, ``file_name`` and ``line``.
 
-A path names either text files (one file, a folder or a glob, compressed or not) or, if it ends
-in ``.parquet``, an archive that already holds one row per line with those columns.
+A path names either text files (one file, a folder tree or a glob, compressed or not) or, if it
+ends in ``.parquet``, an archive that already holds one row per line with those columns.
 
 For text files, ``file_name`` is the file's full path and ``line_id`` is a fingerprint of that
 path and the text, which stays the same however the file is split among tasks.
@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every line under a path."""
     if _is_archive(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return _as_lines(spark.read.text(path))
+    return _as_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def read_log_lines(
@@ -61,7 +61,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of each file under a path, without reading any text."""
     if _is_archive(path):
         return read_lines(spark, path).select("file_name").distinct()
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("file_name"))
 
 

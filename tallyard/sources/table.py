@@ -69,7 +69,7 @@ class Table:
         self.replace(literal_rows(self.spark, [], self.spec.ddl))
 
     def read(self, start_date: DateBound = None, end_date: DateBound = None) -> DataFrame:
-        """The declared and partition columns, within an inclusive date range if rows have a time."""
+        """The declared and partition columns. The date range applies if rows have a time."""
         rows = self.spark.read.schema(self.spec.ddl).parquet(self.path)
         if self.spec.time_column is None:
             return rows
@@ -196,11 +196,11 @@ class Table:
         if omitted := set(spec.required) - given:
             raise ConstraintError(f"{spec.name} requires {sorted(omitted)}")
 
-        def value(name: str) -> str:
-            return f"`{name}`" if name in given else spec.defaults.get(name, "NULL")
+        def column(name: str) -> str:
+            value = f"`{name}`" if name in given else spec.defaults.get(name, "NULL")
+            return f"CAST({value} AS {spec.columns[name]}) AS `{name}`"
 
-        columns = [f"CAST({value(name)} AS {kind}) AS `{name}`" for name, kind in spec.columns.items()]
-        return self._with_date_partition(rows.selectExpr(*columns))
+        return self._with_date_partition(rows.selectExpr(*map(column, spec.columns)))
 
     def _with_date_partition(self, rows: DataFrame) -> DataFrame:
         name = self.spec.date_partition
@@ -222,6 +222,4 @@ class Table:
         """Spark would stop reading files at the table's top once partition folders join them."""
         partitioned = self.spec.by_load or self._date_folders
         if partitioned and files.holds_parquet_files(self.spark, self.path):
-            raise ConstraintError(
-                f"{self.path} is not partitioned; copy it with Warehouse.copy_from before adding to it"
-            )
+            raise ConstraintError(f"{self.path} is not partitioned; use Warehouse.copy_from first")

@@ -23,7 +23,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.root, ALL_TABLES[name])
 
-    def read(self, name: str, start_date: DateBound = None, end_date: DateBound = None) -> DataFrame:
+    def read(
+        self, name: str, start_date: DateBound = None, end_date: DateBound = None
+    ) -> DataFrame:
         """Read a table, within an inclusive range of UTC dates if one is given."""
         return self.table(name).read(start_date, end_date)
 
@@ -45,6 +47,8 @@ class Warehouse:
 
     def copy_from(self, source: "Warehouse", names: Iterable[str] = DATA_TABLES) -> dict[str, int]:
         """Replace tables with those of another warehouse, whatever their layout there."""
+        if source.root == self.root:
+            raise ValueError("a warehouse cannot be copied onto itself")
         copies = {name: partial(self.table(name).replace, source.read(name)) for name in names}
         return run_together(self.spark, copies)
 

@@ -22,7 +22,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.sql("SET TimeZone = 'UTC'")
     for name in DATASET_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

@@ -70,6 +70,12 @@ def test_batches_that_ran_together_are_reported_rather_than_half_read(spark):
     assert rows_of(errors) == [(0, -1, "a.jsonl", "line", line)]
 
 
+def test_a_message_of_many_megabytes_is_decoded_whole(spark):
+    line = batch(entry(event("user_prompt", prompt="x" * 21_000_000)))
+    events = decoding.decode_events(line_frame(spark, [line]))
+    assert rows_of(events.selectExpr("length(attributes.prompt)")) == [(21_000_000,)]
+
+
 def test_an_inline_message_gives_the_same_event_as_its_text(spark):
     line = batch(entry(event()), {"message": event()})
     events = decoding.decode_events(line_frame(spark, [line]))

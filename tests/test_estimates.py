@@ -110,10 +110,12 @@ def _scatter(points: np.ndarray, segments: np.ndarray) -> float:
 
 def _habits(count: int) -> list[tuple[int, int, int]]:
     chance = random.Random(count)
-    return [
-        (1 + int(chance.lognormvariate(1, 1)), chance.randint(-5, 3000), chance.choice([0, 0, 3, 9]))
-        for _ in range(count)
-    ]
+
+    def habit() -> tuple[int, int, int]:
+        calls = 1 + int(chance.lognormvariate(1, 1))
+        return calls, chance.randint(-5, 3000), chance.choice([0, 0, 3, 9])
+
+    return [habit() for _ in range(count)]
 
 
 @pytest.mark.parametrize(

@@ -126,7 +126,7 @@ def test_an_update_opens_only_the_files_that_are_new(spark, tmp_path, warehouse,
     full_refresh(spark, str(logs), roster, warehouse.root)
 
     (logs / "first.jsonl.gz").write_bytes(b"no longer gzip, so opening it would fail")
-    write_lines(logs / "second [1] 50%.jsonl", lines_of([event(), event(session="s2")]))
+    write_lines(logs / "june" / "second [1] 50%.jsonl", lines_of([event(), event(session="s2")]))
     changes = load_new_files(spark, str(logs), warehouse.root)
     assert changes["sessions"] == TableChange(inserted=1, updated=1)
     assert changes["api_requests"] == TableChange(inserted=2)

@@ -5,8 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from tallyard import Warehouse
+from tallyard.feed.screening import screen_lines
 from tallyard.plans import people, usage
 from tallyard.reports.measures import with_employees
+from tallyard.sources.lines import read_lines
 from tests.builders import frame
 from tests.support import physical_plan
 
@@ -41,3 +43,13 @@ def test_a_large_directory_is_not_broadcast_and_a_hot_email_is_split(spark, sett
     labelled = with_employees(rows, frame(spark, "employees", [{}]))
     assert labelled.toArrow()["practice"].null_count == 40_000
     assert "skew=true" in physical_plan(labelled)
+
+
+def test_screening_generates_no_method_too_long_for_the_jit_compiler(
+    spark, odd_dir, settings, capsys
+):
+    """The JVM interprets methods of more than 8,000 bytes, which slows a load down badly."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    screen_lines(read_lines(spark, f"{odd_dir}/telemetry_lines.parquet")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000

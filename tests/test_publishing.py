@@ -35,7 +35,7 @@ def test_exported_logs_load_back_as_the_same_rows(spark, odd_dir, tmp_path):
         assert_rows(fact_rows(records, table), expected)
 
 
-def test_exported_batches_are_short_ordered_and_dated_by_their_first_entry(spark, odd_dir, tmp_path):
+def test_exported_batches_are_short_ordered_and_dated_by_the_first_entry(spark, odd_dir, tmp_path):
     write_log_batches(Warehouse(spark, odd_dir).read_facts(), str(tmp_path))
     lines = [line for file in tmp_path.glob("part-*") for line in file.read_bytes().splitlines()]
     ids = []

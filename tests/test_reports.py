@@ -93,9 +93,8 @@ def test_sessions_of_no_length_count_in_the_statistics_but_not_in_the_metrics(sp
 
 
 def test_a_tool_that_never_ran_has_null_results(spark):
-    summary = tools.tool_usage_summary(
-        frame(spark, "tool_decisions", [{}, {"decision": "later"}]), frame(spark, "tool_results", [])
-    )
+    decisions = frame(spark, "tool_decisions", [{}, {"decision": "later"}])
+    summary = tools.tool_usage_summary(decisions, frame(spark, "tool_results", []))
     assert rows_of(summary) == [("grep", 2, 1, 0, None, None, None, None, 0.5, None)]
 
 

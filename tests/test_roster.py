@@ -26,13 +26,13 @@ def test_whatever_a_standard_csv_writer_wrote_is_read_back(spark):
 
 def test_rejected_records_have_reasons(spark):
     lines = ["a,A,P,L1,X", "a,A,P,L1,X", "a,,P,L2,X", "b,B,P,L1,X", "b,B,P,L2,X", "c,C,P", " "]
-    screened = screen_roster(line_frame(spark, lines))
+    screened = screen_roster(line_frame(spark, [*lines, "," * 30_000, 'd,D,P,L1,"X']))
     assert rows_of(accepted_employees(screened)) == [("a", "A", "P", "L1", "X")]
     assert dict(rejected_records(screened).select("line_id", "reason").collect()) == {
         2: "empty_field",
         3: "conflicting_records",
         4: "conflicting_records",
-        5: "wrong_field_count",
+        **dict.fromkeys([5, 7, 8], "wrong_field_count"),
     }
 
 

@@ -92,7 +92,8 @@ def test_missing_tables_count_as_empty_and_reset_empties_the_rest(spark, warehou
 def test_sql_parameters_are_values_and_never_text(spark, warehouse, odd_dir):
     hostile = "x' OR '1' = '1"
     Warehouse(spark, odd_dir).sql("SELECT * FROM employees")
-    warehouse.table("tool_results").write(frame(spark, "tool_results", [{}, {"tool_name": hostile}]))
+    results = frame(spark, "tool_results", [{}, {"tool_name": hostile}])
+    warehouse.table("tool_results").write(results)
     statement = "SELECT tool_name FROM tool_results WHERE tool_name = ? AND duration_ms > ?"
     assert rows_of(warehouse.sql(statement, [hostile, 5])) == [(hostile,)]
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
