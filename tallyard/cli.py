@@ -78,6 +78,11 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _copy(spark: SparkSession, args: Arguments) -> None:
+    """Replace the tables with those of another folder, in the layout that updates need."""
+    _print_json(Warehouse(spark, args.warehouse).copy_from(Warehouse(spark, args.source)))
+
+
 def _health(spark: SparkSession, args: Arguments) -> None:
     """Print each table's row count and the headline figures."""
     _print_json(check_health(Warehouse(spark, args.warehouse)))
@@ -148,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("consume", _consume, feed, live)
     consume.add_argument("--servers", required=True, help="Kafka bootstrap servers")
     consume.add_argument("--topic", required=True)
+    command("copy", _copy).add_argument("--source", required=True, help="folder to copy from")
     command("health", _health)
     command("dashboard", _dashboard, dates, result).add_argument("target")
     command("export", _export, dates, feed).add_argument("target")

@@ -21,12 +21,12 @@ from tallyard.feed.format import (
     attribute_key,
     event_body,
 )
+from tallyard.functions.binding import let
 from tallyard.functions.json_text import is_flawless, is_object, parse_object
 from tallyard.operators.evaluation import with_computed_once
 
 _WHITE_SPACE = " \t\n\r\f\v"
-_HEADER = {"messageType": "string", "year": "int", "month": "int", "day": "int"}
-_HEADER_FIELDS = ", ".join(f"{name} {sql_type}" for name, sql_type in _HEADER.items())
+_HEADER_FIELDS = "messageType string, year int, month int, day int"
 _ENTRY_FIELDS = "id string, timestamp bigint, message string"
 _BATCH_FIELDS = f"{_HEADER_FIELDS}, logEvents array<struct<{_ENTRY_FIELDS}>>"
 
@@ -37,7 +37,7 @@ def _text_fields(keys: Iterable[str]) -> str:
 
 
 # Which of an event's objects to decode, and into what. A map holds every key. A struct holds only
-# the keys that the tables use, and is much cheaper to build and to look into.
+# the keys that the tables use, and is much cheaper to look into.
 Parts = Mapping[str, str]
 ALL_PARTS: Parts = dict.fromkeys(("attributes", "scope", "resource"), "map<string, string>")
 FACT_PARTS: Parts = {
@@ -47,23 +47,25 @@ SESSION_PARTS: Parts = {**FACT_PARTS, "resource": _text_fields(RESOURCE_KEYS.val
 BODY_ONLY: Parts = {}
 
 
+def _entry_or_null(text: Column, variant: Column) -> Column:
+    """As text, an object looks the same as a string that spells one. The variant tells which."""
+    is_string = F.schema_of_variant(variant).eqNullSafe("STRING")
+    return F.when(~is_string, parse_object(text, _ENTRY_FIELDS)["value"])
+
+
 def _salvaged_batch(line: Column) -> Column:
     """Decode a line entry by entry, with null for non-objects. Null if it is no batch."""
     text = F.btrim(line, F.lit(_WHITE_SPACE))
-    header = parse_object(text, _HEADER_FIELDS)["value"]
-    as_text = parse_object(text, "logEvents array<string>")
-    # As text, an object looks the same as a string that spells one. A variant keeps them apart.
-    as_variants = parse_object(text, "logEvents array<variant>")["value"]["logEvents"]
-    entries = F.zip_with(
-        as_text["value"]["logEvents"],
-        F.coalesce(as_variants, F.array()),
-        lambda element, variant: F.when(
-            ~F.schema_of_variant(variant).eqNullSafe("STRING"),
-            parse_object(element, _ENTRY_FIELDS)["value"],
-        ),
-    )
-    batch = F.struct(*(header[name].alias(name) for name in _HEADER), entries.alias("logEvents"))
-    return F.when(is_flawless(as_text), batch)
+    variants = parse_object(text, "logEvents array<variant>")["value"]["logEvents"]
+
+    def rebuilt(parsed: Column) -> Column:
+        texts = parsed["value"]["logEvents"]
+        entries = F.zip_with(texts, F.coalesce(variants, F.array()), _entry_or_null)
+        header = parse_object(text, _HEADER_FIELDS)["value"]
+        batch = let(header, lambda fields: fields.withField("logEvents", entries))
+        return F.when(is_flawless(parsed), batch)
+
+    return let(parse_object(text, "logEvents array<string>"), rebuilt)
 
 
 @cache
@@ -162,8 +164,7 @@ def decode_entries(
     decoded = {name: parsed["value"][name] for name in fields}
     if "attributes" in parts:
         decoded["null_attributes"] = _null_attributes()
-    # Written with OR, the second parse would be hoisted and run on every message.
-    is_event = F.coalesce(F.when(is_flawless(parsed), True), is_object(message))
+    is_event = is_flawless(parsed) | is_object(message)
     return with_computed_once(entries, is_event=is_event, **decoded).select(
         *_entry_columns(namespace), *(name for name in decoded if name != "body")
     )

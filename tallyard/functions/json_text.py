@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyard.functions.binding import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,4 +31,4 @@ def is_flawless(parsed: Column) -> Column:
 
 def is_object(text: Column) -> Column:
     """Whether text is one well-formed JSON object, whatever it holds."""
-    return is_flawless(parse_object(text, ""))
+    return let(parse_object(text, ""), is_flawless)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.binding import let
 from tallyard.operators.joins import join_groups
 from tallyard.operators.series import ANOMALY_THRESHOLD
 from tallyard.sources.scratch import materialize
@@ -81,8 +82,7 @@ def _settled(bins: Column, start: Column, threshold: float) -> Column:
             return _kept(sums, first["value"], last["value"], kept["rounds"] + 1)
 
         ends = F.array(_leading(bins, too_low), _leading(bins, not_too_high))
-        clipped = F.transform(F.array(ends), describe)[0]
-        return F.when(_has_outliers(kept, threshold), clipped).otherwise(kept)
+        return F.when(_has_outliers(kept, threshold), let(ends, describe)).otherwise(kept)
 
     return F.aggregate(bins, start, step)
 
@@ -103,12 +103,10 @@ def sigma_clip(
     if threshold < 1:
         raise ValueError("a threshold below one deviation could remove every value")
 
+    known = rows.where(F.col(value).isNotNull())
+    counts = materialize(known.groupBy(*by, F.col(value).alias("value")).count())
     weighted = F.col("count").cast(_EXACT) * F.col("value")
-    histogram = materialize(
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).alias("value"))
-        .count()
-    ).withColumns({"total": weighted, "squares": weighted * F.col("value")})
+    histogram = counts.withColumns({"total": weighted, "squares": weighted * F.col("value")})
 
     kept, width = F.col("kept"), F.count("*").alias("width")
     unsettled = _has_outliers(kept, threshold)

@@ -60,7 +60,11 @@ def ingest_keep_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_fail_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery strictly over a copy of the tables. Shows the outcome and their rows."""
     dataset, warehouse = Dataset(spark, data_dir), _scratch_warehouse(spark)
-    warehouse.copy_from(dataset, DATA_TABLES)
+    plain_copies = {
+        name: partial(dataset.read(name).write.parquet, warehouse.table(name).path)
+        for name in DATA_TABLES
+    }
+    run_together(spark, plain_copies)
     status, invalid_events = "loaded", 0
     try:
         _refresh(dataset, warehouse, "fail")

@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark reads."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -37,6 +39,13 @@ def holds_parquet_files(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or bool(file_system.globStatus(pattern))
 
 
+def is_read_by(rows: DataFrame, path: str) -> bool:
+    """Whether a frame reads the file at a path, or any file below it."""
+    file_system, hadoop_path = locate(rows.sparkSession, path)
+    prefix = f"{file_system.makeQualified(hadoop_path).toUri().getRawPath()}/"
+    return any(f"{urlsplit(file).path}/".startswith(prefix) for file in rows.inputFiles())
+
+
 def refuse_foreign_folder(spark: SparkSession, folder: str) -> None:
     """Raise unless a folder that is about to be overwritten is new, empty or earlier output."""
     file_system, path = locate(spark, folder)

@@ -89,7 +89,10 @@ class Table:
             raise ValueError(f"unknown write mode {mode!r}")
         if mode == "fail" and self.exists() and not self.read().isEmpty():
             raise TableNotEmptyError(f"{self.spec.name} already has rows")
+        if mode == "replace" and files.is_read_by(rows, self.path):
+            raise ValueError(f"replacing {self.spec.name} would delete the new rows' own input")
         self._refuse_nulls(rows)
+        self._refuse_repeated_keys(rows, beside_stored=mode == "append" and self.exists())
         return self.replace(rows) if mode == "replace" else self.append(rows)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
@@ -123,15 +126,15 @@ class Table:
         key = list(self.spec.key)
         incoming_keys = incoming.select(*key)
 
+        def changed(stored: DataFrame) -> DataFrame:
+            matched = stored.join(incoming_keys, key, "left_semi")
+            return combine(matched).withColumn("_changed", F.lit(True))
+
         def touched_partitions(stored: DataFrame) -> DataFrame:
-            key_tells_partition = self.spec.date_partition in key
-            if key_tells_partition:
-                stored = self._in_partitions_of(stored, incoming)
-            changed = combine(stored.join(incoming_keys, key, "left_semi"))
-            if not key_tells_partition:
-                stored = self._in_partitions_of(stored, changed)
-            neighbours = stored.join(incoming_keys, key, "left_anti")
-            return union_all([changed.withColumn("_changed", F.lit(True)), neighbours])
+            # Unless the key tells a row's partition, a scan of the stored keys has to find it.
+            located = incoming if self.spec.date_partition in key else changed(stored)
+            touched = self._in_partitions_of(stored, located)
+            return union_all([changed(touched), touched.join(incoming_keys, key, "left_anti")])
 
         return self.rewrite(load_id, touched_partitions).where("_changed").drop("_changed")
 
@@ -181,11 +184,11 @@ class Table:
         self, rows: DataFrame, path: str, mode: str, folders: list[str], scope: str = "static"
     ) -> int:
         # Rebalancing gathers each date's rows, so late events do not leave a tiny file per task,
-        # and it splits a busy date over as many tasks as it needs.
+        # and it splits a busy date over as many tasks as it needs. Going by the key otherwise
+        # sends a row to the same task when it is computed again, even if its sums round anew.
+        balanced = rows.hint("rebalance", *(self._date_folders or self.spec.key))
         written = Observation()
-        counted = rows.hint("rebalance", *self._date_folders).observe(
-            written, F.count("*").alias("rows")
-        )
+        counted = balanced.observe(written, F.count("*").alias("rows"))
         counted.write.option("partitionOverwriteMode", scope).parquet(path, mode, folders)
         return written.get["rows"]
 
@@ -218,6 +221,14 @@ class Table:
             nulls = [name for name in required if offender[name] is None]
             raise ConstraintError(f"{self.spec.name} does not allow null in {nulls}")
 
+    def _refuse_repeated_keys(self, rows: DataFrame, beside_stored: bool) -> None:
+        if not self.spec.key:
+            return
+        sides = [self._conform(rows), *([self.read()] if beside_stored else [])]
+        counts = union_all(sides).groupBy(*self.spec.key).count()
+        if repeated := counts.where("count > 1").drop("count").first():
+            raise ConstraintError(f"{self.spec.name} would hold {repeated.asDict()} twice")
+
     def _refuse_flat_layout(self) -> None:
         """Spark would stop reading files at the table's top once partition folders join them."""
         partitioned = self.spec.by_load or self._date_folders

@@ -30,16 +30,15 @@ def drop_redeliveries(events: DataFrame) -> DataFrame:
     before its shuffle, so a storm of copies of one entry would land in a single task. They are
     therefore thinned out per input split first. The state holds only keys and never expires.
     """
-    keyed = events.fillna({"body": ""})
-    has_id = F.col("entry_id").isNotNull()
-    first_copies = (
-        keyed.where(has_id)
-        .withColumn("split", F.spark_partition_id())
-        .dropDuplicates(["entry_id", "body", "split"])
-        .dropDuplicates(["entry_id", "body"])
-        .drop("split")
+    key = ["entry_id", "body", "stand_in_id"]
+    stand_in_id = F.when(F.col("entry_id").isNull(), F.uuid())
+    return (
+        events.fillna({"body": ""})
+        .withColumns({"stand_in_id": stand_in_id, "split": F.spark_partition_id()})
+        .dropDuplicates([*key, "split"])
+        .dropDuplicates(key)
+        .select(*events.columns)
     )
-    return first_copies.unionByName(keyed.where(~has_id))
 
 
 def start_unique_events(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:

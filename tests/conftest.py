@@ -10,9 +10,9 @@ from tests import odd_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session whose zone is far from UTC and has daylight saving, to expose any use of it."""
+    """A session that retries a failed task, in a zone with daylight saving to expose its use."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

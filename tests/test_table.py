@@ -73,6 +73,24 @@ def test_rows_that_do_not_fit_are_refused_before_anything_changes(spark, warehou
     assert table.read().count() == 1
 
 
+def test_a_key_cannot_be_written_twice(spark, warehouse):
+    table, ada = warehouse.table("employees"), frame(spark, "employees", [{}])
+    table.write(ada)
+    for rows, mode in ((ada, "append"), (ada.union(ada), "replace")):
+        with pytest.raises(ConstraintError, match="twice"):
+            table.write(rows, mode)
+    assert table.write(ada, "replace") == table.read().count() == 1
+
+
+def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, warehouse):
+    table = warehouse.table("user_prompts")
+    table.write(frame(spark, "user_prompts", [{}]))
+    with pytest.raises(ValueError, match="own input"):
+        table.write(table.read().where("prompt_length > 0"), "replace")
+    with pytest.raises(ValueError, match="onto itself"):
+        warehouse.copy_from(warehouse)
+
+
 def test_an_unpartitioned_table_is_not_appended_to(spark, warehouse):
     table, rows = warehouse.table("user_prompts"), frame(spark, "user_prompts", [{}])
     rows.write.parquet(table.path)
