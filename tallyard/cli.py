@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.catalog import named_queries
@@ -21,6 +22,7 @@ from tallyard.jobs.refresh import InvalidDeliveryError, full_refresh
 from tallyard.session import build_session
 from tallyard.sources import exports
 from tallyard.sources.lines import stream_lines
+from tallyard.sources.table import ConstraintError
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.ingest import start_ingest, start_topic_ingest
 
@@ -185,4 +187,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except InvalidDeliveryError as refusal:
         print(f"Nothing was loaded: {refusal}", file=sys.stderr)
         return 1
+    except (AnalysisException, ConstraintError, FileExistsError) as mistake:
+        print(f"tallyard: error: {mistake}", file=sys.stderr)
+        return 2
     return 0

@@ -22,7 +22,7 @@ from tallyard.feed.format import (
     event_body,
 )
 from tallyard.functions.binding import let
-from tallyard.functions.json_text import is_flawless, is_object, parse_object
+from tallyard.functions.json_text import is_flawless, is_object, may_spell, parse_object
 from tallyard.operators.evaluation import with_computed_once
 
 _WHITE_SPACE = " \t\n\r\f\v"
@@ -131,19 +131,8 @@ def _entry_columns(namespace: str) -> tuple[Column | str, ...]:
     )
 
 
-def decode_entries(
-    lines: DataFrame, parts: Parts = ALL_PARTS, namespace: str = DEFAULT_NAMESPACE
-) -> DataFrame:
-    """One row per log entry, plus one with ``entry_pos`` -1 for each line without entries.
-
-    Each row is an event (``is_event``), a failure (``failure`` is ``line``, ``entry`` or
-    ``message``), or neither when there was nothing to decode. ``raw_text`` is the message, or
-    the malformed line. ``target_table`` is the fact table that the event's body routes it to.
-
-    Each of ``parts`` becomes a column of text values, which is null if the event has no such
-    object. ``null_attributes`` tells the attributes that hold null from those that are absent.
-    """
-    entries = (
+def _list_entries(lines: DataFrame) -> DataFrame:
+    return (
         _decode_lines(lines)
         .selectExpr("line_id", "file_name", "batch", "if(batch IS NULL, line, NULL) AS bad_line")
         .select("*", F.posexplode_outer("batch.logEvents").alias("position", "entry"))
@@ -159,6 +148,8 @@ def decode_entries(
         )
     )
 
+
+def _decode_messages(entries: DataFrame, parts: Parts, namespace: str) -> DataFrame:
     message, fields = F.col("message"), {"body": "string", **parts}
     parsed = parse_object(message, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     decoded = {name: parsed["value"][name] for name in fields}
@@ -170,6 +161,21 @@ def decode_entries(
     )
 
 
+def decode_entries(
+    lines: DataFrame, parts: Parts = ALL_PARTS, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """One row per log entry, plus one with ``entry_pos`` -1 for each line without entries.
+
+    Each row is an event (``is_event``), a failure (``failure`` is ``line``, ``entry`` or
+    ``message``), or neither when there was nothing to decode. ``raw_text`` is the message, or
+    the malformed line. ``target_table`` is the fact table that the event's body routes it to.
+
+    Each of ``parts`` becomes a column of text values, which is null if the event has no such
+    object. ``null_attributes`` tells the attributes that hold null from those that are absent.
+    """
+    return _decode_messages(_list_entries(lines), parts, namespace)
+
+
 def decode_events(
     lines: DataFrame, parts: Parts = ALL_PARTS, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
@@ -177,6 +183,14 @@ def decode_events(
     return decode_entries(lines, parts, namespace).where("is_event")
 
 
+def route_events(lines: DataFrame, table: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The events of one fact table. Lines and messages that cannot hold any are never parsed."""
+    event_type = EVENT_TYPES[table]
+    entries = _list_entries(lines.where(may_spell(F.col("line"), event_type)))
+    candidates = entries.where(may_spell(F.col("message"), event_type))
+    return _decode_messages(candidates, FACT_PARTS, namespace).where(F.col("target_table") == table)
+
+
 def parse_errors(entries: DataFrame) -> DataFrame:
     """Every line, entry and message that could not be decoded, with its place and text."""
     return entries.where(F.col("failure").isNotNull()).select(

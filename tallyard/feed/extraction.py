@@ -1,5 +1,6 @@
 """Turn the text attributes of decoded events into typed columns."""
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +44,22 @@ def typed_column(name: str) -> Column:
     return value.alias(name)
 
 
+def typed_columns(events: DataFrame, names: Iterable[str] = COLUMN_TYPES) -> list[Column]:
+    """Typed columns, less those of the resource if the events were decoded without it."""
+    has_resource = "resource" in events.columns
+    return [typed_column(name) for name in names if has_resource or name not in RESOURCE_KEYS]
+
+
 def extract_facts(events: DataFrame, table: str) -> DataFrame:
     """The events that are routed to a fact table, as rows of that table."""
     routed = events.where(F.col("target_table") == table)
-    return routed.select(*map(typed_column, FACT_TABLES[table].columns))
+    return routed.select(*typed_columns(events, FACT_TABLES[table].columns))
 
 
 def extract_session_info(events: DataFrame) -> DataFrame:
     """What each event says about its session: the id, the user, the client and the time."""
-    columns = ("session_id", *SESSION_DETAILS, "timestamp")
-    return events.select("line_id", "entry_pos", "entry_id", *map(typed_column, columns))
+    columns = typed_columns(events, ("session_id", *SESSION_DETAILS, "timestamp"))
+    return events.select("line_id", "entry_pos", "entry_id", *columns)
 
 
 def extract_event_times(events: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.feed.decoding import SESSION_PARTS, decode_entries
-from tallyard.feed.extraction import typed_column
-from tallyard.feed.format import COLUMN_TYPES, DEFAULT_NAMESPACE
+from tallyard.feed.extraction import typed_columns
+from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.sessions import build_sessions
 from tallyard.feed.validation import (
     codes_that_apply,
@@ -38,7 +38,7 @@ def screen_entries(entries: DataFrame, keep_invalid: bool = False) -> DataFrame:
     (``line``, ``entry``, ``message``, ``validation`` or ``constraint``) and ``reasons`` says
     why. With ``keep_invalid``, validation only reports and sets nothing aside.
     """
-    typed = with_errors(with_warnings(entries.select("*", *map(typed_column, COLUMN_TYPES))))
+    typed = with_errors(with_warnings(entries.select("*", *typed_columns(entries))))
     failure, broken = F.col("failure"), F.col("broken")
     refused = F.lit(False) if keep_invalid else F.col("is_event") & ~F.col("is_valid")
     stage = (

@@ -1,5 +1,7 @@
 """Strict parsing of JSON objects."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,11 @@ def is_flawless(parsed: Column) -> Column:
 def is_object(text: Column) -> Column:
     """Whether text is one well-formed JSON object, whatever it holds."""
     return let(parse_object(text, ""), is_flawless)
+
+
+def may_spell(text: Column, word: str) -> Column:
+    """False only if no string in JSON text, however often it was encoded, holds an ASCII word.
+
+    The word is either there as it stands, or one of its letters is written as a Unicode escape.
+    """
+    return text.rlike(re.escape(word)) | text.rlike(r"\\u00[2-7]")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
 from tallyard.feed import screening
+from tallyard.feed.decoding import route_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.operators.joins import union_all
 from tallyard.reports.engagement import daily_activity_sketches
@@ -99,8 +100,8 @@ class DailyUsageSummary:
         """Count in the sound requests of the log files not seen before. Returns their dates."""
         dates = set()
         for delivery in self._ledger.claim(log_path):
-            records = screening.screen_lines(delivery.lines, namespace=namespace)
-            requests = screening.fact_rows(records, "api_requests")
+            events = route_events(delivery.lines, "api_requests", namespace)
+            requests = screening.fact_rows(screening.screen_entries(events), "api_requests")
             dates |= self.add_requests(requests, delivery.load_id)
             self._ledger.finish(delivery)
         return dates

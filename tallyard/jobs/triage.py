@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.feed.decoding import SESSION_PARTS, decode_events
+from tallyard.feed.decoding import FACT_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.screening import screen_entries
 from tallyard.sources.files import refuse_foreign_folder
@@ -19,7 +19,7 @@ def split_events(
     rerun replaces both. A quarantined event has the ``stage`` and ``reasons`` of its rejection.
     """
     refuse_foreign_folder(lines.sparkSession, folder)
-    screened = screen_entries(decode_events(lines, SESSION_PARTS, namespace))
+    screened = screen_entries(decode_events(lines, FACT_PARTS, namespace))
     verdict = F.when(F.col("stage").isNull(), "clean").otherwise("quarantined")
     events = screened.select(*QUARANTINE.columns, verdict.alias("verdict"))
     events.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "verdict")

@@ -20,6 +20,11 @@ def _events(spark: SparkSession, data_dir: str, parts: Parts = FACT_PARTS) -> Da
     return decoding.decode_events(Dataset(spark, data_dir).log_lines(), parts)
 
 
+def _facts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    events = decoding.route_events(Dataset(spark, data_dir).log_lines(), table)
+    return extraction.extract_facts(events, table)
+
+
 def read_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-blank log line: whether it is a batch and, if so, its type, date and size."""
     return decoding.describe_batches(Dataset(spark, data_dir).log_lines())
@@ -60,27 +65,27 @@ def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model calls as typed rows with tokens, cost and latency, valid or not."""
-    return extraction.extract_facts(_events(spark, data_dir), "api_requests")
+    return _facts(spark, data_dir, "api_requests")
 
 
 def extract_tool_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tool permissions as typed rows, valid or not."""
-    return extraction.extract_facts(_events(spark, data_dir), "tool_decisions")
+    return _facts(spark, data_dir, "tool_decisions")
 
 
 def extract_tool_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tool runs as typed rows with outcome, duration and size, valid or not."""
-    return extraction.extract_facts(_events(spark, data_dir), "tool_results")
+    return _facts(spark, data_dir, "tool_results")
 
 
 def extract_user_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prompts as typed rows that keep their length and drop their text, valid or not."""
-    return extraction.extract_facts(_events(spark, data_dir), "user_prompts")
+    return _facts(spark, data_dir, "user_prompts")
 
 
 def extract_api_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed model calls as typed rows with message, status and attempt, valid or not."""
-    return extraction.extract_facts(_events(spark, data_dir), "api_errors")
+    return _facts(spark, data_dir, "api_errors")
 
 
 def extract_session_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +142,10 @@ def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails and session ids that would repeat if the delivery were simply appended."""
     dataset = Dataset(spark, data_dir)
+    incoming = sessions.sessions_of_valid_events(_events(spark, data_dir))
     return constraints.duplicate_keys(
         {
             "employees": parse_roster(dataset.roster_lines()).where("is_complete"),
-            "sessions": union_all([dataset.read("sessions"), build_sessions(spark, data_dir)]),
+            "sessions": union_all([dataset.read("sessions"), incoming]),
         }
     )

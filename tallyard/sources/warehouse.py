@@ -45,10 +45,16 @@ class Warehouse:
         """Drop every table and create it again, empty."""
         run_together(self.spark, {name: self.table(name).recreate for name in ALL_TABLES})
 
-    def copy_from(self, source: "Warehouse", names: Iterable[str] = DATA_TABLES) -> dict[str, int]:
-        """Replace tables with those of another warehouse, whatever their layout there."""
+    def copy_from(self, source: "Warehouse", names: Iterable[str] | None = None) -> dict[str, int]:
+        """Replace tables with those of another warehouse, whatever their layout there.
+
+        Each table becomes one load, so this also compacts a warehouse of many small loads. By
+        default all of the source's tables are copied, with its record of loaded files.
+        """
         if source.root == self.root:
             raise ValueError("a warehouse cannot be copied onto itself")
+        if names is None:
+            names = [name for name in ALL_TABLES if source.table(name).exists()]
         copies = {name: partial(self.table(name).replace, source.read(name)) for name in names}
         return run_together(self.spark, copies)
 

@@ -29,6 +29,11 @@ def test_load_then_ask(spark, tmp_path, capsys):
     assert "|m1 " in run("sql", "SELECT model FROM api_requests WHERE input_tokens = ?", "10")[1]
 
 
+def test_a_wrong_path_is_reported_without_a_traceback(spark, tmp_path, capsys):
+    assert main(["query", str(tmp_path), "date_range"], spark) == 2
+    assert capsys.readouterr().err.startswith("tallyard: error: [PATH_NOT_FOUND]")
+
+
 def test_an_option_that_the_query_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "anywhere", "table_stats", "--top-n", "3"])

@@ -102,6 +102,20 @@ def test_the_namespace_decides_which_bodies_are_routed(spark):
     assert_rows(events.select("entry_pos", "target_table"), [(0, None), (1, "api_requests")])
 
 
+def test_routing_skips_no_event_whose_body_is_written_with_escapes(spark):
+    message = json.dumps(event("api_error"))
+    escaped_inside = batch(entry(message.replace("api_error", r"api\u005Ferror")))
+    lines = [
+        batch(entry(event()), entry(message)),
+        batch(entry(message)).replace("api_error", r"\u0061pi_error"),
+        escaped_inside,
+        escaped_inside.replace(r"\\u", r"\u005c\u0075"),
+        batch(entry(event(model="api_error"))),
+    ]
+    routed = decoding.route_events(line_frame(spark, lines), "api_errors")
+    assert_rows(routed.select("line_id", "entry_pos"), [(0, 1), (1, 0), (2, 0), (3, 0)])
+
+
 def test_filters_on_events_do_not_parse_the_json_again(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/telemetry_lines.parquet")
     requests = decoding.decode_events(lines).where("target_table = 'api_requests'")
