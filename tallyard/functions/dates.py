@@ -24,6 +24,11 @@ def _whole_periods(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def date_literal(date: DateBound) -> Column:
+    """A date or its ISO text as a column. ``lit`` alone fails on a date before the year 1000."""
+    return F.lit(date and str(date)).cast("date")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date on which an instant falls."""
     return F.date_from_unix_date(_whole_periods(instant, SECONDS_PER_DAY).cast("int"))

@@ -16,6 +16,7 @@ from tallyard.operators.nulls import zero_for_null
 from tallyard.reports import errors, people, tools, usage
 from tallyard.reports.measures import usage_by
 from tallyard.reports.periods import TRAILING_DAYS, Period, request_period
+from tallyard.sources.files import WHOLE_FOLDER
 from tallyard.sources.literals import literal_rows
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.warehouse import Warehouse
@@ -142,8 +143,8 @@ def publish_dashboard(
                 report.compute(*map(tables.get, report.inputs)).withColumn("period", F.lit(period))
                 for period, tables in inputs.items()
             )
-            writer = editions.write.option("partitionOverwriteMode", "static")
-            writer.parquet(f"{target}/{name}", "overwrite", "period")
+            folder = f"{target}/{name}"
+            editions.write.options(**WHOLE_FOLDER).parquet(folder, "overwrite", "period")
 
         run_together(spark, {name: partial(publish, name, r) for name, r in REPORTS.items()})
     return _manifest(spark, target, periods)

@@ -1,6 +1,5 @@
 """Stored summaries of the requests, which spare their readers a scan of the fact table."""
 
-import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from tallyard.concurrency import run_together
 from tallyard.feed import screening
 from tallyard.feed.decoding import route_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
+from tallyard.operators.filters import distinct_dates, is_among
 from tallyard.operators.joins import union_all
 from tallyard.reports.engagement import daily_activity_sketches
 from tallyard.reports.measures import usage_by
@@ -78,25 +78,23 @@ class DailyUsageSummary:
             }
             run_together(self._spark, writes)
 
-    def add_requests(self, requests: DataFrame, load_id: str) -> set[datetime.date]:
+    def add_requests(self, requests: DataFrame, load_id: str) -> set[str]:
         """Count new requests in, however late, once per ``load_id``. Returns their dates."""
         with Scratch(self._spark) as scratch:
             new = scratch.table(_user_days(requests))
             self._user_days.upsert(
                 load_id, new, lambda stored: usage_by(union_all([stored, new]), *USER_DAY_USAGE.key)
             )
-            weeks = dict(new.select("date", "week").distinct().collect())
+            dates, weeks = distinct_dates(new, "date"), distinct_dates(new, "week")
 
-        touched = F.col("date").isin(set(weeks))
-        user_days = self._user_days.read().where(F.col("week").isin(set(weeks.values())) & touched)
+        touched = is_among("date", dates)
+        user_days = self._user_days.read().where(is_among("week", weeks) & touched)
         self._days.rewrite(
             load_id, lambda stored: union_all([stored.where(~touched), summarize_days(user_days)])
         )
-        return set(weeks)
+        return dates
 
-    def add_new_files(
-        self, log_path: str, namespace: str = DEFAULT_NAMESPACE
-    ) -> set[datetime.date]:
+    def add_new_files(self, log_path: str, namespace: str = DEFAULT_NAMESPACE) -> set[str]:
         """Count in the sound requests of the log files not seen before. Returns their dates."""
         dates = set()
         for delivery in self._ledger.claim(log_path):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.feed.decoding import FACT_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.screening import screen_entries
-from tallyard.sources.files import refuse_foreign_folder
+from tallyard.sources.files import WHOLE_FOLDER, refuse_foreign_folder
 from tallyard.tables import QUARANTINE
 
 
@@ -22,7 +22,7 @@ def split_events(
     screened = screen_entries(decode_events(lines, FACT_PARTS, namespace))
     verdict = F.when(F.col("stage").isNull(), "clean").otherwise("quarantined")
     events = screened.select(*QUARANTINE.columns, verdict.alias("verdict"))
-    events.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "verdict")
+    events.write.options(**WHOLE_FOLDER).parquet(folder, "overwrite", "verdict")
 
     written = lines.sparkSession.read.schema(events.schema).parquet(folder)
     clean, quarantined = (

@@ -1,9 +1,11 @@
-"""Date range filters."""
+"""Date filters that prune partitions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Set
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import DateBound, midnight
+from tallyard.functions.dates import DateBound, date_literal, midnight
 
 
 def filter_dates(
@@ -19,13 +21,28 @@ def filter_dates(
     """
     partitioned = "event_date" in rows.columns
     if start_date is not None:
-        first = F.lit(start_date).cast("date")
+        first = date_literal(start_date)
         rows = rows.where(F.col(time_column) >= midnight(first))
         if partitioned:
             rows = rows.where(F.col("event_date") >= first)
     if end_date is not None:
-        last = F.lit(end_date).cast("date")
+        last = date_literal(end_date)
         rows = rows.where(F.col(time_column) < midnight(F.date_add(last, 1)))
         if partitioned:
             rows = rows.where(F.col("event_date") <= last)
     return rows
+
+
+def distinct_dates(rows: DataFrame, column: str) -> set[str | None]:
+    """Collect a column's dates, whose number the calendar bounds.
+
+    They come as ISO text, which survives the trip to Python and back in any year. A client with
+    a zeroed clock does send the year 1.
+    """
+    return {row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()}
+
+
+def is_among(column: str, dates: Set[str | None]) -> Column:
+    """Whether a date is one of :func:`distinct_dates`. Null matches None."""
+    text = F.col(column).cast("string")
+    return text.isin(sorted(dates - {None})) | (text.isNull() & F.lit(None in dates))

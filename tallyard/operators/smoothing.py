@@ -1,12 +1,17 @@
 """Holt's exponential smoothing with an additive trend, for many series at once.
 
 The input has one row per series, as :func:`tallyard.operators.series.dense_series` makes it.
-The recurrence is a fold over the row's array, so series spread over the cluster like any rows.
+The recurrence is a fold over the row's array, driven by its ``alpha`` and ``beta`` columns, so
+series and candidate parameters spread over the cluster like any other rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.evaluation import with_computed_once
+
 FORECAST_DAYS = 7
 
 # The search for alpha and beta first tries all tenths, then looks closer around the best pair.
@@ -14,17 +19,20 @@ _GRID_STEPS = (0.1, 0.02)
 _GRID_RADIUS = 5
 
 
-def _state(level: Column, trend: Column) -> Column:
-    return F.struct(level.alias("level"), trend.alias("trend"))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _prediction(state: Column) -> Column:
-    return state["level"] + state["trend"]
+def _error(state: Column, value: Column) -> Column:
+    return value - (state["level"] + state["trend"])
 
 
-def _updated(state: Column, value: Column, alpha: Column, beta: Column) -> Column:
-    level = alpha * value + (1 - alpha) * _prediction(state)
-    return _state(level, beta * (level - state["level"]) + (1 - beta) * state["trend"])
+def _updated(state: Column, value: Column) -> dict[str, Column]:
+    """The level, the trend and the summed squared error after one more value."""
+    alpha, beta, error = F.col("alpha"), F.col("beta"), _error(state, value)
+    level = alpha * value + (1 - alpha) * (state["level"] + state["trend"])
+    trend = beta * (level - state["level"]) + (1 - beta) * state["trend"]
+    return {"level": level, "trend": trend, "sse": state["sse"] + error * error}
 
 
 def with_fixed_parameters(series: DataFrame, alpha: float, beta: float) -> DataFrame:
@@ -39,70 +47,63 @@ def with_fixed_parameters(series: DataFrame, alpha: float, beta: float) -> DataF
     )
 
 
-def _fit_start(alpha: Column, beta: Column) -> Column:
-    """The best starting state for given factors, as ``struct<sse, alpha, beta, level, trend>``.
+def _best_start() -> Column:
+    """The row's factors with their best starting state, in a struct that leads with its error.
 
     Predictions are linear in the starting state. So one fold runs the series from a flat start
     and, beside it, follows what a unit of extra level (u) and of extra trend (v) add to each
     prediction. Regressing the errors (e) on u and v gives the best correction to the start.
     """
+    alpha, beta = F.col("alpha"), F.col("beta")
     first, zero, one = F.col("values")[0], F.lit(0.0), F.lit(1.0)
-    products = ("ee", "eu", "ev", "uu", "uv", "vv")
-
-    def step(fold: Column, value: Column) -> Column:
-        inputs = {"run": value, "u": zero, "v": zero}
-        terms = {
-            "e": value - _prediction(fold["run"]),
-            "u": _prediction(fold["u"]),
-            "v": _prediction(fold["v"]),
-        }
-        return F.struct(
-            *(_updated(fold[name], fed, alpha, beta).alias(name) for name, fed in inputs.items()),
-            *((fold[a + b] + terms[a] * terms[b]).alias(a + b) for a, b in products),
-        )
+    products = ("eu", "ev", "uu", "uv", "vv")
 
-    def solve(fold: Column) -> Column:
-        ee, eu, ev, uu, uv, vv = (fold[name] for name in products)
+    def step(state: Column, value: Column) -> Column:
+        terms = {"e": _error(state, value), "u": state["u"], "v": state["v"]}
+        sums = {a + b: state[a + b] + terms[a] * terms[b] for a, b in products}
+        u = (1 - alpha) * state["u"] - alpha * beta * state["v"]
+        return _struct(**_updated(state, value), u=u, v=u + state["v"], **sums)
+
+    def solve(state: Column) -> Column:
+        eu, ev, uu, uv, vv = (state[name] for name in products)
         determinant = uu * vv - uv * uv
         level = F.coalesce(F.try_divide(eu * vv - ev * uv, determinant), zero)
         trend = F.coalesce(F.try_divide(ev * uu - eu * uv, determinant), zero)
-        return F.struct(
-            (ee - level * eu - trend * ev).alias("sse"),
-            alpha.alias("alpha"),
-            beta.alias("beta"),
-            (first + level).alias("level"),
-            trend.alias("trend"),
+        return _struct(
+            sse=state["sse"] - level * eu - trend * ev,
+            alpha=alpha,
+            beta=beta,
+            start_level=first + level,
+            start_trend=trend,
         )
 
-    start = F.struct(
-        _state(first, zero).alias("run"),
-        _state(one, zero).alias("u"),
-        _state(zero, one).alias("v"),
-        *(zero.alias(name) for name in products),
-    )
-    return F.aggregate("values", start, step, solve)
-
-
-def _factors_around(centre: str, step: float) -> Column:
-    offsets = F.sequence(F.lit(-_GRID_RADIUS), F.lit(_GRID_RADIUS))
-    factors = F.transform(offsets, lambda offset: F.round(F.col(centre) + offset * step, 9))
-    return F.filter(factors, lambda factor: factor.between(0, 1))
+    flat = _struct(level=first, trend=zero, sse=zero, u=one, v=one, **dict.fromkeys(products, zero))
+    return F.aggregate("values", flat, step, solve)
 
 
-def _best_on_grid(step: float) -> Column:
-    def best_for(alpha: Column) -> Column:
-        betas = _factors_around("beta", step)
-        return F.array_min(F.transform(betas, lambda beta: _fit_start(alpha, beta)))
-
-    return F.array_min(F.transform(_factors_around("alpha", step), best_for))
+def _try_around(candidates: DataFrame, factor: str, step: float) -> DataFrame:
+    """Copy each row for every value of a factor on the grid around its present one."""
+    offsets = F.explode(F.sequence(F.lit(-_GRID_RADIUS), F.lit(_GRID_RADIUS)))
+    return (
+        candidates.withColumn("offset", offsets)
+        .withColumn(factor, F.round(F.col(factor) + F.col("offset") * step, 9))
+        .where(F.col(factor).between(0, 1))
+        .drop("offset")
+    )
 
 
-def with_fitted_parameters(series: DataFrame) -> DataFrame:
+def with_fitted_parameters(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """Learn each series' factors and starting state by least squared one-step error."""
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    carried = [F.first(name).alias(name) for name in series.columns if name not in by]
+    best = F.min(_best_start()).alias("best")
     fitted = series.withColumns({"alpha": F.lit(0.5), "beta": F.lit(0.5)})
     for step in _GRID_STEPS:
-        fitted = fitted.select(*series.columns, F.inline(F.array(_best_on_grid(step))))
-    return fitted.drop("sse").withColumnsRenamed({"level": "start_level", "trend": "start_trend"})
+        # Few bytes hold much work here, so the number of tasks is not left to their size.
+        spread = _try_around(fitted, "alpha", step).repartition(cores, *by, "alpha")
+        tried = _try_around(spread, "beta", step).groupBy(*by).agg(best, *carried)
+        fitted = tried.select(*series.columns, "best.*")
+    return fitted.drop("sse")
 
 
 def forecast(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
@@ -111,27 +112,18 @@ def forecast(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     Adds ``horizon``, ``forecast_date``, ``forecast`` and ``sse``, the summed squared one-step
     error. A forecast is not rounded and may be negative.
     """
-
-    def step(fold: Column, value: Column) -> Column:
-        state = fold["state"]
-        error = value - _prediction(state)
-        return F.struct(
-            _updated(state, value, F.col("alpha"), F.col("beta")).alias("state"),
-            (fold["sse"] + error * error).alias("sse"),
-        )
-
-    start = F.struct(
-        _state(F.col("start_level"), F.col("start_trend")).alias("state"), F.lit(0.0).alias("sse")
-    )
-    state, horizon = F.col("state"), F.col("horizon")
+    start = _struct(level=F.col("start_level"), trend=F.col("start_trend"), sse=F.lit(0.0))
+    run = F.aggregate("values", start, lambda state, value: _struct(**_updated(state, value)))
+    end, horizon = F.col("end"), F.col("horizon")
     return (
-        series.select("*", F.inline(F.array(F.aggregate("values", start, step))))
+        with_computed_once(series, end=run)
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
         .withColumns(
             {
                 "forecast_date": F.date_add("last_date", horizon),
-                "forecast": state["level"] + horizon * state["trend"],
+                "forecast": end["level"] + horizon * end["trend"],
+                "sse": end["sse"],
             }
         )
-        .drop("values", "state")
+        .drop("values", "end")
     )

@@ -21,6 +21,7 @@ from tallyard.jobs.incremental import load_new_files
 from tallyard.jobs.refresh import InvalidDeliveryError, OnInvalid, full_refresh, load_summary
 from tallyard.jobs.summaries import DailyUsageSummary, write_activity_sketches
 from tallyard.jobs.triage import split_events
+from tallyard.operators.filters import is_among
 from tallyard.plans.dataset import Dataset
 from tallyard.reports import engagement, inventory, people
 from tallyard.sources import exports
@@ -131,7 +132,7 @@ def refresh_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, summary = Dataset(spark, data_dir), DailyUsageSummary(spark, new_folder(spark))
     summary.rebuild(dataset.read("api_requests"))
     refreshed = summary.add_new_files(dataset.log_path)
-    return summary.read().withColumn("refreshed", F.col("date").isin(refreshed))
+    return summary.read().withColumn("refreshed", is_among("date", refreshed))
 
 
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:

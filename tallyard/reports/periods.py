@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.dates import date_literal
 from tallyard.operators.filters import filter_dates
 from tallyard.operators.joins import union_all
 from tallyard.reports.usage import date_range, overview_metrics
@@ -44,8 +45,8 @@ def trailing_days_overview(
         start_date, end_date = whole.trailing(days) if whole else (None, None)
         return overview_metrics(filter_dates(requests, start_date, end_date)).select(
             F.lit(days).alias("days_back"),
-            F.lit(start_date).cast("date").alias("start_date"),
-            F.lit(end_date).cast("date").alias("end_date"),
+            date_literal(start_date).alias("start_date"),
+            date_literal(end_date).alias("end_date"),
             "*",
         )
 

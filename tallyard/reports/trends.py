@@ -134,7 +134,7 @@ def fit_token_forecast(requests: DataFrame, days: int = FORECAST_DAYS) -> DataFr
         .agg(F.sum("total_tokens").alias("total_tokens"))
     )
     series = dense_series(daily, "total_tokens", ["model"], _bound(requests, "max_date"))
-    return forecast(with_fitted_parameters(series), days).select(
+    return forecast(with_fitted_parameters(series, ["model"]), days).select(
         "model",
         "horizon",
         "forecast_date",

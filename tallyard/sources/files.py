@@ -4,6 +4,11 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options for what an overwrite discards, whatever the session's default is. The values are
+# in upper case because Spark would convert them by the machine's locale.
+WHOLE_FOLDER = {"partitionOverwriteMode": "STATIC"}
+WRITTEN_PARTITIONS = {"partitionOverwriteMode": "DYNAMIC"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for a path."""

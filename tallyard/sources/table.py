@@ -10,14 +10,14 @@ A table must have only one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import DateBound
-from tallyard.operators.filters import filter_dates
+from tallyard.operators.filters import distinct_dates, filter_dates, is_among
 from tallyard.operators.joins import union_all
 from tallyard.sources import files
 from tallyard.sources.file_streams import stream_files
@@ -28,7 +28,7 @@ LOAD_ID = "load_id"
 
 _STAGING_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "partitionOverwriteMode": "static",
+    **files.WHOLE_FOLDER,
 }
 
 WriteMode = Literal["append", "replace", "fail"]
@@ -123,7 +123,7 @@ class Table:
         for all incoming keys. A row must stay in its date partition, and only partitions with a
         changed row are rewritten.
         """
-        key = list(self.spec.key)
+        key, partition = list(self.spec.key), self.spec.date_partition
         incoming_keys = incoming.select(*key)
 
         def changed(stored: DataFrame) -> DataFrame:
@@ -132,8 +132,8 @@ class Table:
 
         def touched_partitions(stored: DataFrame) -> DataFrame:
             # Unless the key tells a row's partition, a scan of the stored keys has to find it.
-            located = incoming if self.spec.date_partition in key else changed(stored)
-            touched = self._in_partitions_of(stored, located)
+            located = incoming if partition in key else changed(stored)
+            touched = stored.where(is_among(partition, distinct_dates(located, partition)))
             return union_all([changed(touched), touched.join(incoming_keys, key, "left_anti")])
 
         return self.rewrite(load_id, touched_partitions).where("_changed").drop("_changed")
@@ -155,15 +155,6 @@ class Table:
             self._publish_merge()
         return self.spark.read.schema(rows.schema).parquet(self._staging).drop(LOAD_ID)
 
-    def _in_partitions_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Narrow stored rows to the date partitions that ``rows`` fall in.
-
-        The dates, which the calendar bounds, become literals so that the scan is pruned.
-        """
-        partition = F.col(self.spec.date_partition)
-        dates = [row[0] for row in rows.select(partition).distinct().collect()]
-        return stored.where(partition.isin(dates) | (partition.isNull() & F.lit(None in dates)))
-
     def _publish_merge(self) -> None:
         """Copy a completely staged merge into the table, unless that is done already."""
         if not self._is_staged("_SUCCESS") or self._is_staged("_SETTLED"):
@@ -171,7 +162,7 @@ class Table:
         columns = {**self.spec.columns, **dict.fromkeys(self._date_folders, "date")}
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         rows = self.spark.read.schema(schema).parquet(self._staging).drop(LOAD_ID)
-        self._save(rows, self.path, "overwrite", self._date_folders, scope="dynamic")
+        self._save(rows, self.path, "overwrite", self._date_folders, files.WRITTEN_PARTITIONS)
         self._mark_merge_settled()
 
     def _is_staged(self, marker: str) -> bool:
@@ -181,7 +172,12 @@ class Table:
         files.write_marker(self.spark, f"{self._staging}/_SETTLED")
 
     def _save(
-        self, rows: DataFrame, path: str, mode: str, folders: list[str], scope: str = "static"
+        self,
+        rows: DataFrame,
+        path: str,
+        mode: str,
+        folders: list[str],
+        scope: Mapping[str, str] = files.WHOLE_FOLDER,
     ) -> int:
         # Rebalancing gathers each date's rows, so late events do not leave a tiny file per task,
         # and it splits a busy date over as many tasks as it needs. Going by the key otherwise
@@ -189,7 +185,7 @@ class Table:
         balanced = rows.hint("rebalance", *(self._date_folders or self.spec.key))
         written = Observation()
         counted = balanced.observe(written, F.count("*").alias("rows"))
-        counted.write.option("partitionOverwriteMode", scope).parquet(path, mode, folders)
+        counted.write.options(**scope).parquet(path, mode, folders)
         return written.get["rows"]
 
     def _conform(self, rows: DataFrame) -> DataFrame:

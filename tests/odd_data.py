@@ -107,6 +107,9 @@ ODD_LINES = [
     batch(entry({**event(), "body": None}, "null body"), entry({"attributes": {}}, "null body")),
     batch(entry({**event(), "attributes": json.dumps(event()["attributes"])}, "text attributes")),
     batch(entry({**event(), "resource": [1], "scope": 3}, ABSENT, timestamp=1.5)),
+    batch(entry(event(session="zeroed clock", time="0001-01-01T00:00:00.000Z"))),
+    batch(entry(event(session="calendar gap", time="1582-10-10"))),
+    batch(entry(event(session="before the epoch", time="1969-12-31T23:59:59.999Z"))),
     batch(entry({**event(), "body": "ASSISTANT.API_REQUEST"}, ABSENT)),
 ]
 ODD_ROSTER = [

@@ -182,7 +182,7 @@ def test_late_requests_correct_their_own_day_once(spark, tmp_path, stop_once):
     stop_once(Table, "rewrite", _is_table("daily_usage"))
     with pytest.raises(InterruptedError):
         summary.add_new_files(logs)
-    assert summary.add_new_files(logs) == {day("2025-05-05"), day("2025-06-01")}
+    assert summary.add_new_files(logs) == {"2025-05-05", "2025-06-01"}
     assert summary.add_new_files(logs) == set()
     assert_rows(
         summary.read().select("date", "request_count", "active_users"),
