@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
-_MAX_ACTIONS_AT_ONCE = 12
+_MAX_ACTIONS_AT_ONCE = 16
 
 
 def run_together(

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
-from tallyard.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, DateBound, period_start
+from tallyard.functions.dates import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    DateBound,
+    date_literal,
+    midnight,
+    period_start,
+)
 from tallyard.operators.filters import filter_dates
 from tallyard.operators.joins import union_all
-from tallyard.operators.nulls import zero_for_null
 from tallyard.reports import errors, people, tools, usage
 from tallyard.reports.measures import usage_by
 from tallyard.reports.periods import TRAILING_DAYS, Period, request_period
@@ -23,6 +29,11 @@ from tallyard.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_MANIFEST = (
+    "period string, report string, start_date date, end_date date, "
+    "row_count bigint, control_total bigint"
+)
+
 
 class Report(NamedTuple):
     """A published report: its function, the inputs that it takes and the column to check it by."""
@@ -81,30 +92,40 @@ def _presets(whole: Period, bounded: bool) -> dict[str, Period]:
     return {"all": whole, **trailing}
 
 
-def _manifest(spark: SparkSession, target: str, periods: Mapping[str, Period]) -> DataFrame:
-    """Read the published reports back and count what is in them."""
-    expected = [
-        (period, report, *dates) for period, dates in periods.items() for report in REPORTS
-    ]
-    listed = literal_rows(
-        spark, expected, "period string, report string, start_date date, end_date date"
-    )
-    stored = [
-        spark.read.schema(f"{report.control_column} bigint, period string")
-        .parquet(f"{target}/{name}")
-        .toDF("control", "period")
-        .withColumn("report", F.lit(name))
-        for name, report in REPORTS.items()
-        if periods
+def _in_periods(rows: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
+    """Each row once for every ``period`` that holds it. All periods end on the same date."""
+    starts = [
+        F.struct(F.lit(name).alias("period"), midnight(date_literal(first)).alias("since"))
+        for name, (first, _) in periods.items()
     ]
-    nothing = literal_rows(spark, [], "control bigint, period string, report string")
-    counts = (
-        union_all([nothing, *stored])
+    in_longest = filter_dates(rows, *min(periods.values()))
+    return in_longest.select("*", F.inline(F.array(*starts))).where("timestamp >= since")
+
+
+def _publish(report: Report, tables: Mapping[str, DataFrame], folder: str) -> None:
+    editions = report.compute(*(tables[name] for name in report.inputs), by=["period"])
+    editions.write.options(**WHOLE_FOLDER).parquet(folder, "overwrite", "period")
+
+
+def _manifest(spark: SparkSession, target: str, periods: Mapping[str, Period]) -> DataFrame:
+    """Read the published reports back and count what is in them, also where that is nothing."""
+
+    def stored(name: str) -> DataFrame:
+        control = REPORTS[name].control_column
+        rows = spark.read.schema(f"{control} bigint, period string").parquet(f"{target}/{name}")
+        return rows.selectExpr(
+            "period", f"'{name}' AS report", "1 AS row_count", f"{control} AS control_total"
+        )
+
+    zeros = [(period, name, *dates, 0, 0) for period, dates in periods.items() for name in REPORTS]
+    return (
+        union_all([literal_rows(spark, zeros, _MANIFEST), *map(stored, REPORTS)])
         .groupBy("period", "report")
-        .agg(F.count("*").alias("row_count"), F.sum("control").alias("control_total"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("start_date", "end_date")),
+            *(F.sum(name).alias(name) for name in ("row_count", "control_total")),
+        )
     )
-    manifest = listed.join(counts, ["period", "report"], "left")
-    return zero_for_null(manifest, "row_count", "control_total")
 
 
 def publish_dashboard(
@@ -126,25 +147,16 @@ def publish_dashboard(
         whole = request_period(dated["hourly"])
         if whole is None:
             logger.warning("No requests to report on in %s; nothing was written", warehouse_path)
-            return _manifest(spark, target, {})
+            return literal_rows(spark, [], _MANIFEST)
 
         for name in ("tool_decisions", "tool_results", "api_errors"):
             dated[name] = warehouse.read(name)
-        employees = warehouse.read("employees")
         periods = _presets(whole, bounded=start_date is not None)
-        inputs = {
-            period: {name: filter_dates(rows, *dates) for name, rows in dated.items()}
-            | {"employees": employees}
-            for period, dates in periods.items()
+        tables = {name: _in_periods(rows, periods) for name, rows in dated.items()}
+        tables["employees"] = warehouse.read("employees")
+        writes = {
+            name: partial(_publish, report, tables, f"{target}/{name}")
+            for name, report in REPORTS.items()
         }
-
-        def publish(name: str, report: Report) -> None:
-            editions = union_all(
-                report.compute(*map(tables.get, report.inputs)).withColumn("period", F.lit(period))
-                for period, tables in inputs.items()
-            )
-            folder = f"{target}/{name}"
-            editions.write.options(**WHOLE_FOLDER).parquet(folder, "overwrite", "period")
-
-        run_together(spark, {name: partial(publish, name, r) for name, r in REPORTS.items()})
+        run_together(spark, writes)
     return _manifest(spark, target, periods)

@@ -1,15 +1,15 @@
 """Null handling."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 
 def zero_for_null(rows: DataFrame, *names: str) -> DataFrame:
-    """Replace null by 0 in the named numeric columns, or in all columns.
+    """Replace null by 0 in the named columns, or else in all numeric ones.
 
     Unlike ``fillna``, this leaves NaN alone, so a total that a bad value spoiled shows it.
     """
-    columns = rows.columns
-    filled = set(names or columns)
+    filled = names or [f.name for f in rows.schema if isinstance(f.dataType, NumericType)]
     return rows.selectExpr(
-        *(f"coalesce(`{c}`, 0) AS `{c}`" if c in filled else f"`{c}`" for c in columns)
+        *(f"coalesce(`{c}`, 0) AS `{c}`" if c in filled else f"`{c}`" for c in rows.columns)
     )

@@ -1,18 +1,25 @@
 """Top-k lists and global row numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.sources.scratch import materialize
 
 
-def leaderboard(rows: DataFrame, top_n: int, *order: Column | str) -> DataFrame:
-    """The first ``top_n`` rows in order, with ``place`` counting from 1 in front.
+def leaderboard(
+    rows: DataFrame, top_n: int, *order: Column | str, by: Sequence[str] = ()
+) -> DataFrame:
+    """The first ``top_n`` rows of each group in order, with ``place`` counting from 1 in front.
 
-    Each task keeps only its own best rows, and the numbering sees no more than ``top_n``.
+    Each task keeps only its own best rows before the shuffle. Spark does that for a limit, and
+    for a filter on the row number of up to a thousand.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(top_n).select(place.alias("place"), "*").orderBy("place")
+    candidates = rows if by else rows.orderBy(*order).limit(top_n)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    placed = candidates.select(place.alias("place"), "*")
+    return placed.where(F.col("place") <= top_n).orderBy(*by, "place")
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -6,4 +6,6 @@ Conventions that all of them share:
 * Dates, hours and weeks are UTC, and weeks start on Monday.
 * Repeated rows all count, negative numbers count as they are, and text compares exactly.
 * Usage whose email is null or not in the directory forms one group with null labels.
+* Where a report takes ``by``, it is computed in one pass for each value of those extra, non-null
+  columns of its fact tables.
 """

@@ -1,5 +1,7 @@
 """Failed model calls: what fails, how often, and how sessions recover."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,16 @@ def _error_rate() -> Column:
     return F.try_divide("error_count", "request_count")
 
 
-def error_summary(errors: DataFrame) -> DataFrame:
+def error_summary(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Failures by status and message, most frequent first, with the sessions that they hit."""
     return (
-        errors.groupBy("status_code", "error_message")
+        errors.groupBy(*by, "status_code", "error_message")
         .agg(
             F.count("*").alias("error_count"),
             F.count_distinct("session_id").alias("affected_sessions"),
         )
         .orderBy(
+            *by,
             F.desc("error_count"),
             F.asc_nulls_last("status_code"),
             F.asc_nulls_last("error_message"),
@@ -32,24 +35,24 @@ def error_summary(errors: DataFrame) -> DataFrame:
     )
 
 
-def _error_rate_by(requests: DataFrame, errors: DataFrame, period: Column) -> DataFrame:
+def _error_rate_by(requests: DataFrame, errors: DataFrame, time: Column, *by: str) -> DataFrame:
     """Count both tables in one aggregation, which unlike an outer join also works on streams."""
     calls = union_all(
         [
-            requests.select("timestamp", measure(requests, "request_count")),
-            errors.selectExpr("timestamp", "0 AS request_count", "true AS failed"),
+            requests.select(*by, "timestamp", measure(requests, "request_count")),
+            errors.selectExpr(*by, "timestamp", "0 AS request_count", "true AS failed"),
         ]
     )
-    counts = calls.groupBy(period).agg(
+    counts = calls.groupBy(*by, time).agg(
         F.sum("request_count").alias("request_count"), F.count("failed").alias("error_count")
     )
     return counts.withColumn("error_rate", _error_rate())
 
 
-def error_rate_by_day(requests: DataFrame, errors: DataFrame) -> DataFrame:
+def error_rate_by_day(requests: DataFrame, errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Errors per answered request on each date that has requests. The rate may exceed 1."""
-    days = _error_rate_by(requests, errors, utc_date("timestamp").alias("date"))
-    return days.where(F.col("request_count") > 0).orderBy("date")
+    days = _error_rate_by(requests, errors, utc_date("timestamp").alias("date"), *by)
+    return days.where(F.col("request_count") > 0).orderBy(*by, "date")
 
 
 def error_rate_by_hour(requests: DataFrame, errors: DataFrame) -> DataFrame:

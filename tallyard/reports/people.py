@@ -1,5 +1,7 @@
 """Usage by employee, practice, level and location."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,18 +37,23 @@ def requests_with_employees(requests: DataFrame, employees: DataFrame) -> DataFr
     return with_employees(own, employees)
 
 
-def _usage_by_label(requests: DataFrame, employees: DataFrame, label: str) -> DataFrame:
+def _usage_by_label(
+    requests: DataFrame, employees: DataFrame, label: str, by: Sequence[str]
+) -> DataFrame:
     """Usage per value of a directory column. ``user_count`` counts the requests' own emails."""
-    by_email = with_employees(usage_by(requests, "email"), employees)
-    return usage_by(by_email, label, user_count=F.count("email"))
+    by_email = with_employees(usage_by(requests, *by, "email"), employees)
+    return usage_by(by_email, *by, label, user_count=F.count("email"))
 
 
-def tokens_by_practice(requests: DataFrame, employees: DataFrame) -> DataFrame:
+def tokens_by_practice(
+    requests: DataFrame, employees: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Tokens, cost and share of all tokens of each practice, heaviest first."""
-    all_tokens = F.sum("total_tokens").over(Window.partitionBy())
+    all_tokens = F.sum("total_tokens").over(Window.partitionBy(*by))
     return (
-        _usage_by_label(requests, employees, "practice")
+        _usage_by_label(requests, employees, "practice", by)
         .select(
+            *by,
             "practice",
             "total_tokens",
             "total_cost",
@@ -54,16 +61,17 @@ def tokens_by_practice(requests: DataFrame, employees: DataFrame) -> DataFrame:
             mean_per_request("total_tokens", "avg_tokens_per_request"),
             F.try_divide("total_tokens", all_tokens).alias("token_share"),
         )
-        .orderBy(F.desc("total_tokens"), F.asc_nulls_last("practice"))
+        .orderBy(*by, F.desc("total_tokens"), F.asc_nulls_last("practice"))
     )
 
 
-def tokens_by_level(requests: DataFrame, employees: DataFrame) -> DataFrame:
+def tokens_by_level(requests: DataFrame, employees: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tokens, cost and users of each level, from L1 to L10 and then any other labels."""
     sort_key = F.nullif(F.array_position(F.lit(LEVELS), F.col("level")), F.lit(0))
     return (
-        _usage_by_label(requests, employees, "level")
+        _usage_by_label(requests, employees, "level", by)
         .select(
+            *by,
             "level",
             sort_key.cast("int").alias("sort_key"),
             "total_tokens",
@@ -71,16 +79,18 @@ def tokens_by_level(requests: DataFrame, employees: DataFrame) -> DataFrame:
             "request_count",
             "user_count",
         )
-        .orderBy(F.asc_nulls_last("sort_key"), F.asc_nulls_last("level"))
+        .orderBy(*by, F.asc_nulls_last("sort_key"), F.asc_nulls_last("level"))
     )
 
 
-def tokens_by_location(requests: DataFrame, employees: DataFrame) -> DataFrame:
+def tokens_by_location(
+    requests: DataFrame, employees: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Tokens, cost and users of each location, heaviest first."""
     return (
-        _usage_by_label(requests, employees, "location")
-        .select("location", "total_tokens", "total_cost", "request_count", "user_count")
-        .orderBy(F.desc("total_tokens"), F.asc_nulls_last("location"))
+        _usage_by_label(requests, employees, "location", by)
+        .select(*by, "location", "total_tokens", "total_cost", "request_count", "user_count")
+        .orderBy(*by, F.desc("total_tokens"), F.asc_nulls_last("location"))
     )
 
 
@@ -90,17 +100,20 @@ def _as_employees(by_email: DataFrame, employees: DataFrame) -> DataFrame:
     return labelled.drop("email").withColumnRenamed("employee_email", "email")
 
 
-def _top(people: DataFrame, measure: str, top_n: int) -> DataFrame:
-    return leaderboard(people, top_n, F.desc(measure), F.asc_nulls_last("email"))
+def _top(people: DataFrame, column: str, top_n: int, by: Sequence[str] = ()) -> DataFrame:
+    return leaderboard(people, top_n, F.desc(column), F.asc_nulls_last("email"), by=by)
 
 
-def top_users_by_tokens(requests: DataFrame, employees: DataFrame, top_n: int = 10) -> DataFrame:
+def top_users_by_tokens(
+    requests: DataFrame, employees: DataFrame, top_n: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
     """The employees who use the most tokens. Strangers compete as one row."""
-    by_session = _as_employees(usage_by(requests, "email", "session_id"), employees)
-    by_email = usage_by(by_session, "email", session_count=F.count_distinct("session_id"))
+    by_session = _as_employees(usage_by(requests, *by, "email", "session_id"), employees)
+    by_email = usage_by(by_session, *by, "email", session_count=F.count_distinct("session_id"))
+    labels = ("email", *_PERSON, "location")
     measures = ("total_tokens", "total_cost", "request_count", "session_count")
-    people = with_employees(by_email, employees).select("email", *_PERSON, "location", *measures)
-    return _top(people, "total_tokens", top_n)
+    people = with_employees(by_email, employees).select(*by, *labels, *measures)
+    return _top(people, "total_tokens", top_n, by)
 
 
 def top_users_by_cost(requests: DataFrame, employees: DataFrame, top_n: int = 10) -> DataFrame:

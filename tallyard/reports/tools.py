@@ -1,5 +1,7 @@
 """How tools are permitted and how their runs turn out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ def _busiest_first() -> tuple[Column, str]:
     return F.desc_nulls_last("total_executions"), "tool_name"
 
 
-def tool_decision_stats(decisions: DataFrame) -> DataFrame:
+def tool_decision_stats(decisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each tool's decisions. Anything but accept and reject counts only in the total."""
-    return decisions.groupBy("tool_name").agg(
+    return decisions.groupBy(*by, "tool_name").agg(
         F.count("*").alias("total_decisions"),
         _decided("accept").alias("accepts"),
         _decided("reject").alias("rejects"),
@@ -36,17 +38,18 @@ def _run_totals(results: DataFrame) -> DataFrame:
     )
 
 
-def tool_result_stats(results: DataFrame) -> DataFrame:
+def tool_result_stats(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each tool's runs, successes, and mean and exact 95th percentile duration."""
     runs = exact_percentiles(
         results,
         F.col("duration_ms"),
         [95],
-        by=["tool_name"],
+        by=[*by, "tool_name"],
         successes=(F.sum, F.col("success").cast("int")),
         total_ms=(F.sum, "duration_ms"),
     )
     return runs.selectExpr(
+        *by,
         "tool_name",
         "value_count AS total_executions",
         "successes",
@@ -55,11 +58,11 @@ def tool_result_stats(results: DataFrame) -> DataFrame:
     )
 
 
-def _with_decisions(runs: DataFrame, decisions: DataFrame) -> DataFrame:
+def _with_decisions(runs: DataFrame, decisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Line up both sides per tool and add the rates. A side that lacks the tool stays null."""
     return (
-        tool_decision_stats(decisions)
-        .join(runs, "tool_name", "full")
+        tool_decision_stats(decisions, by)
+        .join(runs, [*by, "tool_name"], "full")
         .withColumns(
             {
                 "accept_rate": F.col("accepts") / F.col("total_decisions"),
@@ -69,9 +72,12 @@ def _with_decisions(runs: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def tool_usage_summary(decisions: DataFrame, results: DataFrame) -> DataFrame:
+def tool_usage_summary(
+    decisions: DataFrame, results: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Decisions, runs, rates and durations of each tool, most often run first."""
-    return _with_decisions(tool_result_stats(results), decisions).orderBy(*_busiest_first())
+    summary = _with_decisions(tool_result_stats(results, by), decisions, by)
+    return summary.orderBy(*by, *_busiest_first())
 
 
 def most_used_tools(decisions: DataFrame, results: DataFrame, top_n: int = 15) -> DataFrame:
@@ -118,8 +124,8 @@ def tool_metrics(decisions: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _runs_by_employee(results: DataFrame, employees: DataFrame) -> DataFrame:
-    by_email = results.groupBy("email", "tool_name").agg(
+def _runs_by_employee(results: DataFrame, employees: DataFrame, *by: str) -> DataFrame:
+    by_email = results.groupBy(*by, "email", "tool_name").agg(
         F.count("*").alias("runs"), F.sum("duration_ms").alias("total_ms")
     )
     return with_employees(by_email, employees)
@@ -130,13 +136,15 @@ def _run_measures() -> tuple[Column, Column]:
     return runs.alias("usage_count"), (F.sum("total_ms") / runs).alias("avg_duration_ms")
 
 
-def tool_usage_by_practice(results: DataFrame, employees: DataFrame) -> DataFrame:
+def tool_usage_by_practice(
+    results: DataFrame, employees: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """How often each practice runs each tool, and how long the runs take."""
     return (
-        _runs_by_employee(results, employees)
-        .groupBy("practice", "tool_name")
+        _runs_by_employee(results, employees, *by)
+        .groupBy(*by, "practice", "tool_name")
         .agg(*_run_measures())
-        .orderBy(F.asc_nulls_last("practice"), F.desc("usage_count"), "tool_name")
+        .orderBy(*by, F.asc_nulls_last("practice"), F.desc("usage_count"), "tool_name")
     )
 
 

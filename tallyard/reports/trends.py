@@ -109,7 +109,7 @@ def usage_seasonality(requests: DataFrame, employees: DataFrame) -> DataFrame:
 
 def forecast_tokens(
     requests: DataFrame,
-    by: str = "user_id",
+    per: str = "user_id",
     alpha: float = 0.5,
     beta: float = 0.1,
     days: int = FORECAST_DAYS,
@@ -119,10 +119,10 @@ def forecast_tokens(
     A series runs from its first request to the newest of all requests, with 0 on idle dates.
     """
     series = dense_series(
-        _daily_tokens(requests, by), "total_tokens", [by], _bound(requests, "max_date")
+        _daily_tokens(requests, per), "total_tokens", [per], _bound(requests, "max_date")
     )
     return forecast(with_fixed_parameters(series, alpha, beta), days).select(
-        by, "horizon", "forecast_date", F.col("forecast").alias("forecast_tokens")
+        per, "horizon", "forecast_date", F.col("forecast").alias("forecast_tokens")
     )
 
 

@@ -1,5 +1,7 @@
 """Tokens, cost and latency: overall, by model and over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +32,19 @@ def date_range(requests: DataFrame) -> DataFrame:
     )
 
 
-def overview_metrics(requests: DataFrame) -> DataFrame:
+def overview_metrics(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline figures in one row, all zero without requests.
 
     Two distinct counts make Spark triple its input, so sessions are summed up first.
     """
     totals = usage_by(
-        usage_by(requests, "user_id", "session_id"),
+        usage_by(requests, *by, "user_id", "session_id"),
+        *by,
         unique_users=F.count_distinct("user_id"),
         unique_sessions=F.count_distinct("session_id"),
     )
     return totals.select(
+        *by,
         F.col("request_count").alias("total_requests"),
         "total_tokens",
         F.col("input_tokens").alias("total_input_tokens"),
@@ -70,11 +74,12 @@ def token_metrics(requests: DataFrame) -> DataFrame:
     )
 
 
-def tokens_by_model(requests: DataFrame) -> DataFrame:
+def tokens_by_model(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tokens, cost, requests and latency of each model, heaviest first."""
     return (
-        usage_by(requests, "model")
+        usage_by(requests, *by, "model")
         .select(
+            *by,
             "model",
             "input_tokens",
             "output_tokens",
@@ -83,18 +88,19 @@ def tokens_by_model(requests: DataFrame) -> DataFrame:
             "request_count",
             avg_latency_ms(),
         )
-        .orderBy(F.desc("total_tokens"), "model")
+        .orderBy(*by, F.desc("total_tokens"), "model")
     )
 
 
-def token_efficiency(requests: DataFrame) -> DataFrame:
+def token_efficiency(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare models by cost per token, output per input and latency per output token.
 
     The last two are means of each request's ratio and skip requests whose divisor is 0.
     """
     return (
-        usage_by(requests, "model")
+        usage_by(requests, *by, "model")
         .select(
+            *by,
             "model",
             "request_count",
             mean_per_request("total_tokens", "avg_tokens_per_request"),
@@ -107,18 +113,19 @@ def token_efficiency(requests: DataFrame) -> DataFrame:
                 "ms_per_output_token"
             ),
         )
-        .orderBy(F.desc("request_count"), "model")
+        .orderBy(*by, F.desc("request_count"), "model")
     )
 
 
-def usage_by_user_day(requests: DataFrame) -> DataFrame:
+def usage_by_user_day(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The measures per ``date`` and ``user_id``: the grain at which daily usage can be merged."""
-    return usage_by(requests, utc_date("timestamp").alias("date"), "user_id")
+    return usage_by(requests, *by, utc_date("timestamp").alias("date"), "user_id")
 
 
-def summarize_days(user_days: DataFrame) -> DataFrame:
+def summarize_days(user_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Daily usage, from rows that are unique per date and user."""
-    return usage_by(user_days, "date", active_users=F.count("*")).select(
+    return usage_by(user_days, *by, "date", active_users=F.count("*")).select(
+        *by,
         "date",
         "input_tokens",
         "output_tokens",
@@ -130,25 +137,26 @@ def summarize_days(user_days: DataFrame) -> DataFrame:
     )
 
 
-def daily_token_usage(requests: DataFrame) -> DataFrame:
+def daily_token_usage(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tokens, cost, requests, active users and latency of each date that has requests."""
-    return summarize_days(usage_by_user_day(requests)).orderBy("date")
+    return summarize_days(usage_by_user_day(requests, by), by).orderBy(*by, "date")
 
 
-def hourly_usage(requests: DataFrame) -> DataFrame:
+def hourly_usage(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests, tokens and latency by hour of the day, over all dates together."""
     return (
-        usage_by(requests, _hour())
-        .select("hour", "request_count", "total_tokens", avg_latency_ms())
-        .orderBy("hour")
+        usage_by(requests, *by, _hour())
+        .select(*by, "hour", "request_count", "total_tokens", avg_latency_ms())
+        .orderBy(*by, "hour")
     )
 
 
-def weekday_usage(requests: DataFrame) -> DataFrame:
+def weekday_usage(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests, tokens and cost by weekday. Sunday is day 0, but the rows start on Monday."""
     return (
-        usage_by(requests, _weekday())
+        usage_by(requests, *by, _weekday())
         .select(
+            *by,
             "day_of_week",
             _day_name().alias("day_name"),
             ((F.col("day_of_week") + 6) % 7).alias("sort_key"),
@@ -156,16 +164,16 @@ def weekday_usage(requests: DataFrame) -> DataFrame:
             "total_tokens",
             "total_cost",
         )
-        .orderBy("sort_key")
+        .orderBy(*by, "sort_key")
     )
 
 
-def usage_heatmap(requests: DataFrame) -> DataFrame:
+def usage_heatmap(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests and tokens of each weekday and hour that has requests."""
     return (
-        usage_by(requests, _weekday(), _hour())
-        .select("day_of_week", "hour", "request_count", "total_tokens")
-        .orderBy("day_of_week", "hour")
+        usage_by(requests, *by, _weekday(), _hour())
+        .select(*by, "day_of_week", "hour", "request_count", "total_tokens")
+        .orderBy(*by, "day_of_week", "hour")
     )
 
 

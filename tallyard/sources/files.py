@@ -12,7 +12,7 @@ WRITTEN_PARTITIONS = {"partitionOverwriteMode": "DYNAMIC"}
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for a path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
