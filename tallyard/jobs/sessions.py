@@ -14,6 +14,7 @@ from tallyard.sources.literals import literal_rows
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import Table
 from tallyard.sources.warehouse import Warehouse
+from tallyard.tables import FACT_TABLES
 
 
 def _merged(stored: DataFrame, incoming: DataFrame, tie_break: str) -> DataFrame:
@@ -52,8 +53,10 @@ def upsert_sessions(
     to each session: ``inserted``, ``updated`` or ``kept``.
     """
     warehouse = Warehouse(spark, target)
-    warehouse.create_tables()
+    if any(warehouse.table(name).exists() for name in FACT_TABLES):
+        raise ValueError(f"{target} has fact tables, which would miss these files")
     table, ledger = warehouse.table("sessions"), Ledger(spark, warehouse.root)
+    table.create()
     actions = literal_rows(spark, [], "session_id string, merge_action string")
     for delivery in ledger.claim(log_path):
         with Scratch(spark) as scratch:

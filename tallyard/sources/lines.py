@@ -16,6 +16,9 @@ from tallyard.sources.file_streams import stream_files
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
+# Keeps a small delivery from turning into thousands of tasks on a large cluster.
+_MAX_TASKS_PER_SPLIT = 16
+
 
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -31,13 +34,15 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Deal lines out to all cores if their files would keep fewer than half of them busy.
+    """Deal lines out to more tasks if their files would keep fewer than half the cores busy.
 
     Logs compress very well, so a file that is too small to split, or is gzipped, can hold a
     great deal of JSON. An input with enough splits is left alone.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
+    cores, splits = lines.sparkSession.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()
+    if 0 < 2 * splits < cores:
+        return lines.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT))
+    return lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

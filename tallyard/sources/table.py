@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions, so both ways of changing a table carry a load id:
 
-* An append goes into the folder of its load. Repeating it overwrites that folder.
+* An append goes into the folder of its load. Repeating it keeps that folder if it is complete,
+  so that streams which read the table do not see the rows again, and overwrites it if not.
 * A merge first writes its complete result beside the table, and then copies it in. Repeating
   it finds that result and does not merge again.
 
@@ -106,12 +107,14 @@ class Table:
         return self._save(rows, self.path, "overwrite", folders)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
-        """Add rows that are known to be sound, in place of any that the same load added before."""
+        """Add rows that are known to be sound, once per load, and return their number."""
         rows = self._conform(rows)
         self._refuse_flat_layout()
         if not self.spec.by_load:
             return self._save(rows, self.path, "append", self._date_folders)
         load_folder = f"{self.path}/{LOAD_ID}={load_id or new_load_id()}"
+        if files.exists(self.spark, f"{load_folder}/_SUCCESS"):
+            return self.spark.read.schema(self.spec.ddl).parquet(load_folder).count()
         return self._save(rows, load_folder, "overwrite", self._date_folders)
 
     def upsert(

@@ -1,6 +1,7 @@
 """What all streaming jobs share: where they checkpoint, when they run and how batches are named."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,10 +22,17 @@ def start_loads(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``load`` with each micro-batch and a load id, which a replayed batch gets again."""
+    """Call ``load`` with each micro-batch and a load id, which a replayed batch gets again.
+
+    The id includes the query's own, which lasts as long as the checkpoint. Batch numbers alone
+    would start again from 0 with a new checkpoint and be taken for earlier loads.
+    """
+    query_id: Future[str] = Future()
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        load(batch, f"{job}-{number}")
+        load(batch, f"stream-{query_id.result()}-{number}")
 
     writer = checkpointed(stream, target, job, every)
-    return writer.outputMode(output_mode).foreachBatch(load_batch).start()
+    query = writer.outputMode(output_mode).foreachBatch(load_batch).start()
+    query_id.set_result(query.id)
+    return query

@@ -172,6 +172,10 @@ def test_the_same_sessions_are_merged_once_and_those_without_a_user_set_aside(
     (set_aside,) = warehouse.read("quarantine").collect()
     assert set_aside.reasons == ["null_user_id"] and '"session_id":"s2"' in set_aside.raw_text
 
+    warehouse.create_tables()
+    with pytest.raises(ValueError, match="has fact tables"):
+        upsert_sessions(spark, logs, warehouse.root)
+
 
 def test_late_requests_correct_their_own_day_once(spark, tmp_path, stop_once):
     summary = DailyUsageSummary(spark, str(tmp_path / "summary"))

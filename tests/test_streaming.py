@@ -81,6 +81,20 @@ def test_ingest_replays_a_half_written_batch(spark, target, deliver_logs, expect
     assert warehouse.read("quarantine").count() == set_aside
 
 
+def test_a_running_ingest_picks_up_files_as_they_arrive(spark, tmp_path, target):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    query = ingest.start_ingest(stream_lines(spark, str(logs)), target, every="1 second")
+    try:
+        Path(write_lines(tmp_path / "upload", lines_of([event()]))).rename(logs / "new.jsonl")
+        # The first wait can end with a listing that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive and Warehouse(spark, target).read("api_requests").count() == 1
+    finally:
+        query.stop()
+
+
 def test_sessions_do_not_count_a_replayed_batch_twice(
     spark, target, deliver_logs, expected, stop_once
 ):

@@ -40,6 +40,19 @@ def test_write_modes(spark, warehouse):
     assert table.read().count() == 0
 
 
+def test_a_repeated_load_is_written_again_only_if_it_was_incomplete(spark, warehouse):
+    table, rows = warehouse.table("user_prompts"), frame(spark, "user_prompts", [{}, {}])
+
+    def append() -> set[Path]:
+        assert table.append(rows, "load-1") == table.read().count() == 2
+        return set(Path(table.path).rglob("part-*"))
+
+    first_files = append()
+    assert append() == first_files
+    Path(table.path, "load_id=load-1", "_SUCCESS").unlink()
+    assert append().isdisjoint(first_files)
+
+
 def test_replace_discards_all_dates_even_where_overwrites_default_to_dynamic(
     spark, warehouse, settings
 ):
