@@ -7,7 +7,7 @@ over gets a second, slower look, which tells a bad entry from its good neighbour
 Input frames have ``line_id``, ``file_name`` and ``line``, and may be streams. Nothing shuffles.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -30,21 +30,25 @@ _HEADER_FIELDS = "messageType string, year int, month int, day int"
 _ENTRY_FIELDS = "id string, timestamp bigint, message string"
 _BATCH_FIELDS = f"{_HEADER_FIELDS}, logEvents array<struct<{_ENTRY_FIELDS}>>"
 
+# Which of an event's objects to decode, and into what type. A map holds every key. A struct holds
+# only chosen keys, and is much cheaper to look into.
+Parts = Mapping[str, str]
 
-def _text_fields(keys: Iterable[str]) -> str:
-    fields = ", ".join(f"`{key}` string" for key in keys)
-    return f"struct<{fields}>"
 
+def parts_for(columns: Collection[str]) -> Parts:
+    """The least that has to be decoded to read the given fact or session columns."""
+    keys = {
+        "attributes": [attribute_key(name) for name in columns if name not in RESOURCE_KEYS],
+        "resource": [RESOURCE_KEYS[name] for name in columns if name in RESOURCE_KEYS],
+    }
+    fields = {part: ", ".join(f"`{key}` string" for key in keys[part]) for part in keys}
+    return {part: f"struct<{ddl}>" for part, ddl in fields.items() if ddl}
 
-# Which of an event's objects to decode, and into what. A map holds every key. A struct holds only
-# the keys that the tables use, and is much cheaper to look into.
-Parts = Mapping[str, str]
-ALL_PARTS: Parts = dict.fromkeys(("attributes", "scope", "resource"), "map<string, string>")
-FACT_PARTS: Parts = {
-    "attributes": _text_fields(attribute_key(c) for c in COLUMN_TYPES if c not in RESOURCE_KEYS)
-}
-SESSION_PARTS: Parts = {**FACT_PARTS, "resource": _text_fields(RESOURCE_KEYS.values())}
-BODY_ONLY: Parts = {}
+
+ALL_PARTS = dict.fromkeys(("attributes", "scope", "resource"), "map<string, string>")
+SESSION_PARTS = parts_for(COLUMN_TYPES)
+FACT_PARTS = {"attributes": SESSION_PARTS["attributes"]}
+BODY_ONLY = parts_for(())
 
 
 def _entry_or_null(text: Column, variant: Column) -> Column:

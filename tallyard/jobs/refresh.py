@@ -1,5 +1,6 @@
 """The full refresh: replace the whole warehouse with the contents of raw files."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import Literal
@@ -22,6 +23,8 @@ from tallyard.sources.table import new_load_id
 from tallyard.sources.warehouse import Warehouse
 from tallyard.tables import FACT_TABLES
 
+logger = logging.getLogger(__name__)
+
 OnInvalid = Literal["quarantine", "keep", "fail"]
 
 
@@ -69,7 +72,9 @@ def full_refresh(
     roster_path: str,
     target: str,
     reset: bool = False,
-    on_invalid: OnInvalid = "quarantine",
+    on_invalid: logger = logging.getLogger(__name__)
+
+OnInvalid = "quarantine",
     namespace: str = DEFAULT_NAMESPACE,
 ) -> dict[str, int]:
     """Load JSONL logs and a CSV roster into the warehouse at ``target``, replacing all tables.
@@ -117,6 +122,8 @@ def full_refresh(
         Ledger(spark, warehouse.root).start_over(loaded_files, load_id, log_path)
 
     metrics.report(warehouse.read("load_metrics"))
+    if written["sessions"] and not any(written[table] for table in FACT_TABLES):
+        logger.warning("No event reached a fact table. Do the bodies start with %r?", namespace)
     return written
 
 

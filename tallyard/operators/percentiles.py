@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.joins import Mergeable, join_groups
 from tallyard.operators.nulls import zero_for_null
+from tallyard.operators.ranking import with_position
+from tallyard.operators.running import running_totals
 from tallyard.sources.scratch import materialize
 
 DEFAULT_PERCENTS = (50, 75, 90, 95, 99)
 
+MAX_VALUES_PER_TASK = 2_000_000
+
 # A label that never decreases as the value grows. Each band spans under 2% of its values' size,
 # down to values of about a millionth.
 _BAND = "signum(_value) * rint(log1p(abs(_value) * 1e6) * 64)"
@@ -64,6 +68,17 @@ def _wanted_bands(
     return placed.where(" OR ".join(near))
 
 
+def _counted_up(counts: DataFrame, band: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Make ``_count`` cumulative over each band's values, in slices if a band may be too large."""
+    if wanted.where(F.col("_size") > MAX_VALUES_PER_TASK).isEmpty():
+        ascending = Window.partitionBy(*band).orderBy("_value")
+        return counts.withColumn("_count", F.sum("_count").over(ascending))
+    ordered = with_position(counts, *band, "_value")
+    return running_totals(
+        ordered, "position", {"_count": F.sum}, by=band, slice_width=MAX_VALUES_PER_TASK
+    )
+
+
 def exact_percentiles(
     rows: DataFrame,
     value: Column,
@@ -94,9 +109,9 @@ def exact_percentiles(
             *(F.max(name).alias(name) for name in ("_ranks_before", *per_group)),
         )
     )
-    within_band = F.sum("_count").over(Window.partitionBy(*band).orderBy("_value"))
     return (
-        counts.withColumn("_ranks_through", F.col("_ranks_before") + within_band)
+        _counted_up(counts, band, wanted)
+        .withColumn("_ranks_through", F.col("_ranks_before") + F.col("_count"))
         .groupBy(*by)
         .agg(
             *(F.max(name).alias(name) for name in per_group),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
-from tallyard.feed.decoding import FACT_PARTS, decode_events
 from tallyard.jobs import directory, sessions
 from tallyard.jobs.dashboard import publish_dashboard
 from tallyard.jobs.health import check_health
@@ -171,7 +170,7 @@ def export_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fact tables as JSONL log batches. Shows what the files hold per type and date."""
     folder = new_folder(spark)
     exports.write_log_batches(Dataset(spark, data_dir).read_facts(), folder)
-    return inventory.entries_by_day(decode_events(read_log_lines(spark, folder), FACT_PARTS))
+    return inventory.entries_by_day(read_log_lines(spark, folder))
 
 
 def export_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.feed.decoding import decode_events, parts_for
 from tallyard.feed.extraction import has_attribute, typed_column
 from tallyard.feed.format import attribute_key
 from tallyard.functions.dates import utc_date
@@ -25,9 +26,9 @@ def rows_by_day(facts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def entries_by_day(events: DataFrame) -> DataFrame:
-    """Entries, distinct sessions, emails and the span of entry times per body and entry date."""
-    entries = events.select(
+def entries_by_day(lines: DataFrame) -> DataFrame:
+    """Log entries, distinct sessions, emails and the span of entry times per body and date."""
+    entries = decode_events(lines, parts_for(["session_id", "email"])).select(
         "body",
         "entry_ms",
         typed_column("session_id"),

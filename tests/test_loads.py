@@ -119,6 +119,12 @@ def test_a_strict_load_changes_nothing_unless_every_event_is_valid(
     assert set(Path(warehouse.root).rglob("*")) == files_before
 
 
+def test_a_feed_with_another_namespace_gets_a_hint(spark, tmp_path, warehouse, roster, caplog):
+    logs = write_lines(tmp_path / "a.jsonl", ONE_OF_EACH)
+    assert full_refresh(spark, logs, roster, warehouse.root, namespace="other")["api_errors"] == 0
+    assert "Do the bodies start with 'other'?" in caplog.text
+
+
 def test_an_update_opens_only_the_files_that_are_new(spark, tmp_path, warehouse, roster):
     logs = tmp_path / "raw logs"
     logs.mkdir()

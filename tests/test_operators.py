@@ -25,7 +25,9 @@ def grouped(spark, groups: dict, value_type: str):
     return literal_rows(spark, rows, f"name string, value {value_type}")
 
 
-def test_exact_percentiles_equal_numpy(spark):
+@pytest.mark.parametrize("values_per_task", [10_000, 7], ids=["whole bands", "sliced bands"])
+def test_exact_percentiles_equal_numpy(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr("tallyard.operators.percentiles.MAX_VALUES_PER_TASK", values_per_task)
     chance = random.Random(1)
     groups = {
         "tailed": [chance.lognormvariate(5, 2) for _ in range(3000)],
