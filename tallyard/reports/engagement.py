@@ -88,14 +88,9 @@ def daily_activity_sketches(requests: DataFrame) -> DataFrame:
 
 def approx_active_users(sketches: DataFrame) -> DataFrame:
     """Estimated users and sessions per day, week, month and overall, from daily sketches alone."""
-    periods = F.create_map(
-        *(F.lit("day"), F.col("date")),
-        *(F.lit("week"), F.trunc("date", "week")),
-        *(F.lit("month"), F.trunc("date", "month")),
-        *(F.lit("all"), F.lit(None)),
-    )
+    periods = "'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'), 'all', NULL"
     return (
-        sketches.select("*", F.explode(periods).alias("grain", "period"))
+        sketches.selectExpr("*", f"stack(4, {periods}) AS (grain, period)")
         .groupBy("grain", "period")
         .agg(
             F.coalesce("period", F.min("date")).alias("period_start"),

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard import Warehouse
+from tallyard.catalog import duckdb_sql, named_queries
 from tallyard.feed.encoding import encode_log_lines
 from tallyard.feed.sessions import build_sessions
 from tallyard.jobs.incremental import TableChange, load_delivery
 from tallyard.operators.joins import with_group_totals
 from tallyard.reports import distributions, engagement, people, sessions, tools, trends, usage
 from tests.builders import frame
+from tests.support import assert_same_table, duckdb_over
 
 ROWS = 150_000
 
@@ -89,6 +91,15 @@ def test_the_measure_of_skew_does_notice_a_plain_window(spark, settings):
     assert _largest_shuffle_partition(windowed) > ROWS / 3 / 2
 
 
+@pytest.mark.parametrize(
+    "name", ["prompt_turn_costs", "error_recovery", "peak_concurrent_sessions"]
+)
+def test_merging_crowded_timelines_changes_no_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("tallyard.operators.running._has_crowded_slice", lambda *_: True)
+    expected = duckdb_over(odd_dir).sql(duckdb_sql(name)).to_arrow_table()
+    assert_same_table(named_queries()[name](spark, odd_dir).toArrow(), expected)
+
+
 def test_tasks_that_die_halfway_are_retried_without_loss_or_repeats(spark, tmp_path, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
 
