@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import union_all
+from tallyard.operators.joins import look_up, union_all
 from tallyard.tables import DATA_TABLES
 
 
@@ -41,4 +41,5 @@ def duplicate_keys(rows_by_table: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_sessions(sessions: DataFrame, employees: DataFrame) -> DataFrame:
     """The sessions that name an email which is not in the directory."""
     named = sessions.where(F.col("email").isNotNull())
-    return named.join(employees.select("email"), "email", "left_anti").select(*sessions.columns)
+    checked = look_up(named, "email", employees.selectExpr("email AS listed"), "listed")
+    return checked.where(F.col("listed").isNull()).drop("listed")

@@ -6,10 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.sources.scratch import materialize
+
 # An aggregate that gives the same answer when applied again to its own partial results, such
 # as sum, min or max.
 Mergeable = Callable[[Column | str], Column]
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+HOT_KEYS = 10_000
+
+_BYTES_AROUND_A_VALUE = 16
 _SALTS = 1024
 
 
@@ -27,6 +33,39 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    """A table's size in memory, of which the size of its compressed files says little."""
+    sizes = (
+        f"coalesce(octet_length(string(`{name}`)), 0L) + {_BYTES_AROUND_A_VALUE}"
+        for name in table.columns
+    )
+    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
+def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
+    """Left-join rows that cannot be summed first to a table in which ``table_key`` is unique.
+
+    A table that measures small enough is broadcast. Of a larger one, only the entries of the
+    most frequent keys are, so a hot key's rows are never shuffled. The other rows take an
+    ordinary join, in which no key has more than a small share.
+    """
+    matches = F.col(key) == F.col(table_key)
+    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), matches, "left")
+
+    most_frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = F.broadcast(materialize(most_frequent.select(key)))
+    hot_entries = F.broadcast(table.join(hot, matches, "left_semi"))
+    # Left to itself, Spark could still broadcast a table whose files compress well.
+    all_entries = table.hint("merge")
+    return union_all(
+        [
+            join_groups(rows, hot, [key], "left_semi").join(hot_entries, matches, "left"),
+            join_groups(rows, hot, [key], "left_anti").join(all_entries, matches, "left"),
+        ]
+    )
+
+
 def with_group_totals(
     rows: DataFrame, by: str, spread_by: str, **totals: tuple[Mergeable, Column | str]
 ) -> DataFrame:

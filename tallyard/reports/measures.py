@@ -58,11 +58,12 @@ def avg_latency_ms() -> Column:
     return mean_per_request("total_latency_ms", "avg_latency_ms")
 
 
-def with_employees(rows: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add ``employee_email`` and the other directory columns, which are null for a stranger.
-
-    There is no broadcast hint. Spark broadcasts the directory if its size is under the
-    threshold, and otherwise shuffles, with adaptive execution splitting any hot email.
-    """
-    directory = employees.select(*ROSTER_COLUMNS).withColumnRenamed("email", "employee_email")
-    return rows.join(directory, F.col("email") == F.col("employee_email"), "left")
+def employee_labels(employees: DataFrame) -> DataFrame:
+    """The directory's columns, with its key as ``employee_email`` to stand beside a row's own."""
+    return employees.select(*ROSTER_COLUMNS).withColumnRenamed("email", "employee_email")
+
+
+def with_employees(summed: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add the employee's labels, null for a stranger, to usage that is already summed up."""
+    matches = F.col("email") == F.col("employee_email")
+    return summed.join(employee_labels(employees), matches, "left")

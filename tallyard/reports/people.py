@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import utc_date
 from tallyard.functions.formatting import dollars, thousands
-from tallyard.operators.joins import union_all
+from tallyard.operators.joins import look_up, union_all
 from tallyard.operators.nulls import zero_for_null
 from tallyard.operators.ranking import leaderboard
 from tallyard.reports.measures import (
+    employee_labels,
     mean_per_request,
     measure,
     summed_measures,
@@ -34,7 +35,7 @@ def requests_with_employees(requests: DataFrame, employees: DataFrame) -> DataFr
         measure(requests, "total_tokens"),
         "cost_usd",
     )
-    return with_employees(own, employees)
+    return look_up(own, "email", employee_labels(employees), "employee_email")
 
 
 def _usage_by_label(

@@ -2,15 +2,12 @@
 
 import re
 
-from pyspark.sql import functions as F
-
 from tallyard import Warehouse
 from tallyard.feed.screening import screen_lines
+from tallyard.operators import joins
 from tallyard.plans import people, usage
-from tallyard.reports.measures import with_employees
 from tallyard.sources.lines import read_lines
-from tests.builders import frame
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan, rows_of
 
 
 def test_a_date_range_prunes_partitions_and_a_report_reads_only_its_columns(
@@ -29,20 +26,16 @@ def test_requests_are_summed_before_they_meet_the_directory(spark, odd_dir):
     assert re.search(r"Join.*HashAggregate\(keys=\[email", plan, re.DOTALL)
 
 
-def test_a_large_directory_is_not_broadcast_and_a_hot_email_is_split(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "40",
-        }
-    )
-    email = F.expr("if(id % 3 = 0, 'ada@example.test', string(id))").alias("email")
-    rows = spark.range(0, 60_000, numPartitions=8).select(F.sha1(F.expr("string(id)")), email)
-    labelled = with_employees(rows, frame(spark, "employees", [{}]))
-    assert labelled.toArrow()["practice"].null_count == 40_000
-    assert "skew=true" in physical_plan(labelled)
+def test_a_lookup_table_is_broadcast_whole_only_if_it_measures_small(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id", "nullif(if(id % 3 = 0, 7, id % 500), 8) AS code")
+    table = spark.range(400).selectExpr("id AS known", "md5(string(id)) AS label")
+    expected = rows_of(rows.join(table, rows.code == table.known, "left"))
+    monkeypatch.setattr(joins, "HOT_KEYS", 20)
+    for limit, shuffles in ((100_000, False), (10_000, True)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        labelled = joins.look_up(rows, "code", table, "known")
+        assert_rows(labelled, expected)
+        assert ("SortMergeJoin" in physical_plan(labelled)) == shuffles
 
 
 def test_screening_generates_no_method_too_long_for_the_jit_compiler(

@@ -39,6 +39,7 @@ HOT_KEY_REPORTS = {
     "overview": lambda rows, _: usage.overview_metrics(rows),
     "top users": people.top_users_by_tokens,
     "cube": people.usage_cube,
+    "labels": people.requests_with_employees,
     "percentiles": lambda rows, _: distributions.request_percentiles(rows),
     "anomalies": lambda rows, _: trends.user_token_anomalies(rows),
     "forecast": lambda rows, _: trends.forecast_tokens(rows),
@@ -78,8 +79,9 @@ def _largest_shuffle_partition(result: DataFrame) -> float:
 
 
 @pytest.mark.parametrize("report", HOT_KEY_REPORTS)
-def test_no_task_receives_much_of_a_hot_key(spark, settings, report):
-    settings({"spark.sql.shuffle.partitions": "200"})
+def test_no_task_receives_much_of_a_hot_key(spark, settings, monkeypatch, report):
+    settings({"spark.sql.shuffle.partitions": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tallyard.operators.joins.MAX_BROADCAST_BYTES", 0)
     result = HOT_KEY_REPORTS[report](_skewed_events(spark), frame(spark, "employees", [{}]))
     assert _largest_shuffle_partition(result) < ROWS / 3 / 4
 
