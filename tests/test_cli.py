@@ -29,6 +29,25 @@ def test_load_then_ask(spark, tmp_path, capsys):
     assert "|m1 " in run("sql", "SELECT model FROM api_requests WHERE input_tokens = ?", "10")[1]
 
 
+def test_a_compacted_copy_remembers_its_files_and_takes_a_roster(spark, tmp_path, capsys):
+    def run(*arguments) -> dict:
+        assert main(list(map(str, arguments)), spark) == 0
+        return json.loads(capsys.readouterr().out)
+
+    old, new, logs = tmp_path / "old", tmp_path / "new", tmp_path / "logs"
+    for name in ("first", "second"):
+        write_lines(logs / name, lines_of([event()]))
+        assert run("update", old, "--logs", logs)["api_requests"]["inserted"] == 1
+
+    assert run("copy", new, "--source", old)["api_requests"] == 2
+    assert len(list(new.glob("api_requests.parquet/load_id=*"))) == 1
+    assert run("update", new, "--logs", logs)["api_requests"]["inserted"] == 0
+
+    roster = write_lines(tmp_path / "roster.csv", ["ada@example.test,Ada,Data,L3,Port"])
+    assert run("employees", new, "--roster", roster) == {"employees": 1}
+    assert run("employees", new, "--roster", roster, "--merge") == {"unchanged": 1}
+
+
 def test_a_wrong_path_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["query", str(tmp_path), "date_range"], spark) == 2
     assert capsys.readouterr().err.startswith("tallyard: error: [PATH_NOT_FOUND]")

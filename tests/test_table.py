@@ -1,13 +1,14 @@
 """Write modes, constraints and repeatable writes of warehouse tables."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallyard import Warehouse
 from tallyard.jobs.sessions import merge_sessions
-from tallyard.sources.scratch import Scratch, materialize
+from tallyard.sources.scratch import Scratch, materialize, new_folder
 from tallyard.sources.table import ConstraintError, Table, TableNotEmptyError
 from tests.builders import at, frame
 from tests.support import assert_rows, rows_of
@@ -186,3 +187,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(
         assert scratch.table(spark.range(2)).count() == 2
         assert len(list(tmp_path.iterdir())) == 3
     assert len(list(tmp_path.iterdir())) == 2 and lasting.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_does_not_fall_back_to_a_local_one():
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster)
