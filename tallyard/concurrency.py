@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,13 +17,13 @@ _MAX_ACTIONS_AT_ONCE = 16
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
-    """Run actions concurrently, in the caller's job group, and return their results by key.
+    """Run actions concurrently, in the caller's job group and context, and return their results.
 
     If one fails, its error is raised once all have ended, so nothing is left writing.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
     return {key: future.result() for key, future in running.items()}

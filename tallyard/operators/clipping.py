@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.binding import let
 from tallyard.operators.joins import join_groups
 from tallyard.operators.series import ANOMALY_THRESHOLD
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import Scratch, materialize
 
 MAX_VALUES_PER_TASK = 100_000
 
@@ -115,19 +115,23 @@ def sigma_clip(
         in_range = F.col("value").between(kept["min"], kept["max"])
         return join_groups(histogram, of_groups, by).where(in_range)
 
-    groups = materialize(
-        histogram.groupBy(*by).agg(
-            F.sum("count").alias("row_count"), _kept_of_rows(F.lit(0)).alias("kept"), width
-        )
-    )
-    while not groups.where(unsettled & (F.col("width") > max_values_per_task)).isEmpty():
-        rounds = F.max(kept["rounds"] + unsettled.cast("int"))
-        groups = materialize(
-            kept_bins(groups)
-            .where(~_is_outlier(F.col("value"), kept, threshold))
-            .groupBy(*by, "row_count")
-            .agg(_kept_of_rows(rounds).alias("kept"), width)
+    with Scratch(rows.sparkSession) as scratch:
+        groups = scratch.table(
+            histogram.groupBy(*by).agg(
+                F.sum("count").alias("row_count"), _kept_of_rows(F.lit(0)).alias("kept"), width
+            )
         )
+        while not groups.where(unsettled & (F.col("width") > max_values_per_task)).isEmpty():
+            rounds = F.max(kept["rounds"] + unsettled.cast("int"))
+            narrower = scratch.table(
+                kept_bins(groups)
+                .where(~_is_outlier(F.col("value"), kept, threshold))
+                .groupBy(*by, "row_count")
+                .agg(_kept_of_rows(rounds).alias("kept"), width)
+            )
+            scratch.release(groups)
+            groups = narrower
+        scratch.keep(groups)
 
     ascending = Window.partitionBy(*by).orderBy("value")
     folded = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import with_group_totals
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import Scratch
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -47,11 +47,14 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     A root has no row of its own, and neither has a node that is linked only to itself.
     """
-    edges = materialize(
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-        .distinct()
-    )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
-    return edges.withColumnRenamed("parent", "root")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.table(
+            links.where(F.col(one) != F.col(other))
+            .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+            .distinct()
+        )
+        while not _are_stars(edges):
+            flatter = scratch.table(_small_star(_large_star(edges).distinct()).distinct())
+            scratch.release(edges)
+            edges = flatter
+        return scratch.keep(edges).withColumnRenamed("parent", "root")

@@ -1,25 +1,23 @@
 """Scratch tables in the cluster's shared folder, which outlive any executor.
 
-The folder is the session's ``spark.checkpoint.dir``. Everything made here lies in a new,
-uniquely named folder below it, and only those folders are ever removed.
+The folder is the session's ``spark.checkpoint.dir``, or else ``_scratch`` in its
+``spark.sql.warehouse.dir``. Everything made here lies in a new, uniquely named folder below it,
+and only those folders are ever removed.
 """
 
-import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources.files import locate
 
+_innermost: ContextVar["Scratch | None"] = ContextVar("innermost_scratch", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch").rstrip("/")
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -31,38 +29,60 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a scratch table that lasts until the application ends.
+    """Compute rows once, into a scratch table.
 
     This cuts their lineage, and it gives Spark their true size for choosing a join strategy.
+    The table lasts as long as the innermost open :class:`Scratch`, or else the application.
     """
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, new_folder(spark))
+    return (_innermost.get() or Scratch(rows.sparkSession)).table(rows)
 
 
 class Scratch:
-    """Scratch tables like those of :func:`materialize`, removed at the end of a ``with`` block."""
+    """A ``with`` block whose scratch tables are removed at its end.
+
+    That includes the tables which reports and operators :func:`materialize` inside the block,
+    so a long-lived application should build and write each report within one.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders_made: list[str] = []
+        self._outer = _innermost.get()
+        self._folders: dict[DataFrame, str] = {}
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write rows to a new scratch table and return a frame that reads it."""
         folder = new_folder(self._spark)
-        self._folders_made.append(folder)
-        return _write_and_read(self._spark, rows, folder)
+        try:
+            rows.write.parquet(folder, "append", list(partition_by))
+        except BaseException:
+            self._remove(folder)
+            raise
+        table = self._spark.read.schema(rows.schema).parquet(folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove one of this block's tables early, once nothing will read it again."""
+        self._remove(self._folders.pop(table))
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Hand one of this block's tables on, as if it had been materialized outside the block."""
+        folder = self._folders.pop(table)
+        if self._outer:
+            self._outer._folders[table] = folder
+        return table
+
+    def _remove(self, folder: str) -> None:
+        file_system, path = locate(self._spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
     def __enter__(self) -> "Scratch":
+        self._token = _innermost.set(self)
         return self
 
     def __exit__(self, *_) -> None:
-        for folder in self._folders_made:
-            file_system, path = locate(self._spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+        _innermost.reset(self._token)
+        for table in list(self._folders):
+            self.release(table)
