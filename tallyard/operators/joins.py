@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyard.sources.scratch import materialize
@@ -33,13 +33,25 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    """A table's size in memory, of which the size of its compressed files says little."""
+def _size_in_memory(table: DataFrame) -> Column:
+    """An aggregate of a table's size, of which the size of its compressed files says little."""
     sizes = (
         f"coalesce(octet_length(string(`{name}`)), 0L) + {_BYTES_AROUND_A_VALUE}"
         for name in table.columns
     )
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
+
+
+def join_side(rows: DataFrame, *figures: Column) -> tuple[DataFrame, dict]:
+    """Write rows out for a join, marked for broadcast if they measure small enough.
+
+    The other side, with any hot key in it, is then not shuffled. The size, and any other named
+    aggregates that are asked for, are taken during the write and returned too.
+    """
+    observation = Observation()
+    table = materialize(rows.observe(observation, _size_in_memory(rows), *figures))
+    is_small = observation.get["bytes"] <= MAX_BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table, observation.get
 
 
 def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
@@ -50,7 +62,7 @@ def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> Data
     ordinary join, in which no key has more than a small share.
     """
     matches = F.col(key) == F.col(table_key)
-    if _measured_bytes(table) <= MAX_BROADCAST_BYTES:
+    if table.select(_size_in_memory(table)).first().bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), matches, "left")
 
     most_frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS)

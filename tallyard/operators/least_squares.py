@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import join_groups
-from tallyard.sources.scratch import materialize
+from tallyard.operators.joins import join_groups, join_side
 
 # A feature is redundant if the earlier ones leave less than this share of its squares unexplained.
 _REDUNDANT = 1e-13
@@ -42,8 +41,7 @@ def fit_least_squares(
         F.array(*(F.expr(f"sum({feature} * {term})") for term in terms)) for feature in terms[:-1]
     ]
     solved = F.aggregate(F.lit(list(range(len(features)))), F.col("equations"), _eliminate)
-    # Once written, the weights have a known size, and Spark broadcasts them only if it is small.
-    fitted = materialize(
+    fitted, _ = join_side(
         rows.groupBy(*by)
         .agg(F.array(*equations).alias("equations"))
         .select(*by, F.transform(solved, lambda row: F.element_at(row, -1)).alias("weights"))

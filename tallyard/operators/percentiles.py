@@ -11,11 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import Mergeable, join_groups
+from tallyard.operators.joins import Mergeable, join_groups, join_side
 from tallyard.operators.nulls import zero_for_null
-from tallyard.operators.ranking import with_position
 from tallyard.operators.running import running_totals
-from tallyard.sources.scratch import materialize
 
 DEFAULT_PERCENTS = (50, 75, 90, 95, 99)
 
@@ -46,37 +44,36 @@ def _interpolated(position: str) -> Column:
 
 
 def _wanted_bands(
-    banded: DataFrame,
-    by: Sequence[str],
-    positions: Sequence[str],
-    totals: Mapping[str, tuple[Mergeable, Column | str]],
+    bands: DataFrame, by: Sequence[str], positions: Sequence[str], totals: Mapping[str, Mergeable]
 ) -> DataFrame:
-    """The bands around each position, with the ranks before them and their group's totals."""
+    """The bands around each position, with the ranks before them and their group's totals.
+
+    A band may come in several rows, whose sizes add up.
+    """
     size, group = F.col("_size"), Window.partitionBy(*by)
-    bands = banded.groupBy(*by, "_band").agg(
-        F.expr("sum(if(_value IS NULL, 0, _count)) AS _size"),
-        *(aggregate(column).alias(name) for name, (aggregate, column) in totals.items()),
-    )
+    ascending = group.orderBy("_band")
+    band_size = F.sum(size).over(ascending.rangeBetween(Window.currentRow, Window.currentRow))
     placed = bands.withColumns(
         {
-            "_ranks_before": F.sum(size).over(group.orderBy("_band")) - size,
+            "_size": band_size,
+            "_ranks_before": F.sum(size).over(ascending) - band_size,
             "value_count": F.sum(size).over(group),
-            **{name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()},
+            **{name: aggregate(name).over(group) for name, aggregate in totals.items()},
         }
     )
     near = (f"{at} BETWEEN _ranks_before - 1 AND _ranks_before + _size" for at in positions)
     return placed.where(" OR ".join(near))
 
 
-def _counted_up(counts: DataFrame, band: Sequence[str], wanted: DataFrame) -> DataFrame:
+def _counted_up(counts: DataFrame, band: Sequence[str], largest_band: int) -> DataFrame:
     """Make ``_count`` cumulative over each band's values, in slices if a band may be too large."""
-    if wanted.where(F.col("_size") > MAX_VALUES_PER_TASK).isEmpty():
-        ascending = Window.partitionBy(*band).orderBy("_value")
-        return counts.withColumn("_count", F.sum("_count").over(ascending))
-    ordered = with_position(counts, *band, "_value")
-    return running_totals(
-        ordered, "position", {"_count": F.sum}, by=band, slice_width=MAX_VALUES_PER_TASK
-    )
+    if largest_band > MAX_VALUES_PER_TASK:
+        # Nulls have a band of their own, so any place in it will do.
+        placed = counts.withColumn("_place", F.coalesce("_value", F.lit(0.0)))
+        slice_size = MAX_VALUES_PER_TASK // 4
+        return running_totals(placed, "_place", {"_count": F.sum}, band, (), slice_size)
+    ascending = Window.partitionBy(*band).orderBy("_value")
+    return counts.withColumn("_count", F.sum("_count").over(ascending))
 
 
 def exact_percentiles(
@@ -85,24 +82,38 @@ def exact_percentiles(
     percents: Sequence[float] = DEFAULT_PERCENTS,
     by: Sequence[str] = (),
     weight: str | None = None,
+    also_across: str | None = None,
     **totals: tuple[Mergeable, Column | str],
 ) -> DataFrame:
     """Linearly interpolated percentiles of ``value`` per group, beside its ``value_count``.
 
     Nulls are skipped, and the percentiles of no values are null. ``weight`` names a column that
-    says how many values each row stands for. ``totals``, each given as
+    says how many values each row stands for. ``also_across`` names one of ``by``, which then has
+    null for the groups that span all its values. ``totals``, each given as
     ``name=(aggregate, column)``, come along with the first pass and save the caller a third.
     """
     positions = {percentile_name(percent): _position(percent) for percent in percents}
     banded = rows.withColumn("_value", value.cast("double")).withColumns(
         {"_band": F.expr(_BAND), "_count": F.col(weight) if weight else F.lit(1)}
     )
-    # Once written, the bands have a known size, and Spark broadcasts them only if it is small.
-    wanted = materialize(_wanted_bands(banded, by, list(positions.values()), totals))
-
     band, per_group = [*by, "_band"], ["value_count", *totals]
+    own_band = ["_own" if name == also_across else name for name in band]
+    if also_across:
+        banded = banded.withColumnRenamed(also_across, "_own")
+    bands = banded.groupBy(*own_band).agg(
+        F.expr("sum(if(_value IS NULL, 0, _count)) AS _size"),
+        *(aggregate(column).alias(name) for name, (aggregate, column) in totals.items()),
+    )
+    if also_across:
+        bands = bands.withColumn(also_across, F.explode(F.array("_own", F.lit(None))))
+    aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}
+    wanted, figures = join_side(
+        _wanted_bands(bands, by, list(positions.values()), aggregates),
+        F.max("_size").alias("largest"),
+    )
+
     counts = (
-        join_groups(banded.select(*band, "_value", "_count"), wanted, band)
+        join_groups(banded.select(*own_band, "_value", "_count"), wanted, own_band)
         .groupBy(*band, "_value")
         .agg(
             F.sum("_count").alias("_count"),
@@ -110,7 +121,7 @@ def exact_percentiles(
         )
     )
     return (
-        _counted_up(counts, band, wanted)
+        _counted_up(counts, band, figures["largest"] or 0)
         .withColumn("_ranks_through", F.col("_ranks_before") + F.col("_count"))
         .groupBy(*by)
         .agg(

@@ -3,8 +3,9 @@
 This is the building block for as-of matching ("the latest prompt before this request") and for
 sweeps ("sessions open at this instant").
 
-A timeline is cut into short slices of time, and no window sees more than one of them. A first
-pass reduces each slice to one row, and turns these into the balance that each slice opens with.
+Rows of one instant are merged before they are shuffled. Timelines are then cut at instants drawn
+by hash, so slices hold about equally many however the instants bunch in time, and no window sees
+more than one slice. Each slice opens with the balance of those before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,19 +15,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tallyard.operators.joins import Mergeable, union_all
-from tallyard.sources.scratch import materialize
 
-HALF_AN_HOUR_IN_MICROS = 1_800_000_000
+INSTANTS_PER_SLICE = 1_000
 
-# No task is slowed down noticeably by a slice with fewer rows than this.
-HARMLESS_SLICE_ROWS = 200_000
+# Bounds the broadcast. Where more instants are drawn than this, slices grow longer instead.
+MAX_CUTS = 2**18
 
 
-def _has_crowded_slice(slices: DataFrame, harmless_rows: int) -> bool:
-    """Whether a slice has more rows than a task would get if all were shared out evenly."""
-    largest, total = slices.agg(F.max("_rows"), F.sum("_rows")).first()
-    cores = slices.sparkSession.sparkContext.defaultParallelism
-    return total is not None and largest > max(harmless_rows, total / cores)
+def _sliced(rows: DataFrame, clock: str, by: Sequence[str], instants_per_slice: int) -> DataFrame:
+    """Add ``_slice``: how many of its timeline's cuts a row has passed, or null if it has none.
+
+    Cuts are listed under a hash of the timeline. Timelines that share one only get more cuts.
+    """
+    # Without keys, the hash must not look constant, or the join would become a cross join.
+    timeline = F.xxhash64(*by) if by else F.pmod(F.hash(clock), F.lit(1))
+    lot = F.xxhash64(*by, clock)
+    cuts = (
+        rows.where(lot % instants_per_slice == 0)
+        .groupBy(F.pmod(F.xxhash64(lot), F.lit(MAX_CUTS)))
+        .agg(F.min_by(timeline, lot).alias("_timeline"), F.min_by(clock, lot).alias("_cut"))
+        .groupBy("_timeline")
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.get("_cuts", passed + stride - 1) <= F.col(clock)
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
+    passed = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), advance))
+    beside = rows.join(F.broadcast(cuts), timeline == F.col("_timeline"), "left")
+    return beside.select(*rows.columns, passed.alias("_slice"))
 
 
 def running_totals(
@@ -35,42 +54,40 @@ def running_totals(
     running: Mapping[str, Mergeable],
     by: Sequence[str] = (),
     summed: Sequence[str] = (),
-    slice_width: int = HALF_AN_HOUR_IN_MICROS,
-    harmless_slice_rows: int = HARMLESS_SLICE_ROWS,
+    instants_per_slice: int = INSTANTS_PER_SLICE,
 ) -> DataFrame:
     """Accumulate columns along each timeline.
 
+    Rows that agree in everything but the ``running`` and ``summed`` columns become one row.
+
     Args:
-        clock: A whole-number column without nulls that orders the timeline.
+        clock: A numeric column without nulls that orders the timeline.
         running: The columns to accumulate, each with its aggregate. In the result they cover all
             of the timeline's rows up to and including the row's instant.
         by: The columns that tell timelines apart.
-        summed: The columns to add up when rows are merged. Time cannot split a flood of rows at
-            one instant, so if any slice is crowded, rows that agree in all other columns are
-            merged before the shuffle.
-        slice_width: The span of ``clock`` that is put in order as one piece.
-        harmless_slice_rows: The size up to which a slice never counts as crowded.
+        summed: The columns to add up when rows are merged.
+        instants_per_slice: The mean length of a slice, which never changes the result.
     """
 
     def accumulated(window: WindowSpec) -> dict[str, Column]:
         return {name: aggregate(name).over(window) for name, aggregate in running.items()}
 
-    sliced = rows.withColumn("_slice", F.floor(F.col(clock) / slice_width))
+    sliced = _sliced(rows, clock, by, instants_per_slice)
     merged = [aggregate(name).alias(name) for name, aggregate in running.items()]
+    others = [name for name in sliced.columns if name not in {*running, *summed}]
+    instants = sliced.groupBy(*others).agg(*merged, *(F.sum(name).alias(name) for name in summed))
+
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening_balances = materialize(
+    opening_balances = (
         sliced.groupBy(*by, "_slice")
-        .agg(F.count("*").alias("_rows"), *merged)
+        .agg(*merged)
+        .where(F.col("_slice").isNotNull())
         .withColumns(accumulated(earlier))
     )
 
-    if _has_crowded_slice(opening_balances, harmless_slice_rows):
-        others = [name for name in sliced.columns if name not in {*running, *summed}]
-        sliced = sliced.groupBy(*others).agg(*merged, *(F.sum(name).alias(name) for name in summed))
-
     so_far = Window.partitionBy("_slice", *by).orderBy(F.asc_nulls_first(clock))
     return (
-        union_all([sliced, opening_balances.drop("_rows")])
+        union_all([instants, opening_balances])
         .withColumns(accumulated(so_far))
         .where(F.col(clock).isNotNull())
         .drop("_slice")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # How many standard deviations from the mean a value may lie before it is an anomaly.
 ANOMALY_THRESHOLD = 2.5
 
+_DAYS_PER_STRETCH = 10_000
+
 
 def moving_average(value: str, order: str, by: Sequence[str] = (), points: int = 7) -> Column:
     """The mean of the last ``points`` rows. Shorter windows count and nulls are skipped."""
@@ -46,44 +48,14 @@ def detect_anomalies(
     return scored.withColumn("is_anomaly", (F.col("z_score") > threshold).eqNullSafe(True))
 
 
-def dense_series(
-    daily: DataFrame,
-    value: str,
-    by: Sequence[str],
-    last_date: Column,
-    first_date: Column | None = None,
-) -> DataFrame:
-    """One row per series, whose ``values`` hold a number for every date and 0 in the gaps.
+def calendar(span: DataFrame, first_date: Column | str, last_date: Column | str) -> DataFrame:
+    """Every ``date`` between two dates of a one-row frame. Empty if they are null.
 
-    The array runs from ``first_date``, or else from the series' own first ``date``, to
-    ``last_date``. Both dates are in the result.
+    One stray year can make the span very long, so it is dealt out in stretches.
     """
-    points = F.col("points")
-    gathered = (
-        daily.groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("date", value))).alias("points"))
-        .withColumns(
-            {
-                "first_date": F.get(points, 0)["date"] if first_date is None else first_date,
-                "last_date": last_date,
-            }
-        )
-    )
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count)
-
-    def point_and_gap(point: Column, index: Column) -> Column:
-        next_date = F.coalesce(F.get(points, index + 1)["date"], F.date_add("last_date", 1))
-        gap = zeros(F.datediff(next_date, point["date"]) - 1)
-        return F.concat(F.array(point[value].cast("double")), gap)
-
-    lead_in = zeros(F.datediff(F.get(points, 0)["date"], "first_date"))
-    values = F.concat(lead_in, F.flatten(F.transform(points, point_and_gap)))
-    return gathered.select(*by, "first_date", "last_date", values.alias("values"))
-
-
-def calendar(span: DataFrame, first_date: Column | str, last_date: Column | str) -> DataFrame:
-    """Every ``date`` between two dates of a one-row frame. Empty if they are null."""
-    days = span.select(F.explode(F.sequence(F.unix_date(first_date), F.unix_date(last_date))))
-    return days.select(F.date_from_unix_date("col").alias("date"))
+    last = F.unix_date(last_date)
+    starts = F.sequence(F.unix_date(first_date), last, F.lit(_DAYS_PER_STRETCH))
+    stretches = span.select(F.explode(starts).alias("start"), last.alias("last"))
+    days = f"explode(sequence(start, least(start + {_DAYS_PER_STRETCH - 1}, last))) AS day"
+    dealt = stretches.repartition("start").selectExpr(days)
+    return dealt.select(F.date_from_unix_date("day").alias("date"))

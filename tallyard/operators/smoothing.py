@@ -1,8 +1,13 @@
 """Holt's exponential smoothing with an additive trend, for many series at once.
 
-The input has one row per series, as :func:`tallyard.operators.series.dense_series` makes it.
-The recurrence is a fold over the row's array, driven by its ``alpha`` and ``beta`` columns, so
-series and candidate parameters spread over the cluster like any other rows.
+Each series is one row, and the recurrence is a fold over the row's array, driven by its
+``alpha`` and ``beta`` columns. Series and candidate parameters thus spread over the cluster like
+any other rows.
+
+Write the state as s = (level + trend - y, trend), where y is the day's value. While y stays the
+same, a day maps s to M s, with M = [[1 - alpha - alpha beta, 1], [-alpha beta, 1]], and n days
+add s' G s to the squared error, for a matrix G that depends only on n. Both matrices are doubled
+up to the longest gap, so the work follows the active days and not the length of the calendar.
 """
 
 from collections.abc import Sequence
@@ -18,21 +23,79 @@ FORECAST_DAYS = 7
 _GRID_STEPS = (0.1, 0.02)
 _GRID_RADIUS = 5
 
+# The SQL of a vector's two components.
+Vector = tuple[str, str]
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+def _struct(**fields: str) -> str:
+    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
 
-def _error(state: Column, value: Column) -> Column:
-    return value - (state["level"] + state["trend"])
 
+def _moved(s: Vector) -> Vector:
+    """M s, for the run of days that the struct ``run`` describes."""
+    return f"(run.m11 * {s[0]} + run.m12 * {s[1]})", f"(run.m21 * {s[0]} + run.m22 * {s[1]})"
 
-def _updated(state: Column, value: Column) -> dict[str, Column]:
-    """The level, the trend and the summed squared error after one more value."""
-    alpha, beta, error = F.col("alpha"), F.col("beta"), _error(state, value)
-    level = alpha * value + (1 - alpha) * (state["level"] + state["trend"])
-    trend = beta * (level - state["level"]) + (1 - beta) * state["trend"]
-    return {"level": level, "trend": trend, "sse": state["sse"] + error * error}
+
+def _summed(a: Vector, b: Vector) -> str:
+    """a' G b: the sum, over the days of ``run``, of the product of two first components."""
+    return (
+        f"({a[0]} * (run.g11 * {b[0]} + run.g12 * {b[1]})"
+        f" + {a[1]} * (run.g12 * {b[0]} + run.g22 * {b[1]}))"
+    )
+
+
+def _with_runs(series: DataFrame) -> DataFrame:
+    """Add ``runs``, whose k-th element has M and G for 2^k days."""
+    one_day = _struct(
+        m11="1 - alpha - alpha * beta",
+        m21="-alpha * beta",
+        **dict.fromkeys(("m12", "m22", "g11"), "1D"),
+        **dict.fromkeys(("g12", "g22"), "0D"),
+    )
+    first, second = ("run.m11", "run.m21"), ("run.m12", "run.m22")
+    twice = _struct(
+        **dict(zip(("m11", "m21", "m12", "m22"), (*_moved(first), *_moved(second)))),
+        g11=f"run.g11 + {_summed(first, first)}",
+        g12=f"run.g12 + {_summed(first, second)}",
+        g22=f"run.g22 + {_summed(second, second)}",
+    )
+    extend = f"(runs, _) -> concat(runs, transform(slice(runs, -1, 1), run -> {twice}))"
+    runs = f"aggregate(array_repeat(0, array_max(steps.power)), array({one_day}), {extend})"
+    return with_computed_once(series, runs=F.expr(runs))
+
+
+def _fold(start: str, **after_a_run: str) -> str:
+    """Fold ``steps`` into the struct ``now``: level, trend, squared error and any other fields."""
+    state = ("(now.level + now.trend - step.value)", "now.trend")
+    ahead, trend = _moved(state)
+    advanced = _struct(
+        level=f"step.value + {ahead} - {trend}",
+        trend=trend,
+        sse=f"now.sse + {_summed(state, state)}",
+        **{name: value.format(*state) for name, value in after_a_run.items()},
+    )
+    step = f"(now, step) -> transform(array(runs[step.power]), run -> {advanced})[0]"
+    return f"aggregate(steps, {start}, {step})"
+
+
+def as_series(daily: DataFrame, value: str, by: Sequence[str], last_date: Column) -> DataFrame:
+    """One row per series, from its first ``date`` to ``last_date``, with 0 on the missing dates.
+
+    Each of its ``steps`` stands for 2^``power`` days of one ``value``.
+    """
+    gap = "datediff(coalesce(get(days, i + 1).date, last_date + 1), day.date) - 1"
+    powers = "filter(sequence(0, int(log2(gap + 1))), power -> getbit(gap, power) = 1)"
+    idle = f"transform({powers}, power -> {_struct(value='0D', power='power')})"
+    active = _struct(value="double(day.value)", power="0")
+    from_day = f"transform(array({gap}), gap -> array_prepend({idle}, {active}))[0]"
+    days = F.sort_array(F.collect_list(F.struct("date", F.col(value).alias("value"))))
+    return (
+        daily.groupBy(*by)
+        .agg(days.alias("days"))
+        .withColumn("last_date", last_date)
+        .withColumn("steps", F.expr(f"flatten(transform(days, (day, i) -> {from_day}))"))
+        .drop("days")
+    )
 
 
 def with_fixed_parameters(series: DataFrame, alpha: float, beta: float) -> DataFrame:
@@ -41,7 +104,7 @@ def with_fixed_parameters(series: DataFrame, alpha: float, beta: float) -> DataF
         {
             "alpha": F.lit(float(alpha)),
             "beta": F.lit(float(beta)),
-            "start_level": F.col("values")[0],
+            "start_level": F.expr("steps[0].value"),
             "start_trend": F.lit(0.0),
         }
     )
@@ -54,31 +117,30 @@ def _best_start() -> Column:
     and, beside it, follows what a unit of extra level (u) and of extra trend (v) add to each
     prediction. Regressing the errors (e) on u and v gives the best correction to the start.
     """
-    alpha, beta = F.col("alpha"), F.col("beta")
-    first, zero, one = F.col("values")[0], F.lit(0.0), F.lit(1.0)
-    products = ("eu", "ev", "uu", "uv", "vv")
-
-    def step(state: Column, value: Column) -> Column:
-        terms = {"e": _error(state, value), "u": state["u"], "v": state["v"]}
-        sums = {a + b: state[a + b] + terms[a] * terms[b] for a, b in products}
-        u = (1 - alpha) * state["u"] - alpha * beta * state["v"]
-        return _struct(**_updated(state, value), u=u, v=u + state["v"], **sums)
-
-    def solve(state: Column) -> Column:
-        eu, ev, uu, uv, vv = (state[name] for name in products)
-        determinant = uu * vv - uv * uv
-        level = F.coalesce(F.try_divide(eu * vv - ev * uv, determinant), zero)
-        trend = F.coalesce(F.try_divide(ev * uu - eu * uv, determinant), zero)
-        return _struct(
-            sse=state["sse"] - level * eu - trend * ev,
-            alpha=alpha,
-            beta=beta,
-            start_level=first + level,
-            start_trend=trend,
-        )
-
-    flat = _struct(level=first, trend=zero, sse=zero, u=one, v=one, **dict.fromkeys(products, zero))
-    return F.aggregate("values", flat, step, solve)
+    vectors = {"e": ("-{0}", "-{1}"), "u": ("now.u1", "now.u2"), "v": ("now.v1", "now.v2")}
+    products, effects = ("eu", "ev", "uu", "uv", "vv"), ("u1", "u2", "v1", "v2")
+    flat = _struct(
+        level="steps[0].value",
+        **dict.fromkeys(("trend", "sse", *products), "0D"),
+        **dict(zip(effects, ("1D", "0D", "1D", "1D"))),
+    )
+    sums = _fold(
+        flat,
+        **{a + b: f"now.{a}{b} + {_summed(vectors[a], vectors[b])}" for a, b in products},
+        **dict(zip(effects, (*_moved(vectors["u"]), *_moved(vectors["v"])))),
+    )
+    level, trend = (
+        f"coalesce(try_divide({numerator}, s.uu * s.vv - s.uv * s.uv), 0D)"
+        for numerator in ("s.eu * s.vv - s.ev * s.uv", "s.ev * s.uu - s.eu * s.uv")
+    )
+    solved = _struct(
+        sse=f"s.sse - {level} * s.eu - {trend} * s.ev",
+        alpha="alpha",
+        beta="beta",
+        start_level=f"steps[0].value + {level}",
+        start_trend=trend,
+    )
+    return F.expr(f"transform(array({sums}), s -> {solved})[0]")
 
 
 def _try_around(candidates: DataFrame, factor: str, step: float) -> DataFrame:
@@ -101,7 +163,7 @@ def with_fitted_parameters(series: DataFrame, by: Sequence[str]) -> DataFrame:
     for step in _GRID_STEPS:
         # Few bytes hold much work here, so the number of tasks is not left to their size.
         spread = _try_around(fitted, "alpha", step).repartition(cores, *by, "alpha")
-        tried = _try_around(spread, "beta", step).groupBy(*by).agg(best, *carried)
+        tried = _with_runs(_try_around(spread, "beta", step)).groupBy(*by).agg(best, *carried)
         fitted = tried.select(*series.columns, "best.*")
     return fitted.drop("sse")
 
@@ -112,11 +174,10 @@ def forecast(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     Adds ``horizon``, ``forecast_date``, ``forecast`` and ``sse``, the summed squared one-step
     error. A forecast is not rounded and may be negative.
     """
-    start = _struct(level=F.col("start_level"), trend=F.col("start_trend"), sse=F.lit(0.0))
-    run = F.aggregate("values", start, lambda state, value: _struct(**_updated(state, value)))
+    run = _fold(_struct(level="start_level", trend="start_trend", sse="0D"))
     end, horizon = F.col("end"), F.col("horizon")
     return (
-        with_computed_once(series, end=run)
+        with_computed_once(_with_runs(series), end=F.expr(run))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
         .withColumns(
             {
@@ -125,5 +186,5 @@ def forecast(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
                 "sse": end["sse"],
             }
         )
-        .drop("values", "end")
+        .drop("steps", "runs", "end")
     )

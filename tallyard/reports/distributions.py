@@ -17,12 +17,12 @@ def request_percentiles(
 ) -> DataFrame:
     """Exact percentiles of latency, tokens and cost per model, and overall under a null model."""
     measures = ["duration_ms", "total_tokens", "cost_usd"]
-    values = (
-        requests.select("model", "duration_ms", measure(requests, "total_tokens"), "cost_usd")
-        .withColumn("model", F.explode(F.array("model", F.lit(None))))
-        .unpivot("model", measures, "measure", "value")
+    values = requests.select(
+        "model", "duration_ms", measure(requests, "total_tokens"), "cost_usd"
+    ).unpivot("model", measures, "measure", "value")
+    found = exact_percentiles(
+        values, F.col("value"), percents, by=["model", "measure"], also_across="model"
     )
-    found = exact_percentiles(values, F.col("value"), percents, by=["model", "measure"])
     return found.withColumnRenamed("value_count", "request_count")
 
 

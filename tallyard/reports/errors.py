@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import SECONDS_PER_HOUR, period_start, utc_date
-from tallyard.operators.joins import union_all
+from tallyard.operators.joins import look_up, union_all
 from tallyard.operators.nulls import zero_for_null
 from tallyard.operators.percentiles import exact_percentiles
 from tallyard.operators.running import running_totals
@@ -78,9 +78,11 @@ def error_recovery(requests: DataFrame, errors: DataFrame) -> DataFrame:
     enters the sweep a microsecond late, so that only strictly later answers reach it.
     """
     micros = F.unix_micros("timestamp")
-    troubled = materialize(errors.where(F.col("session_id") != "").select("session_id").distinct())
-    answers = requests.join(troubled, "session_id", "left_semi").select(
-        "session_id", (-micros).alias("clock"), micros.alias("answered_at")
+    troubled = errors.where(F.col("session_id") != "").selectExpr("session_id AS troubled")
+    answers = (
+        look_up(requests, "session_id", materialize(troubled.distinct()), "troubled")
+        .where(F.col("troubled").isNotNull())
+        .select("session_id", (-micros).alias("clock"), micros.alias("answered_at"))
     )
     failures = errors.select(
         "session_id", (-micros - 1).alias("clock"), "status_code", F.lit(1).alias("errors")

@@ -17,6 +17,18 @@ def _decided(decision: str) -> Column:
     return F.count_if(F.col("decision") == decision)
 
 
+def _run_sources(results: DataFrame) -> dict[str, str]:
+    """The SQL for each measure of a row, which is one run or a row of :func:`runs_by`."""
+    per_run = {"runs": "1", "successes": "int(success)", "total_ms": "duration_ms"}
+    return {name: name for name in per_run} if "runs" in results.columns else per_run
+
+
+def runs_by(results: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``runs``, ``successes`` and ``total_ms`` per key, from which reports can start too."""
+    sums = (F.expr(f"sum({value}) AS {name}") for name, value in _run_sources(results).items())
+    return results.groupBy(*keys).agg(*sums)
+
+
 def _busiest_first() -> tuple[Column, str]:
     return F.desc_nulls_last("total_executions"), "tool_name"
 
@@ -40,13 +52,15 @@ def _run_totals(results: DataFrame) -> DataFrame:
 
 def tool_result_stats(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each tool's runs, successes, and mean and exact 95th percentile duration."""
+    measures = {name: F.expr(value) for name, value in _run_sources(results).items()}
     runs = exact_percentiles(
-        results,
+        results.withColumns(measures),
         F.col("duration_ms"),
         [95],
         by=[*by, "tool_name"],
-        successes=(F.sum, F.col("success").cast("int")),
-        total_ms=(F.sum, "duration_ms"),
+        weight="runs",
+        successes=(F.sum, "successes"),
+        total_ms=(F.sum, "total_ms"),
     )
     return runs.selectExpr(
         *by,
@@ -125,10 +139,7 @@ def tool_metrics(decisions: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _runs_by_employee(results: DataFrame, employees: DataFrame, *by: str) -> DataFrame:
-    by_email = results.groupBy(*by, "email", "tool_name").agg(
-        F.count("*").alias("runs"), F.sum("duration_ms").alias("total_ms")
-    )
-    return with_employees(by_email, employees)
+    return with_employees(runs_by(results, *by, "email", "tool_name"), employees)
 
 
 def _run_measures() -> tuple[Column, Column]:

@@ -8,7 +8,6 @@ from tallyard.operators.percentiles import exact_percentiles
 from tallyard.operators.series import (
     ANOMALY_THRESHOLD,
     cumulative_sum,
-    dense_series,
     detect_anomalies,
     growth_rate,
     moving_average,
@@ -16,6 +15,7 @@ from tallyard.operators.series import (
 )
 from tallyard.operators.smoothing import (
     FORECAST_DAYS,
+    as_series,
     forecast,
     with_fitted_parameters,
     with_fixed_parameters,
@@ -84,22 +84,25 @@ def model_daily_trends(requests: DataFrame) -> DataFrame:
 
 
 def usage_seasonality(requests: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each practice's tokens on each weekday, relative to the mean of the week around it."""
+    """Each practice's tokens on each weekday, relative to the mean of the week around it.
+
+    Each active day lends its tokens to the weeks around it, so idle stretches cost nothing.
+    """
     by_email = usage_by(requests, "email", utc_date("timestamp").alias("date"))
-    series = dense_series(
-        usage_by(with_employees(by_email, employees), "practice", "date"),
-        "total_tokens",
-        ["practice"],
-        first_date=_bound(requests, "min_date"),
-        last_date=_bound(requests, "max_date"),
+    lent = usage_by(with_employees(by_email, employees), "practice", "date").withColumn(
+        "offset", F.explode(F.sequence(F.lit(-3), F.lit(3)))
+    )
+    has_whole_week = F.col("date").between(
+        F.date_add(_bound(requests, "min_date"), 3), F.date_sub(_bound(requests, "max_date"), 3)
     )
-    days = series.select("practice", "first_date", F.posexplode("values").alias("day", "tokens"))
-    week = Window.partitionBy("practice").orderBy("day").rowsBetween(-3, 3)
-    trend = F.when(F.count("*").over(week) == 7, F.avg("tokens").over(week))
     return (
-        days.withColumn("trend", trend)
-        .where(F.col("trend") > 0)
-        .groupBy("practice", day_of_week(F.date_add("first_date", "day")).alias("day_of_week"))
+        lent.groupBy("practice", F.date_add("date", "offset").alias("date"))
+        .agg(
+            F.expr("sum(if(offset = 0, total_tokens, 0)) AS tokens"),
+            F.expr("sum(total_tokens) / 7 AS trend"),
+        )
+        .where(has_whole_week & (F.col("trend") > 0))
+        .groupBy("practice", day_of_week(F.col("date")).alias("day_of_week"))
         .agg(
             F.count("*").alias("day_count"),
             F.avg(F.col("tokens") / F.col("trend")).alias("seasonal_index"),
@@ -118,7 +121,7 @@ def forecast_tokens(
 
     A series runs from its first request to the newest of all requests, with 0 on idle dates.
     """
-    series = dense_series(
+    series = as_series(
         _daily_tokens(requests, per), "total_tokens", [per], _bound(requests, "max_date")
     )
     return forecast(with_fixed_parameters(series, alpha, beta), days).select(
@@ -133,7 +136,7 @@ def fit_token_forecast(requests: DataFrame, days: int = FORECAST_DAYS) -> DataFr
         .groupingSets([["model", "date"], ["date"]], "model", "date")
         .agg(F.sum("total_tokens").alias("total_tokens"))
     )
-    series = dense_series(daily, "total_tokens", ["model"], _bound(requests, "max_date"))
+    series = as_series(daily, "total_tokens", ["model"], _bound(requests, "max_date"))
     return forecast(with_fitted_parameters(series, ["model"]), days).select(
         "model",
         "horizon",

@@ -65,8 +65,8 @@ def test_column_percentiles_interpolate_and_are_zero_without_values(spark):
     assert_rows(column_percentiles(values.limit(0), "value", [50, 95]), [(0.0, 0.0)])
 
 
-@pytest.mark.parametrize("harmless_slice_rows", [10_000, 0], ids=["spread", "merged"])
-def test_running_totals_carry_across_slices(spark, harmless_slice_rows):
+@pytest.mark.parametrize("instants_per_slice", [10_000, 7], ids=["whole", "sliced"])
+def test_running_totals_carry_across_slices(spark, instants_per_slice):
     chance = random.Random(2)
     rows = [
         (chance.choice(["a", "b", None]), chance.randint(-200, 200), chance.choice([None, n]), 1)
@@ -80,8 +80,7 @@ def test_running_totals_carry_across_slices(spark, harmless_slice_rows):
         {"top": F.max, "so_far": F.sum},
         by=["name"],
         summed=["copies"],
-        slice_width=7,
-        harmless_slice_rows=harmless_slice_rows,
+        instants_per_slice=instants_per_slice,
     )
 
     def by_hand(name, clock):
@@ -92,7 +91,13 @@ def test_running_totals_carry_across_slices(spark, harmless_slice_rows):
     instants = {row[:2] for row in rows}
     totals = found.groupBy("name", "clock", "top", "so_far").sum("copies")
     assert_rows(totals, [by_hand(*instant) for instant in instants])
-    assert found.count() == (len(rows) if harmless_slice_rows else len(instants))
+    assert found.count() == len(instants)
+
+
+@pytest.mark.parametrize("size", [2, 200_000, 200_001])
+def test_equal_rows_of_an_instant_merge_at_every_size(spark, size):
+    rows = spark.range(size).selectExpr("id div 1000000 AS clock", "1 AS total")
+    assert rows_of(running_totals(rows, "clock", {"total": F.sum})) == [(0, size)]
 
 
 def _clip_by_hand(name, values):
