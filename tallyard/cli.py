@@ -15,21 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.catalog import named_queries
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.jobs import directory
+from tallyard.jobs.compaction import compact_warehouse
 from tallyard.jobs.dashboard import publish_dashboard
 from tallyard.jobs.health import check_health
 from tallyard.jobs.incremental import load_new_files
 from tallyard.jobs.refresh import InvalidDeliveryError, full_refresh
+from tallyard.jobs.triage import locate_parse_errors
 from tallyard.session import build_session
 from tallyard.sources import exports
 from tallyard.sources.lines import stream_lines
+from tallyard.sources.roster_files import RosterHeaderError
 from tallyard.sources.table import ConstraintError
-from tallyard.sources.warehouse import Warehouse
+from tallyard.sources.warehouse import UnfinishedLoadError, Warehouse
 from tallyard.streaming.ingest import start_ingest, start_topic_ingest
 
 Arguments = argparse.Namespace
 
 _QUERY_OPTIONS = ("start_date", "end_date", "top_n")
 
+_MISTAKES = (
+    AnalysisException,
+    ConstraintError,
+    FileExistsError,
+    RosterHeaderError,
+    UnfinishedLoadError,
+)
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"{text!r} is not key=value")
+    return key, value
+
 
 def _print_json(value: object) -> None:
     print(json.dumps(value, indent=2))
@@ -74,8 +92,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _consume(spark: SparkSession, args: Arguments) -> None:
     """Load a Kafka topic's log batches into the fact tables and sessions as they arrive."""
+    options = dict(args.option)
     query = start_topic_ingest(
-        spark, args.servers, args.topic, args.warehouse, args.every, args.namespace
+        spark, args.servers, args.topic, args.warehouse, args.every, args.namespace, options
     )
     query.awaitTermination()
 
@@ -85,6 +104,27 @@ def _copy(spark: SparkSession, args: Arguments) -> None:
     _print_json(Warehouse(spark, args.warehouse).copy_from(Warehouse(spark, args.source)))
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that many loads have left."""
+    compacted = compact_warehouse(Warehouse(spark, args.warehouse))
+    _print_json({table: figures._asdict() for table, figures in compacted.items()})
+
+
+def _create(spark: SparkSession, args: Arguments) -> None:
+    """Create the tables that are missing, empty."""
+    Warehouse(spark, args.warehouse).create_tables()
+
+
+def _drop(spark: SparkSession, args: Arguments) -> None:
+    """Drop all of the warehouse's tables with their rows."""
+    Warehouse(spark, args.warehouse).drop_tables()
+
+
+def _locate(spark: SparkSession, args: Arguments) -> None:
+    """List what cannot be parsed in log files, by file and line number."""
+    _emit(locate_parse_errors(spark, args.logs), args)
+
+
 def _health(spark: SparkSession, args: Arguments) -> None:
     """Print each table's row count and the headline figures."""
     _print_json(check_health(Warehouse(spark, args.warehouse)))
@@ -155,6 +195,19 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("consume", _consume, feed, live)
     consume.add_argument("--servers", required=True, help="Kafka bootstrap servers")
     consume.add_argument("--topic", required=True)
+    consume.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        type=_key_and_value,
+        metavar="KEY=VALUE",
+        help="a setting of the connector, like maxOffsetsPerTrigger=100000; may be repeated",
+    )
+    command("compact", _compact)
+    command("create", _create)
+    command("drop", _drop)
+    locate = commands.add_parser("locate", help=_locate.__doc__, parents=[logs, result])
+    locate.set_defaults(run=_locate)
     command("copy", _copy).add_argument("--source", required=True, help="folder to copy from")
     command("health", _health)
     command("dashboard", _dashboard, dates, result).add_argument("target")
@@ -187,7 +240,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except InvalidDeliveryError as refusal:
         print(f"Nothing was loaded: {refusal}", file=sys.stderr)
         return 1
-    except (AnalysisException, ConstraintError, FileExistsError) as mistake:
+    except _MISTAKES as mistake:
         print(f"tallyard: error: {mistake}", file=sys.stderr)
         return 2
     return 0

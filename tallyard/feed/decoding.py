@@ -22,8 +22,16 @@ from tallyard.feed.format import (
     event_body,
 )
 from tallyard.functions.binding import let
-from tallyard.functions.json_text import is_flawless, is_object, may_spell, parse_object
+from tallyard.functions.json_text import (
+    is_flawless,
+    is_object,
+    may_spell,
+    parse_object,
+    value_of,
+    with_numbers_as_sent,
+)
 from tallyard.operators.evaluation import with_computed_once
+from tallyard.sources.lines import place_columns
 
 _WHITE_SPACE = " \t\n\r\f\v"
 _HEADER_FIELDS = "messageType string, year int, month int, day int"
@@ -54,35 +62,38 @@ BODY_ONLY = parts_for(())
 def _entry_or_null(text: Column, variant: Column) -> Column:
     """As text, an object looks the same as a string that spells one. The variant tells which."""
     is_string = F.schema_of_variant(variant).eqNullSafe("STRING")
-    return F.when(~is_string, parse_object(text, _ENTRY_FIELDS)["value"])
+    return F.when(~is_string, value_of(parse_object(text, _ENTRY_FIELDS)))
 
 
 def _salvaged_batch(line: Column) -> Column:
     """Decode a line entry by entry, with null for non-objects. Null if it is no batch."""
     text = F.btrim(line, F.lit(_WHITE_SPACE))
-    variants = parse_object(text, "logEvents array<variant>")["value"]["logEvents"]
+    variants = value_of(parse_object(text, "logEvents array<variant>"))["logEvents"]
 
     def rebuilt(parsed: Column) -> Column:
-        texts = parsed["value"]["logEvents"]
+        texts = value_of(parsed)["logEvents"]
         entries = F.zip_with(texts, F.coalesce(variants, F.array()), _entry_or_null)
-        header = parse_object(text, _HEADER_FIELDS)["value"]
+        header = value_of(parse_object(text, _HEADER_FIELDS))
         batch = let(header, lambda fields: fields.withField("logEvents", entries))
         return F.when(is_flawless(parsed), batch)
 
     return let(parse_object(text, "logEvents array<string>"), rebuilt)
 
 
-@cache
-def _batch() -> Column:
+def _is_filled() -> Column:
     line = F.col("line")
-    parsed = parse_object(line, _BATCH_FIELDS)
-    return F.when(is_flawless(parsed), parsed["value"]).otherwise(_salvaged_batch(line))
+    return line.startswith("{") | line.rlike(r"\S")
 
 
-def _decode_lines(lines: DataFrame) -> DataFrame:
-    """Keep the non-blank lines and add ``batch``, which is null for a malformed one."""
+@cache
+def _batch() -> Column:
+    """The decoded line, or null if it is no batch."""
     line = F.col("line")
-    return lines.where(line.startswith("{") | line.rlike(r"\S")).withColumn("batch", _batch())
+    # The numbers of an inline message are read along with the line.
+    has_inline_message = line.rlike(r'"message"\s*+:\s*+\{')
+    text = F.when(has_inline_message, with_numbers_as_sent(line)).otherwise(line)
+    parsed = parse_object(text, _BATCH_FIELDS)
+    return F.when(is_flawless(parsed), value_of(parsed)).otherwise(let(text, _salvaged_batch))
 
 
 def describe_batches(lines: DataFrame) -> DataFrame:
@@ -91,7 +102,8 @@ def describe_batches(lines: DataFrame) -> DataFrame:
     zero = F.lit(0)
     day = F.try_make_timestamp_ntz(batch["year"], batch["month"], batch["day"], zero, zero, zero)
     entry_count = F.coalesce(F.array_size(batch["logEvents"]), zero)
-    return _decode_lines(lines).select(
+    decoded = lines.where(_is_filled()).withColumn("batch", _batch())
+    return decoded.select(
         "line_id",
         batch.isNotNull().alias("is_batch"),
         batch["messageType"].alias("message_type"),
@@ -104,7 +116,7 @@ def describe_batches(lines: DataFrame) -> DataFrame:
 def _null_attributes() -> Column:
     """The attribute keys that hold null. Few messages have the word, so few are parsed again."""
     message = F.col("message")
-    attributes = parse_object(message, "attributes map<string, string>")["value"]["attributes"]
+    attributes = value_of(parse_object(message, "attributes map<string, string>"))["attributes"]
     keys = F.map_keys(F.map_filter(attributes, lambda _, text: text.isNull()))
     return F.coalesce(F.when(message.rlike("null"), keys), F.array())
 
@@ -121,9 +133,7 @@ def _entry_columns(namespace: str) -> tuple[Column | str, ...]:
     has_body = body.isNotNull() | F.array_contains(F.json_object_keys(message), "body")
     routes = [F.when(body == event_body(table, namespace), table) for table in EVENT_TYPES]
     return (
-        "line_id",
         "entry_pos",
-        "file_name",
         "entry_id",
         "entry_ms",
         "is_event",
@@ -136,18 +146,18 @@ def _entry_columns(namespace: str) -> tuple[Column | str, ...]:
 
 
 def _list_entries(lines: DataFrame) -> DataFrame:
+    place = place_columns(lines)
     return (
-        _decode_lines(lines)
-        .selectExpr("line_id", "file_name", "batch", "if(batch IS NULL, line, NULL) AS bad_line")
+        lines.withColumns({"batch": _batch(), "is_filled": _is_filled()})
+        .selectExpr(*place, "batch", "is_filled", "if(is_filled AND batch IS NULL, line, NULL) bad")
         .select("*", F.posexplode_outer("batch.logEvents").alias("position", "entry"))
         .selectExpr(
-            "line_id",
-            "coalesce(position, -1) AS entry_pos",
-            "file_name",
+            *place,
+            "if(is_filled, coalesce(position, -1), NULL) AS entry_pos",
             "entry.id AS entry_id",
             "entry.timestamp AS entry_ms",
             "entry.message",
-            "bad_line",
+            "bad AS bad_line",
             "position IS NOT NULL AND entry IS NULL AS bad_entry",
         )
     )
@@ -155,13 +165,16 @@ def _list_entries(lines: DataFrame) -> DataFrame:
 
 def _decode_messages(entries: DataFrame, parts: Parts, namespace: str) -> DataFrame:
     message, fields = F.col("message"), {"body": "string", **parts}
-    parsed = parse_object(message, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
-    decoded = {name: parsed["value"][name] for name in fields}
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    parsed = parse_object(with_numbers_as_sent(message), schema)
+    decoded = {name: value_of(parsed)[name] for name in fields}
     if "attributes" in parts:
         decoded["null_attributes"] = _null_attributes()
-    is_event = is_flawless(parsed) | is_object(message)
+    is_event = (is_flawless(parsed) & ~message.contains("]")) | is_object(message)
     return with_computed_once(entries, is_event=is_event, **decoded).select(
-        *_entry_columns(namespace), *(name for name in decoded if name != "body")
+        *place_columns(entries),
+        *_entry_columns(namespace),
+        *(name for name in decoded if name != "body"),
     )
 
 
@@ -170,9 +183,10 @@ def decode_entries(
 ) -> DataFrame:
     """One row per log entry, plus one with ``entry_pos`` -1 for each line without entries.
 
-    Each row is an event (``is_event``), a failure (``failure`` is ``line``, ``entry`` or
-    ``message``), or neither when there was nothing to decode. ``raw_text`` is the message, or
-    the malformed line. ``target_table`` is the fact table that the event's body routes it to.
+    For a blank line it is null. Each row is an event (``is_event``), a failure (``failure`` is
+    ``line``, ``entry`` or ``message``), or neither when there was nothing to decode.
+    ``raw_text`` is the message, or the malformed line. ``target_table`` is the fact table that
+    the event's body routes it to.
 
     Each of ``parts`` becomes a column of text values, which is null if the event has no such
     object. ``null_attributes`` tells the attributes that hold null from those that are absent.

@@ -18,6 +18,9 @@ from tallyard.tables import FACT_TABLES
 
 MAX_BATCH_SIZE = 10
 
+# What to write between the pieces of log text. Inside JSON a space means nothing.
+PIECE_SEPARATOR = " "
+
 _ENTRY_ID_DIGITS = 56
 _EXPORTER = "tallyard-export"
 _FEED_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
@@ -45,50 +48,60 @@ def _message(row: Column, table: str, namespace: str) -> Column:
     return F.to_json(event, _FEED_TIMES)
 
 
-def _entry_lists(rows: DataFrame, table: str, batch_size: int, namespace: str) -> DataFrame:
-    """Cut a fact table into short runs of entries, one ``logEvents`` array per row.
+def _batch_opening(row: Column) -> Column:
+    """A batch's JSON up to its first entry, which gives it its date."""
+    date = utc_date(row["timestamp"])
+    header = F.struct(
+        F.lit("DATA").alias("messageType"),
+        *(F.lit(_EXPORTER).alias(name) for name in ("owner", "logGroup", "logStream")),
+        F.lit([_EXPORTER]).alias("subscriptionFilters"),
+        F.year(date).alias("year"),
+        F.month(date).alias("month"),
+        F.dayofmonth(date).alias("day"),
+    )
+    return F.concat(F.rtrim(F.to_json(header), F.lit("}")), F.lit(',"logEvents":['))
+
+
+def _table_text(rows: DataFrame, table: str, batch_size: int, namespace: str) -> DataFrame:
+    """One piece per row, in time order within each input split, and one that ends the split.
 
-    Rows are numbered in time order within each input split, so there is no global sort and no
-    group is larger than one batch. Sorting by all columns makes a retried task number its rows
-    the same way. They turn into bulky JSON only after the shuffle.
+    Sorting by all columns makes a retried task number its rows the same way.
     """
-    columns, number = list(FACT_TABLES[table].columns), F.col("number")
-    runs = (
-        rows.sortWithinPartitions("timestamp", *columns)
+    row, number = F.col("row"), F.col("number")
+    place_in_split = number.bitwiseAND(2**33 - 1)
+    with_one_ending = F.when(place_in_split == 0, F.array(row, F.lit(None))).otherwise(F.array(row))
+    numbered = (
+        rows.select(F.struct(*FACT_TABLES[table].columns).alias("row"))
+        .withColumn("number", F.monotonically_increasing_id())
+        .select(F.explode(with_one_ending).alias("row"))
+        .sortWithinPartitions(F.asc_nulls_last(row["timestamp"]), row)
         .withColumn("number", F.monotonically_increasing_id())
-        .groupBy(number - number % batch_size)
-        .agg(F.sort_array(F.collect_list(F.struct(number, *columns))).alias("run"))
     )
-    table_digit = F.lit(str(list(FACT_TABLES).index(table) + 1))
-
-    def as_entry(row: Column) -> Column:
-        digits = F.lpad(row["number"].cast("string"), _ENTRY_ID_DIGITS - 1, "0")
-        return F.struct(
-            F.concat(table_digit, digits).alias("id"),
-            F.unix_millis(row["timestamp"]).alias("timestamp"),
-            _message(row, table, namespace).alias("message"),
-        )
 
-    return runs.select(F.transform("run", as_entry).alias("logEvents"))
+    table_digit = F.lit(str(list(FACT_TABLES).index(table) + 1))
+    entry = F.struct(
+        F.concat(table_digit, F.lpad(number.cast("string"), _ENTRY_ID_DIGITS - 1, "0")).alias("id"),
+        F.unix_millis(row["timestamp"]).alias("timestamp"),
+        _message(row, table, namespace).alias("message"),
+    )
+    lead = (
+        F.when(place_in_split % batch_size != 0, ",")
+        .when(place_in_split == 0, _batch_opening(row))
+        .otherwise(F.concat(F.lit("]}\n"), _batch_opening(row)))
+    )
+    piece = F.when(row.isNull(), "]}").otherwise(F.concat(lead, F.to_json(entry)))
+    return numbered.select(piece.alias("piece"))
 
 
-def encode_log_lines(
+def encode_log_text(
     facts: Mapping[str, DataFrame],
     batch_size: int = MAX_BATCH_SIZE,
     namespace: str = DEFAULT_NAMESPACE,
 ) -> DataFrame:
-    """Pack the rows of the given fact tables into batches, one JSON ``line`` each."""
-    batches = union_all(
-        _entry_lists(rows, table, batch_size, namespace) for table, rows in facts.items()
-    )
-    first_date = utc_date(F.timestamp_millis(F.col("logEvents")[0]["timestamp"]))
-    batch = F.struct(
-        F.lit("DATA").alias("messageType"),
-        *(F.lit(_EXPORTER).alias(name) for name in ("owner", "logGroup", "logStream")),
-        F.lit([_EXPORTER]).alias("subscriptionFilters"),
-        "logEvents",
-        F.year(first_date).alias("year"),
-        F.month(first_date).alias("month"),
-        F.dayofmonth(first_date).alias("day"),
-    )
-    return batches.select(F.to_json(batch).alias("line"))
+    """The rows of the given fact tables as pieces of JSONL text, with one batch on each line.
+
+    The pieces of a partition make a whole file when written in order with
+    :data:`PIECE_SEPARATOR` between them. Neighbouring rows thus join into batches with no
+    shuffle, which gathering them into one value would need.
+    """
+    return union_all(_table_text(rows, name, batch_size, namespace) for name, rows in facts.items())

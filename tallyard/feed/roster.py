@@ -1,6 +1,6 @@
 """Turn the CSV lines of a staff roster into employees, and merge them into the directory."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.evaluation import with_computed_once
@@ -17,8 +17,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_FIVE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{4}}\z"
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_FIVE_FIELDS = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{4}}\z"
 
 _DETAILS = ROSTER_COLUMNS[1:]
 
@@ -26,12 +26,22 @@ _DETAILS = ROSTER_COLUMNS[1:]
 def parse_roster(lines: DataFrame) -> DataFrame:
     """One row per record, with its fields. Blank lines and headers are not records.
 
-    An empty field is null. Only a record that ``has_five_fields`` goes to the CSV parser, which
-    would fail the job on a line of many thousand commas. It ``is_complete`` if none is empty.
+    Fields go by the ``header_names`` of their line, or else by the standard order. An empty field
+    is null. Only a record that ``has_five_fields`` goes to the CSV parser, which would fail the
+    job on a line of many thousand commas. It ``is_complete`` if none is empty.
     """
+    if "header" not in lines.columns:
+        standard = {"header": F.lit(HEADER), "header_names": F.lit(list(ROSTER_COLUMNS))}
+        lines = lines.withColumns(standard)
     line, record = F.col("line"), F.col("record")
+    in_file_order = F.array(*(record[name] for name in ROSTER_COLUMNS))
+
+    def field(name: str) -> Column:
+        place = F.array_position("header_names", name).cast("int")
+        return F.nullif(F.element_at(in_file_order, place), F.lit("")).alias(name)
+
     records = with_computed_once(
-        lines.where(line.rlike(r"\S") & (line != HEADER)),
+        lines.where(line.rlike(r"\S") & (line != F.col("header"))),
         record=F.when(line.rlike(_FIVE_FIELDS), F.from_csv(line, CSV_SCHEMA, CSV_OPTIONS)),
     )
     all_filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ROSTER_COLUMNS))
@@ -39,7 +49,7 @@ def parse_roster(lines: DataFrame) -> DataFrame:
         "line_id",
         "file_name",
         line.alias("raw_text"),
-        *(F.nullif(record[name], F.lit("")).alias(name) for name in ROSTER_COLUMNS),
+        *map(field, ROSTER_COLUMNS),
         record.isNotNull().alias("has_five_fields"),
     ).withColumn("is_complete", all_filled)
 

@@ -21,8 +21,14 @@ from tallyard.feed.validation import (
     with_warnings,
 )
 from tallyard.operators.evaluation import with_computed_once
+from tallyard.sources.lines import with_line_numbers
 from tallyard.tables import FACT_TABLES, QUARANTINE, SESSIONS
 
+# Records that are written out in folders by this column let each table read only its own.
+BY_DESTINATION = ("destination",)
+
+_DESTINATION = "if(stage IS NULL, coalesce(target_table, 'nowhere'), 'quarantine')"
+
 
 @cache
 def _broken_constraints() -> Column:
@@ -36,7 +42,8 @@ def screen_entries(entries: DataFrame, keep_invalid: bool = False) -> DataFrame:
 
     ``stage`` is null for a clean record. Otherwise it is the step that set the record aside
     (``line``, ``entry``, ``message``, ``validation`` or ``constraint``) and ``reasons`` says
-    why. With ``keep_invalid``, validation only reports and sets nothing aside.
+    why. ``destination`` is the table that the record goes to, or ``nowhere``. With
+    ``keep_invalid``, validation only reports and sets nothing aside.
     """
     typed = with_errors(with_warnings(entries.select("*", *typed_columns(entries))))
     failure, broken = F.col("failure"), F.col("broken")
@@ -54,6 +61,7 @@ def screen_entries(entries: DataFrame, keep_invalid: bool = False) -> DataFrame:
     return (
         with_computed_once(typed, broken=_broken_constraints())
         .withColumns({"stage": stage, "reasons": reasons})
+        .withColumn("destination", F.expr(_DESTINATION))
         .drop("broken")
     )
 
@@ -70,13 +78,13 @@ def screen_lines(
 
 def fact_rows(records: DataFrame, table: str) -> DataFrame:
     """The clean rows of one fact table."""
-    clean = records.where((F.col("target_table") == table) & F.col("stage").isNull())
-    return clean.select(*FACT_TABLES[table].columns)
+    return records.where(F.col("destination") == table).select(*FACT_TABLES[table].columns)
 
 
 def quarantined_rows(records: DataFrame) -> DataFrame:
-    """Everything that was set aside, with its place, reasons and original text."""
-    return records.where(F.col("stage").isNotNull()).select(*QUARANTINE.columns)
+    """What was set aside among written records, with its place, reasons and original text."""
+    set_aside = records.where(F.col("destination") == "quarantine")
+    return with_line_numbers(set_aside, records).select(*QUARANTINE.columns)
 
 
 def delivery_sessions(records: DataFrame) -> DataFrame:
@@ -88,9 +96,9 @@ def delivery_sessions(records: DataFrame) -> DataFrame:
     return build_sessions(kept, F.bool_or(~F.col("is_valid")).alias("has_invalid_event"))
 
 
-def storable_sessions(sessions: DataFrame) -> DataFrame:
-    """The sessions that have a user, as rows of the sessions table."""
-    return sessions.where(F.col("user_id").isNotNull()).select(*SESSIONS.columns)
+def storable_sessions(sessions: DataFrame, *extra: str) -> DataFrame:
+    """The sessions that have a user, with the sessions table's columns and any ``extra``."""
+    return sessions.where(F.col("user_id").isNotNull()).select(*SESSIONS.columns, *extra)
 
 
 def quarantined_sessions(sessions: DataFrame) -> DataFrame:

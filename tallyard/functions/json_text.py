@@ -14,26 +14,57 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_COLON = r"\s*+:\s*+"
+# The numbers that a parser spells anew: those with a fraction or an exponent, and minus zero.
+_RESPELLED = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+_NEXT_RESPELLED = (
+    rf'\G((?:[^"]++|{_STRING}(?!{_COLON}{_RESPELLED}))*+{_STRING}{_COLON})({_RESPELLED})'
+)
+
+
+def with_numbers_as_sent(text: Column) -> Column:
+    """JSON text in which members like ``1.50`` or ``5e2`` are quoted, so they read unchanged.
+
+    Whether the text is well formed stays as it was. Few texts have such a number, and the others
+    are only searched for one.
+    """
+    quoted = F.regexp_replace(text, _NEXT_RESPELLED, '$1"$2"')
+    return F.when(text.rlike(f'"{_COLON}(?:-0|-?\\d++[.eE])'), quoted).otherwise(text)
+
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Parse text as one JSON object with the given DDL fields, into a struct's ``value``.
+    """Parse text as one JSON object with the given DDL fields. :func:`value_of` has the result.
 
-    A field of the wrong type is null and leaves the others intact. The text is parsed inside a
-    wrapper object because ``from_json`` would otherwise ignore whatever follows the first value,
-    and two batches that ran together on one line would silently lose the second.
+    A field of the wrong type is null and leaves the others intact. The text is parsed inside an
+    array because ``from_json`` would otherwise ignore whatever follows the first value, and two
+    batches that ran together on one line would silently lose the second.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
-    return F.from_json(wrapped, f"value struct<{fields}>, ended boolean, flaw string", _STRICT)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    schema = f"values array<struct<{fields}>>, ended boolean, flaw string"
+    return F.from_json(wrapped, schema, _STRICT)
+
+
+def value_of(parsed: Column) -> Column:
+    return F.get(parsed["values"], 0)
 
 
 def is_flawless(parsed: Column) -> Column:
-    """Whether :func:`parse_object` found exactly one well-formed object whose fields all fit."""
-    return parsed["flaw"].isNull() & parsed["value"].isNotNull() & parsed["ended"].isNotNull()
+    """Whether :func:`parse_object` found exactly one well-formed object whose fields all fit.
+
+    Only text with a ``]`` can pass by closing the array around it. :func:`is_object` is certain.
+    """
+    is_alone = parsed["ended"].isNotNull() & F.size(parsed["values"]).eqNullSafe(1)
+    return parsed["flaw"].isNull() & is_alone & value_of(parsed).isNotNull()
 
 
 def is_object(text: Column) -> Column:
-    """Whether text is one well-formed JSON object, whatever it holds."""
-    return let(parse_object(text, ""), is_flawless)
+    """Whether text is one well-formed JSON object, whatever it holds.
+
+    Nothing can follow a value both inside an array and inside an object, so it is tried in both.
+    """
+    members = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return let(parse_object(text, ""), is_flawless) & members.isNotNull()
 
 
 def may_spell(text: Column, word: str) -> Column:

@@ -22,7 +22,7 @@ from tallyard.operators.joins import union_all
 from tallyard.reports import errors, people, tools, usage
 from tallyard.reports.measures import usage_by
 from tallyard.reports.periods import TRAILING_DAYS, Period, request_period
-from tallyard.sources.files import WHOLE_FOLDER
+from tallyard.sources.files import WHOLE_FOLDER, own_output
 from tallyard.sources.literals import literal_rows
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.warehouse import Warehouse
@@ -45,6 +45,7 @@ class Report(NamedTuple):
 
 # The requests are rolled up twice, and all reports and periods share the results:
 # "hourly" is per hour and model, and "visits" is per date, user, email and session.
+# So are the tool results: "timings" per date, tool and duration, "runs" per date, email and tool.
 REPORTS = {
     "overview_metrics": Report(usage.overview_metrics, ("visits",), "total_requests"),
     "daily_token_usage": Report(usage.daily_token_usage, ("visits",)),
@@ -59,10 +60,10 @@ REPORTS = {
         partial(people.top_users_by_tokens, top_n=15), ("visits", "employees")
     ),
     "tool_usage_summary": Report(
-        tools.tool_usage_summary, ("tool_decisions", "tool_results"), "total_executions"
+        tools.tool_usage_summary, ("tool_decisions", "timings"), "total_executions"
     ),
     "tool_usage_by_practice": Report(
-        tools.tool_usage_by_practice, ("tool_results", "employees"), "usage_count"
+        tools.tool_usage_by_practice, ("runs", "employees"), "usage_count"
     ),
     "token_efficiency": Report(usage.token_efficiency, ("hourly",)),
     "error_summary": Report(errors.error_summary, ("api_errors",), "error_count"),
@@ -70,18 +71,19 @@ REPORTS = {
 }
 
 
-def _rollups(spark: SparkSession, scratch: Scratch, requests: DataFrame) -> dict[str, DataFrame]:
-    def rollup(seconds: int, *keys: str) -> DataFrame:
-        start = period_start("timestamp", seconds).alias("timestamp")
-        return scratch.table(usage_by(requests, start, *keys))
-
-    return run_together(
-        spark,
-        {
-            "hourly": partial(rollup, SECONDS_PER_HOUR, "model"),
-            "visits": partial(rollup, SECONDS_PER_DAY, "user_id", "email", "session_id"),
-        },
+def _rollups(scratch: Scratch, requests: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
+    hour, date = (
+        period_start("timestamp", seconds).alias("timestamp")
+        for seconds in (SECONDS_PER_HOUR, SECONDS_PER_DAY)
     )
+    rollups = {
+        "hourly": usage_by(requests, hour, "model"),
+        "visits": usage_by(requests, date, "user_id", "email", "session_id"),
+        "timings": tools.runs_by(results, date, "tool_name", "duration_ms"),
+        "runs": tools.runs_by(results, date, "email", "tool_name"),
+    }
+    writes = {name: partial(scratch.table, rows) for name, rows in rollups.items()}
+    return run_together(requests.sparkSession, writes)
 
 
 def _presets(whole: Period, bounded: bool) -> dict[str, Period]:
@@ -138,18 +140,20 @@ def publish_dashboard(
     """Write each report to ``<target>/<report>/period=<all|last_7|last_30>`` as Parquet.
 
     The periods end on the date of the newest request, within the inclusive date range if one is
-    given. A rerun replaces the earlier reports. Without requests nothing is written. Returns one
-    row per period and report, with the rows and the control total found when reading it back.
+    given. A rerun replaces the earlier reports, and a folder that holds anything else is refused.
+    Without requests nothing is written. Returns one row per period and report, with the rows and
+    the control total found when reading it back.
     """
     warehouse = Warehouse(spark, warehouse_path)
     with Scratch(spark) as scratch:
-        dated = _rollups(spark, scratch, warehouse.read("api_requests", start_date, end_date))
+        facts = ("api_requests", "tool_results")
+        dated = _rollups(scratch, *(warehouse.read(name, start_date, end_date) for name in facts))
         whole = request_period(dated["hourly"])
         if whole is None:
             logger.warning("No requests to report on in %s; nothing was written", warehouse_path)
             return literal_rows(spark, [], _MANIFEST)
 
-        for name in ("tool_decisions", "tool_results", "api_errors"):
+        for name in ("tool_decisions", "api_errors"):
             dated[name] = warehouse.read(name)
         periods = _presets(whole, bounded=start_date is not None)
         tables = {name: _in_periods(rows, periods) for name, rows in dated.items()}
@@ -158,5 +162,6 @@ def publish_dashboard(
             name: partial(_publish, report, tables, f"{target}/{name}")
             for name, report in REPORTS.items()
         }
-        run_together(spark, writes)
+        with own_output(spark, target, "dashboard"):
+            run_together(spark, writes)
     return _manifest(spark, target, periods)

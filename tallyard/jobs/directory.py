@@ -1,6 +1,7 @@
 """Keep the employee directory in step with the staff roster.
 
-Both jobs replace ``roster_quarantine`` with the records that they could not use.
+Both jobs replace ``roster_quarantine`` with the records that they could not use. A file whose
+header names other columns raises ``RosterHeaderError`` before anything changes.
 """
 
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.feed import roster
-from tallyard.sources.lines import read_lines
+from tallyard.sources.roster_files import read_roster
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import new_load_id
 from tallyard.sources.warehouse import Warehouse
@@ -18,7 +19,7 @@ from tallyard.sources.warehouse import Warehouse
 @contextmanager
 def _roster_employees(warehouse: Warehouse, roster_path: str) -> Iterator[DataFrame]:
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.table(roster.screen_roster(read_lines(warehouse.spark, roster_path)))
+        screened = scratch.table(roster.screen_roster(read_roster(warehouse.spark, roster_path)))
         warehouse.table("roster_quarantine").replace(roster.rejected_records(screened))
         yield roster.accepted_employees(screened)
 

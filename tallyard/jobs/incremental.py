@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from tallyard.concurrency import run_together
 from tallyard.feed import screening
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.jobs import metrics
-from tallyard.jobs.sessions import merge_sessions
 from tallyard.operators.joins import union_all
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.scratch import Scratch
@@ -33,13 +33,16 @@ def load_delivery(
     warehouse: Warehouse,
     lines: DataFrame,
     load_id: str,
-    with_sessions: bool = True,
+    sessions_by: Literal["merge", "pieces"] | None = "merge",
     namespace: str = DEFAULT_NAMESPACE,
 ) -> dict[str, TableChange]:
     """Append log lines to the fact tables and the quarantine, and merge their sessions.
 
     No event is too late to load. Calling this again with the same lines and ``load_id``, after
     a stop at any point, leaves the same tables as one undisturbed call.
+
+    ``sessions_by`` ``pieces`` suits small batches: it does not look at the stored sessions, so it
+    counts all as inserted. None leaves the sessions alone.
     """
     spark = warehouse.spark
 
@@ -47,19 +50,24 @@ def load_delivery(
         return TableChange(inserted=warehouse.table(name).append(rows, load_id))
 
     def merge(sessions: DataFrame) -> TableChange:
-        merged = merge_sessions(warehouse.table("sessions"), sessions, load_id)
+        table = warehouse.table("sessions")
+        if sessions_by == "pieces":
+            pieces = screening.storable_sessions(sessions, "first_entry_id")
+            return TableChange(inserted=table.add_pieces(pieces, load_id))
+        merged = table.merge(screening.storable_sessions(sessions), load_id)
         counts = [F.count_if(F.col("merge_action") == name) for name in ("inserted", "updated")]
         return TableChange(*merged.agg(*counts).first())
 
     with Scratch(spark) as scratch:
-        records = scratch.table(screening.screen_lines(lines, namespace=namespace))
+        screened = screening.screen_lines(lines, namespace=namespace)
+        records = scratch.table(screened, screening.BY_DESTINATION)
         set_aside, counts = [screening.quarantined_rows(records)], [metrics.log_metrics(records)]
         writes = {}
-        if with_sessions:
+        if sessions_by:
             sessions = scratch.table(screening.delivery_sessions(records))
             set_aside.append(screening.quarantined_sessions(sessions))
             counts.append(metrics.session_metrics(sessions))
-            writes["sessions"] = partial(merge, screening.storable_sessions(sessions))
+            writes["sessions"] = partial(merge, sessions)
         appended = {
             **{table: screening.fact_rows(records, table) for table in FACT_TABLES},
             "quarantine": union_all(set_aside),

@@ -17,9 +17,10 @@ from tallyard.jobs import metrics
 from tallyard.operators.joins import union_all
 from tallyard.operators.nulls import zero_for_null
 from tallyard.sources.ledger import Ledger
-from tallyard.sources.lines import read_lines, read_log_lines
+from tallyard.sources.lines import read_log_lines
+from tallyard.sources.roster_files import read_roster
 from tallyard.sources.scratch import Scratch
-from tallyard.sources.table import new_load_id
+from tallyard.sources.table import LOAD_ID, new_load_id
 from tallyard.sources.warehouse import Warehouse
 from tallyard.tables import FACT_TABLES
 
@@ -97,13 +98,14 @@ def full_refresh(
 
         def screen_logs() -> tuple[DataFrame, DataFrame]:
             lines = read_log_lines(spark, log_path)
-            records = scratch.table(screening.screen_lines(lines, on_invalid == "keep", namespace))
+            screened = screening.screen_lines(lines, on_invalid == "keep", namespace)
+            records = scratch.table(screened, screening.BY_DESTINATION)
             if on_invalid == "fail":
                 _refuse_invalid(records)
             return records, scratch.table(screening.delivery_sessions(records))
 
         def screen_staff() -> DataFrame:
-            return scratch.table(screen_roster(read_lines(spark, roster_path)))
+            return scratch.table(screen_roster(read_roster(spark, roster_path)))
 
         screened = run_together(spark, {"logs": screen_logs, "roster": screen_staff})
         records, sessions = screened["logs"]
@@ -112,7 +114,7 @@ def full_refresh(
             warehouse.reset()
         warehouse.create_tables()
         writes = {
-            name: partial(warehouse.table(name).replace, rows, load_id)
+            name: partial(warehouse.table(name).replace, rows.withColumn(LOAD_ID, F.lit(load_id)))
             for name, rows in _table_contents(records, sessions, screened["roster"]).items()
         }
         written = run_together(spark, writes)

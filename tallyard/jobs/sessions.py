@@ -6,50 +6,22 @@ from pyspark.sql import functions as F
 from tallyard.feed import screening
 from tallyard.feed.decoding import SESSION_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
-from tallyard.feed.sessions import combine_sessions, sessions_of_valid_events
-from tallyard.functions.dates import week_start
+from tallyard.feed.sessions import sessions_of_valid_events
 from tallyard.operators.joins import union_all
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.literals import literal_rows
-from tallyard.sources.scratch import Scratch
-from tallyard.sources.table import Table
+from tallyard.sources.scratch import Scratch, materialize
 from tallyard.sources.warehouse import Warehouse
 from tallyard.tables import FACT_TABLES
 
 
-def _merged(stored: DataFrame, incoming: DataFrame, tie_break: str) -> DataFrame:
-    both = union_all(
-        rows.withColumn("is_incoming", F.lit(side))
-        for rows, side in ((stored, False), (incoming, True))
-    )
-    is_new = F.bool_and("is_incoming")
-    filed_week = F.when(is_new, week_start(F.min("started_at"))).otherwise(F.max("filed_week"))
-    action = F.when(is_new, "inserted").otherwise("updated")
-    merged = combine_sessions(
-        both, tie_break, filed_week.alias("filed_week"), action.alias("merge_action")
-    )
-    return merged.drop("is_incoming")
-
-
-def merge_sessions(
-    table: Table, incoming: DataFrame, load_id: str, tie_break: str = "is_incoming"
-) -> DataFrame:
-    """Extend the stored sessions that go on, insert the new ones and return both kinds.
-
-    A session's details come from the side that starts first. On a tie the stored side wins,
-    unless ``tie_break`` names a column of both sides that decides. The result has
-    ``merge_action``.
-    """
-    return table.upsert(load_id, incoming, lambda stored: _merged(stored, incoming, tie_break))
-
-
 def upsert_sessions(
     spark: SparkSession, log_path: str, target: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Merge only the sessions of the new log files under ``log_path`` into ``target``.
 
     This is for a warehouse that keeps no fact tables, since the files count as loaded
-    afterwards. Returns the whole table, with ``merge_action`` telling what the last delivery did
+    afterwards. Returns the whole table, with ``merge_action`` telling what this run did
     to each session: ``inserted``, ``updated`` or ``kept``.
     """
     warehouse = Warehouse(spark, target)
@@ -57,15 +29,19 @@ def upsert_sessions(
         raise ValueError(f"{target} has fact tables, which would miss these files")
     table, ledger = warehouse.table("sessions"), Ledger(spark, warehouse.root)
     table.create()
-    actions = literal_rows(spark, [], "session_id string, merge_action string")
+    actions = [literal_rows(spark, [], "session_id string, merge_action string")]
     for delivery in ledger.claim(log_path):
         with Scratch(spark) as scratch:
             events = decode_events(delivery.lines, SESSION_PARTS, namespace)
             sessions = scratch.table(sessions_of_valid_events(events))
             without_user = screening.quarantined_sessions(sessions)
             warehouse.table("quarantine").append(without_user, delivery.load_id)
-            merged = merge_sessions(table, screening.storable_sessions(sessions), delivery.load_id)
+            merged = table.merge(screening.storable_sessions(sessions), delivery.load_id)
+        actions.append(materialize(merged.select("session_id", "merge_action")))
         ledger.finish(delivery)
-        actions = merged.select(*actions.columns)
-    labelled = table.read().select(*table.spec.columns).join(actions, "session_id", "left")
+
+    # A session that one delivery inserted and a later one updated is still new to this run.
+    first_action = F.min("merge_action").alias("merge_action")
+    changed = union_all(actions).groupBy("session_id").agg(first_action)
+    labelled = table.read().select(*table.spec.columns).join(changed, "session_id", "left")
     return labelled.fillna({"merge_action": "kept"})

@@ -35,9 +35,9 @@ DAILY_USAGE = TableSpec(
 
 USER_DAY_USAGE = TableSpec(
     "user_day_usage",
-    {"date": "date", "user_id": "string", **_SUMS, "total_latency_ms": "bigint", "week": "date"},
-    key=("week", "date", "user_id"),
-    date_partition="week",
+    {"date": "date", "user_id": "string", **_SUMS, "total_latency_ms": "bigint"},
+    key=("date", "user_id"),
+    date_partition="date",
 )
 
 ACTIVITY_SKETCHES = TableSpec(
@@ -65,6 +65,11 @@ class DailyUsageSummary:
         self._days.create()
         self._user_days.create()
 
+    def recreate(self) -> None:
+        """Start empty again."""
+        self._days.recreate()
+        self._user_days.recreate()
+
     def read(self) -> DataFrame:
         return self._days.read()
 
@@ -85,10 +90,10 @@ class DailyUsageSummary:
             self._user_days.upsert(
                 load_id, new, lambda stored: usage_by(union_all([stored, new]), *USER_DAY_USAGE.key)
             )
-            dates, weeks = distinct_dates(new, "date"), distinct_dates(new, "week")
+            dates = distinct_dates(new, "date")
 
         touched = is_among("date", dates)
-        user_days = self._user_days.read().where(is_among("week", weeks) & touched)
+        user_days = self._user_days.read().where(touched)
         self._days.rewrite(
             load_id, lambda stored: union_all([stored.where(~touched), summarize_days(user_days)])
         )
@@ -106,8 +111,7 @@ class DailyUsageSummary:
 
 
 def _user_days(requests: DataFrame) -> DataFrame:
-    user_days = usage_by_user_day(requests).withColumn("week", F.trunc("date", "week"))
-    return user_days.select(*USER_DAY_USAGE.columns)
+    return usage_by_user_day(requests).select(*USER_DAY_USAGE.columns)
 
 
 def write_activity_sketches(requests: DataFrame, root: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Split a delivery's events into clean and quarantined ones without loading them."""
+"""Find what is wrong with a delivery without loading it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.feed.decoding import FACT_PARTS, decode_events
+from tallyard.feed.decoding import BODY_ONLY, FACT_PARTS, decode_entries, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.screening import screen_entries
-from tallyard.sources.files import WHOLE_FOLDER, refuse_foreign_folder
+from tallyard.sources.files import WHOLE_FOLDER, own_output
+from tallyard.sources.lines import numbered, place_columns, read_log_lines, with_line_numbers
+from tallyard.sources.scratch import Scratch
 from tallyard.tables import QUARANTINE
 
 
@@ -18,14 +20,43 @@ def split_events(
     One pass fills both ``verdict=clean`` and ``verdict=quarantined`` below ``folder``, and a
     rerun replaces both. A quarantined event has the ``stage`` and ``reasons`` of its rejection.
     """
-    refuse_foreign_folder(lines.sparkSession, folder)
-    screened = screen_entries(decode_events(lines, FACT_PARTS, namespace))
-    verdict = F.when(F.col("stage").isNull(), "clean").otherwise("quarantined")
-    events = screened.select(*QUARANTINE.columns, verdict.alias("verdict"))
-    events.write.options(**WHOLE_FOLDER).parquet(folder, "overwrite", "verdict")
+    with own_output(lines.sparkSession, folder, "triage"), Scratch(lines.sparkSession):
+        screened = screen_entries(decode_events(numbered(lines), FACT_PARTS, namespace))
+        verdict = F.when(F.col("stage").isNull(), "clean").otherwise("quarantined")
+        events = screened.select(*QUARANTINE.columns, verdict.alias("verdict"))
+        events.write.options(**WHOLE_FOLDER).parquet(folder, "overwrite", "verdict")
 
     written = lines.sparkSession.read.schema(events.schema).parquet(folder)
     clean, quarantined = (
         written.where(F.col("verdict") == name).drop("verdict") for name in ("clean", "quarantined")
     )
     return clean.drop("stage", "reasons"), quarantined
+
+
+def locate_parse_errors(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every parse failure in JSONL files, by ``file_name``, ``line_number`` and ``entry_pos``.
+
+    Lines count from 1, blank ones included. The files are read once, however they are split.
+    ``file_path`` tells apart files of the same name in different folders.
+    """
+    entries = decode_entries(read_log_lines(spark, log_path), BODY_ONLY)
+    failed = F.col("failure").isNotNull()
+    with Scratch(spark) as scratch:
+        every_line = scratch.table(
+            entries.where(failed | (F.coalesce("entry_pos", F.lit(0)) <= 0)).select(
+                *place_columns(entries),
+                "entry_pos",
+                "failure",
+                F.when(failed, F.col("raw_text")).alias("raw_text"),
+            )
+        )
+        found = scratch.keep(scratch.table(with_line_numbers(every_line.where(failed), every_line)))
+    path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    return found.select(
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.col("line_id").alias("line_number"),
+        "entry_pos",
+        F.col("failure").alias("stage"),
+        "raw_text",
+        path.alias("file_path"),
+    )

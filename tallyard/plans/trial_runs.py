@@ -79,6 +79,30 @@ def ingest_fail_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initialise a copy of the tables, reload it with a reset, drop it and create it again.
+
+    Shows after each phase whether each table exists, and its rows.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), _scratch_warehouse(spark)
+    warehouse.copy_from(dataset, DATA_TABLES)
+    paths = (dataset.log_path, dataset.roster_path, warehouse.root)
+    phases = {
+        "initialise": [warehouse.create_tables],
+        "reset": [partial(full_refresh, spark, *paths, reset=True)],
+        "drop": [warehouse.drop_tables, warehouse.drop_tables],
+        "recreate": [warehouse.create_tables],
+    }
+    observed = []
+    for phase, steps in phases.items():
+        for step in steps:
+            step()
+        counts = warehouse.table_stats().collect()
+        observed += [(phase, name, warehouse.table(name).exists(), rows) for name, rows in counts]
+    schema = "phase string, table_name string, table_exists boolean, row_count bigint"
+    return literal_rows(spark, observed, schema)
+
+
 def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery, check the new warehouse's health and show its tokens by practice."""
     warehouse = _refresh(Dataset(spark, data_dir), _scratch_warehouse(spark), "quarantine")

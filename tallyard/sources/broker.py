@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The connector's columns that the loads use.
+RECORD_SCHEMA = "value binary, topic string, partition int, offset bigint"
+
 
 def read_topic(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None

@@ -1,13 +1,16 @@
-"""Export warehouse tables in the formats that the loads read. A rerun replaces the folder."""
+"""Export warehouse tables in the formats that the loads read.
+
+A rerun replaces the folder. A folder that holds anything but the same kind of export is refused.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.feed.encoding import MAX_BATCH_SIZE, encode_log_lines
+from tallyard.feed.encoding import MAX_BATCH_SIZE, PIECE_SEPARATOR, encode_log_text
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.roster import CSV_OPTIONS, CSV_SCHEMA
-from tallyard.sources.files import refuse_foreign_folder
+from tallyard.sources.files import own_output
 from tallyard.tables import ROSTER_COLUMNS
 
 # Naming the line separator stops the reader from rewriting carriage returns inside fields.
@@ -26,15 +29,17 @@ def write_log_batches(
     The format keeps times to the millisecond and leaves nulls out, so when the files are loaded
     again, a null number comes back as its column's default.
     """
-    lines = encode_log_lines(facts, batch_size, namespace)
-    refuse_foreign_folder(lines.sparkSession, folder)
-    lines.write.mode("overwrite").text(folder, compression=compression)
+    text = encode_log_text(facts, batch_size, namespace)
+    with own_output(text.sparkSession, folder, "logs"):
+        # A file that ended after so many pieces would end within a batch.
+        writer = text.write.mode("overwrite").option("maxRecordsPerFile", 0)
+        writer.text(folder, compression, PIECE_SEPARATOR)
 
 
 def write_employees_csv(employees: DataFrame, folder: str) -> None:
     """Write the directory as CSV files that each start with a header."""
-    refuse_foreign_folder(employees.sparkSession, folder)
-    employees.select(*ROSTER_COLUMNS).write.options(**_CSV_FILES).csv(folder, mode="overwrite")
+    with own_output(employees.sparkSession, folder, "roster"):
+        employees.select(*ROSTER_COLUMNS).write.options(**_CSV_FILES).csv(folder, mode="overwrite")
 
 
 def read_employees_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark reads."""
 
-from urllib.parse import urlsplit
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,13 @@ WHOLE_FOLDER = {"partitionOverwriteMode": "STATIC"}
 WRITTEN_PARTITIONS = {"partitionOverwriteMode": "DYNAMIC"}
 
 
+def _path(spark: SparkSession, *parts):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for a path."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _path(spark, path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
@@ -32,29 +37,81 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or overwrite a file with a short text."""
+    file_system, hadoop_path = locate(spark, path)
+    file = file_system.create(hadoop_path)
+    try:
+        file.write(text.encode())
+    finally:
+        file.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of :func:`write_note`, which is empty if the file is missing or unfinished."""
     file_system, hadoop_path = locate(spark, path)
-    file_system.create(hadoop_path).close()
+    if not file_system.exists(hadoop_path):
+        return ""
+    file = file_system.open(hadoop_path)
+    try:
+        return file.readAllBytes().decode()
+    finally:
+        file.close()
 
 
 def holds_parquet_files(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file, or a folder with Parquet files directly inside it."""
     file_system, pattern = locate(spark, f"{path}/*.parquet")
-    return is_file(spark, path) or bool(file_system.globStatus(pattern))
+    return file_system.isFile(pattern.getParent()) or bool(file_system.globStatus(pattern))
 
 
-def is_read_by(rows: DataFrame, path: str) -> bool:
-    """Whether a frame reads the file at a path, or any file below it."""
-    file_system, hadoop_path = locate(rows.sparkSession, path)
-    prefix = f"{file_system.makeQualified(hadoop_path).toUri().getRawPath()}/"
-    return any(f"{urlsplit(file).path}/".startswith(prefix) for file in rows.inputFiles())
+def move_parquet_files(spark: SparkSession, source: str, target: str, partitioned: bool) -> None:
+    """Move the files of one table into the same partition folders of another."""
+    file_system, pattern = locate(spark, f"{source}/{'*=*/' if partitioned else ''}*.parquet")
+    for status in file_system.globStatus(pattern) or ():
+        file = status.getPath()
+        name = "/".join(file.toString().split("/")[-2 if partitioned else -1 :])
+        destination = _path(spark, target, name)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(file, destination):
+            raise OSError(f"{source}/{name} could not be moved into {target}")
 
 
-def refuse_foreign_folder(spark: SparkSession, folder: str) -> None:
-    """Raise unless a folder that is about to be overwritten is new, empty or earlier output."""
+def is_read_by(rows: DataFrame, path: str) -> bool:
+    """Whether a frame was told to read a path, something below it or a folder above it."""
+    file_system, hadoop_path = locate(rows.sparkSession, path)
+    own = f"{file_system.makeQualified(hadoop_path).toString()}/"
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    for scan in map(scans.apply, range(scans.size())):
+        if scan.getClass().getSimpleName() == "FileSourceScanExec":
+            roots = scan.relation().location().rootPaths()
+            for root in (f"{roots.apply(index).toString()}/" for index in range(roots.size())):
+                if root.startswith(own) or own.startswith(root):
+                    return True
+    return False
+
+
+@contextmanager
+def own_output(spark: SparkSession, folder: str, kind: str) -> Iterator[None]:
+    """Guard a block that overwrites a folder, and mark the folder as output of this ``kind``.
+
+    Raises unless the folder is new, empty or has that mark. Spark's own ``_temporary`` folder
+    does not count, since a run that was killed leaves nothing else.
+    """
     file_system, path = locate(spark, folder)
-    if not file_system.exists(path) or not file_system.listStatusIterator(path).hasNext():
-        return
-    if not any(exists(spark, f"{folder}/{marker}") for marker in ("_SUCCESS", "_temporary")):
-        raise FileExistsError(f"{folder} holds files that no earlier run wrote")
+    mark = f"{folder}/_tallyard_{kind}"
+    if file_system.exists(path) and not exists(spark, mark):
+        entries = file_system.listStatusIterator(path)
+        while entries.hasNext():
+            if entries.next().getPath().getName() != "_temporary":
+                raise FileExistsError(f"{folder} holds files that are not earlier {kind} output")
+    write_note(spark, mark)
+    try:
+        yield
+    finally:
+        write_note(spark, mark)

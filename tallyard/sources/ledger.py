@@ -2,18 +2,25 @@
 
 Files are claimed as one delivery before any table changes, and the delivery is marked finished
 after the last. A job that stopped in between gets the same files under the same id again, and
-the tables' repeatable writes do the rest.
+the tables' repeatable writes do the rest. A delivery has a bounded number of files, because its
+paths pass through the application. More files make more deliveries.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.sources.lines import list_files, read_log_lines
+from tallyard.sources.literals import literal_rows
 from tallyard.sources.table import Table, new_load_id
 from tallyard.tables import LOADED_FILES
 
+FILES_PER_DELIVERY = 2_000
+
+_FILES = "file_name string"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -36,26 +43,36 @@ class Ledger:
         self._spark = spark
         self._table = Table(spark, root, LOADED_FILES)
 
-    def claim(self, log_path: str) -> list[Delivery]:
-        """Record the files that are new under a path, and list all unfinished deliveries."""
-        self._table.create()
-        new_files = list_files(self._spark, log_path).join(
-            self._table.read(), "file_name", "left_anti"
-        )
-        if not new_files.isEmpty():
-            self._table.append(_entries(new_files, new_load_id(), log_path, finished=False))
-
+    def unfinished(self) -> Row | None:
+        """The ``delivery_id`` and ``source`` of a delivery that was claimed but not finished."""
+        if not self._table.exists():
+            return None
         entries = self._table.read()
-        finished = entries.where("finished").select("delivery_id").distinct()
-        unfinished = (
-            entries.join(finished, "delivery_id", "left_anti")
-            .groupBy("recorded_at", "delivery_id", "source")
-            .agg(F.collect_list("file_name").alias("file_names"))
+        claims = entries.where("NOT finished").join(
+            entries.where("finished").select("delivery_id").distinct(), "delivery_id", "left_anti"
         )
-        return [
-            Delivery(row.delivery_id, read_log_lines(self._spark, row.source, row.file_names))
-            for row in sorted(unfinished.collect())
-        ]
+        return claims.orderBy("recorded_at").select("delivery_id", "source").first()
+
+    def claim(self, log_path: str) -> Iterator[Delivery]:
+        """Yield an unfinished delivery, then the files that are new under a path, in name order.
+
+        The caller must :meth:`finish` each delivery before it takes the next.
+        """
+        self._table.create()
+        self._table.settle()
+        if claim := self.unfinished():
+            claimed = self._table.read().where(F.col("delivery_id") == claim.delivery_id)
+            names = [row.file_name for row in claimed.select("file_name").collect()]
+            yield Delivery(claim.delivery_id, read_log_lines(self._spark, claim.source, names))
+
+        offered, names = list_files(self._spark, log_path), None
+        while names is None or len(names) == FILES_PER_DELIVERY:
+            new = offered.join(self._table.read(), "file_name", "left_anti")
+            names = [row.file_name for row in new.orderBy("file_name").take(FILES_PER_DELIVERY)]
+            if names:
+                load_id, files = new_load_id(), literal_rows(self._spark, zip(names), _FILES)
+                self._table.append(_entries(files, load_id, log_path, finished=False))
+                yield Delivery(load_id, read_log_lines(self._spark, log_path, names))
 
     def finish(self, delivery: Delivery) -> None:
         """Mark a delivery as loaded for good."""

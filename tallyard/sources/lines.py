@@ -3,16 +3,20 @@
 A path names either text files (one file, a folder tree or a glob, compressed or not) or, if it
 ends in ``.parquet``, an archive that already holds one row per line with those columns.
 
-For text files, ``file_name`` is the file's full path and ``line_id`` is a fingerprint of that
-path and the text, which stays the same however the file is split among tasks.
+For text files, ``file_name`` is the file's full path. A task cannot know how many lines precede
+its split, so ``line_id`` at first only counts up within the split that begins at the byte
+``split_start``. :func:`with_line_numbers` turns it into the line's number in its file.
 """
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.sources.file_streams import stream_files
+from tallyard.sources.scratch import materialize
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -20,17 +24,57 @@ LINE_SCHEMA = "line_id bigint, file_name string, line string"
 _MAX_TASKS_PER_SPLIT = 16
 
 
-def _is_archive(path: str) -> bool:
+def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
+    """A stream cannot count its rows, so there ``line_id`` starts out as a fingerprint."""
     file_name = F.col("_metadata.file_path")
-    return text.select(
+    lines = text.select(
         F.xxhash64(file_name, "value").alias("line_id"),
         file_name.alias("file_name"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
+    return lines if lines.isStreaming else count_lines(lines)
+
+
+def place_columns(rows: DataFrame) -> list[str]:
+    """The columns that say which line a row comes from."""
+    return [name for name in ("line_id", "file_name", "split_start") if name in rows.columns]
+
+
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Make ``line_id`` count up through lines of text files that are still in reading order."""
+    if "split_start" not in lines.columns:
+        return lines
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def with_line_numbers(rows: DataFrame, every_line: DataFrame) -> DataFrame:
+    """Make ``line_id`` the line's number in its text file, from 1. Other lines keep their id.
+
+    ``rows`` are taken from ``every_line``, a written table with a row or more for each line.
+    """
+    if "split_start" not in rows.columns:
+        return rows
+    split = ["file_name", "split_start"]
+    splits = every_line.groupBy(*split).agg(
+        F.max("line_id").alias("last"), (F.max("line_id") - F.min("line_id") + 1).alias("lines")
+    )
+    last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (last_number - F.col("last")).alias("shift"))
+    numbered = rows.join(shifts, split).withColumn("line_id", F.col("line_id") + F.col("shift"))
+    return numbered.select(*rows.drop("split_start").columns)
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """All lines :func:`with_line_numbers`, for which those of text files are written out."""
+    if "split_start" not in lines.columns:
+        return lines
+    written = materialize(lines)
+    return with_line_numbers(written, written)
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -47,7 +91,7 @@ def spread(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every line under a path."""
-    if _is_archive(path):
+    if is_archive(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
     return _as_lines(spark.read.text(path, recursiveFileLookup=True))
 
@@ -55,16 +99,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_log_lines(
     spark: SparkSession, path: str, file_names: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read lines that are about to be decoded. Files outside ``file_names`` are not opened."""
-    lines = read_lines(spark, path)
-    if file_names is not None:
-        lines = lines.where(F.col("file_name").isin(list(file_names)))
-    return spread(lines)
+    """Read lines that are about to be decoded: all under a path, or those of the named files."""
+    if file_names is None:
+        return spread(read_lines(spark, path))
+    if is_archive(path):
+        return spread(read_lines(spark, path).where(F.col("file_name").isin(list(file_names))))
+    # A file's name is a URI, while the reader takes plain paths and treats them as globs.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for name in file_names]
+    return spread(_as_lines(spark.read.text(paths)))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of each file under a path, without reading any text."""
-    if _is_archive(path):
+    if is_archive(path):
         return read_lines(spark, path).select("file_name").distinct()
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("file_name"))
@@ -72,6 +119,6 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of the files under a path, picking up new files as they arrive."""
-    if _is_archive(path):
+    if is_archive(path):
         return stream_files(spark, path, "parquet", LINE_SCHEMA, files_per_batch)
     return _as_lines(stream_files(spark, path, "text", "value string", files_per_batch))

@@ -1,20 +1,20 @@
 """A Parquet table with a declared schema, and writes that are safe to repeat.
 
-Plain Parquet has no transactions, so both ways of changing a table carry a load id:
-
-* An append goes into the folder of its load. Repeating it keeps that folder if it is complete,
-  so that streams which read the table do not see the rows again, and overwrites it if not.
-* A merge first writes its complete result beside the table, and then copies it in. Repeating
-  it finds that result and does not merge again.
+Plain Parquet has no transactions, so appends and merges carry a load id and take three steps.
+Their rows are written completely beside the table. Then an append's files are moved in, or a
+merge's partitions are overwritten. Last, the load id is recorded for good. Every write first
+completes one that stopped after its first step, and skips a load that is already recorded, so
+loads count once in whatever order jobs stop and run again.
 
 A table must have only one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import DateBound
@@ -22,16 +22,12 @@ from tallyard.operators.filters import distinct_dates, filter_dates, is_among
 from tallyard.operators.joins import union_all
 from tallyard.sources import files
 from tallyard.sources.file_streams import stream_files
+from tallyard.sources.history import History
 from tallyard.sources.literals import literal_rows
 from tallyard.tables import TableSpec
 
 LOAD_ID = "load_id"
 
-_STAGING_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    **files.WHOLE_FOLDER,
-}
-
 WriteMode = Literal["append", "replace", "fail"]
 
 
@@ -54,31 +50,58 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}.parquet"
+        self.history = History(spark, f"{root}/_history/{spec.name}")
         self._staging = f"{root}/_staging/{spec.name}"
         self._date_folders = [spec.date_partition] if spec.date_partition else []
+        self._ddl = f"{spec.ddl}, {LOAD_ID} string" if spec.stamped else spec.ddl
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        """Whether the table was created, even if it is empty, and not dropped since."""
+        return files.exists(self.spark, self.path) and not self._is_dropped()
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self.exists():
+        if not files.exists(self.spark, self.path):
             files.make_folder(self.spark, self.path)
+        elif self._is_dropped():
+            self.recreate()
 
     def recreate(self) -> None:
-        """Drop whatever is stored under the table's name and leave an empty table."""
-        self.replace(literal_rows(self.spark, [], self.spec.ddl))
+        """Leave an empty table that remembers no load."""
+        self.replace(self._no_rows())
+
+    def drop(self) -> None:
+        """Discard the table with its rows, if it exists. Its emptied folder stays, marked so."""
+        if self.exists():
+            self.recreate()
+            files.write_note(self.spark, f"{self.path}/_DROPPED")
+
+    def clear(self) -> None:
+        """Discard the rows but remember their loads, so that a repeat brings none of them back."""
+        self._save(self._conform(self._no_rows()), self.path, files.WHOLE_FOLDER)
+        self.history.new_edition(starts_over=False)
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of the table's files, with the declared and the partition columns."""
+        return self.spark.read.schema(self._ddl).parquet(self.path)
 
     def read(self, start_date: DateBound = None, end_date: DateBound = None) -> DataFrame:
-        """The declared and partition columns. The date range applies if rows have a time."""
-        rows = self.spark.read.schema(self.spec.ddl).parquet(self.path)
+        """The table's rows. The date range applies if rows have a time."""
         if self.spec.time_column is None:
-            return rows
-        return filter_dates(rows, start_date, end_date, self.spec.time_column)
+            return self.stored_rows()
+        return filter_dates(self.stored_rows(), start_date, end_date, self.spec.time_column)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of an append-only table as a stream, from its first row on."""
-        return stream_files(self.spark, self.path, "parquet", self.spec.ddl, files_per_batch)
+        """The rows of an append-only table as a stream, from its first row on.
+
+        The time column's metadata names the table's edition, by which reports notice a rewrite.
+        """
+        mark = {"history": self.history.folder, "edition": self.history.edition()}
+        rows = stream_files(self.spark, self.path, "parquet", self.spec.ddl, files_per_batch)
+        return rows.withMetadata(self.spec.time_column or rows.columns[0], mark)
+
+    def has_load(self, load_id: str) -> bool:
+        return self.history.rows_of(load_id) is not None
 
     def write(self, rows: DataFrame, mode: WriteMode = "append") -> int:
         """Check rows against the table's constraints, write them and return their number.
@@ -96,26 +119,20 @@ class Table:
         self._refuse_repeated_keys(rows, beside_stored=mode == "append" and self.exists())
         return self.replace(rows) if mode == "replace" else self.append(rows)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Make rows that are known to be sound the table's only contents."""
-        if files.exists(self.spark, self._staging):
-            self._mark_merge_settled()
-        rows, folders = self._conform(rows), self._date_folders
-        if self.spec.by_load:
-            rows = rows.withColumn(LOAD_ID, F.lit(load_id or new_load_id()))
-            folders = [LOAD_ID, *folders]
-        return self._save(rows, self.path, "overwrite", folders)
+        return self._overwrite(self._conform(rows), files.WHOLE_FOLDER, starts_over=True)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add rows that are known to be sound, once per load, and return their number."""
-        rows = self._conform(rows)
-        self._refuse_flat_layout()
-        if not self.spec.by_load:
-            return self._save(rows, self.path, "append", self._date_folders)
-        load_folder = f"{self.path}/{LOAD_ID}={load_id or new_load_id()}"
-        if files.exists(self.spark, f"{load_folder}/_SUCCESS"):
-            return self.spark.read.schema(self.spec.ddl).parquet(load_folder).count()
-        return self._save(rows, load_folder, "overwrite", self._date_folders)
+        load_id = load_id or new_load_id()
+        rows = self._conform(rows, load_id)
+        self._prepare_write()
+        count = self.history.rows_of(load_id)
+        if count is None:
+            count = self._save(rows, self._staging, files.WHOLE_FOLDER)
+            self._publish(self._note_staged(load_id, count, is_merge=False))
+        return count
 
     def upsert(
         self, load_id: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -146,63 +163,92 @@ class Table:
 
         ``merged`` maps the stored rows to the full new contents of the date partitions that
         change, or of the whole table if it has none. Its result, with any extra columns, is
-        returned and can be read until the table's next merge.
+        returned and can be read until the table's next write. If that write has happened before a
+        load is repeated, the repeat returns no rows.
         """
+        self._prepare_write()
+        rows = merged(self._with_date_partition(self.stored_rows()))
+        if not self.has_load(load_id):
+            rows.write.options(**files.WHOLE_FOLDER).parquet(self._staging, "overwrite")
+            self._publish(self._note_staged(load_id, 0, is_merge=True))
+        elif self._last_staged().get("load_id") != load_id:
+            return rows.limit(0)
+        return self.spark.read.schema(rows.schema).parquet(self._staging)
+
+    def unfinished_write(self) -> dict | None:
+        """The note of a write that stopped when its rows were only partly in the table."""
+        note = self._last_staged()
+        is_current = note.get("generation") == self.history.generation()
+        return note if is_current and not self.has_load(note["load_id"]) else None
+
+    def settle(self) -> None:
+        """Complete the :meth:`unfinished_write`, if there is one."""
+        if note := self.unfinished_write():
+            self._publish(note)
+
+    def _prepare_write(self) -> None:
         self.create()
         self._refuse_flat_layout()
-        self._publish_merge()
-        rows = merged(self._with_date_partition(self.read()))
-        if not (self._is_staged("_SUCCESS") and self._is_staged(f"{LOAD_ID}={load_id}")):
-            writer = rows.withColumn(LOAD_ID, F.lit(load_id)).write.options(**_STAGING_OPTIONS)
-            writer.parquet(self._staging, "overwrite", LOAD_ID)
-            self._publish_merge()
-        return self.spark.read.schema(rows.schema).parquet(self._staging).drop(LOAD_ID)
-
-    def _publish_merge(self) -> None:
-        """Copy a completely staged merge into the table, unless that is done already."""
-        if not self._is_staged("_SUCCESS") or self._is_staged("_SETTLED"):
-            return
-        columns = {**self.spec.columns, **dict.fromkeys(self._date_folders, "date")}
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        rows = self.spark.read.schema(schema).parquet(self._staging).drop(LOAD_ID)
-        self._save(rows, self.path, "overwrite", self._date_folders, files.WRITTEN_PARTITIONS)
-        self._mark_merge_settled()
-
-    def _is_staged(self, marker: str) -> bool:
-        return files.exists(self.spark, f"{self._staging}/{marker}")
-
-    def _mark_merge_settled(self) -> None:
-        files.write_marker(self.spark, f"{self._staging}/_SETTLED")
-
-    def _save(
-        self,
-        rows: DataFrame,
-        path: str,
-        mode: str,
-        folders: list[str],
-        scope: Mapping[str, str] = files.WHOLE_FOLDER,
-    ) -> int:
+        self.settle()
+
+    def _is_dropped(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/_DROPPED")
+
+    def _no_rows(self) -> DataFrame:
+        return literal_rows(self.spark, [], self.spec.ddl)
+
+    def _note_staged(self, load_id: str, rows: int, is_merge: bool) -> dict:
+        generation = self.history.generation()
+        note = {"load_id": load_id, "generation": generation, "rows": rows, "is_merge": is_merge}
+        files.write_note(self.spark, f"{self._staging}/_STAGED", json.dumps(note))
+        return note
+
+    def _last_staged(self) -> dict:
+        return json.loads(files.read_note(self.spark, f"{self._staging}/_STAGED") or "{}")
+
+    def _publish(self, note: Mapping) -> None:
+        count = note["rows"]
+        if note["is_merge"]:
+            extra = [f"{name} date" for name in self._date_folders if name not in self.spec.columns]
+            rows = self.spark.read.schema(", ".join([self._ddl, *extra])).parquet(self._staging)
+            count = self._overwrite(rows, files.WRITTEN_PARTITIONS, starts_over=False)
+        elif count:
+            files.move_parquet_files(self.spark, self._staging, self.path, bool(self._date_folders))
+        self.history.record(note["load_id"], count)
+
+    def _overwrite(self, rows: DataFrame, scope: Mapping[str, str], starts_over: bool) -> int:
+        # A stream that starts during the write must not take its files for the final ones.
+        self.history.new_edition(starts_over)
+        count = self._save(rows, self.path, scope)
+        self.history.new_edition(starts_over)
+        return count
+
+    def _save(self, rows: DataFrame, path: str, scope: Mapping[str, str]) -> int:
         # Rebalancing gathers each date's rows, so late events do not leave a tiny file per task,
         # and it splits a busy date over as many tasks as it needs. Going by the key otherwise
         # sends a row to the same task when it is computed again, even if its sums round anew.
         balanced = rows.hint("rebalance", *(self._date_folders or self.spec.key))
         written = Observation()
         counted = balanced.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**scope).parquet(path, mode, folders)
+        counted.write.options(**scope).parquet(path, "overwrite", self._date_folders)
         return written.get["rows"]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         spec, given = self.spec, set(rows.columns)
         if unknown := given - {*spec.columns, *self._date_folders, LOAD_ID}:
             raise ConstraintError(f"{spec.name} has no column {sorted(unknown)}")
         if omitted := set(spec.required) - given:
             raise ConstraintError(f"{spec.name} requires {sorted(omitted)}")
 
-        def column(name: str) -> str:
+        def column(name: str) -> Column:
             value = f"`{name}`" if name in given else spec.defaults.get(name, "NULL")
-            return f"CAST({value} AS {spec.columns[name]}) AS `{name}`"
+            return F.expr(f"CAST({value} AS {spec.columns[name]}) AS `{name}`")
 
-        return self._with_date_partition(rows.selectExpr(*map(column, spec.columns)))
+        columns = list(map(column, spec.columns))
+        if spec.stamped:
+            stamp = F.col(LOAD_ID) if LOAD_ID in given else F.lit(load_id).cast("string")
+            columns.append(stamp.alias(LOAD_ID))
+        return self._with_date_partition(rows.select(*columns))
 
     def _with_date_partition(self, rows: DataFrame) -> DataFrame:
         name = self.spec.date_partition
@@ -230,6 +276,5 @@ class Table:
 
     def _refuse_flat_layout(self) -> None:
         """Spark would stop reading files at the table's top once partition folders join them."""
-        partitioned = self.spec.by_load or self._date_folders
-        if partitioned and files.holds_parquet_files(self.spark, self.path):
+        if self._date_folders and files.holds_parquet_files(self.spark, self.path):
             raise ConstraintError(f"{self.path} is not partitioned; use Warehouse.copy_from first")

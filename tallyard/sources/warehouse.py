@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,17 @@ from pyspark.sql import functions as F
 from tallyard.concurrency import run_together
 from tallyard.functions.dates import DateBound
 from tallyard.operators.joins import union_all
+from tallyard.sources.ledger import Ledger
+from tallyard.sources.session_table import SessionTable
 from tallyard.sources.table import Table
 from tallyard.tables import ALL_TABLES, DATA_TABLES, FACT_TABLES
 
+_views_in_use = Lock()
+
+
+class UnfinishedLoadError(RuntimeError):
+    """A warehouse holds part of a load, which must be run again first. Nothing was written."""
+
 
 class Warehouse:
     """The tables under ``root``, on any file system that Spark can reach."""
@@ -21,7 +30,8 @@ class Warehouse:
         self.root = str(root).rstrip("/")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.root, ALL_TABLES[name])
+        kind = SessionTable if name == "sessions" else Table
+        return kind(self.spark, self.root, ALL_TABLES[name])
 
     def read(
         self, name: str, start_date: DateBound = None, end_date: DateBound = None
@@ -41,6 +51,10 @@ class Warehouse:
         for name in ALL_TABLES:
             self.table(name).create()
 
+    def drop_tables(self) -> None:
+        """Drop the warehouse's own tables with their rows. A missing table is no error."""
+        run_together(self.spark, {name: self.table(name).drop for name in ALL_TABLES})
+
     def reset(self) -> None:
         """Drop every table and create it again, empty."""
         run_together(self.spark, {name: self.table(name).recreate for name in ALL_TABLES})
@@ -48,11 +62,14 @@ class Warehouse:
     def copy_from(self, source: "Warehouse", names: Iterable[str] | None = None) -> dict[str, int]:
         """Replace tables with those of another warehouse, whatever their layout there.
 
-        Each table becomes one load, so this also compacts a warehouse of many small loads. By
-        default all of the source's tables are copied, with its record of loaded files.
+        By default all of the source's tables are copied, with its record of loaded files. The
+        copy does not know which parts of an unfinished load it has, so such a source is refused.
         """
         if source.root == self.root:
             raise ValueError("a warehouse cannot be copied onto itself")
+        is_half_written = any(source.table(name).unfinished_write() for name in ALL_TABLES)
+        if is_half_written or Ledger(self.spark, source.root).unfinished():
+            raise UnfinishedLoadError(f"run the unfinished load of {source.root} again first")
         if names is None:
             names = [name for name in ALL_TABLES if source.table(name).exists()]
         copies = {name: partial(self.table(name).replace, source.read(name)) for name in names}
@@ -72,11 +89,23 @@ class Warehouse:
         """Run Spark SQL in which the tables go by their names and each ``?`` is a parameter.
 
         Parameters are bound as values and never become part of the statement's text. The
-        tables are registered as temporary views of the session.
+        tables are temporary views only while the statement is analysed. Any of the caller's own
+        views that have their names are then put back.
         """
-        for name in ALL_TABLES:
-            if self.table(name).exists():
-                self.read(name).createOrReplaceTempView(name)
-            else:
-                self.spark.catalog.dropTempView(name)
-        return self.spark.sql(statement, args=list(parameters))
+        catalog = self.spark.catalog
+        tables = {name: self.read(name) for name in ALL_TABLES if self.table(name).exists()}
+        with _views_in_use:
+            displaced = {name: self.spark.table(name) for name in filter(self._is_view, tables)}
+            try:
+                for name, rows in tables.items():
+                    rows.createOrReplaceTempView(name)
+                return self.spark.sql(statement, args=list(parameters))
+            finally:
+                for name in tables:
+                    catalog.dropTempView(name)
+                for name, rows in displaced.items():
+                    rows.createTempView(name)
+
+    def _is_view(self, name: str) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(name) and catalog.getTable(name).isTemporary

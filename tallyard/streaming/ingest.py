@@ -10,11 +10,9 @@ from tallyard.feed.decoding import SESSION_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.sessions import sessions_of_valid_events
 from tallyard.jobs.incremental import load_delivery
-from tallyard.jobs.sessions import merge_sessions
 from tallyard.sources.broker import read_topic, records_as_lines
-from tallyard.sources.lines import spread
-from tallyard.sources.scratch import Scratch
-from tallyard.sources.table import Table
+from tallyard.sources.lines import count_lines, spread
+from tallyard.sources.session_table import SessionTable
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.sinks import start_loads
 from tallyard.tables import SESSIONS
@@ -37,14 +35,15 @@ def start_ingest(
 ) -> StreamingQuery:
     """Validate a stream of log lines and append them to the fact tables and the quarantine.
 
-    With ``with_sessions``, each micro-batch is also merged into ``sessions`` as a delivery.
+    With ``with_sessions``, each micro-batch also adds its pieces of ``sessions``.
     ``job`` names the checkpoint, so each source of the same warehouse needs its own.
     """
     warehouse = Warehouse(lines.sparkSession, target)
     warehouse.create_tables()
 
     def load(batch: DataFrame, load_id: str) -> None:
-        load_delivery(warehouse, spread(batch), load_id, with_sessions, namespace)
+        sessions_by = "pieces" if with_sessions else None
+        load_delivery(warehouse, spread(count_lines(batch)), load_id, sessions_by, namespace)
 
     return start_loads(lines, target, job, load, every)
 
@@ -76,17 +75,15 @@ def start_sessions(
     """Keep ``live_sessions`` equal to the sessions of all valid events seen so far.
 
     Sessions have no closing event, so state held by the stream would only ever grow. The table
-    is the state instead: each micro-batch is folded into sessions and merged into it. Unlike
+    is the state instead: each micro-batch adds its pieces to a :class:`SessionTable`. Unlike
     ``sessions``, it keeps sessions without a user, whom a late event may yet name.
     """
     spark = lines.sparkSession
-    table = Table(spark, target, LIVE_SESSIONS)
+    table = SessionTable(spark, target, LIVE_SESSIONS)
     table.create()
 
     def load(batch: DataFrame, load_id: str) -> None:
-        with Scratch(spark) as scratch:
-            events = decode_events(spread(batch), SESSION_PARTS, namespace)
-            sessions = scratch.table(sessions_of_valid_events(events))
-            merge_sessions(table, sessions, load_id, tie_break="first_entry_id")
+        events = decode_events(spread(batch), SESSION_PARTS, namespace)
+        table.add_pieces(sessions_of_valid_events(events), load_id)
 
     return start_loads(lines, target, LIVE_SESSIONS.name, load, every)

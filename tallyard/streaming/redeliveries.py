@@ -26,19 +26,11 @@ UNIQUE_EVENTS = TableSpec(
 def drop_redeliveries(events: DataFrame) -> DataFrame:
     """Keep one of the events that share an entry id and a body, and all that have no id.
 
-    A missing body counts as empty text. On a stream, ``dropDuplicates`` does not combine rows
-    before its shuffle, so a storm of copies of one entry would land in a single task. They are
-    therefore thinned out per input split first. The state holds only keys and never expires.
+    A missing body counts as empty text. The state holds each key once and never expires. Events
+    without an id go around it.
     """
-    key = ["entry_id", "body", "stand_in_id"]
-    stand_in_id = F.when(F.col("entry_id").isNull(), F.uuid())
-    return (
-        events.fillna({"body": ""})
-        .withColumns({"stand_in_id": stand_in_id, "split": F.spark_partition_id()})
-        .dropDuplicates([*key, "split"])
-        .dropDuplicates(key)
-        .select(*events.columns)
-    )
+    filled, has_id = events.fillna({"body": ""}), F.col("entry_id").isNotNull()
+    return filled.where(has_id).dropDuplicates(["entry_id", "body"]).union(filled.where(~has_id))
 
 
 def start_unique_events(lines: DataFrame, target: str, every: str | None = None) -> StreamingQuery:

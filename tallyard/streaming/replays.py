@@ -4,18 +4,26 @@ Each reads the tables under ``data_dir`` as streams, writes to a scratch folder
 the input is exhausted. Use them to try a job before pointing it at a live source.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.jobs.compaction import compact_warehouse
 from tallyard.jobs.summaries import DAILY_USAGE
 from tallyard.plans.dataset import Dataset
 from tallyard.reports.inventory import rows_by_day
-from tallyard.sources.lines import stream_lines
+from tallyard.sources.broker import RECORD_SCHEMA
+from tallyard.sources.file_streams import stream_files
+from tallyard.sources.lines import read_lines, stream_lines
 from tallyard.sources.scratch import new_folder
+from tallyard.sources.session_table import SessionTable
 from tallyard.sources.table import Table
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming import ingest, redeliveries, reports
-from tallyard.tables import SESSIONS
+from tallyard.tables import FACT_TABLES, SESSIONS
+
+logger = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +41,44 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_by_day(Warehouse(spark, target).read_facts())
 
 
+def stream_ingest_from_broker(
+    spark: SparkSession, data_dir: str, topic: str = "usage-logs"
+) -> DataFrame:
+    """Load a topic's archived records, stop and resume. Shows the rows of each table.
+
+    ``broker_records`` takes the place of the connector. Everything after it is the live job.
+    """
+    warehouse = Warehouse(spark, new_folder(spark))
+    archive = f"{data_dir}/broker_records.parquet"
+    records = stream_files(spark, archive, "parquet", RECORD_SCHEMA, None)
+    for _ in ("first run", "resumed run"):
+        subscribed = records.where(F.col("topic") == topic)
+        ingest.start_record_ingest(subscribed, warehouse.root).awaitTermination()
+    return warehouse.table_stats(("sessions", *FACT_TABLES, "quarantine"))
+
+
+def compact_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw logs into a copy of the fact tables in two runs, compacting after each.
+
+    A third run finds nothing to add. Shows what each table then holds per event date.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, new_folder(spark))
+    warehouse.copy_from(dataset, FACT_TABLES)
+    inbox = f"{new_folder(spark)}/arrived.parquet"
+    for half in (0, 1):
+        arriving = read_lines(spark, dataset.log_path).where(F.pmod("line_id", F.lit(2)) == half)
+        arriving.write.parquet(inbox, "append")
+        ingest.start_ingest(stream_lines(spark, inbox), warehouse.root).awaitTermination()
+        logger.info("Compacted: %s", compact_warehouse(warehouse))
+    ingest.start_ingest(stream_lines(spark, inbox), warehouse.root).awaitTermination()
+    return rows_by_day(warehouse.read_facts())
+
+
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table that streaming the raw logs builds up."""
     target = new_folder(spark)
     ingest.start_sessions(_lines(spark, data_dir), target).awaitTermination()
-    return Table(spark, target, ingest.LIVE_SESSIONS).read().select(*SESSIONS.columns)
+    return SessionTable(spark, target, ingest.LIVE_SESSIONS).read().select(*SESSIONS.columns)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

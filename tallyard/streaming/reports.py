@@ -1,14 +1,18 @@
-"""Report tables that follow streams of typed requests and errors."""
+"""Report tables that follow streams of typed requests and errors.
+
+A report whose source table was refreshed or compacted is built anew when its stream starts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.dates import month_start
 from tallyard.jobs.summaries import DAILY_USAGE, DailyUsageSummary
+from tallyard.operators.joins import union_all
 from tallyard.reports.errors import error_rate_by_hour
 from tallyard.reports.measures import usage_by, with_employees
 from tallyard.sources.table import Table
-from tallyard.streaming.sinks import start_loads
+from tallyard.streaming.sinks import start_report
 from tallyard.tables import TableSpec
 
 HOURLY_ERROR_RATE = TableSpec(
@@ -39,7 +43,8 @@ def start_daily_usage(requests: DataFrame, target: str, every: str | None = None
     """Keep ``daily_usage`` current. A late request corrects its own date and no other."""
     summary = DailyUsageSummary(requests.sparkSession, target)
     summary.create()
-    return start_loads(requests, target, DAILY_USAGE.name, summary.add_requests, every)
+    job, add = DAILY_USAGE.name, summary.add_requests
+    return start_report(requests, [requests], target, job, add, summary.recreate, every)
 
 
 def start_hourly_error_rate(
@@ -51,8 +56,12 @@ def start_hourly_error_rate(
     """
     table = Table(requests.sparkSession, target, HOURLY_ERROR_RATE)
     table.create()
-    hours = error_rate_by_hour(requests, errors)
-    return start_loads(hours, target, table.spec.name, table.replace, every, "complete")
+
+    def publish(all_hours: DataFrame, _: str) -> None:
+        table.replace(all_hours)
+
+    hours, sources, job = error_rate_by_hour(requests, errors), [requests, errors], table.spec.name
+    return start_report(hours, sources, target, job, publish, table.recreate, every, "complete")
 
 
 def start_practice_spend(
@@ -60,17 +69,18 @@ def start_practice_spend(
 ) -> StreamingQuery:
     """Keep ``practice_spend``, each practice's monthly requests, tokens and cost, current.
 
-    The state is kept per email and month and joined to the directory on the way out. A stateful
-    stream has no adaptive execution, so joining first would leave a hot email in one task.
+    The table is the only state. Each micro-batch is summed per email before it meets the
+    directory, so no email is hot in the join, and is then added to the table once.
     """
     table = Table(requests.sparkSession, target, PRACTICE_SPEND)
     table.create()
-    by_email = usage_by(requests, "email", month_start("timestamp").alias("month_start")).select(
-        "email", "month_start", "request_count", "total_tokens", "total_cost"
-    )
 
-    def publish(totals: DataFrame, _: str) -> None:
-        by_practice = usage_by(with_employees(totals, employees), *PRACTICE_SPEND.key)
-        table.replace(by_practice.select(*PRACTICE_SPEND.columns))
+    def by_practice(usage: DataFrame) -> DataFrame:
+        return usage_by(usage, *PRACTICE_SPEND.key).select(*PRACTICE_SPEND.columns)
+
+    def add(batch: DataFrame, load_id: str) -> None:
+        by_email = usage_by(batch, "email", month_start("timestamp").alias("month_start"))
+        new = by_practice(with_employees(by_email, employees))
+        table.rewrite(load_id, lambda stored: by_practice(union_all([stored, new])))
 
-    return start_loads(by_email, target, table.spec.name, publish, every, "complete")
+    return start_report(requests, [requests], target, table.spec.name, add, table.recreate, every)

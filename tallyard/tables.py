@@ -20,7 +20,7 @@ class TableSpec:
         time_column: The timestamp that date ranges apply to.
         date_partition: The date column that names the table's folders.
         partition_of: How rows that do not bring that column get it from ``time_column``.
-        by_load: Whether each load has a folder of its own, which makes appends repeatable.
+        stamped: Whether each row also stores the ``load_id`` of the write that brought it.
     """
 
     name: str
@@ -31,7 +31,7 @@ class TableSpec:
     time_column: str | None = None
     date_partition: str | None = None
     partition_of: Callable[[str], Column] = utc_date
-    by_load: bool = False
+    stamped: bool = False
 
     @property
     def ddl(self) -> str:
@@ -57,7 +57,6 @@ def _fact_table(
         defaults=defaults or {},
         time_column="timestamp",
         date_partition="event_date",
-        by_load=True,
     )
 
 
@@ -162,7 +161,7 @@ QUARANTINE = TableSpec(
         "reasons": "array<string>",
         "raw_text": "string",
     },
-    by_load=True,
+    stamped=True,
 )
 
 ROSTER_QUARANTINE = TableSpec(
@@ -171,7 +170,7 @@ ROSTER_QUARANTINE = TableSpec(
 )
 
 LOAD_METRICS = TableSpec(
-    "load_metrics", {"section": "string", "name": "string", "value": "bigint"}, by_load=True
+    "load_metrics", {"section": "string", "name": "string", "value": "bigint"}, stamped=True
 )
 
 LOADED_FILES = TableSpec(

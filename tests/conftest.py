@@ -66,6 +66,15 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scratch_folder(tmp_path, settings) -> Path:
+    """An empty folder that takes the scratch tables of this test."""
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": str(tmp_path / "scratch")})
+    (tmp_path / "scratch").mkdir()
+    return tmp_path / "scratch"
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """A function that makes the next matching call of a method fail, as if the job had died."""

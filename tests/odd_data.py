@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyard.sources.broker import RECORD_SCHEMA
 from tallyard.tables import DATA_TABLES
 from tests.builders import ABSENT, EVENT_KINDS, ROSTER_HEADER, at, batch, entry, event, row
 
@@ -19,6 +20,7 @@ INT_MAX = 2**31 - 1
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -31,6 +33,7 @@ _COLUMNS = {
     "sessions": {**DATA_TABLES["sessions"].columns, "event_count": "int"},
     "telemetry_lines": _LINE_COLUMNS,
     "roster_lines": _LINE_COLUMNS,
+    "broker_records": dict(column.split() for column in RECORD_SCHEMA.split(",")),
 }
 
 _EMPLOYEES = [
@@ -227,6 +230,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         ),
         "telemetry_lines": [(i, f"{i % 3}.jsonl", line) for i, line in enumerate(odd_log_lines())],
         "roster_lines": [(i, "roster.csv", line) for i, line in enumerate(ODD_ROSTER)],
+        "broker_records": [
+            (line and line.encode(), topic, offset % 3, offset)
+            for offset, line in enumerate([*odd_log_lines(), None])
+            for topic in ("usage-logs", "usage-logs-old")
+        ],
     }
 
 

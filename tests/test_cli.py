@@ -1,11 +1,14 @@
 """The command line, from raw files that are made up for the test to a report."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from tallyard.cli import main
-from tests.builders import ABSENT, event, lines_of, write_lines
+from tests.builders import ABSENT, ROSTER_HEADER, event, lines_of, write_lines
+
+ROSTER = [ROSTER_HEADER, "ada@example.test,Ada,Data,L3,Port"]
 
 
 def test_load_then_ask(spark, tmp_path, capsys):
@@ -18,7 +21,7 @@ def test_load_then_ask(spark, tmp_path, capsys):
     load = (
         *("load", "--namespace", "helper"),
         *("--logs", write_lines(tmp_path / "logs.jsonl", lines_of(events))),
-        *("--roster", write_lines(tmp_path / "roster.csv", ["ada@example.test,Ada,Data,L3,Port"])),
+        *("--roster", write_lines(tmp_path / "roster.csv", ROSTER)),
     )
     status, printed = run(*load, "--on-invalid", "fail")
     assert status == 1 and "missing_model" in printed
@@ -29,7 +32,7 @@ def test_load_then_ask(spark, tmp_path, capsys):
     assert "|m1 " in run("sql", "SELECT model FROM api_requests WHERE input_tokens = ?", "10")[1]
 
 
-def test_a_compacted_copy_remembers_its_files_and_takes_a_roster(spark, tmp_path, capsys):
+def test_a_copy_remembers_its_files_and_takes_a_roster(spark, tmp_path, capsys):
     def run(*arguments) -> dict:
         assert main(list(map(str, arguments)), spark) == 0
         return json.loads(capsys.readouterr().out)
@@ -40,14 +43,24 @@ def test_a_compacted_copy_remembers_its_files_and_takes_a_roster(spark, tmp_path
         assert run("update", old, "--logs", logs)["api_requests"]["inserted"] == 1
 
     assert run("copy", new, "--source", old)["api_requests"] == 2
-    assert len(list(new.glob("api_requests.parquet/load_id=*"))) == 1
+    assert list(run("compact", old)["api_requests"].values()) == [2, 2, 2, 1]
     assert run("update", new, "--logs", logs)["api_requests"]["inserted"] == 0
 
-    roster = write_lines(tmp_path / "roster.csv", ["ada@example.test,Ada,Data,L3,Port"])
+    roster = write_lines(tmp_path / "roster.csv", ROSTER)
     assert run("employees", new, "--roster", roster) == {"employees": 1}
     assert run("employees", new, "--roster", roster, "--merge") == {"unchanged": 1}
 
 
+def test_connector_options_reach_the_topic_reader(spark, monkeypatch):
+    read_topic = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr("tallyard.streaming.ingest.read_topic", read_topic)
+    options = ["--option", "maxOffsetsPerTrigger=500", "--option", "kafka.client.id=a=b"]
+    with pytest.raises(InterruptedError):
+        main(["consume", "anywhere", "--servers", "none", "--topic", "usage", *options], spark)
+    expected = {"maxOffsetsPerTrigger": "500", "kafka.client.id": "a=b"}
+    read_topic.assert_called_once_with(spark, "none", "usage", expected)
+
+
 def test_a_wrong_path_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["query", str(tmp_path), "date_range"], spark) == 2
     assert capsys.readouterr().err.startswith("tallyard: error: [PATH_NOT_FOUND]")

@@ -3,7 +3,7 @@
 import json
 import random
 
-from tallyard.feed import decoding
+from tallyard.feed import decoding, extraction, validation
 from tests.builders import ABSENT, batch, day, entry, event, line_frame
 from tests.odd_data import ODD_LINES
 from tests.support import assert_rows, physical_plan, rows_of
@@ -90,6 +90,37 @@ def test_absent_keys_stay_apart_from_null_values(spark):
     assert decoded.null_attributes == ["empty"]
 
 
+def _with_bare_numbers(message: dict) -> list[str]:
+    """A message in which ``"#text#"`` becomes the JSON number ``text``: as text, and inline."""
+    text = json.dumps(message).replace('"#', "").replace('#"', "")
+    return [batch(entry(text)), f'{{"logEvents": [{{"message": {text}}}, 7]}}']
+
+
+def test_numbers_read_as_they_were_sent(spark):
+    numbers = ["1.50", "1.5", "12345678901234567890.5", "5e2", "-1.50", "1E+999", "-0", "0.0", "7"]
+    attributes = {number: f"#{number}#" for number in numbers} | {'quoted ": 1.50,': '": 2.50}'}
+    lines = line_frame(spark, _with_bare_numbers({"attributes": attributes}))
+    expected = {key: value.strip("#") for key, value in attributes.items()}
+    assert [row.attributes for row in decoding.decode_events(lines).collect()] == [expected] * 2
+
+
+def test_numbers_reach_extracts_and_checks_as_they_were_sent(spark):
+    message = event("api_error", status_code="#5e2#", attempt="#-1.50#", duration_ms="#1e999#")
+    events = decoding.route_events(line_frame(spark, _with_bare_numbers(message)), "api_errors")
+    facts = extraction.extract_facts(events, "api_errors")
+    assert rows_of(facts.select("status_code")) == [("5e2",)] * 2
+    assert rows_of(validation.list_warnings(events).select("raw_value")) == [("-1.50",)] * 2
+    assert rows_of(validation.with_errors(events).select("errors")) == [([],)] * 2
+
+
+def test_nothing_may_follow_a_message_and_no_number_is_mended(spark):
+    tails = [',"x":1', ",{}", '],"x":[1', '],"ended":true}', ',"ended":true}', "}", "]"]
+    broken = [*('{"body":"a"}' + tail for tail in tails), '{"a":01.5}', '{"a":1.}', "{1.5:2.5}"]
+    lines = line_frame(spark, [batch(*map(entry, [*broken, '{"body":"[a]","b":[{}]}']))])
+    errors = decoding.parse_errors(decoding.decode_entries(lines))
+    assert_rows(errors.select("stage", "raw_text"), [("message", text) for text in broken])
+
+
 def test_a_batch_date_needs_three_integers_that_form_a_real_date(spark):
     lines = [batch(), batch(month=2, day=30), batch(year="2025"), batch(day=ABSENT), batch(year=0)]
     dates = decoding.describe_batches(line_frame(spark, lines)).orderBy("line_id")

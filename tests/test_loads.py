@@ -8,13 +8,15 @@ import pytest
 
 from tallyard import Warehouse
 from tallyard.catalog import duckdb_sql
-from tallyard.jobs.incremental import TableChange, load_new_files
+from tallyard.jobs.incremental import TableChange, load_delivery, load_new_files
 from tallyard.jobs.refresh import InvalidDeliveryError, full_refresh, load_summary
 from tallyard.jobs.sessions import upsert_sessions
 from tallyard.jobs.summaries import DailyUsageSummary
-from tallyard.jobs.triage import split_events
+from tallyard.jobs.triage import locate_parse_errors, split_events
+from tallyard.sources.history import History
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.table import Table
+from tallyard.sources.warehouse import UnfinishedLoadError
 from tallyard.tables import DATA_TABLES, FACT_TABLES
 from tests.builders import (
     ABSENT,
@@ -147,7 +149,7 @@ def test_an_update_opens_only_the_files_that_are_new(spark, tmp_path, warehouse,
     [
         (Table, "append", _is_table("tool_results")),
         (Table, "rewrite"),
-        (Table, "_mark_merge_settled"),
+        (History, "record", lambda history, *_: history.folder.endswith("/sessions")),
         (Ledger, "finish"),
     ],
     ids=["between tables", "before the merge", "during the merge", "at the very end"],
@@ -168,6 +170,57 @@ def test_an_update_that_stopped_loses_and_doubles_nothing(
     assert warehouse.read("sessions").first().event_count == 10
 
 
+def test_an_unfinished_update_is_not_copied_and_counts_once_after_another_merge(
+    spark, tmp_path, warehouse, stop_once
+):
+    logs, copy = write_lines(tmp_path / "a.jsonl", lines_of([event()])), tmp_path / "copy"
+    stop_once(Ledger, "finish")
+    with pytest.raises(InterruptedError):
+        load_new_files(spark, logs, warehouse.root)
+    with pytest.raises(UnfinishedLoadError):
+        Warehouse(spark, copy).copy_from(warehouse)
+    assert not copy.exists()
+
+    load_delivery(warehouse, line_frame(spark, lines_of([event(session="s2")])), "another")
+    load_new_files(spark, logs, warehouse.root)
+    assert warehouse.read("api_requests").count() == 2
+    assert rows_of(warehouse.read("sessions").select("event_count")) == [(1,), (1,)]
+
+
+def test_thousands_of_files_load_once_in_deliveries_of_a_bounded_size(
+    spark, tmp_path, warehouse, monkeypatch, settings
+):
+    monkeypatch.setattr("tallyard.sources.ledger.FILES_PER_DELIVERY", 1100)
+    settings({"spark.sql.sources.parallelPartitionDiscovery.parallelism": "8"})
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    for number in range(2100):
+        events = [event(session=f"s{number}"), event(session="shared")]
+        write_lines(tmp_path / "logs" / f"{number}.jsonl", lines_of(events))
+    merged = upsert_sessions(spark, str(tmp_path / "logs"), warehouse.root)
+    assert_rows(
+        merged.groupBy("merge_action", "event_count").count(),
+        [("inserted", 1, 2100), ("inserted", 2100, 1)],
+    )
+    claims = warehouse.read("loaded_files").where("NOT finished").groupBy("delivery_id").count()
+    assert_rows(claims.select("count"), [(1100,), (1000,)])
+
+
+def test_failures_are_placed_by_line_number_however_files_are_split(
+    spark, tmp_path, warehouse, settings
+):
+    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    lines = ["", "{cut", *ONE_OF_EACH, *[" "] * 1000, "{cut", '{"logEvents": [{}, 7]}']
+    names, logs = ("a b+é.jsonl", "c.jsonl"), tmp_path / "logs"
+    for name in names:
+        write_lines(logs / name, lines)
+    places = [(2, -1, "line"), (1008, -1, "line"), (1009, 1, "entry")]
+
+    located = locate_parse_errors(spark, str(logs)).drop("raw_text", "file_path")
+    assert_rows(located, [(name, *place) for name in names for place in places])
+    load_new_files(spark, str(logs), warehouse.root)
+    assert_rows(warehouse.read("quarantine").select("line_id", "entry_pos", "stage"), 2 * places)
+
+
 def test_the_same_sessions_are_merged_once_and_those_without_a_user_set_aside(
     spark, tmp_path, warehouse
 ):

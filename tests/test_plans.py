@@ -3,10 +3,13 @@
 import re
 
 from tallyard import Warehouse
-from tallyard.feed.screening import screen_lines
+from tallyard.feed.encoding import encode_log_text
+from tallyard.feed.screening import BY_DESTINATION, fact_rows, screen_lines
+from tallyard.jobs.dashboard import REPORTS
 from tallyard.operators import joins
 from tallyard.plans import people, usage
 from tallyard.sources.lines import read_lines
+from tallyard.sources.scratch import Scratch
 from tests.support import assert_rows, physical_plan, rows_of
 
 
@@ -46,3 +49,25 @@ def test_screening_generates_no_method_too_long_for_the_jit_compiler(
     screen_lines(read_lines(spark, f"{odd_dir}/telemetry_lines.parquet")).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) <= 8000
+
+
+def test_each_fact_table_reads_only_its_own_records(spark, odd_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    screened = screen_lines(read_lines(spark, f"{odd_dir}/telemetry_lines.parquet"))
+    with Scratch(spark) as scratch:
+        plan = physical_plan(fact_rows(scratch.table(screened, BY_DESTINATION), "api_errors"))
+    assert re.search(r"PartitionFilters: \[[^\]]*= api_errors", plan)
+
+
+def test_overall_percentiles_do_not_copy_the_requests(spark, odd_dir):
+    plan = physical_plan(usage.request_percentiles(spark, odd_dir))
+    assert "Generate" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_no_published_report_reads_requests_or_results_that_are_not_rolled_up():
+    inputs = {name for report in REPORTS.values() for name in report.inputs}
+    assert inputs.isdisjoint({"api_requests", "tool_results"})
+
+
+def test_an_export_does_not_shuffle(spark, odd_dir):
+    assert "Exchange" not in physical_plan(encode_log_text(Warehouse(spark, odd_dir).read_facts()))

@@ -15,10 +15,12 @@ from tallyard.feed.format import VALUES_IF_ABSENT
 from tallyard.feed.roster import accepted_employees, screen_roster
 from tallyard.feed.screening import fact_rows, screen_lines
 from tallyard.jobs.dashboard import REPORTS, publish_dashboard
+from tallyard.jobs.triage import split_events
 from tallyard.sources.exports import write_employees_csv, write_log_batches
+from tallyard.sources.files import own_output
 from tallyard.sources.lines import read_lines
 from tallyard.sources.scratch import materialize
-from tests.builders import ROSTER_HEADER, day
+from tests.builders import ROSTER_HEADER, day, line_frame
 from tests.support import assert_rows, rows_of
 
 
@@ -60,30 +62,44 @@ def test_the_roster_load_reads_an_exported_directory(spark, sample_dir, tmp_path
     assert_rows(loaded, rows_of(employees))
 
 
-def test_an_export_does_not_overwrite_a_folder_of_other_files(spark, odd_dir, tmp_path):
-    (tmp_path / "notes.txt").touch()
-    with pytest.raises(FileExistsError):
-        write_employees_csv(Warehouse(spark, odd_dir).read("employees"), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+def test_no_job_overwrites_another_dataset_or_another_kind_of_output(spark, odd_dir, tmp_path):
+    warehouse, foreign, roster = Warehouse(spark, odd_dir), tmp_path / "other", tmp_path / "roster"
+    spark.range(3).write.parquet(str(foreign))
+    write_employees_csv(warehouse.read("employees"), str(roster))
+    before = set(tmp_path.rglob("*"))
+    attempts = [
+        (partial(write_employees_csv, warehouse.read("employees")), foreign),
+        (partial(write_log_batches, warehouse.read_facts()), foreign),
+        (partial(write_log_batches, warehouse.read_facts()), roster),
+        (partial(split_events, line_frame(spark, [])), foreign),
+        (partial(publish_dashboard, spark, odd_dir), foreign),
+    ]
+    for write, folder in attempts:
+        with pytest.raises(FileExistsError):
+            write(str(folder))
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_published_reports_equal_the_named_queries_and_replace_earlier_ones(
-    spark, odd_dir, tmp_path
+    spark, odd_dir, tmp_path, scratch_folder
 ):
-    for name in REPORTS:
-        Path(tmp_path, name, "period=stale").mkdir(parents=True)
-    manifest = publish_dashboard(spark, odd_dir, str(tmp_path), "2025-04-21", "2025-05-03")
+    target = tmp_path / "published"
+    with own_output(spark, str(target), "dashboard"):
+        for name in REPORTS:
+            Path(target, name, "period=stale").mkdir(parents=True)
+    manifest = publish_dashboard(spark, odd_dir, str(target), "2025-04-21", "2025-05-03")
+    assert not list(scratch_folder.iterdir())
     assert set(rows_of(manifest.select("period", "start_date", "end_date"))) == {
         ("all", day("2025-04-21"), day("2025-05-02")),
         ("last_7", day("2025-04-25"), day("2025-05-02")),
         ("last_30", day("2025-04-21"), day("2025-05-02")),
     }
-    assert not list(tmp_path.glob("*/period=stale"))
+    assert not list(target.glob("*/period=stale"))
 
     def compare(name: str) -> None:
         options = {"top_n": 15} if name == "top_users_by_tokens" else {}
         direct = named_queries()[name](spark, odd_dir, "2025-04-25", "2025-05-02", **options)
-        published = spark.read.parquet(f"{tmp_path}/{name}/period=last_7")
+        published = spark.read.parquet(f"{target}/{name}/period=last_7")
         assert published.dtypes == direct.dtypes
         assert_rows(published, rows_of(direct), ordered=True)
 

@@ -1,6 +1,7 @@
 """Work stays spread out when one key is hot, and results stay whole when tasks fail."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -9,11 +10,23 @@ from pyspark.sql import functions as F
 
 from tallyard import Warehouse
 from tallyard.catalog import duckdb_sql, named_queries
-from tallyard.feed.encoding import encode_log_lines
 from tallyard.feed.sessions import build_sessions
 from tallyard.jobs.incremental import TableChange, load_delivery
+from tallyard.operators.components import connected_components
 from tallyard.operators.joins import with_group_totals
-from tallyard.reports import distributions, engagement, people, sessions, tools, trends, usage
+from tallyard.operators.running import running_totals
+from tallyard.reports import (
+    distributions,
+    engagement,
+    errors,
+    people,
+    sessions,
+    tools,
+    trends,
+    usage,
+)
+from tallyard.sources.exports import write_log_batches
+from tallyard.sources.lines import read_lines
 from tests.builders import frame
 from tests.support import assert_same_table, duckdb_over
 
@@ -48,7 +61,6 @@ HOT_KEY_REPORTS = {
     "audit": lambda rows, _: tools.tool_approval_audit(rows, rows),
     "sessions": lambda rows, _: build_sessions(rows),
     "totals": lambda rows, _: with_group_totals(rows, "email", "id", n=(F.sum, "duration_ms")),
-    "export": lambda rows, _: encode_log_lines({"user_prompts": rows}),
 }
 
 
@@ -66,7 +78,7 @@ def _rows_per_partition(step) -> Iterator[float]:
     if step.nodeName() == "ShuffleQueryStage" and step.mapStats().isDefined():
         sizes = list(step.mapStats().get().bytesByPartitionId())
         rows = step.shuffle().metrics().apply("shuffleRecordsWritten").value()
-        yield rows * max(sizes) / sum(sizes)
+        yield rows * max(sizes) / max(sum(sizes), 1)
     if step.nodeName().endswith("QueryStage"):
         yield from _rows_per_partition(step.plan())
     for index in range(step.children().size()):
@@ -86,6 +98,32 @@ def test_no_task_receives_much_of_a_hot_key(spark, settings, monkeypatch, report
     assert _largest_shuffle_partition(result) < ROWS / 3 / 4
 
 
+TIMELINE_REPORTS = {
+    "turns": (sessions, lambda rows: sessions.prompt_turn_costs(rows, rows, rows)),
+    "recovery": (errors, lambda rows: errors.error_recovery(rows, rows)),
+    "peaks": (sessions, sessions.peak_concurrent_sessions),
+}
+
+
+@pytest.mark.parametrize("burst_micros", [1_800_000_000, 1], ids=["half an hour", "one instant"])
+@pytest.mark.parametrize("report", TIMELINE_REPORTS)
+def test_no_task_receives_much_of_a_burst(spark, settings, monkeypatch, report, burst_micros):
+    settings({"spark.sql.shuffle.partitions": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    in_burst = f"timestamp_micros(1746000000000000 + pmod(hash(id), {burst_micros}))"
+    time = F.expr(f"if(hot, {in_burst}, timestamp)")
+    times = dict.fromkeys(("timestamp", "started_at", "ended_at"), time)
+    rows = _skewed_events(spark).withColumns({"status_code": F.lit("429"), **times})
+
+    def stop_at_the_sweep(*arguments, **options):
+        raise InterruptedError(running_totals(*arguments, **options))
+
+    module, compute = TIMELINE_REPORTS[report]
+    monkeypatch.setattr(module, "running_totals", stop_at_the_sweep)
+    with pytest.raises(InterruptedError) as stop:
+        compute(rows)
+    assert _largest_shuffle_partition(*stop.value.args) < ROWS / 3 / 4
+
+
 def test_the_measure_of_skew_does_notice_a_plain_window(spark, settings):
     settings({"spark.sql.shuffle.partitions": "200"})
     rows = _skewed_events(spark)
@@ -96,8 +134,9 @@ def test_the_measure_of_skew_does_notice_a_plain_window(spark, settings):
 @pytest.mark.parametrize(
     "name", ["prompt_turn_costs", "error_recovery", "peak_concurrent_sessions"]
 )
-def test_merging_crowded_timelines_changes_no_result(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("tallyard.operators.running._has_crowded_slice", lambda *_: True)
+def test_slicing_timelines_changes_no_result(spark, odd_dir, monkeypatch, name):
+    for module in (sessions, errors):
+        monkeypatch.setattr(module, "running_totals", partial(running_totals, instants_per_slice=3))
     expected = duckdb_over(odd_dir).sql(duckdb_sql(name)).to_arrow_table()
     assert_same_table(named_queries()[name](spark, odd_dir).toArrow(), expected)
 
@@ -111,12 +150,15 @@ def test_tasks_that_die_halfway_are_retried_without_loss_or_repeats(spark, tmp_p
                 raise RuntimeError("lost by the test")
             yield batch
 
-    lines = (
-        encode_log_lines({"user_prompts": _skewed_events(spark, 3000)})
-        .selectExpr("xxhash64(line) AS line_id", "'export' AS file_name", "line")
-        .repartition(4)
-    )
-    warehouse = Warehouse(spark, tmp_path)
+    write_log_batches({"user_prompts": _skewed_events(spark, 3000)}, str(tmp_path / "logs"))
+    lines = read_lines(spark, str(tmp_path / "logs"))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
     flaky = lines.mapInArrow(die_on_the_first_attempt, lines.schema)
     assert load_delivery(warehouse, flaky, "load-1")["user_prompts"] == TableChange(inserted=3000)
     assert warehouse.read("sessions").agg(F.sum("event_count")).first()[0] == 3000
+
+
+def test_a_loop_leaves_only_its_last_pass_behind(spark, scratch_folder):
+    chain = spark.range(8).selectExpr("id", "id + 1 AS next")
+    assert connected_components(chain, "id", "next").where("root = 0").count() == 8
+    assert len(list(scratch_folder.iterdir())) == 1

@@ -4,9 +4,12 @@ import csv
 import io
 import random
 
+import pytest
+
 from tallyard import Warehouse
 from tallyard.feed.roster import accepted_employees, rejected_records, screen_roster
 from tallyard.jobs.directory import replace_employees, upsert_employees
+from tallyard.sources.roster_files import RosterHeaderError
 from tests.builders import ROSTER_HEADER, line_frame, write_lines
 from tests.support import assert_rows, rows_of
 
@@ -46,8 +49,9 @@ def test_files_with_a_byte_order_mark_and_windows_line_ends_load(spark, tmp_path
 
 def test_a_merge_keeps_leavers_and_stamps_and_can_be_repeated(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    old = write_lines(tmp_path / "old.csv", ["a,A,P,L1,X", "b,B,P,L1,X", "c,C,P,L1,X"])
-    new = write_lines(tmp_path / "new.csv", ["a,A,P,L1,X", "b,B,P,L2,X", "d,D,P,L1,X"])
+    unchanged = [ROSTER_HEADER, "a,A,P,L1,X"]
+    old = write_lines(tmp_path / "old.csv", [*unchanged, "b,B,P,L1,X", "c,C,P,L1,X"])
+    new = write_lines(tmp_path / "new.csv", [*unchanged, "b,B,P,L2,X", "d,D,P,L1,X"])
     replace_employees(spark, old, warehouse.root)
     loaded_at = warehouse.read("employees").first().created_at
 
@@ -63,3 +67,26 @@ def test_a_merge_keeps_leavers_and_stamps_and_can_be_repeated(spark, tmp_path):
     upsert_employees(spark, new, warehouse.root)
     assert len(stored) == 4
     assert_rows(warehouse.read("employees"), stored)
+
+
+def test_fields_go_by_their_own_header_and_a_wrong_header_changes_nothing(spark, tmp_path):
+    target, roster = tmp_path / "warehouse", tmp_path / "roster"
+    write_lines(roster / "one.csv", [ROSTER_HEADER, "a,A,P,L1,X"])
+    write_lines(roster / "two.csv", ["", '"level",full_name,email,location,practice', "L2,B,b,Y,Q"])
+    replace_employees(spark, str(roster), str(target))
+    employees = Warehouse(spark, target).read("employees").drop("created_at")
+    assert_rows(employees, [("a", "A", "P", "L1", "X"), ("b", "B", "Q", "L2", "Y")])
+
+    before = set(target.rglob("*"))
+    wrong_headers = {
+        "lacks .'level'": "email,full_name,practice,location",
+        "has the unknown .'desk'": f"{ROSTER_HEADER},desk",
+        "repeats .'email'": f"{ROSTER_HEADER},email",
+    }
+    for fault, header in wrong_headers.items():
+        write_lines(roster / "two.csv", [header])
+        with pytest.raises(RosterHeaderError, match=f"two.csv {fault}"):
+            replace_employees(spark, str(roster), str(target))
+    with pytest.raises(RosterHeaderError, match="no file"):
+        replace_employees(spark, write_lines(tmp_path / "blank.csv", [""]), str(target))
+    assert set(target.rglob("*")) == before

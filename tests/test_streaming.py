@@ -16,10 +16,11 @@ from tallyard.jobs.summaries import DAILY_USAGE
 from tallyard.reports.inventory import rows_by_day
 from tallyard.sources.lines import stream_lines
 from tallyard.sources.literals import literal_rows
+from tallyard.sources.session_table import SessionTable
 from tallyard.sources.table import Table
-from tallyard.streaming import ingest, redeliveries, reports
+from tallyard.streaming import ingest, redeliveries, replays, reports
 from tallyard.tables import SESSIONS
-from tests.builders import event, lines_of, write_lines
+from tests.builders import ABSENT, at, batch, entry, event, frame, lines_of, write_lines
 from tests.odd_data import odd_log_lines
 from tests.support import assert_rows, duckdb_over, rows_of
 
@@ -78,7 +79,11 @@ def test_ingest_replays_a_half_written_batch(spark, target, deliver_logs, expect
     warehouse = Warehouse(spark, target)
     assert_rows(rows_by_day(warehouse.read_facts()), expected("stream_ingest"))
     set_aside = len(expected("parse_errors")) + len(expected("quarantine_events"))
-    assert warehouse.read("quarantine").count() == set_aside
+    quarantine = warehouse.read("quarantine").collect()
+    assert len(quarantine) == set_aside
+    for row in (row for row in quarantine if row.stage == "line"):
+        file = Path(target).with_name("logs") / Path(row.file_name).name
+        assert file.read_bytes().splitlines()[row.line_id - 1].decode() == row.raw_text
 
 
 def test_a_running_ingest_picks_up_files_as_they_arrive(spark, tmp_path, target):
@@ -101,7 +106,7 @@ def test_sessions_do_not_count_a_replayed_batch_twice(
     stop_once(Table, "rewrite", after=True)
     _fails(ingest.start_sessions(deliver_logs(0), target))
     ingest.start_sessions(deliver_logs(1), target).awaitTermination()
-    live = Table(spark, target, ingest.LIVE_SESSIONS).read()
+    live = SessionTable(spark, target, ingest.LIVE_SESSIONS).read()
     assert_rows(live.select(*SESSIONS.columns), expected("build_sessions"))
 
 
@@ -117,6 +122,39 @@ def test_copies_are_recognised_after_a_restart(spark, tmp_path, target, deliver_
     )
 
 
+def test_a_storm_of_copies_and_events_without_an_id_leave_one_key(spark, tmp_path, target):
+    lines = [batch(*[entry(event())] * 50, entry(event(), ABSENT))] * 100
+    logs = stream_lines(spark, write_lines(tmp_path / "storm.jsonl", lines))
+    query = redeliveries.start_unique_events(logs, target)
+    query.awaitTermination()
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1]
+    assert Table(spark, target, redeliveries.UNIQUE_EVENTS).read().count() == 101
+
+
+def test_daily_usage_rewrites_only_a_late_date_and_starts_over_after_a_refresh(
+    spark, tmp_path, target
+):
+    source = Warehouse(spark, tmp_path / "source").table("api_requests")
+    requests = frame(spark, "api_requests", [{}, {"timestamp": at("2025-05-06")}])
+
+    def counts() -> list[int]:
+        reports.start_daily_usage(source.stream(), target).awaitTermination()
+        days = Table(spark, target, DAILY_USAGE).read().orderBy("date")
+        return [day.request_count for day in days.collect()]
+
+    source.replace(requests)
+    assert counts() == [1, 1]
+    (same_week,) = Path(target).glob("user_day_usage.parquet/date=2025-05-06/part-*")
+    source.append(requests.limit(1))
+    assert counts() == [2, 1] and same_week.exists()
+
+    opened_before_the_refresh = source.stream()
+    source.replace(requests.limit(1))
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        reports.start_daily_usage(opened_before_the_refresh, target).awaitTermination()
+    assert counts() == [1]
+
+
 def test_daily_usage_counts_a_user_once_across_batches(
     spark, target, deliver_rows, expected, stop_once
 ):
@@ -142,7 +180,7 @@ def test_hourly_error_rates_allow_one_stream_to_run_ahead(
     assert_rows(table.read(), expected("stream_hourly_error_rate"))
 
 
-def test_practice_spend_resumes_from_its_state(
+def test_practice_spend_adds_a_replayed_batch_once_and_keeps_no_state(
     spark, target, odd_dir, deliver_rows, expected, stop_once
 ):
     def start(half):
@@ -150,9 +188,11 @@ def test_practice_spend_resumes_from_its_state(
         return reports.start_practice_spend(deliver_rows("api_requests", half), employees, target)
 
     start(0).awaitTermination()
-    stop_once(Table, "replace", after=True)
+    stop_once(Table, "rewrite", after=True)
     _fails(start(1))
-    start(None).awaitTermination()
+    resumed = start(None)
+    resumed.awaitTermination()
+    assert not resumed.lastProgress["stateOperators"]
     spend = Table(spark, target, reports.PRACTICE_SPEND).read()
     assert_rows(spend, expected("stream_practice_spend"))
 
@@ -172,3 +212,9 @@ def test_broker_records_update_the_warehouse_across_restarts(spark, tmp_path, ta
     assert warehouse.read("api_requests").count() == 2
     assert warehouse.read("sessions").first().event_count == 2
     assert rows_of(warehouse.read("quarantine").select("file_name", "line_id")) == [("usage-3", 2)]
+
+
+def test_a_topics_records_load_what_a_full_refresh_does(spark, odd_dir, expected):
+    counts = dict(replays.stream_ingest_from_broker(spark, odd_dir).collect())
+    assert counts.pop("quarantine") > 0
+    assert counts == {name: n for name, n, _ in expected("ingest_full_refresh") if name in counts}

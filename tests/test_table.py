@@ -1,13 +1,14 @@
 """Write modes, constraints and repeatable writes of warehouse tables."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallyard import Warehouse
-from tallyard.jobs.sessions import merge_sessions
+from tallyard.jobs.compaction import Compaction, compact_table
+from tallyard.sources import files
+from tallyard.sources.history import History
 from tallyard.sources.scratch import Scratch, materialize, new_folder
 from tallyard.sources.table import ConstraintError, Table, TableNotEmptyError
 from tests.builders import at, frame
@@ -41,17 +42,49 @@ def test_write_modes(spark, warehouse):
     assert table.read().count() == 0
 
 
-def test_a_repeated_load_is_written_again_only_if_it_was_incomplete(spark, warehouse):
-    table, rows = warehouse.table("user_prompts"), frame(spark, "user_prompts", [{}, {}])
+def _data_files(table: Table) -> set[Path]:
+    return set(Path(table.path).rglob("part-*"))
 
-    def append() -> set[Path]:
-        assert table.append(rows, "load-1") == table.read().count() == 2
-        return set(Path(table.path).rglob("part-*"))
 
-    first_files = append()
-    assert append() == first_files
-    Path(table.path, "load_id=load-1", "_SUCCESS").unlink()
-    assert append().isdisjoint(first_files)
+def _prompts(spark, *dates: str):
+    return frame(spark, "user_prompts", [{"timestamp": at(f"2025-{date}")} for date in dates])
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [(Table, "_note_staged"), (files, "move_parquet_files"), (History, "record")],
+    ids=["while staging", "before the move", "after the move"],
+)
+def test_an_append_counts_once_whatever_comes_between_its_tries(spark, warehouse, stop_once, stop):
+    table, rows = warehouse.table("user_prompts"), _prompts(spark, "05-01", "05-02")
+    stop_once(*stop)
+    with pytest.raises(InterruptedError):
+        table.append(rows, "load-1")
+    table.append(rows.limit(1), "load-2")
+    assert table.append(rows, "load-1") == 2
+    stored = _data_files(table)
+    assert table.append(rows, "load-1") == 2
+    assert _data_files(table) == stored and table.read().count() == 3
+
+
+def test_compaction_merges_only_scattered_dates_and_survives_a_stop(spark, warehouse, stop_once):
+    table = warehouse.table("user_prompts")
+    table.append(_prompts(spark, "05-01"))
+    already_compact = _data_files(table)
+    for number in range(3):
+        table.append(_prompts(spark, "05-02", "05-02", "05-03"), f"load-{number}")
+    before = rows_of(table.read())
+    assert compact_table(table) == Compaction(10, 7, 10, 3)
+    assert already_compact < _data_files(table)
+
+    table.append(_prompts(spark, "05-02", "05-02", "05-03"), "load-2")
+    assert_rows(table.read(), before)
+    table.append(_prompts(spark, "05-03"))
+    stop_once(Table, "_overwrite", after=True)
+    with pytest.raises(InterruptedError):
+        compact_table(table)
+    table.append(_prompts(spark, "05-03"))
+    assert compact_table(table) == Compaction(12, 4, 12, 3)
 
 
 def test_replace_discards_all_dates_even_where_overwrites_default_to_dynamic(
@@ -121,6 +154,31 @@ def test_missing_tables_count_as_empty_and_reset_empties_the_rest(spark, warehou
     assert not any(dict(warehouse.table_stats().collect()).values())
 
 
+def test_dropping_leaves_no_row_and_spares_what_is_not_the_warehouses(spark, warehouse):
+    table = warehouse.table("user_prompts")
+    table.append(_prompts(spark, "05-01"), "load-1")
+    Path(warehouse.root, "notes.parquet").touch()
+    warehouse.drop_tables()
+    warehouse.drop_tables()
+    assert not table.exists() and not _data_files(table)
+    assert Path(warehouse.root, "notes.parquet").exists()
+    table.append(_prompts(spark, "05-02"), "load-1")
+    assert table.exists() and table.read().count() == 1
+
+
+def test_sql_leaves_the_callers_views_as_they_were(spark, odd_dir):
+    names = ("employees", "quarantine")
+    for name in names:
+        spark.range(777).createTempView(name)
+    try:
+        result = Warehouse(spark, odd_dir).sql("SELECT email FROM employees")
+        assert [spark.table(name).count() for name in names] == [777, 777]
+        assert 0 < result.count() < 777 and not spark.catalog.tableExists("sessions")
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
+
+
 def test_sql_parameters_are_values_and_never_text(spark, warehouse, odd_dir):
     hostile = "x' OR '1' = '1"
     Warehouse(spark, odd_dir).sql("SELECT * FROM employees")
@@ -138,7 +196,7 @@ def test_a_merge_rewrites_only_the_weeks_that_it_touches(spark, warehouse):
     untouched = set(Path(table.path, "filed_week=2025-03-03").iterdir())
 
     incoming = _sessions(spark, tie="05-05 00:00", late="03-04", timeless="06-01", new="06-02")
-    merged = merge_sessions(table, incoming, "load-1")
+    merged = table.merge(incoming, "load-1")
     assert dict(merged.groupBy("merge_action").count().collect()) == {"updated": 3, "inserted": 1}
     assert_rows(
         table.read().select("session_id", "user_id", "event_count"),
@@ -154,6 +212,29 @@ def test_a_merge_rewrites_only_the_weeks_that_it_touches(spark, warehouse):
     assert set(Path(table.path, "filed_week=2025-03-03").iterdir()) == untouched
 
 
+def test_small_batches_of_sessions_leave_a_large_table_unwritten(spark, warehouse, stop_once):
+    table = warehouse.table("sessions")
+    others = spark.range(5000).selectExpr("md5(string(id)) AS session_id", "'u' AS user_id")
+    table.write(_sessions(spark, late="05-06").unionByName(others, allowMissingColumns=True))
+    stored = _data_files(table)
+
+    def add(load_id: str, **starts: str) -> list[tuple]:
+        table.add_pieces(_sessions(spark, **starts).selectExpr("*", "'1' first_entry_id"), load_id)
+        named = table.read().where("user_id != 'u'")
+        return sorted(rows_of(named.select("session_id", "user_id", "event_count")))
+
+    add("batch-1", late="03-04", new="06-02")
+    current = [("late", "from 03-04", 2), ("new", "from 06-02", 2)]
+    assert add("batch-2", new="06-03") == current
+    assert _data_files(table) == stored and table.read("2025-03-04", "2025-03-04").count() == 1
+
+    stop_once(Table, "clear")
+    with pytest.raises(InterruptedError):
+        table.fold()
+    assert table.read().selectExpr("sum(event_count)").first()[0] == 4
+    assert add("batch-2", new="06-03") == current and _data_files(table) != stored
+
+
 @pytest.mark.parametrize("next_load", ["load-1", "load-2"])
 def test_a_merge_that_died_while_copying_is_completed_by_the_next(
     spark, warehouse, monkeypatch, next_load
@@ -168,30 +249,25 @@ def test_a_merge_that_died_while_copying_is_completed_by_the_next(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_save", die_after_clearing)
-        merge_sessions(table, incoming, "load-1")
+        table.merge(incoming, "load-1")
     assert table.read().isEmpty()
 
-    merge_sessions(table, incoming, next_load)
+    table.merge(incoming, next_load)
     counts = dict(table.read().select("session_id", "event_count").collect())
     assert counts == {"goes_on": 2 if next_load == "load-1" else 3, "neighbour": 1}
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(
-    spark, tmp_path, settings
-):
-    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    settings({"spark.checkpoint.dir": str(tmp_path)})
-    (tmp_path / "someone else's").touch()
+def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, scratch_folder):
+    (scratch_folder / "someone else's").touch()
     lasting = materialize(spark.range(3))
-    with Scratch(spark) as scratch:
-        assert scratch.table(spark.range(2)).count() == 2
-        assert len(list(tmp_path.iterdir())) == 3
-    assert len(list(tmp_path.iterdir())) == 2 and lasting.count() == 3
+    with Scratch(spark):
+        with Scratch(spark) as inner:
+            handed_on = inner.keep(inner.table(materialize(spark.range(2))))
+        assert handed_on.count() == 2 and len(list(scratch_folder.iterdir())) == 3
+    assert len(list(scratch_folder.iterdir())) == 2 and lasting.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_does_not_fall_back_to_a_local_one():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_folder(cluster)
+def test_without_a_checkpoint_folder_scratch_lies_in_the_shared_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    shared = spark.conf.get("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir"))
+    assert new_folder(spark).startswith(shared)
