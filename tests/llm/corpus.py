@@ -49,7 +49,8 @@ def odd_documents() -> list[Document]:
         *("a b c", "a  b\nc d", "nul\x00byte " * 30, "\x00" * 120, "\x00" * 60 + "x"),
         *("no break space " * 25, "É" * 40 + "é", "È" + "É" * 30 + "è", "😀 " * 45),
         *("la " * 300, "la " * 21, "x" * 5000, "x" * 49, "x" * 50),
-        *(article, article, article.upper(), article.replace(" ", "\t "), f"{article}\n\n{article}"),
+        *(article, article, article.upper(), article.replace(" ", "\t ")),
+        f"{article}\n\n{article}",
         *(edited(article, seed, seed % 6) for seed in range(40)),
         *(f"{prose(seed, seed % 50)} {passage}\n{prose(-seed, 9)}" for seed in range(100, 150)),
         *(" ".join(words(5, count)) for count in (19, 19, 20, 20, 21)),

@@ -22,6 +22,8 @@ examples = settings(max_examples=60, deadline=None, derandomize=True, database=N
 
 texts = st.lists(st.none() | st.text("abA \n\t\x00é#", max_size=60), max_size=6)
 symbols = st.lists(st.integers(0, 3), max_size=70).map(lambda values: [*values, 0])
+byte_strings = st.lists(st.sampled_from(b"\x00a\xff"), min_size=3, max_size=90).map(bytes)
+repetitive = st.lists(st.sampled_from(["a ", "a ", "a ", "é#\n", " \n"]), max_size=40).map("".join)
 sentences = st.lists(st.sampled_from("abcdefg"), max_size=9).map(" ".join)
 
 
@@ -43,7 +45,7 @@ def test_shingle_sets_have_the_right_sizes(rows, length):
 
 
 @examples
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a ", "é#\n", " \n"]), max_size=40).map("".join)))
+@given(st.lists(repetitive))
 def test_counts_of_a_text(rows):
     def count(text: str) -> list[int]:
         words = brute_force.split_words(text)
@@ -112,7 +114,7 @@ def test_matching_statistics(text, stream, min_count):
 
 
 @examples
-@given(st.lists(st.sampled_from(b"\x00a\xff"), min_size=3, max_size=90).map(bytes), st.integers(1, 13))
+@given(byte_strings, st.integers(1, 13))
 def test_levels_find_first_occurrences_and_count_batches_in_binary(text, batch_count):
     family, starts = suffix_levels.SuffixLevels(text, 3), np.arange(len(text) - 2)
     with pytest.MonkeyPatch.context() as patch:

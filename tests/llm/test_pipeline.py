@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 import corpus_pipeline
 from tallyard.sources.literals import literal_rows
 from tests.llm.corpus import documents, edited, prose, words
@@ -39,13 +37,6 @@ def _write_dataset(spark, folder: Path, rows: list) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def scratch_folder(tmp_path, monkeypatch) -> Path:
-    folder = tmp_path / "scratch"
-    monkeypatch.setattr("tallyard.sources.scratch._shared_folder", lambda _: str(folder))
-    return folder
-
-
 def test_every_stage_takes_effect(spark, tmp_path, scratch_folder):
     rows = [*(JUNK | CLEAN | SPECIAL).items(), (250, CLEAN[250]), (None, prose(9, 70))]
     mixture = corpus_pipeline.run(spark, _write_dataset(spark, tmp_path, rows))

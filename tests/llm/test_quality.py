@@ -71,7 +71,7 @@ def test_every_odd_row_is_cleaned_and_counted_without_a_shuffle(odd_docs, odd_ro
         (queries.quality_rules, "n_words >= 20", "int(kept)"),
     ],
 )
-def test_verdicts_agree_with_labels_that_were_not_learned(spark, sample_dir, query, judged, verdict):
+def test_verdicts_agree_with_unseen_labels(spark, sample_dir, query, judged, verdict):
     labels = queries.read_table(spark, sample_dir, "labels")
     verdicts = query(spark, sample_dir).where(judged).join(labels, "doc_id")
     kept = dict(verdicts.groupBy("quality").agg(F.expr(f"avg({verdict})")).collect())

@@ -47,7 +47,7 @@ def test_candidates_come_with_their_place_and_neighbours(spark):
 def test_dictionary_coverage_counts_overlapping_words_once(spark):
     values = literal_rows(spark, [("xxPASSWORDS1key",), ("ke-y",), ("keys",)], "value string")
     covered = secret_scan._covered_characters(["pass", "sword", "words", "key"])
-    assert_rows(values.select("value", covered), [("xxPASSWORDS1key", 12), ("ke-y", 0), ("keys", 3)])
+    assert rows_of(values.select(covered)) == [(12,), (0,), (3,)]
 
 
 def test_the_forest_removes_false_alarms_in_unseen_files(spark):

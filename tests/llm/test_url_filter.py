@@ -62,6 +62,7 @@ def test_without_labels_odd_urls_get_their_rule_or_are_allowed(spark):
     nothing = literal_rows(spark, [], LABELLED)
     model = train_url_model(nothing)
     urls = literal_rows(spark, [(None, row[0], "stale") for row in RULED], LABELLED)
-    judged = judge_urls(urls.selectExpr("*", "1 AS host", "2 AS id", "3 AS suffix"), model, URL_RULES)
+    clashing = urls.selectExpr("*", "1 AS host", "2 AS id", "3 AS suffix")
+    judged = judge_urls(clashing, model, URL_RULES)
     assert_rows(judged, [(None, *row[:4], row[4] or "allow", 0.5) for row in RULED])
     assert judge_urls(nothing, model).collect() == []
