@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.frames import identified, staging, utf8, with_totals
+from tallyard.llm.frames import identified, staging, utf8
 from tallyard.llm.kernels.anchors import ByteUnits, Runs, anchor_runs, merge_spans
 from tallyard.llm.kernels.arrays import Ragged, offsets_of, opens_run, pieces, run_offsets
 from tallyard.llm.kernels.text import mix
@@ -38,7 +38,7 @@ ANCHORS_PER_BUCKET = 2**20
 # different surroundings then differ only in their first and last passage.
 _ANCHORS_PER_PASSAGE = 32
 
-_PASSAGES = "route bigint, doc_id bigint, start bigint, length bigint, text binary"
+_PASSAGES = "route int, doc_id bigint, start bigint, length bigint, text binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -76,6 +76,11 @@ def _flat(lists: pa.ChunkedArray, dtype: type) -> Ragged:
     return Ragged(pc.list_flatten(lists).to_numpy().view(dtype), offsets)
 
 
+def _span_lists(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
+
+
 def _codes(anchors: np.ndarray, buckets: int) -> np.ndarray:
     """An anchor's bucket in the upper 32 bits, and what tells it apart there in the lower."""
     return ((anchors >> 32) * np.uint64(buckets) >> 32 << 32 | anchors & 0xFFFFFFFF).view(np.int64)
@@ -108,7 +113,7 @@ def _routes(blocks: DataFrame, search: RepeatSearch, buckets: int) -> DataFrame:
         order = order[recurs]
         holders = mix(bucket["block"].to_numpy()[marks.owners[order]] << 8 | counts[order])
         anchors = Ragged(holders, run_offsets(opens[recurs]))
-        routes = np.zeros(len(counts), np.uint64)
+        routes = np.zeros(len(counts), np.uint32)
         routes[order] = np.repeat(anchors.reduce(np.add, holders) | 1, anchors.lengths)
         columns = {
             "bucket": bucket["bucket"],
@@ -123,7 +128,7 @@ def _routes(blocks: DataFrame, search: RepeatSearch, buckets: int) -> DataFrame:
         blocks.groupBy("block")
         .applyInArrow(report, f"{shared}, counts array<tinyint>")
         .groupBy("bucket")
-        .applyInArrow(answer, f"{shared}, routes array<bigint>")
+        .applyInArrow(answer, f"{shared}, routes array<int>")
     )
 
 
@@ -134,7 +139,7 @@ def _as_passages(
     ends = runs.end + window - 1
     return pa.record_batch(
         {
-            "route": runs.anchor.view(np.int64),
+            "route": runs.anchor.astype(np.int32),
             "doc_id": doc_ids[runs.text],
             "start": runs.start + (text_starts - units.firsts)[runs.text],
             "length": ends - runs.start,
@@ -157,7 +162,7 @@ def _recurring_passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         runs = anchor_runs(units, search.window, search.gram)
         places = pc.index_in(_codes(runs.anchor, buckets), pa.array(recurring))
         chosen = np.flatnonzero(places.is_valid())
-        route = _flat(answers["routes"], np.uint64).values[places.drop_null().to_numpy()]
+        route = _flat(answers["routes"], np.uint32).values[places.drop_null().to_numpy()]
 
         text, start, end = runs.text[chosen], runs.start[chosen], runs.end[chosen]
         opens = opens_run(route) | opens_run(text) | (start != np.roll(end, 1))
@@ -185,69 +190,55 @@ def _split(passages: DataFrame, search: RepeatSearch, gram: int) -> DataFrame:
 
 
 def _searched(originals: DataFrame, search: RepeatSearch, shards: int) -> DataFrame:
-    """Index each shard, and list the ``doc_id``, ``start`` and ``end`` of what repeats in it."""
+    """Index each shard, and give each passage the ``spans`` that repeat, from its own start."""
 
     def find(shard: pa.Table) -> pa.Table:
-        in_order = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        (passages,) = in_order.combine_chunks().to_batches()
-        passage, offset = search.find(passages)
+        in_order = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+        passage, offset = search.find(*in_order.to_batches())
         opens = opens_run(passage) | (offset - np.roll(offset, 1) > search.window)
-        start = passages["start"].to_numpy()[passage] + offset
-        return pa.table(
-            {
-                "doc_id": passages["doc_id"].take(passage[opens]),
-                "passage_start": passages["start"].take(passage[opens]),
-                "start": start[opens],
-                "end": start[np.roll(opens, -1)] + search.window,
-            }
-        )
+        offsets = np.searchsorted(passage[opens], np.arange(len(in_order) + 1))
+        spans = _span_lists(offsets, offset[opens], offset[np.roll(opens, -1)] + search.window)
+        return in_order.select(["doc_id", "content", "start"]).append_column("spans", spans)
 
-    sharded = originals.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-    schema = "doc_id bigint, passage_start bigint, start bigint, end bigint"
+    shard = F.pmod(F.xxhash64("route"), F.lit(shards))
+    sharded = originals.withColumns({"shard": shard, "content": F.xxhash64("text")})
+    schema = f"doc_id bigint, content bigint, start bigint, spans {_SPANS}"
     return sharded.groupBy("shard").applyInArrow(find, schema)
 
 
-def _repeated_spans(passages: DataFrame, search: RepeatSearch, scratch: Scratch) -> DataFrame:
-    """Rows of ``doc_id``, ``start`` and ``end`` that together cover the repeating windows."""
-    place = F.struct("doc_id", "start")
+def _balanced(
+    passages: DataFrame, search: RepeatSearch, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, int]:
+    """Split heavy routes. Returns all passages, the first copy of each, and the units of those."""
     for gram in (search.gram, search.window, None):
-        digested = scratch.table(passages.withColumn("digest", F.unhex(F.sha2("text", 256))))
-        originals = scratch.table(
-            digested.groupBy("digest", "route")
-            .agg(F.min(F.struct("doc_id", "start", "length", "text")).alias("first"))
-            .select("route", "first.*")
-        )
+        passages = scratch.table(passages)
+        first = F.min(F.struct("doc_id", "start", "length", "route")).alias("first")
+        originals = scratch.table(passages.groupBy("text").agg(first).select("first.*", "text"))
         loads = originals.groupBy(F.col("route").alias("heavy")).agg(F.sum("length").alias("load"))
         total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
         if gram is None or (heaviest or 0) <= search.shard_units:
             break
         heavy = scratch.table(loads.where(F.col("load") > search.shard_units))
-        marked = look_up(digested, "route", heavy, "heavy")
+        marked = look_up(passages, "route", heavy, "heavy")
         light = marked.where("heavy IS NULL").select(*passages.columns)
         passages = light.union(_split(marked.where("heavy IS NOT NULL"), search, gram))
+        scratch.release(originals)
+    return passages, originals, total or 0
 
-    found = scratch.table(_searched(originals, search, (total or 0) // search.shard_units + 1))
-    copies = with_totals(
-        digested.select("digest", "route", "doc_id", "start", "length"),
-        ["digest", "route"],
-        "doc_id",
-        having="copies > 1",
-        copies=F.count("*"),
-        first=F.min(place),
-    ).where(place != F.col("first"))
-    whole = copies.select("doc_id", "start", F.expr("start + length AS end"), "first")
-    if search.within_documents:
-        return found.drop("passage_start").union(whole.drop("first"))
-
-    # A copy in its original's own document repeats only what the original repeats.
-    beside = F.col("doc_id") == F.col("first.doc_id")
-    shifts = copies.where(beside).selectExpr(
-        "doc_id", "first.start AS passage_start", "start - first.start AS shift"
+
+def _repeated_spans(passages: DataFrame, search: RepeatSearch, scratch: Scratch) -> DataFrame:
+    """Rows of ``doc_id``, ``start`` and ``end`` that together cover the repeating windows."""
+    passages, originals, units = _balanced(passages, search, scratch)
+    found = _searched(originals, search, units // search.shard_units + 1)
+    compared = passages.withColumn("content", F.xxhash64("text")).join(
+        found.withColumnRenamed("start", "first_start"), ["doc_id", "content"], "left"
     )
-    shifted = shifts.join(found, ["doc_id", "passage_start"]).selectExpr(
-        "doc_id", "start + shift", "end + shift"
+    # A later copy repeats as a whole. One that does not count as later fares as the first did.
+    as_first = "start = first_start" if search.within_documents else "first_start IS NOT NULL"
+    spans = F.expr(f"if({as_first}, spans, array(named_struct('start', 0L, 'end', length)))")
+    return compared.select("doc_id", "start", F.explode(spans).alias("span")).selectExpr(
+        "doc_id", "start + span.start AS start", "start + span.end AS end"
     )
-    return found.drop("passage_start").union(shifted).union(whole.where(~beside).drop("first"))
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -258,7 +249,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     texts = identified(docs).select(F.col("doc_id").cast("bigint"), utf8())
     with staging(docs.sparkSession) as scratch:
         repeated = _repeated_spans(_recurring_passages(texts, search), search, scratch)
-        in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+        in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
         spans = scratch.keep(scratch.table(repeated.groupBy("doc_id").agg(in_order)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,16 +265,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
             start, end = merge_spans(start[start < end], end[start < end])
             merged = Ragged(end - start, np.append(np.searchsorted(start, firsts), len(start)))
             text = merged.owners
-            in_text = [start - firsts[text], end - firsts[text]]
             yield pa.record_batch(
                 {
                     "doc_id": piece["doc_id"],
                     "n_units": units.counts,
                     "n_removed": merged.reduce(np.add, merged.values),
-                    "spans": pa.ListArray.from_arrays(
-                        pa.array(merged.offsets, pa.int32()),
-                        pa.StructArray.from_arrays(in_text, ["start", "end"]),
-                    ),
+                    "spans": _span_lists(merged.offsets, start - firsts[text], end - firsts[text]),
                     "text": units.without(start - text, end - text),
                 }
             )
