@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark reads."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,11 @@ def _path(spark: SparkSession, *parts):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
 
 
+def literally(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for a path."""
     hadoop_path = _path(spark, path)
@@ -72,7 +78,8 @@ def holds_parquet_files(spark: SparkSession, path: str) -> bool:
 
 def move_parquet_files(spark: SparkSession, source: str, target: str, partitioned: bool) -> None:
     """Move the files of one table into the same partition folders of another."""
-    file_system, pattern = locate(spark, f"{source}/{'*=*/' if partitioned else ''}*.parquet")
+    folders = "*=*/" if partitioned else ""
+    file_system, pattern = locate(spark, f"{literally(source)}/{folders}*.parquet")
     for status in file_system.globStatus(pattern) or ():
         file = status.getPath()
         name = "/".join(file.toString().split("/")[-2 if partitioned else -1 :])

@@ -8,7 +8,6 @@ its split, so ``line_id`` at first only counts up within the split that begins a
 ``split_start``. :func:`with_line_numbers` turns it into the line's number in its file.
 """
 
-import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.sources.file_streams import stream_files
+from tallyard.sources.files import literally
 from tallyard.sources.scratch import materialize
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -105,7 +105,7 @@ def read_log_lines(
     if is_archive(path):
         return spread(read_lines(spark, path).where(F.col("file_name").isin(list(file_names))))
     # A file's name is a URI, while the reader takes plain paths and treats them as globs.
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for name in file_names]
+    paths = [literally(unquote(name)) for name in file_names]
     return spread(_as_lines(spark.read.text(paths)))
 
 

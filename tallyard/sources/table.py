@@ -74,6 +74,8 @@ class Table:
         """Discard the table with its rows, if it exists. Its emptied folder stays, marked so."""
         if self.exists():
             self.recreate()
+            if self._last_staged():
+                self._save(self._conform(self._no_rows()), self._staging, files.WHOLE_FOLDER)
             files.write_note(self.spark, f"{self.path}/_DROPPED")
 
     def clear(self) -> None:
