@@ -98,10 +98,11 @@ class Verifier:
                     {"item": items.take(later), "earlier": items.take(first[later])}
                 )
 
+        # The size of the members' files says little about their tiles, so they are never broadcast.
         item = type_of(members, "item")
         return (
             members.select("item", F.explode(tiles).alias("tile"))
-            .join(self.texts, "item")
+            .join(self.texts.hint("merge"), "item")
             .repartition("tile")
             .sortWithinPartitions("tile", "item")
             .mapInArrow(link, f"item {item}, earlier {item}")
