@@ -28,7 +28,7 @@ from tallyard.llm.frames import identified, staging, utf8
 from tallyard.llm.kernels.anchors import ByteUnits, Runs, anchor_runs, merge_spans
 from tallyard.llm.kernels.arrays import Ragged, offsets_of, opens_run, pieces, run_offsets
 from tallyard.llm.kernels.text import mix
-from tallyard.operators.joins import look_up
+from tallyard.operators.joins import look_up, union_all
 from tallyard.sources.scratch import Scratch
 
 BLOCK_BYTES = 2**22
@@ -206,30 +206,10 @@ def _searched(originals: DataFrame, search: RepeatSearch, shards: int) -> DataFr
     return sharded.groupBy("shard").applyInArrow(find, schema)
 
 
-def _balanced(
-    passages: DataFrame, search: RepeatSearch, scratch: Scratch
-) -> tuple[DataFrame, DataFrame, int]:
-    """Split heavy routes. Returns all passages, the first copy of each, and the units of those."""
-    for gram in (search.gram, search.window, None):
-        passages = scratch.table(passages)
-        first = F.min(F.struct("doc_id", "start", "length", "route")).alias("first")
-        originals = scratch.table(passages.groupBy("text").agg(first).select("first.*", "text"))
-        loads = originals.groupBy(F.col("route").alias("heavy")).agg(F.sum("length").alias("load"))
-        total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
-        if gram is None or (heaviest or 0) <= search.shard_units:
-            break
-        heavy = scratch.table(loads.where(F.col("load") > search.shard_units))
-        marked = look_up(passages, "route", heavy, "heavy")
-        light = marked.where("heavy IS NULL").select(*passages.columns)
-        passages = light.union(_split(marked.where("heavy IS NOT NULL"), search, gram))
-        scratch.release(originals)
-    return passages, originals, total or 0
-
-
-def _repeated_spans(passages: DataFrame, search: RepeatSearch, scratch: Scratch) -> DataFrame:
-    """Rows of ``doc_id``, ``start`` and ``end`` that together cover the repeating windows."""
-    passages, originals, units = _balanced(passages, search, scratch)
-    found = _searched(originals, search, units // search.shard_units + 1)
+def _spans_of_all_copies(
+    passages: DataFrame, originals: DataFrame, search: RepeatSearch, shards: int
+) -> DataFrame:
+    found = _searched(originals, search, shards)
     compared = passages.withColumn("content", F.xxhash64("text")).join(
         found.withColumnRenamed("start", "first_start"), ["doc_id", "content"], "left"
     )
@@ -241,6 +221,32 @@ def _repeated_spans(passages: DataFrame, search: RepeatSearch, scratch: Scratch)
     )
 
 
+def _repeated_spans(
+    passages: DataFrame, search: RepeatSearch, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """Rows of ``doc_id``, ``start`` and ``end`` that together cover the repeating windows.
+
+    Equal windows share a route, so light routes are searched as they are and only the heavy ones
+    go on to be split. A route of single windows has one original, and so is never heavy.
+    """
+    for finer_gram in (search.gram, search.window, None):
+        passages = scratch.table(passages)
+        first = F.min(F.struct("doc_id", "start", "length", "route")).alias("first")
+        originals = scratch.table(passages.groupBy("text").agg(first).select("first.*", "text"))
+        loads = originals.groupBy(F.col("route").alias("heavy")).agg(F.sum("length").alias("load"))
+        total, heaviest = (units or 0 for units in loads.agg(F.sum("load"), F.max("load")).first())
+        shards = total // search.shard_units + 1
+        if finer_gram is None or heaviest <= search.shard_units:
+            yield _spans_of_all_copies(passages, originals, search, shards)
+            return
+
+        heavy = scratch.table(loads.where(F.col("load") > search.shard_units).select("heavy"))
+        passages, originals = (look_up(r, "route", heavy, "heavy") for r in (passages, originals))
+        light = (rows.where("heavy IS NULL") for rows in (passages, originals))
+        yield _spans_of_all_copies(*light, search, shards)
+        passages = _split(passages.where("heavy IS NOT NULL"), search, finer_gram)
+
+
 def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """For each document: ``doc_id``, ``n_units``, ``n_removed``, ``spans`` and the rest, ``text``.
 
@@ -248,7 +254,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """
     texts = identified(docs).select(F.col("doc_id").cast("bigint"), utf8())
     with staging(docs.sparkSession) as scratch:
-        repeated = _repeated_spans(_recurring_passages(texts, search), search, scratch)
+        repeated = union_all(_repeated_spans(_recurring_passages(texts, search), search, scratch))
         in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
         spans = scratch.keep(scratch.table(repeated.groupBy("doc_id").agg(in_order)))
 
