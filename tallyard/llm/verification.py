@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.frames import type_of, with_totals
@@ -61,13 +61,18 @@ class Verifier:
     def within_chunks(self, members: DataFrame) -> DataFrame:
         """The first pass, on members :func:`with_chunks`. It is complete for cells of one chunk.
 
-        In larger cells each member joins two chunks, which ties the chunks' findings together,
-        and the first, being the likeliest original, joins all.
+        Of its larger cells, which mostly hold the same crowd, a member enters only the largest.
+        There it joins two chunks, which ties the chunks' findings together. The cell's first
+        member, being the likeliest original, joins all.
         """
-        chunks = F.when(F.col("item") == F.col("first"), _every("chunks")).otherwise(
-            F.array_distinct(F.array(_own("chunks"), _own("chunks", draw=1)))
+        is_first = F.col("item") == F.col("first")
+        largest_first = Window.partitionBy("item").orderBy(F.desc("chunks"), "cell")
+        entering = members.withColumn("choice", F.row_number().over(largest_first)).where(
+            is_first | F.expr("chunks = 1 OR choice = 1")
         )
-        return self._links(members, F.transform(chunks, lambda chunk: F.xxhash64("cell", chunk)))
+        two_chunks = F.array_distinct(F.array(_own("chunks"), _own("chunks", draw=1)))
+        chunks = F.when(is_first, _every("chunks")).otherwise(two_chunks)
+        return self._links(entering, F.transform(chunks, lambda chunk: F.xxhash64("cell", chunk)))
 
     def across_chunks(self, members: DataFrame) -> DataFrame:
         """The second pass: compare the members marked ``is_open`` with all others in their cell."""
