@@ -91,35 +91,8 @@ def distinct_prefixes(texts: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def candidate_cells(prefixes: DataFrame, rule: Similarity) -> DataFrame:
-    """Rows of ``cell``, ``item`` and ``size`` such that any two similar sets share a cell.
-
-    A cell holds the sets that have a candidate under one prefix token, so no pairs are listed.
-    It is named after one member's bitmap, which merges the cells of a family of near copies.
-    A token with more than :data:`MAX_SETS_PER_TOKEN` sets is not gathered in one task. Its sets
-    are filtered against the token's extremes instead, and all that pass form its cell.
-    """
-    part, whole = rule.ratio
-    reach = F.expr(f"(size - position) * {part + whole} div {part} - size").alias("reach")
-    entries = prefixes.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", "item", "size", reach, "bits_a", "bits_b"
-    )
-    crowds = materialize(
-        entries.groupBy(F.col("token").alias("crowd"))
-        .agg(
-            F.count("*").alias("sets"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-            F.min(F.xxhash64("bits_a", "bits_b")).alias("cell"),
-        )
-        .where(F.col("sets") > MAX_SETS_PER_TOKEN)
-    )
-    marked = (
-        look_up(entries, "token", crowds, "crowd")
-        .where("crowd IS NULL OR (reach >= least_size AND size <= most_reach)")
-        .withColumn("token", F.expr("if(crowd IS NULL, token, xxhash64(token, item))"))
-        .select(*entries.columns, "cell")
-    )
+def _cells_of_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
+    """Gather each token's sets in a task, and keep those that have a candidate among them."""
 
     def filter_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, lambda b: np.ones(len(b), int), _ENTRIES_PER_PIECE, "token"):
@@ -131,13 +104,48 @@ def candidate_cells(prefixes: DataFrame, rule: Similarity) -> DataFrame:
             names = mix(mix(bits[0, found]) + bits[1, found]).view(np.int64)
             cells = Ragged(names, run_offsets(opens_run(group[found])))
             cell = np.repeat(cells.reduce(np.minimum, names), cells.lengths)
-            members = piece.select(["cell", "item", "size"])
-            yield members.filter(found).set_column(0, "cell", pa.array(cell))
-            yield members.filter(piece["cell"].is_valid())
+            yield piece.select(["item", "size"]).filter(found).add_column(0, "cell", pa.array(cell))
 
     return (
-        marked.repartition("token")
+        entries.repartition("token")
         .sortWithinPartitions("token", "size")
-        .mapInArrow(filter_groups, f"cell bigint, item {type_of(prefixes, 'item')}, size bigint")
-        .distinct()
+        .mapInArrow(filter_groups, f"cell bigint, item {type_of(entries, 'item')}, size bigint")
+    )
+
+
+def _cells_of_crowds(entries: DataFrame) -> DataFrame:
+    """The length and positional filters without gathering a token's sets.
+
+    All that they ask of a partner is its size and reach, so the best reach of each size will do.
+    """
+    partners = materialize(
+        entries.groupBy("token", "size")
+        .agg(F.max("reach").alias("reach"), F.min(F.xxhash64("bits_a", "bits_b")).alias("name"))
+        .groupBy(F.col("token").alias("crowd"))
+        .agg(F.min("name").alias("cell"), F.collect_list(F.struct("size", "reach")).alias("best"))
+    )
+    has_partner = "exists(best, other -> other.size <= reach AND size <= other.reach)"
+    passing = look_up(entries, "token", partners, "crowd").where(has_partner)
+    return passing.select("cell", "item", "size")
+
+
+def candidate_cells(prefixes: DataFrame, rule: Similarity) -> DataFrame:
+    """Rows of ``cell``, ``item`` and ``size`` such that any two similar sets share a cell.
+
+    A cell holds the sets that have a candidate under one prefix token, so no pairs are listed.
+    It is named after one member's bitmap, which merges the cells of a family of near copies.
+    A token with more than :data:`MAX_SETS_PER_TOKEN` sets is a crowd, which no task gathers.
+    """
+    part, whole = rule.ratio
+    reach = F.expr(f"(size - position) * {part + whole} div {part} - size").alias("reach")
+    entries = prefixes.select("*", F.posexplode("prefix").alias("position", "token")).select(
+        "token", "item", "size", reach, "bits_a", "bits_b"
     )
+    counts = entries.groupBy(F.col("token").alias("crowd")).count()
+    crowds = materialize(counts.where(F.col("count") > MAX_SETS_PER_TOKEN).select("crowd"))
+    if crowds.isEmpty():
+        return _cells_of_groups(entries, rule).distinct()
+
+    marked = look_up(entries, "token", crowds, "crowd")
+    few, many = (marked.where(f"crowd IS {test}").drop("crowd") for test in ("NULL", "NOT NULL"))
+    return _cells_of_groups(few, rule).union(_cells_of_crowds(many)).distinct()
