@@ -38,6 +38,9 @@ ANCHORS_PER_BUCKET = 2**20
 # different surroundings then differ only in their first and last passage.
 _ANCHORS_PER_PASSAGE = 32
 
+# A text that only repeats itself may have no such anchor. It is cut after so many windows.
+_WINDOWS_PER_PASSAGE = 4096
+
 _PASSAGES = "route int, doc_id bigint, start bigint, length bigint, text binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -167,6 +170,8 @@ def _recurring_passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         text, start, end = runs.text[chosen], runs.start[chosen], runs.end[chosen]
         opens = opens_run(route) | opens_run(text) | (start != np.roll(end, 1))
         opens |= opens_run(runs.anchor[chosen]) & (runs.anchor[chosen] % _ANCHORS_PER_PASSAGE == 0)
+        into_passage = start - np.maximum.accumulate(np.where(opens, start, 0))
+        opens |= opens_run(into_passage // _WINDOWS_PER_PASSAGE)
         joined = Runs(text[opens], start[opens], end[np.roll(opens, -1)], route[opens])
         doc_ids = block["doc_id"].to_numpy()
         passages = _as_passages(units, joined, search.window, doc_ids, np.zeros_like(doc_ids))

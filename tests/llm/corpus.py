@@ -48,7 +48,7 @@ def odd_documents() -> list[Document]:
         *(None, None, "", "", " \t\n\r\x0b\x0c ", "\n\n", "one", "ONE", "one two", "one\ttwo"),
         *("a b c", "a  b\nc d", "nul\x00byte " * 30, "\x00" * 120, "\x00" * 60 + "x"),
         *("no break space " * 25, "É" * 40 + "é", "È" + "É" * 30 + "è", "😀 " * 45),
-        *("la " * 300, "la " * 21, "x" * 5000, "x" * 49, "x" * 50),
+        *("la " * 300, "la " * 21, "x" * 15_000, "x" * 49, "x" * 50),
         *(article, article, article.upper(), article.replace(" ", "\t ")),
         f"{article}\n\n{article}",
         *(edited(article, seed, seed % 6) for seed in range(40)),

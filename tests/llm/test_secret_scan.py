@@ -68,5 +68,5 @@ def test_an_untrained_model_reports_every_candidate_of_odd_rows(spark, odd_docs,
     assert rows_of(scan_secrets(no_docs, model)) == []
     blob = documents(spark, [(None, f"{prose(1, 5)} {'Qk9' * 40_000}")] * 2, clashing=True)
     found = scan_secrets(odd_docs.union(blob), model).select("length", "preview", "is_secret")
-    expected = [(49, "xxxx"), (50, "xxxx"), (5000, "xxxx"), *[(120_000, "Qk9Q")] * 2]
+    expected = [(49, "xxxx"), (50, "xxxx"), (15_000, "xxxx"), *[(120_000, "Qk9Q")] * 2]
     assert_rows(found, [(*candidate, True) for candidate in expected])
