@@ -130,7 +130,8 @@ def find_contamination(
     """Each ``doc_id`` and ``item_id`` whose exact ``containment`` reaches the threshold.
 
     ``benchmark`` has ``item_id`` and ``text``. Its repeated rows count once, and an item with a
-    null id is searched for like any other.
+    null id is searched for like any other. Documents without a ``doc_id`` are left out, and rows
+    that share one report their highest containment. Null texts and empty tables match nothing.
     """
     texts = identified(docs).select("doc_id", "text")
     with staging(docs.sparkSession) as scratch:

@@ -119,8 +119,10 @@ def near_duplicate_components(
     """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest ``doc_id`` that a chain of similar documents leads to, and that
-    document is the one kept. A text with fewer words than a shingle is one shingle. A text
-    without words has none and is linked with nothing.
+    document is the one kept. A text with fewer words than a shingle is one shingle. A null or
+    blank text has none and is linked with nothing. A similarity equal to the threshold links.
+    Rows without a ``doc_id`` are left out, rows that share one share their links, other columns
+    are not read, and no rows give no rows.
     """
     texts = identified(docs).select(F.col("doc_id").alias("item"), utf8())
     with staging(docs.sparkSession) as scratch:

@@ -124,6 +124,7 @@ def schedule_mixture(
     another ``epoch``. One that has too many leaves some out, as does a weight of 0, and those are
     listed with a null ``position``. The weight of a source without documents is shared out among
     the others. Rows that share a ``doc_id`` are one document of the first of their sources.
+    Rows without one are left out, no other column is read, and no rows give no rows.
 
     The columns are ``doc_id``, ``source``, ``epoch``, ``position``, and the document's ``block``
     in its source with that block's ``release``, ``deadline`` and ``slot``. A pooled source is null.

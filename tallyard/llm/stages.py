@@ -1,7 +1,11 @@
 """The stages that turn raw documents into a training mixture.
 
 Each takes the documents that the stage before it kept, and a dataset folder for the labels and
-the benchmark. All but the last return the columns that they were given.
+the benchmark. All but the last return the columns that they were given, whatever their names.
+
+No rows give no rows. Null and empty texts are scored by the classifier, and no later stage
+removes them. Rows without a ``doc_id`` go at the first stage that compares documents, and of
+rows that share one, a single row outlasts :func:`deduplicate_documents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
