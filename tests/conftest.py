@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 
 import pytest
@@ -6,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from tallyard import build_session
 from tests import odd_data
+from tests.support import samples_folder
 
 
 @pytest.fixture(scope="session")
@@ -28,9 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
-    if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
-    return Path(os.environ["TEST_DATA_DIR"])
+    return samples_folder()
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 from functools import partial
 from pathlib import Path
@@ -16,6 +17,12 @@ from tallyard.tables import DATA_TABLES
 DATASET_TABLES = (*DATA_TABLES, "telemetry_lines", "roster_lines")
 
 
+def samples_folder() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a dataset's tables as views."""
     connection = duckdb.connect()
