@@ -45,22 +45,22 @@ class CirculantMinHash:
     seed: int = 0
 
     @cached_property
-    def _shifts(self) -> np.ndarray:
-        """Row i has the second permutation's values at i, i + 1 and so on, around its end."""
+    def _circle(self) -> np.ndarray:
+        """The second permutation, followed by as much of its beginning as a shift can reach."""
         permutation = np.arange(2**_UNIVERSE_BITS, dtype=np.uint32)
         np.random.default_rng(self.seed).shuffle(permutation)
-        length = self.bands * self.rows
-        return sliding_window_view(np.append(permutation, permutation[: length - 1]), length)
+        return np.append(permutation, permutation[: self.bands * self.rows - 1])
 
     def signatures(self, sets: Ragged) -> np.ndarray:
         """One row of coordinates for each set."""
         # The first permutation is one of all 64-bit hashes. Its top bits are a place in the second.
         places = (mix(sets.values + np.uint64(self.seed)) >> (64 - _UNIVERSE_BITS)).view(np.int64)
+        shifts = sliding_window_view(self._circle, self.bands * self.rows)
         least = np.full((len(sets.lengths), self.bands * self.rows), 2**_UNIVERSE_BITS, np.uint32)
         offsets = sets.offsets.tolist()
         for signature, start, end in zip(least, offsets, offsets[1:]):
             for at in range(start, end, _SHINGLES_AT_ONCE):
-                values = self._shifts[places[at : min(at + _SHINGLES_AT_ONCE, end)]]
+                values = shifts[places[at : min(at + _SHINGLES_AT_ONCE, end)]]
                 np.minimum(signature, values.min(axis=0), out=signature)
         return least
 
