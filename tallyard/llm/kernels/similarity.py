@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyard.llm.kernels.arrays import Ragged, opens_run, ranges, run_offsets
-from tallyard.llm.kernels.text import Texts, mix, shingle_sets
+from tallyard.llm.kernels.text import Texts, mix, shingles
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,11 @@ class Similarity:
         """The threshold as a fraction, so that a tie with it is decided without rounding."""
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
+    def tokens(self, texts: pa.Array) -> Ragged:
+        return shingles(Texts(texts, lower_case=True).words, self.shingle_words)
+
     def sets(self, texts: pa.Array) -> Ragged:
-        return shingle_sets(Texts(texts, lower_case=True).words, self.shingle_words)
+        return self.tokens(texts).distinct()
 
     def least_partner(self, sizes: np.ndarray) -> np.ndarray:
         """The size of the smallest similar set, which is also the least overlap with any."""

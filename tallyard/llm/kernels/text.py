@@ -45,13 +45,13 @@ def grams(lists: Ragged, length: int) -> Ragged:
     return windows.heads(np.maximum(lists.lengths - length + 1, 0))
 
 
-def shingle_sets(words: Ragged, length: int) -> Ragged:
-    """Each text's distinct shingles. Fewer words make one shingle, and no words make none."""
+def shingles(words: Ragged, length: int) -> Ragged:
+    """Each text's shingles, in order. Fewer words make one shingle, and no words make none."""
     if length > 1:
         missing = np.where(words.lengths > 0, np.maximum(length - words.lengths, 0), 0)
         padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
         words = grams(Ragged(padded, words.offsets + offsets_of(missing)), length)
-    return words.distinct()
+    return words
 
 
 class Texts:

@@ -20,17 +20,30 @@ from tallyard.llm.verification import Verifier, with_chunks
 SIMILAR_LINES = Similarity(shingle_words=1, threshold=0.8)
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    numbered = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return numbered.select(F.struct("doc_id", "line").alias("item"), utf8())
+
+
+def _lines_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The members' rows of :func:`_lines`, found without cutting up the other documents."""
+    wanted = members.groupBy("item.doc_id").agg(F.collect_set("item.line").alias("wanted"))
+    picked = let(
+        F.split("text", "\n"), lambda lines: F.transform("wanted", lambda i: F.get(lines, i))
+    )
+    numbered = docs.join(wanted.hint("merge"), "doc_id").select(
+        "doc_id", F.inline(F.arrays_zip("wanted", picked)).alias("line", "text")
+    )
+    return numbered.select(F.struct("doc_id", "line").alias("item"), utf8())
+
+
 def original_lines(docs: DataFrame, rule: Similarity = SIMILAR_LINES) -> DataFrame:
     """The ``doc_id`` and zero-based ``line`` of each line with words that is like none before."""
-    lines = (
-        identified(docs)
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select(F.struct("doc_id", "line").alias("item"), utf8())
-    )
-    verifier = Verifier(lines, rule, transitive=False)
+    texts = identified(docs).select("doc_id", "text")
     with staging(docs.sparkSession) as scratch:
-        sets = scratch.table(distinct_prefixes(lines, rule))
+        sets = scratch.table(distinct_prefixes(_lines(texts), rule))
         members = scratch.table(with_chunks(scratch.table(candidate_cells(sets, rule))))
+        verifier = Verifier(_lines_of(members, texts), rule, transitive=False)
         repeats = scratch.table(verifier.within_chunks(members).select("item").distinct())
 
         crowded = members.where("chunks > 1")
@@ -45,7 +58,9 @@ def remove_repeated_lines(docs: DataFrame, rule: Similarity = SIMILAR_LINES) ->
     """Every document with the repeated lines cut from its ``text``, and ``n_lines``, ``n_removed``.
 
     Both count lines that have a word. A null text stays null, and a text that loses all its
-    lines becomes empty.
+    lines becomes empty. A similarity equal to the threshold counts. Rows without a ``doc_id`` are
+    left out, and rows that share one all keep their n-th line if it is original in any of them.
+    Other columns pass through, and no rows give no rows.
     """
     originals = (
         original_lines(docs, rule).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))

@@ -34,7 +34,7 @@ def _counter_of(tokens: np.ndarray) -> np.ndarray:
 
 
 def _commonness(texts: DataFrame, rule: Similarity) -> np.ndarray:
-    """The logarithm of how many texts have each token, counted over all in 2^20 hashed counters.
+    """The logarithm of how often each token occurs in all texts, from 2^20 hashed counters.
 
     Any order that all sets share gives the same pairs, so tokens that share a counter only cost
     a few candidates. In return the table has a fixed size of 1 MB and needs no join.
@@ -43,7 +43,7 @@ def _commonness(texts: DataFrame, rule: Similarity) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**_COUNTER_BITS, np.int64)
         for piece in pieces(batches):
-            np.add.at(counts, _counter_of(rule.sets(piece["text"]).values), 1)
+            np.add.at(counts, _counter_of(rule.tokens(piece["text"]).values), 1)
         for row, part in enumerate(np.split(counts, _COUNTER_ROWS)):
             if part.any():
                 yield pa.record_batch({"row": [row], "counts": [part.astype("<f4").tobytes()]})
@@ -96,9 +96,10 @@ def _cells_of_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
 
     def filter_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, lambda b: np.ones(len(b), int), _ENTRIES_PER_PIECE, "token"):
-            token, size, reach = (piece[name].to_numpy() for name in ("token", "size", "reach"))
+            group = np.cumsum(opens_run(piece["token"].to_numpy()))
+            piece = piece.take(np.argsort(group << 32 | piece["size"].to_numpy(), kind="stable"))
+            size, reach = piece["size"].to_numpy(), piece["reach"].to_numpy()
             bits = np.stack([piece["bits_a"], piece["bits_b"]]).view(np.uint64)
-            group = np.cumsum(opens_run(token))
             found = has_candidate(group, size, reach, bits, rule)
 
             names = mix(mix(bits[0, found]) + bits[1, found]).view(np.int64)
@@ -106,9 +107,10 @@ def _cells_of_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
             cell = np.repeat(cells.reduce(np.minimum, names), cells.lengths)
             yield piece.select(["item", "size"]).filter(found).add_column(0, "cell", pa.array(cell))
 
+    # With one key Spark sorts by radix. Ordering each small group by size is cheaper in the task.
     return (
         entries.repartition("token")
-        .sortWithinPartitions("token", "size")
+        .sortWithinPartitions("token")
         .mapInArrow(filter_groups, f"cell bigint, item {type_of(entries, 'item')}, size bigint")
     )
 
