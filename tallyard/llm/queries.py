@@ -1,4 +1,4 @@
-"""Each corpus operator on the whole tables of a dataset folder, as a report without the texts.
+"""Each corpus operator on the whole tables of a dataset folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
 ``labels`` (``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages``
@@ -67,9 +67,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that share 80% with an earlier line."""
-    cut = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_lines", "n_removed", digest)
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Each document without the lines whose words have a Jaccard similarity of 0.8 with an earlier line.
 WITH lines AS (
-    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
-    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+    SELECT doc_id, text IS NULL AS is_null, unnest(parts) AS line, unnest(range(len(parts))) AS place
+    FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ), numbered AS (
     SELECT *, row_number() OVER (ORDER BY doc_id, place) AS number,
         list_distinct(regexp_extract_all(
@@ -21,9 +21,10 @@ WITH lines AS (
 ), judged AS (
     SELECT *, number IN (SELECT number FROM repeats) AS removed FROM numbered
 )
-SELECT doc_id, CAST(count(*) FILTER (len(words) > 0) AS INTEGER) AS n_lines,
-    CAST(count(*) FILTER (removed) AS INTEGER) AS n_removed,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), ''))
-        AS kept_sha256
+SELECT doc_id,
+    if(bool_or(is_null), NULL,
+       coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '')) AS text,
+    CAST(count(*) FILTER (len(words) > 0) AS INTEGER) AS n_lines,
+    CAST(count(*) FILTER (removed) AS INTEGER) AS n_removed
 FROM judged
 GROUP BY doc_id
