@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
 from tallyard.feed import screening
