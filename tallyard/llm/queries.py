@@ -112,7 +112,10 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict. The URLs that the rules decide are the model's labelled examples."""
+    """Each page's verdict. The URLs that the rules decide are the model's labelled examples.
+
+    So few rules teach little, so the model blocks only what it is at least 90% sure of.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     model = train_url_model(apply_rules(pages, URL_RULES))
-    return judge_urls(pages, model, URL_RULES).drop("url")
+    return judge_urls(pages, model, URL_RULES, block_above=0.9).drop("url")

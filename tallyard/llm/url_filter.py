@@ -106,8 +106,8 @@ FEATURES = (
     "query_length",
     "extension_length",
     "suffix_length",
-    "suffix_urls",
     "suffix_blocked_share",
+    "suffix_urls",
 )
 
 
@@ -154,17 +154,22 @@ def train_url_model(labelled: DataFrame, max_training_rows: int = MAX_TRAINING_R
 
 
 def judge_urls(
-    urls: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), id_column: str = "page_id"
+    urls: DataFrame,
+    model: UrlModel,
+    rules: Sequence[Rule] = (),
+    block_above: float = 0.5,
+    id_column: str = "page_id",
 ) -> DataFrame:
     """For each row: its id, ``url``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score``.
 
-    The verdict is the rule's. Without a rule it is ``block`` if the score exceeds a half.
+    The verdict is the rule's. Without a rule it is ``block`` if the score is above
+    ``block_above``. Each row is judged alone, whatever its id, and no other column is read.
     """
     ruled = apply_rules(urls.select(F.col(id_column).alias("id"), "url"), rules)
     scored = _with_features(ruled, model.suffixes).withColumn(
         "block_score", F.expr(model.trees.to_sql(FEATURES))
     )
-    predicted = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
+    predicted = F.when(F.col("block_score") > block_above, "block").otherwise("allow")
     verdict = F.coalesce("verdict", predicted).alias("verdict")
     return scored.select(
         F.col("id").alias(id_column), "url", "host", "path", "rule", verdict, "block_score"
