@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tallyard.operators.joins import Mergeable, union_all
+from tallyard.operators.joins import Mergeable, join_groups, union_all
 
 INSTANTS_PER_SLICE = 1_000
 
@@ -22,30 +22,28 @@ INSTANTS_PER_SLICE = 1_000
 MAX_CUTS = 2**18
 
 
-def _sliced(rows: DataFrame, clock: str, by: Sequence[str], instants_per_slice: int) -> DataFrame:
-    """Add ``_slice``: how many of its timeline's cuts a row has passed, or null if it has none.
-
-    Cuts are listed under a hash of the timeline. Timelines that share one only get more cuts.
-    """
-    # Without keys, the hash must not look constant, or the join would become a cross join.
-    timeline = F.xxhash64(*by) if by else F.pmod(F.hash(clock), F.lit(1))
+def _cuts(rows: DataFrame, clock: str, by: Sequence[str], instants_per_slice: int) -> DataFrame:
+    """The timelines that are cut at all, each with its ``_cuts`` in order."""
     lot = F.xxhash64(*by, clock)
-    cuts = (
+    return (
         rows.where(lot % instants_per_slice == 0)
         .groupBy(F.pmod(F.xxhash64(lot), F.lit(MAX_CUTS)))
-        .agg(F.min_by(timeline, lot).alias("_timeline"), F.min_by(clock, lot).alias("_cut"))
-        .groupBy("_timeline")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .agg(F.min(F.struct(lot, *by, clock)).alias("drawn"))
+        .select("drawn.*")
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(clock)).alias("_cuts"))
     )
 
+
+def _cuts_passed(clock: str) -> Column:
+    """By binary search, how many ``_cuts`` a row has reached. Null if its timeline has none."""
+
     def advance(passed: Column, stride: Column) -> Column:
         is_passed = F.get("_cuts", passed + stride - 1) <= F.col(clock)
         return F.when(is_passed, passed + stride).otherwise(passed)
 
     strides = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
-    passed = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), advance))
-    beside = rows.join(F.broadcast(cuts), timeline == F.col("_timeline"), "left")
-    return beside.select(*rows.columns, passed.alias("_slice"))
+    return F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), advance))
 
 
 def running_totals(
@@ -72,16 +70,23 @@ def running_totals(
     def accumulated(window: WindowSpec) -> dict[str, Column]:
         return {name: aggregate(name).over(window) for name, aggregate in running.items()}
 
-    sliced = _sliced(rows, clock, by, instants_per_slice)
+    # A single timeline needs a key too. If it looked constant, Spark would plan a cross join.
+    keyed, keys = rows.withColumn("_only", F.pmod(F.hash(clock), F.lit(1))), by or ["_only"]
+    cuts = _cuts(keyed, clock, keys, instants_per_slice)
+    sliced = join_groups(keyed, F.broadcast(cuts), keys, "left").select(
+        *rows.columns, _cuts_passed(clock).alias("_slice")
+    )
     merged = [aggregate(name).alias(name) for name, aggregate in running.items()]
     others = [name for name in sliced.columns if name not in {*running, *summed}]
     instants = sliced.groupBy(*others).agg(*merged, *(F.sum(name).alias(name) for name in summed))
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    every_slice = cuts.selectExpr(*by, "explode(sequence(0, size(_cuts))) AS _slice")
+    counts = " OR ".join(f"`{name}` IS NOT NULL" for name in running)
     opening_balances = (
-        sliced.groupBy(*by, "_slice")
+        union_all([every_slice, sliced.where(counts).where("_slice IS NOT NULL")])
+        .groupBy(*by, "_slice")
         .agg(*merged)
-        .where(F.col("_slice").isNotNull())
         .withColumns(accumulated(earlier))
     )
 
