@@ -19,12 +19,19 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and, as the struct ``doc``, the first of its rows by a hash of their text."""
-    rows = identified(docs).select("doc_id", F.struct("*").alias("doc"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc.text")))
+def one_row_per_id(docs: DataFrame, precedence: Column | int = 0) -> DataFrame:
+    """``doc_id`` and, as the struct ``doc``, its row with the lowest ``precedence``.
+
+    A hash of all columns breaks ties, so a task that is run again picks the same row.
+    """
+    rows = identified(docs).select(
+        "doc_id", F.struct("*").alias("doc"), F.lit(precedence).alias("precedence")
+    )
+    # Spark hashes no maps, but it can spell out any column.
+    lot = F.xxhash64("doc.text", F.col("doc").dropFields("text").cast("string"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("precedence", lot))
     # Asking for place 1 outright would make Spark sort every text before the shuffle as well.
-    return rows.withColumn("before", place - 1).where("before = 0").drop("before")
+    return rows.withColumn("before", place - 1).where("before = 0").select("doc_id", "doc")
 
 
 def utf8(text: str = "text") -> Column:

@@ -30,6 +30,10 @@ _DOCS_PER_SLICE = 100_000
 _MIN_SLICES = 256
 
 
+def _named(weights: Weights) -> list[str]:
+    return sorted(source for source in weights if source is not None)
+
+
 def _stream(sources: list[str]) -> Column:
     """The number of a row's source in the list. All other sources share the number after them."""
     place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
@@ -131,7 +135,7 @@ def schedule_mixture(
     """
     if block_docs < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("blocks need at least one document, and weights cannot be negative")
-    named = sorted(source for source in weights if source is not None)
+    named = _named(weights)
     members = materialize(
         identified(docs).groupBy("doc_id").agg(F.min(_stream(named)).alias("stream"))
     )
@@ -180,8 +184,9 @@ def schedule_mixture(
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The mixture itself: a document's row for each time it is used, with ``position``, ``epoch``.
 
-    ``options`` are those of :func:`schedule_mixture`. Order by ``position`` to read it.
+    ``options`` are those of :func:`schedule_mixture`. Order by ``position`` to read it. Of rows
+    that share a ``doc_id``, the one used belongs to the source that the document was placed for.
     """
     used = schedule_mixture(docs, weights, **options).where(F.col("position").isNotNull())
-    rows = one_row_per_id(docs.drop("position", "epoch"))
+    rows = one_row_per_id(docs.drop("position", "epoch"), _stream(_named(weights)))
     return rows.join(used, "doc_id").select("doc.*", "position", "epoch")

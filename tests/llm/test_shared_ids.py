@@ -1,10 +1,13 @@
 """Rows that share an id are one document, even if their texts differ."""
 
 from tallyard.concurrency import run_together
+from tallyard.llm.frames import one_row_per_id
 from tallyard.llm.line_dedup import remove_repeated_lines
 from tallyard.llm.minhash_dedup import drop_near_duplicates
+from tallyard.llm.mixing import mix_sources
 from tallyard.llm.substring_dedup import remove_repeated_words
 from tallyard.llm.suffix_array_dedup import remove_repeated_bytes
+from tallyard.sources.literals import literal_rows
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -27,3 +30,21 @@ def test_what_is_found_for_one_row_holds_for_all_with_its_id(spark):
     assert words == in_bytes == [(1, article), (2, ""), (2, ""), (3, "short one")]
     assert lines == [(1, article), (2, article.split("\n")[0]), (2, "short one"), (3, "")]
     assert whole == [(1, article)]
+
+
+def test_a_mixture_uses_the_row_of_the_source_that_was_placed(spark):
+    rows = [(i, f"{source} {i}", source) for i in range(20) for source in ("web", "books")]
+    docs = literal_rows(spark, rows, "doc_id bigint, text string, source string")
+    mixture = mix_sources(docs, {"books": 1, "web": 0})
+    assert sorted(rows_of(mixture.select("doc_id", "source"))) == [(i, "books") for i in range(20)]
+
+
+def test_the_same_row_is_picked_in_any_order_of_rows_with_one_text(spark):
+    def picked(langs: list) -> list:
+        rows = [(1, "one text", lang) for lang in langs]
+        docs = literal_rows(spark, rows, "doc_id bigint, text string, lang string").coalesce(1)
+        clashing = docs.selectExpr("*", "map('a', 1) AS precedence", "0 AS doc")
+        return rows_of(one_row_per_id(clashing).select("doc.lang"))
+
+    (first,) = picked(["en", "fr", None])
+    assert picked([None, "fr", "en"]) == [first]
