@@ -27,9 +27,14 @@ def one_row_per_id(docs: DataFrame, precedence: Column | int = 0) -> DataFrame:
     rows = identified(docs).select(
         "doc_id", F.struct("*").alias("doc"), F.lit(precedence).alias("precedence")
     )
+    return first_per_id(rows, "precedence")
+
+
+def first_per_id(rows: DataFrame, precedence: str) -> DataFrame:
+    """:func:`one_row_per_id` for rows that already have the struct ``doc`` and a precedence."""
     # Spark hashes no maps, but it can spell out any column.
     lot = F.xxhash64("doc.text", F.col("doc").dropFields("text").cast("string"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("precedence", lot))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(precedence, lot))
     # Asking for place 1 outright would make Spark sort every text before the shuffle as well.
     return rows.withColumn("before", place - 1).where("before = 0").select("doc_id", "doc")
 

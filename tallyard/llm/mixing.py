@@ -6,95 +6,102 @@ ceil((k + 1) / w). Every slot takes the released block with the earliest deadlin
 number t of slots, each source is then less than one block away from its w * t (Baruah et al.,
 1996), so every prefix of the mixture has the target weights, not just the whole.
 
-Whole-number weights make the schedule repeat after as many slots as they add up to. That one
-period is worked out as a fold, and a document's position follows from its rank in its source
-by arithmetic. No task orders a whole source, and it is built-in functions throughout.
+Sizes and weights are tables with one row per source, so there may be any number of sources.
+Whole-number weights make releases and deadlines exact, and a document's position follows from
+its rank in its source. No task orders a whole source, and it is built-in functions throughout.
 """
 
-import math
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tallyard.functions.binding import let
-from tallyard.llm.frames import identified, one_row_per_id
+from tallyard.llm.frames import first_per_id, identified
+from tallyard.llm.scheduling import earliest_deadline_first
+from tallyard.operators.joins import look_up
+from tallyard.sources.literals import literal_rows
 from tallyard.sources.scratch import materialize
 
-# The weight of each source. The key None pools the null source with all that are not named.
-Weights = Mapping[str | None, int]
+# The whole-number weight of each source, as a mapping or a table of ``source`` and ``weight``.
+# The null source shares its weight with all that are not named.
+Weights = Mapping[str | None, int] | DataFrame
 
-MAX_PERIOD = 20_000
+# A share of 1 as a whole-number weight, which keeps the digits that a double has.
+_WHOLE = 10**15
 
+_BLOCKS_PER_SLICE = 10_000
 _DOCS_PER_SLICE = 100_000
 _MIN_SLICES = 256
 
 
-def _named(weights: Weights) -> list[str]:
-    return sorted(source for source in weights if source is not None)
+def _stream(source: str) -> Column:
+    """A key that is never null and orders sources by name, with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), source), F.lit("1"))
 
 
-def _stream(sources: list[str]) -> Column:
-    """The number of a row's source in the list. All other sources share the number after them."""
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
-    return F.when(place > 0, place - 1).otherwise(len(sources)).cast("int")
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """One ``weight`` for each source's ``name``."""
+    if not isinstance(weights, DataFrame):
+        rows = [(source, operator.index(weight)) for source, weight in weights.items()]
+        weights = literal_rows(spark, rows, "source string, weight bigint")
+    is_whole = isinstance(weights.schema["weight"].dataType, IntegralType)
+    if not is_whole or not weights.where("weight IS NULL OR weight < 0").isEmpty():
+        raise ValueError("weights must be whole numbers, and cannot be negative")
+    name = F.col("source").cast("string").alias("name")
+    return weights.groupBy(name).agg(F.sum("weight").alias("weight"))
+
+
+def _with_stream(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc``, with its ``doc_id`` and the ``stream`` of its source."""
+    rows = identified(docs).select(
+        "doc_id", F.col("source").cast("string").alias("source"), F.struct("*").alias("doc")
+    )
+    named = look_up(rows, "source", weights.select("name"), "name")
+    return named.select("doc_id", "doc", _stream("name").alias("stream"))
 
 
 def temperature_weights(
-    docs: DataFrame, exponent: float = 0.5, max_epochs: float = 4.0, parts: int = 1000
-) -> dict[str | None, int]:
-    """Weights of about ``parts`` in all that follow each source's size to the given power.
+    docs: DataFrame, exponent: float = 0.5, max_epochs: float = 4.0
+) -> DataFrame:
+    """A ``weight`` for every ``source``, however small, that follows its size to the given power.
 
-    An exponent below 1 favours small sources, but none is weighted up more than ``max_epochs``
-    times. Sources with less than one part of the documents are pooled with the null source.
+    An exponent below 1 favours small sources, but no weight is more than ``max_epochs`` times
+    what it would be at an exponent of 1. A mixture shares what that cuts off among all sources.
     """
-    sizes = identified(docs).groupBy(F.col("source").cast("string").alias("source")).count()
-    (total,) = sizes.agg(F.sum("count")).first()
-    if not total:
-        return {None: 1}
-    # At most ``parts`` sources can have a whole part each.
-    large = sizes.where(F.col("source").isNotNull() & (F.col("count") * parts >= total))
-    counts = dict(large.collect())
-    counts[None] = total - sum(counts.values())
-    scale = sum(count**exponent for count in counts.values() if count)
-    return {
-        source: round(parts * min(count**exponent / scale, max_epochs * count / total))
-        for source, count in counts.items()
-    }
-
-
-def _period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """The ``slot`` of each ``stream``'s every ``turn`` in one period. Ties go to the first."""
-    period = sum(weights)
-
-    def earliest_due(served: Column, slot: Column) -> Column:
-        def deadline(blocks: Column, weight: Column) -> Column:
-            is_released = blocks * period < (slot + 1) * weight
-            return F.when(is_released, F.ceil((blocks + 1) * period / weight))
-
-        deadlines = F.zip_with(served, F.lit(weights), deadline)
-        return let(deadlines, lambda due: F.array_position(due, F.array_min(due)).cast("int") - 1)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def serve(stream: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == stream).cast("int"))
-            block = F.struct(stream.alias("stream"), state["served"][stream].alias("turn"))
-            blocks = F.array_append(state["blocks"], block)
-            return F.struct(served.alias("served"), blocks.alias("blocks"))
-
-        return let(earliest_due(state["served"], slot), serve)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(weights)).alias("served"),
-        F.array().cast("array<struct<stream: int, turn: int>>").alias("blocks"),
+    sizes = materialize(
+        identified(docs).groupBy(F.col("source").cast("string").alias("source")).count()
+    )
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    power = F.pow(F.col("count") / (largest or 1), exponent)
+    # A sum of doubles would depend on the order of the rows.
+    (scale,) = sizes.agg(F.sum(power.cast("decimal(38, 20)")).cast("double")).first()
+    share = F.least(power / (scale or 1), max_epochs * F.col("count") / (total or 1))
+    return sizes.select("source", F.ceil(share * _WHOLE).alias("weight"))
+
+
+def _blocks(streams: DataFrame, total_weight: int, n_slots: int) -> DataFrame:
+    """Each stream's every ``block`` that is released in time, with ``release`` and ``deadline``."""
+    # The products outgrow 64 bits, so they are decimals.
+    total, step = f"{total_weight}BD", _BLOCKS_PER_SLICE
+    return (
+        streams.withColumn("last", F.expr(f"({n_slots}BD * weight - 1) div {total}"))
+        .withColumn("first", F.expr(f"explode(sequence(0L, last, {step}L))"))
+        .repartition("stream", "first")
+        .withColumn("block", F.expr(f"explode(sequence(first, least(first + {step - 1}, last)))"))
+        .selectExpr(
+            "stream",
+            "stream_size",
+            "block",
+            f"block * {total} div weight AS release",
+            f"((block + 1) * {total} + weight - 1) div weight AS deadline",
+        )
     )
-    filled = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode(filled["blocks"]).alias("slot", "block"))
-    return slots.select("slot", "block.*")
 
 
 def _ranked(members: DataFrame, slices: int, seed: int) -> DataFrame:
-    """Add each document's ``rank`` in a shuffle of its stream, and the ``stream_size``.
+    """Add each document's ``rank`` in a shuffle of its stream.
 
     A stream is ordered in slices, and only the slices' sizes meet to become offsets.
     """
@@ -108,7 +115,6 @@ def _ranked(members: DataFrame, slices: int, seed: int) -> DataFrame:
             "stream",
             "slice",
             (F.sum("count").over(stream.orderBy("slice")) - F.col("count")).alias("offset"),
-            F.sum("count").over(stream).alias("stream_size"),
         )
     )
     place = F.row_number().over(Window.partitionBy("stream", "slice").orderBy(lot, "doc_id"))
@@ -133,51 +139,44 @@ def schedule_mixture(
     The columns are ``doc_id``, ``source``, ``epoch``, ``position``, and the document's ``block``
     in its source with that block's ``release``, ``deadline`` and ``slot``. A pooled source is null.
     """
-    if block_docs < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("blocks need at least one document, and weights cannot be negative")
-    named = _named(weights)
+    if block_docs < 1:
+        raise ValueError("blocks need at least one document")
+    weights = _weight_table(docs.sparkSession, weights)
     members = materialize(
-        identified(docs).groupBy("doc_id").agg(F.min(_stream(named)).alias("stream"))
+        _with_stream(docs.select("doc_id", "source"), weights)
+        .groupBy("doc_id")
+        .agg(F.min("stream").alias("stream"))
     )
-    sizes = dict(members.groupBy("stream").count().collect())
-    wanted = [weights.get(source, 0) * (i in sizes) for i, source in enumerate([*named, None])]
-    parts = [weight // (math.gcd(*wanted) or 1) for weight in wanted]
-    # If nothing is wanted, a stream that no document belongs to takes every slot.
-    parts.append(0 if any(parts) else 1)
-    period, total = sum(parts), sum(sizes.values())
-    if period > MAX_PERIOD:
-        raise ValueError(f"weights in lowest terms may add up to {MAX_PERIOD}, not {period}")
+    sizes = members.groupBy("stream").agg(F.count("*").alias("stream_size"))
+    wanted = weights.where("weight > 0").select(_stream("name").alias("stream"), "weight")
+    streams = materialize(sizes.join(wanted, "stream"))
+    (total_weight,) = streams.agg(F.sum(F.col("weight").cast("decimal(38, 0)"))).first()
+    total = members.count()
     length = total if length is None else length
 
-    ranked = _ranked(members, max(_MIN_SLICES, total // _DOCS_PER_SLICE), seed)
-    most_draws = f"{length}L * weight div {period} + {2 * block_docs}"
-    last_epoch = f"greatest(({most_draws} - rank) div stream_size, 0)"
+    n_slots = -(-length // block_docs) if total_weight and length > 0 else 0
+    blocks = _blocks(streams.where(F.lit(n_slots > 0)), int(total_weight or 1), n_slots)
+    draw = f"(block * {block_docs} + place)"
+    timing = ("block", "release", "deadline", "slot")
     draws = (
-        ranked.withColumn("weight", F.lit(parts)[F.col("stream")])
-        .withColumn("epoch", F.expr(f"explode(sequence(0L, {last_epoch}))"))
-        .withColumn("draw", F.expr("if(weight > 0, epoch * stream_size + rank, NULL)"))
-        .withColumn("block", F.expr(f"draw div {block_docs}"))
-        .withColumn("turn", F.expr("int(block % weight)"))
-    )
-    slots = F.broadcast(_period(docs.sparkSession, parts))
-    placed = (
-        draws.join(slots, ["stream", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div weight * {period} + slot"))
-        .withColumn("position", F.expr(f"slot * {block_docs} + draw % {block_docs}"))
+        earliest_deadline_first(blocks, n_slots, "stream")
+        .withColumn("place", F.expr(f"explode(sequence(0, {block_docs - 1}))"))
+        .selectExpr(
+            "stream",
+            f"{draw} % stream_size AS rank",
+            f"{draw} div stream_size AS epoch",
+            f"slot * {block_docs} + place AS position",
+            *timing,
+        )
+        .where(F.col("position") < length)
     )
-    timing = {
-        "position": "position",
-        "block": "block",
-        "release": f"block * {period} div weight",
-        "deadline": f"((block + 1) * {period} + weight - 1) div weight",
-        "slot": "slot",
-    }
-    is_used = F.col("position") < length
-    return placed.where(is_used | (F.col("epoch") == 0)).select(
+    ranked = _ranked(members, max(_MIN_SLICES, total // _DOCS_PER_SLICE), seed)
+    return ranked.join(draws, ["stream", "rank"], "left").selectExpr(
         "doc_id",
-        F.get(F.lit(named).cast("array<string>"), "stream").alias("source"),
-        "epoch",
-        *(F.when(is_used, F.expr(value)).alias(name) for name, value in timing.items()),
+        "if(stream = '1', NULL, substr(stream, 2)) AS source",
+        "coalesce(epoch, 0L) AS epoch",
+        "position",
+        *timing,
     )
 
 
@@ -188,5 +187,5 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     that share a ``doc_id``, the one used belongs to the source that the document was placed for.
     """
     used = schedule_mixture(docs, weights, **options).where(F.col("position").isNotNull())
-    rows = one_row_per_id(docs.drop("position", "epoch"), _stream(_named(weights)))
-    return rows.join(used, "doc_id").select("doc.*", "position", "epoch")
+    rows = _with_stream(docs.drop("position", "epoch"), _weight_table(docs.sparkSession, weights))
+    return first_per_id(rows, "stream").join(used, "doc_id").select("doc.*", "position", "epoch")

@@ -47,10 +47,36 @@ def test_blocks_run_earliest_deadline_first_and_never_stray_by_a_whole_block(spa
         assert max(counts) - min(counts) <= 1
 
 
-def test_temperature_weights_pool_tiny_sources_and_limit_repetition(spark):
+def test_temperature_weights_keep_tiny_sources_and_limit_repetition(spark):
     docs = _sources(spark, {"large": 900, "medium": 100, "small": 4, None: 5})
-    weights = temperature_weights(docs, parts=100)
-    assert weights == {"large": 70, "medium": 23, None: 4}
+    weights = dict(temperature_weights(docs).collect())
+    scale = 30 + 10 + 2 + 5**0.5
+    expected = {"large": 30 / scale, "medium": 10 / scale, "small": 16 / 1009, None: 20 / 1009}
+    assert weights == pytest.approx({s: share * 10**15 for s, share in expected.items()}, 1e-12)
+
+
+def test_every_source_of_a_long_tail_gets_its_own_share(spark):
+    sizes = {"hot": 4000, **{f"site{number}": 4 for number in range(2000)}}
+    source = "if(id < 4000, 'hot', 'site' || id % 2000) AS source"
+    docs = spark.range(12_000).selectExpr("id AS doc_id", source)
+    used = schedule_mixture(docs, temperature_weights(docs)).dropna(subset="position").collect()
+    assert sorted(row.position for row in used) == list(range(12_000))
+    assert all(row.release <= row.slot < row.deadline for row in used)
+    assert {row.doc_id for row in used} >= set(range(4000, 12_000))
+    uses, scale = Counter(row.source for row in used), sum(size**0.5 for size in sizes.values())
+    assert set(uses) == set(sizes)
+    assert all(abs(uses[s] - 12_000 * size**0.5 / scale) < 4 for s, size in sizes.items())
+
+
+def test_large_weights_keep_their_order_across_ranges_of_slots(spark, monkeypatch, settings):
+    monkeypatch.setattr("tallyard.llm.scheduling.SLOTS_PER_RANGE", 23)
+    monkeypatch.setattr("tallyard.llm.mixing._BLOCKS_PER_SLICE", 7)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    weights = {f"s{n:02}": 10**17 // (1 + n * 37 % 45) ** 2 + 1 for n in range(60)}
+    docs = _sources(spark, dict.fromkeys(weights, 2))
+    used = schedule_mixture(docs, weights, length=1500, block_docs=1).dropna().orderBy("position")
+    shares = {s: Fraction(weight, sum(weights.values())) for s, weight in weights.items()}
+    assert [row.source for row in used.collect()] == _earliest_deadline_first(shares, 1500)
 
 
 def test_odd_rows_mix_alike_however_they_are_partitioned(odd_docs):
