@@ -12,11 +12,13 @@ the item's own ``size - m + 1`` smallest. Pairs whose signatures meet are then v
 shingles themselves, so nothing is reported falsely. It is built-in functions throughout.
 
 Words here are lower-cased runs of letters and digits, so that a change of case, punctuation or
-line breaks hides nothing. An item or document with fewer words than a shingle matches nothing.
+line breaks hides nothing. Chinese and Japanese have no spaces, so each of their characters is a
+word. An item with fewer words than a shingle is one shingle of its own length, and is found
+wherever it stands whole. A text without words matches nothing.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,24 @@ from pyspark.sql import functions as F
 from tallyard.functions.binding import let
 from tallyard.llm.frames import identified, staging
 from tallyard.operators.evaluation import with_computed_once
-from tallyard.operators.joins import look_up
+from tallyard.operators.joins import look_up, union_all
+from tallyard.sources.scratch import Scratch
 
 # Signature entries take about 60 bytes each in a broadcast table.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
 _SALTS = 16
 
+# Kana and Han characters.
+_UNSPACED = (
+    r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
+
+
+def _words(text: str) -> Column:
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $0 ")
+    return F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -61,9 +74,7 @@ class ContainmentSearch:
                 lambda word, i: combine(word, *(words[i + step] for step in rest)),
             )
 
-        lowered = F.lower(F.coalesce(text, F.lit("")))
-        all_words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        return F.array_distinct(let(all_words, slide))
+        return F.array_distinct(let(_words(text), slide))
 
     def min_shared(self, item_size: Column) -> Column:
         """How many of an item's shingles a document must have."""
@@ -124,6 +135,28 @@ def _candidates(docs: DataFrame, signatures: DataFrame, search: ContainmentSearc
     return met.where(hopeful).select("doc_id", "item_key").distinct()
 
 
+def _matches(
+    texts: DataFrame, items: DataFrame, search: ContainmentSearch, scratch: Scratch
+) -> DataFrame:
+    """The candidate pairs whose ``containment``, measured on the shingles, is high enough."""
+    candidates = scratch.table(_candidates(texts, _item_signatures(items, search), search))
+
+    suspects = texts.join(candidates, "doc_id", "left_semi").select(
+        "doc_id", search.shingles("text", _spelled_out).alias("shingles")
+    )
+    pairs = look_up(candidates, "item_key", items.withColumnRenamed("item_key", "key"), "key")
+    measured = with_computed_once(
+        pairs.join(suspects, "doc_id").withColumn(
+            "wanted", search.shingles("item_text", _spelled_out)
+        ),
+        size=F.size("wanted"),
+        shared=F.size(F.array_intersect("shingles", "wanted")),
+    )
+    return measured.where(F.col("shared") >= search.min_shared(F.col("size"))).select(
+        "doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment")
+    )
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
@@ -143,23 +176,18 @@ def find_contamination(
                 F.col("text").alias("item_text"),
             ).distinct()
         )
-        candidates = scratch.table(_candidates(texts, _item_signatures(items, search), search))
-
-        suspects = texts.join(candidates, "doc_id", "left_semi").select(
-            "doc_id", search.shingles("text", _spelled_out).alias("shingles")
-        )
-        pairs = look_up(candidates, "item_key", items.withColumnRenamed("item_key", "key"), "key")
-        measured = with_computed_once(
-            pairs.join(suspects, "doc_id").withColumn(
-                "wanted", search.shingles("item_text", _spelled_out)
-            ),
-            size=F.size("wanted"),
-            shared=F.size(F.array_intersect("shingles", "wanted")),
-        )
+        width = F.least(F.size(_words("item_text")), F.lit(search.shingle_words))
+        widths = {n for (n,) in items.select(width).distinct().collect()} - {0}
+        matches = []
+        for n in sorted(widths) or [search.shingle_words]:
+            # A short item has one shingle, so a shorter signature would save next to nothing.
+            is_short = n < search.shingle_words
+            own_search = replace(search, shingle_words=n, miss_rate=0.0) if is_short else search
+            matches.append(_matches(texts, items.where(width == n), own_search, scratch))
         found = (
-            measured.where(F.col("shared") >= search.min_shared(F.col("size")))
+            union_all(matches)
             .groupBy("doc_id", "item_id")
-            .agg(F.max(F.col("shared") / F.col("size")).alias("containment"))
+            .agg(F.max("containment").alias("containment"))
         )
         return scratch.keep(scratch.table(found))
 

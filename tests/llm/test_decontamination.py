@@ -2,9 +2,11 @@
 
 import re
 
+import duckdb
 import pytest
 
 from tallyard.llm.decontamination import contamination_report, find_contamination
+from tallyard.llm.queries import duckdb_sql
 from tallyard.sources.literals import literal_rows
 from tests.llm.corpus import documents, prose, words
 from tests.support import assert_rows, rows_of
@@ -19,9 +21,10 @@ ITEMS = [
 ]
 
 
-def _shingles(text: str | None) -> set:
+def _shingles(text: str | None, is_item: bool = False) -> set:
     found = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(*(found[start:] for start in range(5))))
+    widths = [min(len(found), 5)] if is_item else range(1, 6)
+    return {run for n in widths for run in zip(*(found[start:] for start in range(n)))}
 
 
 def _leaks() -> list[tuple[int, str]]:
@@ -45,7 +48,7 @@ def test_contamination_matches_brute_force(
 ):
     monkeypatch.setattr("tallyard.llm.decontamination.MAX_BROADCAST_ENTRIES", broadcast_entries)
     sets = {i: _shingles(text) for i, text in [*odd_rows, *_leaks()] if i is not None}
-    items = {item_id: _shingles(text) for item_id, text in ITEMS}
+    items = {item_id: _shingles(text, is_item=True) for item_id, text in ITEMS}
     expected = [
         (doc_id, item_id, len(item & own) / len(item))
         for doc_id, own in sets.items()
@@ -57,6 +60,27 @@ def test_contamination_matches_brute_force(
     assert_rows(find_contamination(docs, benchmark), expected)
 
 
+def test_short_and_unspaced_items_are_found_where_they_stand_whole(spark):
+    items = ["Zugzwang", "Who painted the moon?", "月亮是谁画的？", "ねこ", "?!"]
+    cases = [
+        ("zugzwang", [0]),
+        (f"{prose(1, 3000)} WHO painted\nthe moon, in zugzwang?", [0, 1]),
+        ("Who painted the sun and the moon in zugzwangs?!", []),
+        ("请问月亮是谁画的呢", [2]),
+        ("このねこはかわいい", [3]),
+        ("月亮是圆的", []),
+    ]
+    benchmark = literal_rows(spark, enumerate(items), "item_id bigint, text string")
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(cases)])
+    expected = [(i, bool(ids), ids, float(bool(ids))) for i, (_, ids) in enumerate(cases)]
+    report = contamination_report(docs, find_contamination(docs, benchmark))
+    assert sorted(rows_of(report)) == expected
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        database.register("benchmark", benchmark.toArrow())
+        assert sorted(database.sql(duckdb_sql("decontamination")).fetchall()) == expected
+
+
 def test_empty_tables_find_nothing(spark, no_docs, benchmark):
     assert rows_of(find_contamination(no_docs, benchmark)) == []
     docs = documents(spark, [(1, prose(1, 50))])
