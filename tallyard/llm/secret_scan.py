@@ -1,10 +1,11 @@
 """Find credentials in documents, and let a random forest remove the false alarms.
 
-A loose pattern finds candidates: long runs of the characters that keys are made of, and shorter
-quoted values of assignments. Most are hashes, numbers, identifiers or long words. The forest
-tells them apart by length, character transitions, dictionary coverage, the document's path and
-the neighbouring words. It is compiled into a SQL expression, so a scan is one pass of built-in
-functions with no shuffle. A null or empty text has no candidates, and a null path is empty.
+Loose patterns find candidates: long runs of the characters that keys are made of, quoted values
+of assignments, and whatever is assigned to a secret-like name. None is too long. Most are hashes,
+numbers, identifiers or long words. The forest tells them apart by length, character transitions,
+dictionary coverage, the document's path and the neighbouring words. It is compiled into a SQL
+expression, so a scan is one pass of built-in functions with no shuffle. A null or empty text has
+no candidates, and a null path is empty.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,6 @@ from tallyard.sources.scratch import Scratch
 
 CONTEXT_CHARS = 40
 
-_CANDIDATE = r"""([A-Za-z0-9+/_-]{16,}={0,2})|([=:] ?["'])([^\s"']{6,64})(?=["'])"""
 _MARK = "\x00"
 
 # Words that placeholders and identifiers are made of, in any corpus.
@@ -37,6 +37,23 @@ _HARMLESS_WORDS = r"commit|sha\d|md5|hash|checksum|digest|etag|uuid|version|(?<!
 _SAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|readme|\.md$|\.lock$|\.sum$"
 _SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(ya?ml|ini|toml|properties)$"
 
+# A name is tried only from its first character, which keeps the search linear in the text.
+_SECRET_LEAD = (
+    r"""(?<![\w.-])(?=[\w.-]++["']?\]?[ \t]*+[=:])"""
+    rf"""(?=[\w.-]*?(?i:{_SECRET_WORDS}))[^=:]++(?:=>|[=:]=*+)[ \t]*+"""
+    # In "auth: password: x", the value belongs to the second name.
+    rf"""(?!(?=[\w.-]*?(?i:{_SECRET_WORDS}))[\w.-]++(?:[ \t]++[=:]|[=:][ \t])[ \t]*+\S)["']?+"""
+)
+# Up to the closing quote, or else up to white space or a quote that opens another value.
+_SECRET_VALUE = (
+    r"""(?<=")(?:\\.|[^"\n])++(?=")|(?<=')(?:\\.|[^'\n])++(?=')"""
+    r"""|(?:[^\s"']|(?<![=:,(\[{])["'](?=[^\s,;:)\]}]))++"""
+)
+_QUOTED_LEAD = r"""["'](?<=[=:] ?["'])"""
+_QUOTED_VALUE = r"""[^\s"']{6,}+(?=["'])"""
+_ASSIGNED = f"({_SECRET_LEAD})({_SECRET_VALUE})|({_QUOTED_LEAD})({_QUOTED_VALUE})"
+_MARKED_OR_RUN = r"\x00([^\x00]++)\x00|([A-Za-z0-9+/_-]{16,}={0,2})"
+
 FEATURES = (
     "length",
     "digit_share",
@@ -102,7 +119,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     ``value`` with the text ``before`` and ``after`` it.
     """
     unmarked = F.replace("text", F.lit(_MARK), F.lit(" "))
-    marked = F.regexp_replace(unmarked, _CANDIDATE, f"$2{_MARK}$1$3{_MARK}")
+    # Values go first, because a long name is a run too and would take its equals sign along.
+    assigned = F.regexp_replace(unmarked, _ASSIGNED, f"$1$3{_MARK}$2$4{_MARK}")
+    marked = F.regexp_replace(assigned, _MARKED_OR_RUN, f"{_MARK}$1$2{_MARK}")
     return docs.select(
         "doc_id", F.col(path).alias("path"), F.inline(let(F.split(marked, _MARK), _located))
     )

@@ -44,6 +44,29 @@ def test_candidates_come_with_their_place_and_neighbours(spark):
     assert sorted(row.start for row in found if row.doc_id == 2) == list(range(0, 420_000, 21))
 
 
+def test_assigned_values_are_whole_candidates_at_any_length(spark):
+    # These passwords are made up for the test.
+    long, huge = "aB3!x#9Qz$" * 9, "k3y!" * 30_000
+    cases = [
+        (f'password = "{long}"', [long]),
+        (f"other: '{huge}'", [huge]),
+        (f'pwd="{huge}" token={huge}', [huge, huge]),
+        ("DB_PASSWORD=s3cr3t!Xy9\nDB_PORT=5432", ["s3cr3t!Xy9"]),
+        ("A_VERY_LONG_PASSWORD=s3c'r3t!", ["A_VERY_LONG_PASSWORD=", "s3c'r3t!"]),
+        ("db.pwd  :  x1! and more", ["x1!"]),
+        ('{"key":1,"secret":"it\'s a \\"b\\" c"}', ["1,", 'it\'s a \\"b\\" c']),
+        ("auth: password: s3cr3t!Xy9", ["s3cr3t!Xy9"]),
+        ("Credentials: password = s3cr3t!Xy9", ["s3cr3t!Xy9"]),
+        ("colour=d4rk!red, the key is lost\npassword=\nnext", []),
+        ("key." * 50_000, []),
+    ]
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(cases)])
+    found = sorted(find_candidates(docs).select("doc_id", "start", "value").collect())
+    for i, (text, values) in enumerate(cases):
+        assert [row.value for row in found if row.doc_id == i] == values
+        assert all(text.startswith(row.value, row.start) for row in found if row.doc_id == i)
+
+
 def test_dictionary_coverage_counts_overlapping_words_once(spark):
     values = literal_rows(spark, [("xxPASSWORDS1key",), ("ke-y",), ("keys",)], "value string")
     covered = secret_scan._covered_characters(["pass", "sword", "words", "key"])
