@@ -51,18 +51,20 @@ def _sql_text(name: str) -> str | None:
     return next((file.read_text("utf-8") for file in candidates if file.is_file()), None)
 
 
-def _collect_steps(name: str, steps: dict[str, str]) -> None:
+def _collect_steps(mention: str, steps: dict[str, str]) -> None:
+    name, _, alias = mention.partition(" AS ")
     text = _sql_text(name)
     for uses in _USES.findall(text):
         for used in uses.split(", "):
             _collect_steps(used, steps)
-    steps.setdefault(name, text)
+    steps.setdefault(alias or name, text)
 
 
 def duckdb_sql(name: str) -> str | None:
     """One DuckDB statement for a query's result, or None if SQL cannot state it.
 
-    A file's ``-- uses:`` line names the other files that it reads as if they were tables.
+    A file's ``-- uses:`` line names the other files that it reads as if they were tables. With
+    ``file AS table``, a file stands in for a table in all that follows.
     """
     if _sql_text(name) is None:
         return None

@@ -24,10 +24,14 @@ from tallyard.jobs.triage import locate_parse_errors
 from tallyard.session import build_session
 from tallyard.sources import exports
 from tallyard.sources.lines import stream_lines
+from tallyard.sources.literals import literal_rows
 from tallyard.sources.roster_files import RosterHeaderError
 from tallyard.sources.table import ConstraintError
 from tallyard.sources.warehouse import UnfinishedLoadError, Warehouse
 from tallyard.streaming.ingest import start_ingest, start_topic_ingest
+from tallyard.streaming.reports import start_warehouse_reports
+from tallyard.streaming.sinks import await_all
+from tallyard.tables import ALL_TABLES
 
 Arguments = argparse.Namespace
 
@@ -99,6 +103,24 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep daily usage, hourly error rates and monthly spend equal to the warehouse's tables."""
+    await_all(start_warehouse_reports(Warehouse(spark, args.warehouse), args.target, args.every))
+
+
+def _session(spark: SparkSession, args: Arguments) -> None:
+    """Look sessions up by id, without reading the others."""
+    ids = literal_rows(spark, zip(args.ids), "session_id string")
+    sessions = Warehouse(spark, args.warehouse).table("sessions")
+    _emit(sessions.find(ids).select(*sessions.spec.columns), args)
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """List the writes that a table has taken, newest first."""
+    writes = Warehouse(spark, args.warehouse).table(args.table).history.entries()
+    _emit(writes.drop("folders").orderBy("number", ascending=False), args)
+
+
 def _copy(spark: SparkSession, args: Arguments) -> None:
     """Replace the tables with those of another folder, in the layout that updates need."""
     _print_json(Warehouse(spark, args.warehouse).copy_from(Warehouse(spark, args.source)))
@@ -203,6 +225,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a setting of the connector, like maxOffsetsPerTrigger=100000; may be repeated",
     )
+    command("follow", _follow, live).add_argument("target", help="folder of the report tables")
+    command("session", _session, result).add_argument("ids", nargs="+", metavar="id")
+    command("history", _history, result).add_argument("table", choices=ALL_TABLES, metavar="table")
     command("compact", _compact)
     command("create", _create)
     command("drop", _drop)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
-from tallyard.operators.filters import distinct_dates, is_among
+from tallyard.operators.filters import distinct_dates
 from tallyard.sources.scratch import Scratch
-from tallyard.sources.table import Table, new_load_id
+from tallyard.sources.table import Table
 from tallyard.sources.warehouse import Warehouse
 from tallyard.tables import FACT_TABLES
 
@@ -58,9 +58,7 @@ def compact_table(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> Com
         dates = distinct_dates(folders.where(is_scattered), "date")
     if not dates:
         return Compaction(*before, *before)
-    partition = table.spec.date_partition
-    chosen = is_among(partition, dates) if partition else F.lit(True)
-    table.rewrite(new_load_id(), lambda stored: stored.where(chosen))
+    table.compact(dates)
     return Compaction(*before, *_totals(_folders(table)))
 
 
@@ -70,10 +68,10 @@ def compact_warehouse(
     """Compact the tables that loads append to, in place, and fold in waiting session pieces.
 
     Run it between loads. Tables remember their loads apart from their files, so a load that is
-    unfinished, or a batch that a stream replays, still adds nothing twice. Report streams that
-    read a rewritten table build their report anew. After a stop, run it again.
+    unfinished, or a batch that a stream replays, still adds nothing twice. Rows keep their load's
+    number, so the reports that follow a table go on where they were. After a stop, run it again.
     """
+    warehouse.table("sessions").fold()
     tables = filter(Table.exists, map(warehouse.table, APPENDED_TABLES))
     work = {table.spec.name: partial(compact_table, table, small_file_bytes) for table in tables}
-    warehouse.table("sessions").fold()
     return run_together(warehouse.spark, work)

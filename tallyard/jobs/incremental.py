@@ -1,5 +1,6 @@
 """Add new deliveries of log files to a warehouse, exactly once."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -11,7 +12,6 @@ from tallyard.concurrency import run_together
 from tallyard.feed import screening
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.jobs import metrics
-from tallyard.operators.joins import union_all
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.warehouse import Warehouse
@@ -25,8 +25,10 @@ class TableChange:
     inserted: int = 0
     updated: int = 0
 
-    def __add__(self, other: "TableChange") -> "TableChange":
-        return TableChange(self.inserted + other.inserted, self.updated + other.updated)
+
+def _fold_sessions(warehouse: Warehouse) -> TableChange:
+    counts = [F.count_if(F.col("merge_action") == name) for name in ("inserted", "updated")]
+    return TableChange(*warehouse.table("sessions").fold().agg(*counts).first())
 
 
 def load_delivery(
@@ -41,40 +43,31 @@ def load_delivery(
     No event is too late to load. Calling this again with the same lines and ``load_id``, after
     a stop at any point, leaves the same tables as one undisturbed call.
 
-    ``sessions_by`` ``pieces`` suits small batches: it does not look at the stored sessions, so it
-    counts all as inserted. None leaves the sessions alone.
+    ``sessions_by`` ``pieces`` suits one of many deliveries: its sessions wait for a later fold, so
+    the stored ones are not looked at and all count as inserted. None leaves the sessions alone.
     """
-    spark = warehouse.spark
-
-    def append(name: str, rows: DataFrame) -> TableChange:
-        return TableChange(inserted=warehouse.table(name).append(rows, load_id))
-
-    def merge(sessions: DataFrame) -> TableChange:
-        table = warehouse.table("sessions")
-        if sessions_by == "pieces":
-            pieces = screening.storable_sessions(sessions, "first_entry_id")
-            return TableChange(inserted=table.add_pieces(pieces, load_id))
-        merged = table.merge(screening.storable_sessions(sessions), load_id)
-        counts = [F.count_if(F.col("merge_action") == name) for name in ("inserted", "updated")]
-        return TableChange(*merged.agg(*counts).first())
-
+    spark, sessions = warehouse.spark, warehouse.table("sessions")
     with Scratch(spark) as scratch:
         screened = screening.screen_lines(lines, namespace=namespace)
         records = scratch.table(screened, screening.BY_DESTINATION)
-        set_aside, counts = [screening.quarantined_rows(records)], [metrics.log_metrics(records)]
-        writes = {}
-        if sessions_by:
-            sessions = scratch.table(screening.delivery_sessions(records))
-            set_aside.append(screening.quarantined_sessions(sessions))
-            counts.append(metrics.session_metrics(sessions))
-            writes["sessions"] = partial(merge, sessions)
         appended = {
             **{table: screening.fact_rows(records, table) for table in FACT_TABLES},
-            "quarantine": union_all(set_aside),
-            "load_metrics": union_all(counts),
+            "quarantine": screening.quarantined_rows(records),
+            "load_metrics": metrics.log_metrics(records),
+        }
+        writes = {
+            name: partial(warehouse.table(name).append, rows, load_id)
+            for name, rows in appended.items()
         }
-        writes |= {name: partial(append, name, rows) for name, rows in appended.items()}
-        return run_together(spark, writes)
+        if sessions_by:
+            # Completing a stopped fold may write to the quarantine, so it cannot run beside these.
+            sessions.settle()
+            pieces = screening.delivery_sessions(records)
+            writes["sessions"] = partial(sessions.add_pieces, pieces, load_id)
+        changes = {name: TableChange(count) for name, count in run_together(spark, writes).items()}
+    if sessions_by == "merge":
+        changes["sessions"] = _fold_sessions(warehouse)
+    return changes
 
 
 def load_new_files(
@@ -82,15 +75,16 @@ def load_new_files(
 ) -> dict[str, TableChange]:
     """Load the log files under ``log_path`` that the warehouse at ``target`` does not have yet.
 
-    A delivery that an earlier run left unfinished is completed first. Returns the changes to
-    the sessions and the fact tables.
+    What an earlier run left unfinished is completed first. However many deliveries the files make,
+    their sessions are merged once, at the end, so the tables come out as after a single delivery.
+    Returns the changes to the sessions and the fact tables.
     """
     warehouse = Warehouse(spark, target)
     warehouse.create_tables()
-    ledger = Ledger(spark, warehouse.root)
-    totals = dict.fromkeys(("sessions", *FACT_TABLES), TableChange())
+    ledger, inserted = Ledger(spark, warehouse.root), Counter()
     for delivery in ledger.claim(log_path):
-        changes = load_delivery(warehouse, delivery.lines, delivery.load_id, namespace=namespace)
+        changes = load_delivery(warehouse, delivery.lines, delivery.load_id, "pieces", namespace)
         ledger.finish(delivery)
-        totals = {name: total + changes[name] for name, total in totals.items()}
-    return totals
+        inserted.update({name: changes[name].inserted for name in FACT_TABLES})
+    facts = {name: TableChange(inserted[name]) for name in FACT_TABLES}
+    return {"sessions": _fold_sessions(warehouse), **facts}

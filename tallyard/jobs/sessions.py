@@ -1,16 +1,12 @@
 """Merge the sessions of new deliveries into a stored session table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyard.feed import screening
 from tallyard.feed.decoding import SESSION_PARTS, decode_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.feed.sessions import sessions_of_valid_events
-from tallyard.operators.joins import union_all
 from tallyard.sources.ledger import Ledger
-from tallyard.sources.literals import literal_rows
-from tallyard.sources.scratch import Scratch, materialize
+from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
 from tallyard.tables import FACT_TABLES
 
@@ -21,27 +17,20 @@ def upsert_sessions(
     """Merge only the sessions of the new log files under ``log_path`` into ``target``.
 
     This is for a warehouse that keeps no fact tables, since the files count as loaded
-    afterwards. Returns the whole table, with ``merge_action`` telling what this run did
-    to each session: ``inserted``, ``updated`` or ``kept``.
+    afterwards. Sessions without a user go to the quarantine. Returns the whole table, with
+    ``merge_action`` telling what this run did to each session: ``inserted``, ``updated`` or
+    ``kept``.
     """
     warehouse = Warehouse(spark, target)
     if any(warehouse.table(name).exists() for name in FACT_TABLES):
         raise ValueError(f"{target} has fact tables, which would miss these files")
     table, ledger = warehouse.table("sessions"), Ledger(spark, warehouse.root)
     table.create()
-    actions = [literal_rows(spark, [], "session_id string, merge_action string")]
     for delivery in ledger.claim(log_path):
-        with Scratch(spark) as scratch:
-            events = decode_events(delivery.lines, SESSION_PARTS, namespace)
-            sessions = scratch.table(sessions_of_valid_events(events))
-            without_user = screening.quarantined_sessions(sessions)
-            warehouse.table("quarantine").append(without_user, delivery.load_id)
-            merged = table.merge(screening.storable_sessions(sessions), delivery.load_id)
-        actions.append(materialize(merged.select("session_id", "merge_action")))
+        events = decode_events(delivery.lines, SESSION_PARTS, namespace)
+        table.add_pieces(sessions_of_valid_events(events), delivery.load_id)
         ledger.finish(delivery)
 
-    # A session that one delivery inserted and a later one updated is still new to this run.
-    first_action = F.min("merge_action").alias("merge_action")
-    changed = union_all(actions).groupBy("session_id").agg(first_action)
+    changed = materialize(table.fold().select("session_id", "merge_action"))
     labelled = table.read().select(*table.spec.columns).join(changed, "session_id", "left")
     return labelled.fillna({"merge_action": "kept"})

@@ -1,18 +1,23 @@
-"""Stored summaries of the requests, which spare their readers a scan of the fact table."""
+"""Stored summaries of the fact tables, which take new rows without reading the earlier ones."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
 from tallyard.feed import screening
 from tallyard.feed.decoding import route_events
 from tallyard.feed.format import DEFAULT_NAMESPACE
+from tallyard.functions.dates import SECONDS_PER_HOUR, month_start, period_start, utc_date
 from tallyard.operators.filters import distinct_dates, is_among
 from tallyard.operators.joins import union_all
 from tallyard.reports.engagement import daily_activity_sketches
-from tallyard.reports.measures import usage_by
-from tallyard.reports.usage import summarize_days, usage_by_user_day
+from tallyard.reports.errors import error_rate
+from tallyard.reports.measures import measure, usage_by, with_employees
+from tallyard.reports.usage import summarize_days
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import Table
@@ -26,6 +31,8 @@ _SUMS = {
     "request_count": "bigint",
 }
 
+_SPEND = {"request_count": "bigint", "total_tokens": "bigint", "total_cost": "double"}
+
 DAILY_USAGE = TableSpec(
     "daily_usage",
     {"date": "date", **_SUMS, "active_users": "bigint", "avg_latency_ms": "double"},
@@ -39,6 +46,30 @@ USER_DAY_USAGE = TableSpec(
     date_partition="date",
 )
 
+PRACTICE_SPEND = TableSpec(
+    "practice_spend",
+    {"practice": "string", "month_start": "date", **_SPEND},
+    key=("practice", "month_start"),
+)
+
+EMAIL_MONTH_SPEND = TableSpec(
+    "email_month_spend",
+    {"month_start": "date", "email": "string", **_SPEND},
+    key=("month_start", "email"),
+    date_partition="month_start",
+)
+
+HOURLY_ERROR_RATE = TableSpec(
+    "hourly_error_rate",
+    {
+        "hour_start": "timestamp",
+        "request_count": "bigint",
+        "error_count": "bigint",
+        "error_rate": "double",
+    },
+    key=("hour_start",),
+)
+
 ACTIVITY_SKETCHES = TableSpec(
     "activity_sketches",
     {"date": "date", "request_count": "bigint", "users": "binary", "sessions": "binary"},
@@ -46,57 +77,112 @@ ACTIVITY_SKETCHES = TableSpec(
 )
 
 
-class DailyUsageSummary:
-    """The ``daily_usage`` table under ``root``, kept current one delivery at a time.
+class Summary(ABC):
+    """A report table that follows from sums over rows of the fact tables.
 
-    Distinct users cannot be added up, so the sums are also kept per date and user. New requests
-    merge into those, and only the dates that they touch are summed again.
+    Rows enter as *terms*: the key of their sum, and what they add to it. Sums of terms are terms
+    again, so the rows may come in any order and in any number of parts.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._days = Table(spark, root, DAILY_USAGE)
-        self._user_days = Table(spark, root, USER_DAY_USAGE)
-        self._ledger = Ledger(spark, f"{root}/_daily_usage")
+    def __init__(self, report: Table, sums: Table):
+        self.spark = report.spark
+        self.name = report.spec.name
+        self._report = report
+        self._sums = sums
+
+    @abstractmethod
+    def terms(self, *facts: DataFrame) -> DataFrame:
+        """The term of each row. The rows may be streams."""
+
+    @abstractmethod
+    def add(self, terms: DataFrame, load_id: str) -> object:
+        """Count terms in, however late they are, once per ``load_id``."""
+
+    @abstractmethod
+    def replace(self, terms: DataFrame) -> None:
+        """Discard what was counted, and count these terms."""
+
+    @abstractmethod
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        """The report's rows for the sums of whole periods."""
 
     def create(self) -> None:
         """Start empty, unless the summary exists."""
-        self._days.create()
-        self._user_days.create()
+        for table in {self._report, self._sums}:
+            table.create()
 
     def recreate(self) -> None:
         """Start empty again."""
-        self._days.recreate()
-        self._user_days.recreate()
+        for table in {self._report, self._sums}:
+            table.recreate()
 
     def read(self) -> DataFrame:
-        return self._days.read()
+        return self._report.read()
 
-    def rebuild(self, requests: DataFrame) -> None:
-        """Replace the summary with that of the given requests."""
-        with Scratch(self._spark) as scratch:
-            user_days = scratch.table(_user_days(requests))
+    def summed(self, terms: DataFrame) -> DataFrame:
+        key = self._sums.spec.key
+        sums = (F.sum(name).alias(name) for name in terms.columns if name not in key)
+        return terms.groupBy(*key).agg(*sums)
+
+    def derive_all(self) -> None:
+        """Derive every period again from the stored sums, without reading a fact table."""
+        self._report.replace(self._derive(self._sums.read()))
+
+
+class PeriodSummary(Summary):
+    """A report that cannot be added to itself, and so keeps finer sums in a folder per period.
+
+    New terms merge into the sums of the periods that they touch, and only those periods of the
+    report are derived again.
+    """
+
+    def add(self, terms: DataFrame, load_id: str) -> set[str]:
+        """Count terms in once per ``load_id``, and return the first dates of their periods."""
+        period = self._sums.spec.date_partition
+        with Scratch(self.spark) as scratch:
+            new = scratch.table(self.summed(terms))
+            dates = distinct_dates(new, period)
+            if not dates:
+                return dates
+            touched = is_among(period, dates)
+            self._sums.rewrite(
+                load_id, lambda stored: self.summed(union_all([stored.where(touched), new]))
+            )
+        derived = self._derive(self._sums.read().where(touched))
+        self._report.rewrite(load_id, lambda stored: union_all([stored.where(~touched), derived]))
+        return dates
+
+    def replace(self, terms: DataFrame) -> None:
+        with Scratch(self.spark) as scratch:
+            sums = scratch.table(self.summed(terms))
             writes = {
-                "user_days": partial(self._user_days.replace, user_days),
-                "days": partial(self._days.replace, summarize_days(user_days)),
+                "sums": partial(self._sums.replace, sums),
+                "report": partial(self._report.replace, self._derive(sums)),
             }
-            run_together(self._spark, writes)
-
-    def add_requests(self, requests: DataFrame, load_id: str) -> set[str]:
-        """Count new requests in, however late, once per ``load_id``. Returns their dates."""
-        with Scratch(self._spark) as scratch:
-            new = scratch.table(_user_days(requests))
-            self._user_days.upsert(
-                load_id, new, lambda stored: usage_by(union_all([stored, new]), *USER_DAY_USAGE.key)
-            )
-            dates = distinct_dates(new, "date")
+            run_together(self.spark, writes)
 
-        touched = is_among("date", dates)
-        user_days = self._user_days.read().where(touched)
-        self._days.rewrite(
-            load_id, lambda stored: union_all([stored.where(~touched), summarize_days(user_days)])
-        )
-        return dates
+
+def _usage_terms(requests: DataFrame, sums: TableSpec, period: Column, who: str) -> DataFrame:
+    measures = (measure(requests, name) for name in sums.columns if name not in sums.key)
+    return requests.select(period.alias(sums.date_partition), who, *measures)
+
+
+class DailyUsageSummary(PeriodSummary):
+    """``daily_usage`` under ``root``. Distinct users do not add up, so its sums are per user."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(Table(spark, root, DAILY_USAGE), Table(spark, root, USER_DAY_USAGE))
+        self._ledger = Ledger(spark, f"{root}/_daily_usage")
+
+    def terms(self, requests: DataFrame) -> DataFrame:
+        return _usage_terms(requests, USER_DAY_USAGE, utc_date("timestamp"), "user_id")
+
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        return summarize_days(sums)
+
+    def rebuild(self, requests: DataFrame) -> None:
+        """Replace the summary with that of the given requests."""
+        self.replace(self.terms(requests))
 
     def add_new_files(self, log_path: str, namespace: str = DEFAULT_NAMESPACE) -> set[str]:
         """Count in the sound requests of the log files not seen before. Returns their dates."""
@@ -104,13 +190,55 @@ class DailyUsageSummary:
         for delivery in self._ledger.claim(log_path):
             events = route_events(delivery.lines, "api_requests", namespace)
             requests = screening.fact_rows(screening.screen_entries(events), "api_requests")
-            dates |= self.add_requests(requests, delivery.load_id)
+            dates |= self.add(self.terms(requests), delivery.load_id)
             self._ledger.finish(delivery)
         return dates
 
 
-def _user_days(requests: DataFrame) -> DataFrame:
-    return usage_by_user_day(requests).select(*USER_DAY_USAGE.columns)
+class PracticeSpendSummary(PeriodSummary):
+    """``practice_spend`` under ``root``: each practice's monthly requests, tokens and cost.
+
+    Its sums are per email, so no email is hot in the join with the directory, and a change of the
+    directory only takes :meth:`derive_all`. ``employees`` reads the directory as it is then.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, employees: Callable[[], DataFrame]):
+        super().__init__(Table(spark, root, PRACTICE_SPEND), Table(spark, root, EMAIL_MONTH_SPEND))
+        self._employees = employees
+
+    def terms(self, requests: DataFrame) -> DataFrame:
+        return _usage_terms(requests, EMAIL_MONTH_SPEND, month_start("timestamp"), "email")
+
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        labelled = with_employees(sums, self._employees())
+        return usage_by(labelled, *PRACTICE_SPEND.key).select(*PRACTICE_SPEND.columns)
+
+
+class HourlyErrorSummary(Summary):
+    """``hourly_error_rate`` under ``root``. Its one row per hour holds its own sums."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        table = Table(spark, root, HOURLY_ERROR_RATE)
+        super().__init__(table, table)
+
+    def terms(self, requests: DataFrame, errors: DataFrame) -> DataFrame:
+        calls = [
+            requests.selectExpr("timestamp", "1L AS request_count", "0L AS error_count"),
+            errors.selectExpr("timestamp", "0L AS request_count", "1L AS error_count"),
+        ]
+        hour_start = period_start("timestamp", SECONDS_PER_HOUR)
+        return union_all(calls).withColumn("hour_start", hour_start).drop("timestamp")
+
+    def add(self, terms: DataFrame, load_id: str) -> None:
+        self._report.rewrite(
+            load_id, lambda stored: self._derive(self.summed(union_all([stored, terms])))
+        )
+
+    def replace(self, terms: DataFrame) -> None:
+        self._report.replace(self._derive(self.summed(terms)))
+
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        return sums.withColumn("error_rate", error_rate())
 
 
 def write_activity_sketches(requests: DataFrame, root: str) -> DataFrame:

@@ -14,7 +14,8 @@ from tallyard.reports.measures import measure
 from tallyard.sources.scratch import materialize
 
 
-def _error_rate() -> Column:
+def error_rate() -> Column:
+    """Errors per answered request, which is null without requests."""
     return F.try_divide("error_count", "request_count")
 
 
@@ -36,7 +37,7 @@ def error_summary(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _error_rate_by(requests: DataFrame, errors: DataFrame, time: Column, *by: str) -> DataFrame:
-    """Count both tables in one aggregation, which unlike an outer join also works on streams."""
+    """Count both tables in one aggregation, which spares an outer join."""
     calls = union_all(
         [
             requests.select(*by, "timestamp", measure(requests, "request_count")),
@@ -46,7 +47,7 @@ def _error_rate_by(requests: DataFrame, errors: DataFrame, time: Column, *by: st
     counts = calls.groupBy(*by, time).agg(
         F.sum("request_count").alias("request_count"), F.count("failed").alias("error_count")
     )
-    return counts.withColumn("error_rate", _error_rate())
+    return counts.withColumn("error_rate", error_rate())
 
 
 def error_rate_by_day(requests: DataFrame, errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +69,7 @@ def error_rate_by_type(requests: DataFrame, errors: DataFrame) -> DataFrame:
     )
     answered = requests.groupBy("model").agg(F.count("*").alias("request_count"))
     both = zero_for_null(failures.join(answered, "model", "left"), "request_count")
-    return both.withColumn("error_rate", _error_rate())
+    return both.withColumn("error_rate", error_rate())
 
 
 def error_recovery(requests: DataFrame, errors: DataFrame) -> DataFrame:

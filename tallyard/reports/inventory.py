@@ -26,6 +26,38 @@ def rows_by_day(facts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def events_by_day(
+    facts: Mapping[str, DataFrame], sessions: DataFrame, quarantine: DataFrame
+) -> DataFrame:
+    """Rows, the events that they stand for and the last event time, per table and date.
+
+    Sessions go by their start. The quarantine has no date, and counts what was set aside of the
+    log itself: events, and text that did not parse.
+    """
+
+    def rows(table: str, source: DataFrame, first: str, last: str, events: str) -> DataFrame:
+        times = (f"{first} AS first_at", f"{last} AS last_at")
+        return source.selectExpr(f"'{table}' AS table_name", *times, f"bigint({events}) AS events")
+
+    set_aside = quarantine.where("stage != 'session'")
+    parts = [
+        *(rows(table, source, "timestamp", "timestamp", "1") for table, source in facts.items()),
+        rows("sessions", sessions, "started_at", "ended_at", "event_count"),
+    ]
+    totals = [
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("event_count"),
+    ]
+    dated = union_all(parts).groupBy("table_name", utc_date("first_at").alias("event_date"))
+    undated = set_aside.selectExpr("bigint(stage IN ('validation', 'constraint')) AS events")
+    return union_all(
+        [
+            dated.agg(*totals, F.max("last_at").alias("last_at")),
+            undated.agg(F.lit("quarantine").alias("table_name"), *totals),
+        ]
+    )
+
+
 def entries_by_day(lines: DataFrame) -> DataFrame:
     """Log entries, distinct sessions, emails and the span of entry times per body and date."""
     entries = decode_events(lines, parts_for(["session_id", "email"])).select(

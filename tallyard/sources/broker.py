@@ -26,9 +26,15 @@ def read_topic(
 
 
 def records_as_lines(records: DataFrame) -> DataFrame:
-    """Treat each record's value as one log line, placed by its topic, partition and offset."""
+    """Treat each record's value as one log line, placed by its topic, partition and offset.
+
+    Bytes that are not UTF-8 could still parse, with wrong characters in their texts. They become a
+    line that cannot parse, which reaches the quarantine with every byte spelled out.
+    """
+    text = F.col("value").cast("string")
+    undecodable = F.concat(F.lit("not UTF-8: "), F.hex("value"))
     return records.where(F.col("value").isNotNull()).select(
         F.col("offset").alias("line_id"),
         F.concat_ws("-", "topic", "partition").alias("file_name"),
-        F.col("value").cast("string").alias("line"),
+        F.when(F.is_valid_utf8(text), text).otherwise(undecodable).alias("line"),
     )

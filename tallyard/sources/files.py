@@ -1,19 +1,27 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark reads."""
 
+import posixpath
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Write options for what an overwrite discards, whatever the session's default is. The values are
 # in upper case because Spark would convert them by the machine's locale.
 WHOLE_FOLDER = {"partitionOverwriteMode": "STATIC"}
 WRITTEN_PARTITIONS = {"partitionOverwriteMode": "DYNAMIC"}
 
+# With this write option each task puts its own files in place. By default the application renames
+# them all, one by one. A failed job leaves some behind, so it only suits folders nobody reads yet.
+TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
-def _path(spark: SparkSession, *parts):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+MOVES_AT_ONCE = 32
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def literally(path: str) -> str:
@@ -23,7 +31,7 @@ def literally(path: str) -> str:
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for a path."""
-    hadoop_path = _path(spark, path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
@@ -58,6 +66,15 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         file.close()
 
 
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file with a short text, such that no reader or stream sees it half written."""
+    folder, name = posixpath.split(path)
+    write_note(spark, f"{folder}/_{name}", text)
+    file_system, draft = locate(spark, f"{folder}/_{name}")
+    if not file_system.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"{path} could not be written")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of :func:`write_note`, which is empty if the file is missing or unfinished."""
     file_system, hadoop_path = locate(spark, path)
@@ -76,31 +93,48 @@ def holds_parquet_files(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(pattern.getParent()) or bool(file_system.globStatus(pattern))
 
 
-def move_parquet_files(spark: SparkSession, source: str, target: str, partitioned: bool) -> None:
-    """Move the files of one table into the same partition folders of another."""
+def parquet_files(spark: SparkSession, table: str, partitioned: bool) -> dict[str, list[str]]:
+    """The names of a table's files by partition folder, which is empty text if it has none."""
     folders = "*=*/" if partitioned else ""
-    file_system, pattern = locate(spark, f"{literally(source)}/{folders}*.parquet")
-    for status in file_system.globStatus(pattern) or ():
-        file = status.getPath()
-        name = "/".join(file.toString().split("/")[-2 if partitioned else -1 :])
-        destination = _path(spark, target, name)
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(file, destination):
-            raise OSError(f"{source}/{name} could not be moved into {target}")
-
-
-def is_read_by(rows: DataFrame, path: str) -> bool:
-    """Whether a frame was told to read a path, something below it or a folder above it."""
-    file_system, hadoop_path = locate(rows.sparkSession, path)
-    own = f"{file_system.makeQualified(hadoop_path).toString()}/"
-    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    for scan in map(scans.apply, range(scans.size())):
-        if scan.getClass().getSimpleName() == "FileSourceScanExec":
-            roots = scan.relation().location().rootPaths()
-            for root in (f"{roots.apply(index).toString()}/" for index in range(roots.size())):
-                if root.startswith(own) or own.startswith(root):
-                    return True
-    return False
+    file_system, pattern = locate(spark, f"{literally(table)}/{folders}*.parquet")
+    statuses = file_system.globStatus(pattern)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # As one text, the list takes one call to fetch. As an array, it would take several per file.
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    found: dict[str, list[str]] = {}
+    for path in filter(None, listing.split("\0")):
+        *_, folder, name = path.split("/")
+        found.setdefault(folder if partitioned else "", []).append(name)
+    return found
+
+
+def move_parquet_files(spark: SparkSession, source: str, target: str, partitioned: bool) -> None:
+    """Move the files of one table into the same partition folders of another.
+
+    A folder that the target lacks moves as a whole, and the files of the others move side by
+    side. After a stop at any point, another call moves the rest.
+    """
+    file_system, _ = locate(spark, target)
+    path = _java(spark, "org.apache.hadoop.fs.Path")
+    waiting = parquet_files(spark, source, partitioned)
+
+    def move(name: str) -> None:
+        _rename(file_system, path(f"{source}/{name}"), path(f"{target}/{name}"))
+
+    def what_moves(folder: str) -> list[str]:
+        if folder and not file_system.exists(path(f"{target}/{folder}")):
+            return [folder]
+        return [posixpath.join(folder, name) for name in waiting[folder]]
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        names = [name for part in pool.map(what_moves, waiting) for name in part]
+        list(pool.map(move, names))
+
+
+def _rename(file_system, source, target) -> None:
+    # An object store copies and then deletes, so a stop may have left a file in both places.
+    if not file_system.isFile(target) and not file_system.rename(source, target):
+        raise OSError(f"{source.toString()} could not be moved to {target.toString()}")
 
 
 @contextmanager

@@ -1,41 +1,116 @@
 """What a table remembers of its writes, as small notes in ``<root>/_history/<table>``."""
 
+import json
 import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources import files
+from tallyard.sources.file_streams import stream_files
+
+WriteKind = Literal["append", "compact", "merge", "clear", "replace"]
+
+# The ids of a table's state that each kind of write draws anew.
+_RENEWS = {
+    "append": (),
+    "compact": ("layout",),
+    "merge": ("layout", "edition"),
+    "clear": ("layout", "edition"),
+    "replace": ("layout", "edition", "generation"),
+}
+
+_LOG_COLUMNS = "number bigint, kind string, load_id string, rows bigint, folders array<string>"
+
+# The end of the log is found by stepping on from a hint, so the log is never listed for it.
+_WRITES_PER_HINT = 4
+
+
+@dataclass(frozen=True)
+class Write:
+    """One write to a table, and the state that it leaves. The default stands for none yet.
+
+    Attributes:
+        number: Counts the table's writes from 1, and never starts again.
+        folders: The partition folders that got the ``rows``, if files were moved in.
+        layout: Changes whenever stored files are overwritten.
+        edition: Changes whenever stored rows are altered or discarded, so not by a compaction.
+        generation: Changes when the table starts over, and so forgets its loads.
+    """
+
+    number: int = 0
+    kind: WriteKind = "append"
+    load_id: str = ""
+    rows: int = 0
+    folders: Sequence[str] = ()
+    layout: str = "first"
+    edition: str = "first"
+    generation: str = "first"
+
+    def followed_by(self, kind: WriteKind, load_id: str) -> "Write":
+        # The first write draws an edition too, which tells a table from an earlier one at its path.
+        renewed = _RENEWS[kind] if self.number else (*_RENEWS[kind], "edition")
+        ids = dict.fromkeys(renewed, uuid.uuid4().hex)
+        return replace(
+            self, number=self.number + 1, kind=kind, load_id=load_id, rows=0, folders=(), **ids
+        )
+
+    def to_note(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_note(cls, note: str) -> "Write":
+        return cls(**json.loads(note or "{}"))
 
 
 class History:
-    """The loads that a table has taken, and whether files that streams have read were replaced."""
+    """The log of a table's finished writes, and the ids of the loads that it has taken."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self._log = f"{folder}/log"
         self.folder = folder
 
-    def _read(self, name: str) -> str:
-        return files.read_note(self._spark, f"{self.folder}/{name}")
+    def exists(self) -> bool:
+        """Whether the table keeps a log, which one that other tools wrote does not."""
+        return files.exists(self._spark, self._log)
 
-    def _write(self, name: str, text: str) -> None:
-        files.write_note(self._spark, f"{self.folder}/{name}", text)
+    def create(self) -> None:
+        files.make_folder(self._spark, self._log)
 
-    def edition(self) -> str:
-        """An id that changes whenever stored files are replaced, but not when files are added."""
-        return self._read("edition") or "first.first"
+    def latest(self) -> Write:
+        number = int(files.read_note(self._spark, f"{self.folder}/search_from") or 0)
+        while self.has(number + 1):
+            number += 1
+        return Write.from_note(files.read_note(self._spark, self._entry(number)))
 
-    def generation(self) -> str:
-        """An id that changes when the table starts over, and so forgets its loads."""
-        return self.edition().partition(".")[0]
+    def has(self, number: int) -> bool:
+        return files.exists(self._spark, self._entry(number))
 
-    def new_edition(self, starts_over: bool) -> None:
-        generation = uuid.uuid4().hex if starts_over else self.generation()
-        self._write("edition", f"{generation}.{uuid.uuid4().hex}")
+    def entries(self, numbers: range | None = None) -> DataFrame:
+        """The ``number``, ``kind``, ``load_id``, ``rows`` and ``folders`` of all or some writes."""
+        paths = [files.literally(self._entry(n)) for n in numbers] if numbers else self._log
+        return self._spark.read.json(paths, _LOG_COLUMNS, mode="FAILFAST")
+
+    def stream(self) -> DataFrame:
+        """The :meth:`entries` as a stream, in which a write appears once all its rows are in."""
+        return stream_files(self._spark, self._log, "json", _LOG_COLUMNS, None)
+
+    def log(self, write: Write) -> None:
+        files.publish_note(self._spark, self._entry(write.number), write.to_note())
+        if write.number % _WRITES_PER_HINT == 0:
+            files.write_note(self._spark, f"{self.folder}/search_from", str(write.number))
 
     def rows_of(self, load_id: str) -> int | None:
         """How many rows a load wrote, or None unless this generation has all of that load."""
-        rows = self._read(f"{self.generation()}/{load_id}")
+        rows = files.read_note(self._spark, f"{self.folder}/{self.latest().generation}/{load_id}")
         return int(rows) if rows else None
 
     def record(self, load_id: str, rows: int) -> None:
-        self._write(f"{self.generation()}/{load_id}", str(rows))
+        note = f"{self.folder}/{self.latest().generation}/{load_id}"
+        files.write_note(self._spark, note, str(rows))
+
+    def _entry(self, number: int) -> str:
+        return f"{self._log}/{number:012d}.json"

@@ -1,86 +1,123 @@
 """The record of which log files have been loaded, which makes incremental loads exactly-once.
 
-Files are claimed as one delivery before any table changes, and the delivery is marked finished
-after the last. A job that stopped in between gets the same files under the same id again, and
-the tables' repeatable writes do the rest. A delivery has a bounded number of files, because its
-paths pass through the application. More files make more deliveries.
+A run compares the offered files with the ledger once. It deals the new ones, in name order, into
+deliveries of a bounded number of files, because a delivery's paths pass through the application.
+That *manifest* is stored before any table changes, with a folder per delivery, so a delivery costs
+the same however long the ledger and the backlog are. A run that stopped is resumed from its
+manifest: the same files come under the same ids, and the tables' repeatable writes do the rest.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.ranking import with_position
+from tallyard.sources import files
 from tallyard.sources.lines import list_files, read_log_lines
-from tallyard.sources.literals import literal_rows
+from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import Table, new_load_id
 from tallyard.tables import LOADED_FILES
 
 FILES_PER_DELIVERY = 2_000
 
-_FILES = "file_name string"
-
 
 @dataclass(frozen=True)
 class Delivery:
     """A set of log files that is loaded as one."""
 
     load_id: str
+    file_count: int
     lines: DataFrame
 
 
-def _entries(files: DataFrame, load_id: str, source: str, finished: bool) -> DataFrame:
-    return files.withColumns(
-        {"delivery_id": F.lit(load_id), "source": F.lit(source), "finished": F.lit(finished)}
-    )
+@dataclass(frozen=True)
+class Manifest:
+    """What a run set out to load from ``source``, into one ``generation`` of the ledger."""
+
+    run_id: str
+    source: str
+    deliveries: int
+    generation: str
 
 
 class Ledger:
-    """The ``loaded_files`` table under ``root``. A loaded file is assumed never to change."""
+    """The ``loaded_files`` table under ``root``. A loaded file is assumed never to change.
+
+    It has a row for each claimed file, and a ``finished`` row for each delivery of a finished run.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._table = Table(spark, root, LOADED_FILES)
+        self._folder = f"{root}/_manifest"
 
-    def unfinished(self) -> Row | None:
-        """The ``delivery_id`` and ``source`` of a delivery that was claimed but not finished."""
-        if not self._table.exists():
-            return None
-        entries = self._table.read()
-        claims = entries.where("NOT finished").join(
-            entries.where("finished").select("delivery_id").distinct(), "delivery_id", "left_anti"
-        )
-        return claims.orderBy("recorded_at").select("delivery_id", "source").first()
+    def unfinished(self) -> Manifest | None:
+        """The manifest of a run that has not loaded all its deliveries."""
+        note = files.read_note(self._spark, f"{self._folder}/_MANIFEST")
+        manifest = Manifest(**json.loads(note)) if note else None
+        is_current = manifest and manifest.generation == self._table.history.latest().generation
+        return manifest if is_current and not self._table.has_load(manifest.run_id) else None
 
     def claim(self, log_path: str) -> Iterator[Delivery]:
-        """Yield an unfinished delivery, then the files that are new under a path, in name order.
+        """Yield what an earlier run left, then the files that are new under a path, in name order.
 
         The caller must :meth:`finish` each delivery before it takes the next.
         """
-        self._table.create()
         self._table.settle()
-        if claim := self.unfinished():
-            claimed = self._table.read().where(F.col("delivery_id") == claim.delivery_id)
-            names = [row.file_name for row in claimed.select("file_name").collect()]
-            yield Delivery(claim.delivery_id, read_log_lines(self._spark, claim.source, names))
-
-        offered, names = list_files(self._spark, log_path), None
-        while names is None or len(names) == FILES_PER_DELIVERY:
-            new = offered.join(self._table.read(), "file_name", "left_anti")
-            names = [row.file_name for row in new.orderBy("file_name").take(FILES_PER_DELIVERY)]
-            if names:
-                load_id, files = new_load_id(), literal_rows(self._spark, zip(names), _FILES)
-                self._table.append(_entries(files, load_id, log_path, finished=False))
-                yield Delivery(load_id, read_log_lines(self._spark, log_path, names))
+        self._table.create()
+        if manifest := self.unfinished():
+            yield from self._deliveries(manifest)
+        if manifest := self._deal(log_path):
+            yield from self._deliveries(manifest)
 
     def finish(self, delivery: Delivery) -> None:
         """Mark a delivery as loaded for good."""
-        mark = self._spark.range(1).select(
-            F.lit(delivery.load_id).alias("delivery_id"), F.lit(True).alias("finished")
-        )
-        self._table.append(mark)
+        self._table.history.record(delivery.load_id, delivery.file_count)
 
-    def start_over(self, files: DataFrame, load_id: str, log_path: str) -> None:
+    def start_over(self, loaded: DataFrame, load_id: str, log_path: str) -> None:
         """Forget all earlier deliveries and record the given files as loaded."""
-        self._table.replace(_entries(files, load_id, log_path, finished=True))
+        marks = {"delivery_id": F.lit(load_id), "source": F.lit(log_path), "finished": F.lit(True)}
+        self._table.replace(loaded.withColumns(marks))
+
+    def _deal(self, log_path: str) -> Manifest | None:
+        """Store the manifest of the files under a path that the ledger lacks, if there are any."""
+        offered, counted = list_files(self._spark, log_path), Observation()
+        with Scratch(self._spark) as scratch:
+            unknown = offered.join(self._table.read(), "file_name", "left_anti")
+            new = scratch.table(unknown.observe(counted, F.count("*").alias("files")))
+            if not counted.get["files"]:
+                return None
+            dealt = with_position(new, "file_name").selectExpr(
+                "file_name", f"position div {FILES_PER_DELIVERY} AS delivery"
+            )
+            writer = dealt.write.options(**files.WHOLE_FOLDER)
+            writer.parquet(self._folder, "overwrite", "delivery")
+
+        deliveries = -(-counted.get["files"] // FILES_PER_DELIVERY)
+        generation = self._table.history.latest().generation
+        manifest = Manifest(new_load_id(), log_path, deliveries, generation)
+        files.write_note(self._spark, f"{self._folder}/_MANIFEST", json.dumps(asdict(manifest)))
+        return manifest
+
+    def _deliveries(self, manifest: Manifest) -> Iterator[Delivery]:
+        reader = self._spark.read.schema("file_name string, delivery bigint")
+        load_id = F.concat_ws("-", F.lit(manifest.run_id), F.col("delivery").cast("string"))
+        known = [load_id.alias("delivery_id"), F.lit(manifest.source).alias("source")]
+        claims = reader.parquet(self._folder).select("file_name", *known)
+        self._table.append(claims.withColumn("finished", F.lit(False)), f"{manifest.run_id}-claims")
+
+        for number in range(manifest.deliveries):
+            if self._table.has_load(delivery_id := f"{manifest.run_id}-{number}"):
+                continue
+            dealt = reader.parquet(f"{self._folder}/delivery={number}").collect()
+            names = sorted(row.file_name for row in dealt)
+            lines = read_log_lines(self._spark, manifest.source, names)
+            yield Delivery(delivery_id, len(names), lines)
+            if not self._table.has_load(delivery_id):
+                raise RuntimeError(f"{delivery_id} was not finished before the next was asked for")
+
+        marks = self._spark.range(manifest.deliveries).toDF("delivery").select(*known)
+        self._table.append(marks.withColumn("finished", F.lit(True)), manifest.run_id)

@@ -1,37 +1,41 @@
 """A table of sessions that takes a small batch at the cost of the batch."""
 
+from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.feed.sessions import combine_sessions
-from tallyard.functions.dates import DateBound, week_start
-from tallyard.operators.filters import filter_dates
+from tallyard.functions.dates import DateBound, date_literal, week_start
+from tallyard.operators.filters import distinct_dates, filter_dates, is_among
 from tallyard.operators.joins import union_all
 from tallyard.sources import files
+from tallyard.sources.lookups import rows_with_keys
+from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import Table
 from tallyard.tables import TableSpec
 
-# Pieces are folded in once they take this share of the table's bytes. The work of all folds is
-# then in proportion to what was added, however large the table is.
+# Folding pieces in once they take this share of the table's bytes keeps the work of all folds in
+# proportion to what was added, however large the table is.
 FOLD_AT_SHARE = 0.25
 
+# Takes sessions that may not be stored, and an id under which to deal with them once.
+SetAside = Callable[[DataFrame, str], None]
+
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Combine both sides. A tie in time goes to the lesser entry id, or else to the stored side."""
+    if "first_entry_id" not in stored.columns:
+        stored = stored.withColumn("first_entry_id", F.lit(""))
+        incoming = incoming.drop("first_entry_id")
+    sides = [stored.withColumn("is_stored", F.lit(True)), incoming.drop("filed_week")]
 
-    def side(rows: DataFrame, is_incoming: bool) -> DataFrame:
-        if "first_entry_id" not in rows.columns:
-            rows = rows.withColumn("first_entry_id", F.lit(None if is_incoming else ""))
-        return rows.withColumn("is_incoming", F.lit(is_incoming))
-
-    is_new = F.bool_and("is_incoming")
+    is_new = F.count("is_stored") == 0
     filed_week = F.when(is_new, week_start(F.min("started_at"))).otherwise(F.max("filed_week"))
     action = F.when(is_new, "inserted").otherwise("updated")
     return combine_sessions(
-        union_all([side(stored, False), side(incoming, True)]),
+        union_all(sides),
         "first_entry_id",
         filed_week.alias("filed_week"),
         action.alias("merge_action"),
@@ -41,61 +45,119 @@ def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 class SessionTable(Table):
     """One row per session, however many deliveries a session spans.
 
-    Finding a session's stored row takes a scan of all ids, which is too much for a micro-batch.
-    Streams therefore only append their pieces of sessions, to ``<name>_pieces``. :meth:`read`
-    combines those with the stored rows, and from time to time they are folded in for good.
+    Merging rewrites whole weeks, which is too much for each micro-batch or each part of a backlog.
+    Those only append their pieces of sessions, to ``<name>_pieces``. Reads combine the pieces with
+    the stored rows, which Bloom filters on the id find, until :meth:`fold` merges them for good.
+
+    The pieces that wait together are one delivery, however it was cut: they are combined before
+    the table's constraints apply. Sessions that then lack a required column are not read, and the
+    fold hands them to ``set_aside``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, set_aside: SetAside | None = None
+    ):
         super().__init__(spark, root, spec)
         columns = {**spec.columns, "first_entry_id": "string"}
-        pieces = replace(spec, name=f"{spec.name}_pieces", columns=columns)
+        pieces = replace(spec, name=f"{spec.name}_pieces", columns=columns, indexed=None)
         self._pieces = Table(spark, root, pieces)
+        self._set_aside = set_aside
 
     def read(self, start_date: DateBound = None, end_date: DateBound = None) -> DataFrame:
-        if not self._has_pieces() or self.has_load(self._fold_id()):
-            return super().read(start_date, end_date)
-        stored, pieces = self._with_date_partition(self.stored_rows()), self._pieces.read()
-        going_on, others = (stored.join(pieces, "session_id", how) for how in ("semi", "anti"))
-        current = others.unionByName(_merged(going_on, pieces).select(*stored.columns))
-        return filter_dates(current, start_date, end_date, self.spec.time_column)
-
-    def replace(self, rows: DataFrame) -> int:
-        if self._pieces.exists():
-            self._pieces.recreate()
-        return super().replace(rows)
+        """The sessions that start within a range of dates, with their waiting pieces.
+
+        A session starts when its stored row or one of its pieces does. So beside the stored rows
+        of the range, only those of the pieces that start in it have to be found.
+        """
+        stored = self._with_date_partition(self.stored_rows())
+        in_range = filter_dates(stored, start_date, end_date, "started_at")
+        if start_date is not None:
+            # A start only ever moves back, so no earlier week can hold one in the range.
+            first_week = F.trunc(date_literal(start_date), "week")
+            in_range = in_range.where(F.coalesce(F.col("filed_week") >= first_week, F.lit(True)))
+        if not self._has_waiting_pieces():
+            return in_range
+
+        waiting = self._storable(self._waiting_sessions())
+        going_on, others = (in_range.join(waiting, "session_id", how) for how in ("semi", "anti"))
+        if (start_date, end_date) != (None, None):
+            entering = self._pieces.read(start_date, end_date)
+            found = self._rows_of(stored, entering)
+            going_on = going_on.join(entering, "session_id", "anti").unionByName(found)
+        merged = _merged(going_on, waiting).select(*stored.columns)
+        return others.unionByName(filter_dates(merged, start_date, end_date, "started_at"))
+
+    def find(self, ids: DataFrame) -> DataFrame:
+        """The sessions whose ``session_id`` is among ``ids``, with their waiting pieces."""
+        found = self._rows_of(self._with_date_partition(self.stored_rows()), ids)
+        if not self._has_waiting_pieces():
+            return found
+        waiting = self._storable(self._waiting_sessions()).join(ids, "session_id", "semi")
+        return _merged(found, waiting).select(*found.columns)
 
     def merge(self, incoming: DataFrame, load_id: str) -> DataFrame:
         """Extend the stored sessions that go on, insert the new ones and return both kinds.
 
         A session's details come from the side that starts first. The result has
-        ``merge_action``.
+        ``merge_action``. Only the weeks with a changed row are rewritten.
         """
-        self.fold()
-        return self.upsert(load_id, incoming, partial(_merged, incoming=incoming))
+        with Scratch(self.spark) as scratch:
+
+            def touched_weeks(stored: DataFrame) -> DataFrame:
+                changed = scratch.table(_merged(self._rows_of(stored, incoming), incoming))
+                touched = is_among("filed_week", distinct_dates(changed, "filed_week"))
+                neighbours = stored.where(touched).join(changed, "session_id", "anti")
+                return union_all([changed, neighbours])
+
+            return self.rewrite(load_id, touched_weeks).where("merge_action IS NOT NULL")
 
     def add_pieces(self, incoming: DataFrame, load_id: str) -> int:
-        """Like :meth:`merge`, but without reading the table. Returns the number of pieces."""
+        """Let sessions wait for the next fold, without reading the table. Returns their number."""
         self._prepare_write()
-        if self.has_load(self._fold_id()):
-            self._pieces.clear()
-        count = self._pieces.append(incoming.select(*self._pieces.spec.columns), load_id)
+        return self._pieces.append(incoming.select(*self._pieces.spec.columns), load_id)
+
+    def is_fold_due(self) -> bool:
+        """Whether the pieces have reached :data:`FOLD_AT_SHARE` of the table."""
         waiting, stored = (files.size_in_bytes(self.spark, t.path) for t in (self._pieces, self))
-        if waiting >= FOLD_AT_SHARE * stored:
-            self.fold()
-        return count
+        return waiting >= FOLD_AT_SHARE * stored
 
-    def fold(self) -> None:
-        """Merge the waiting pieces into the stored rows, which changes nothing that is read."""
+    def fold(self) -> DataFrame:
+        """:meth:`merge` the waiting pieces in, which changes nothing that is read."""
+        self.settle()
         self._pieces.settle()
-        if self._has_pieces():
-            pieces = self._pieces.read()
-            self.upsert(self._fold_id(), pieces, partial(_merged, incoming=pieces))
+        if not self._has_waiting_pieces():
+            return self._no_rows().withColumn("merge_action", F.lit(None).cast("string"))
+        merged = self.merge(self._storable(self._waiting_sessions()), self._fold_id())
+        self.settle()
+        return merged
+
+    def settle(self) -> None:
+        """Also complete a fold whose pieces are merged but not yet cleared."""
+        super().settle()
+        if self.has_load(fold_id := self._fold_id()):
+            if self._set_aside and not self._pieces.unfinished_write():
+                waiting = self._waiting_sessions()
+                self._set_aside(waiting.where(self._lacks_required_column), fold_id)
             self._pieces.clear()
 
-    def _has_pieces(self) -> bool:
-        return files.holds_parquet_files(self.spark, f"{self._pieces.path}/*=*")
+    def _discard_rows(self) -> None:
+        if self._pieces.exists():
+            self._pieces.recreate()
+        super()._discard_rows()
+
+    def _rows_of(self, stored: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows_with_keys(stored, ids, "session_id", "filed_week")
+
+    def _has_waiting_pieces(self) -> bool:
+        has_files = files.holds_parquet_files(self.spark, f"{self._pieces.path}/*=*")
+        return has_files and not self.has_load(self._fold_id())
+
+    def _waiting_sessions(self) -> DataFrame:
+        return combine_sessions(self._pieces.read(), "first_entry_id")
+
+    def _storable(self, sessions: DataFrame) -> DataFrame:
+        return sessions.where(f"NOT ({self._lacks_required_column})")
 
     def _fold_id(self) -> str:
         """Clearing the pieces changes this, so a fold that stopped before that is not repeated."""
-        return f"fold-{self._pieces.history.edition()}"
+        return f"fold-{self._pieces.history.latest().edition}"

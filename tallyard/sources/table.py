@@ -1,30 +1,32 @@
 """A Parquet table with a declared schema, and writes that are safe to repeat.
 
-Plain Parquet has no transactions, so appends and merges carry a load id and take three steps.
-Their rows are written completely beside the table. Then an append's files are moved in, or a
-merge's partitions are overwritten. Last, the load id is recorded for good. Every write first
-completes one that stopped after its first step, and skips a load that is already recorded, so
-loads count once in whatever order jobs stop and run again.
+Plain Parquet has no transactions, so every write takes three steps. Its rows are written
+completely beside the table. Then its files are moved in, or a merge's partitions are overwritten.
+Last, it is entered in the table's log. Every write first completes one that stopped after its
+first step, and skips a load that the table already has, so loads count once in whatever order jobs
+stop and run again. A write that fails in its first step leaves the table as it was.
 
 A table must have only one writer at a time.
 """
 
-import json
+import dataclasses
+import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Set
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import DateBound
-from tallyard.operators.filters import distinct_dates, filter_dates, is_among
+from tallyard.operators.filters import filter_dates, is_among
 from tallyard.operators.joins import union_all
 from tallyard.sources import files
 from tallyard.sources.file_streams import stream_files
-from tallyard.sources.history import History
+from tallyard.sources.history import History, Write, WriteKind
 from tallyard.sources.literals import literal_rows
-from tallyard.tables import TableSpec
+from tallyard.sources.lookups import bloom_filter_options
+from tallyard.tables import LOAD_NUMBER, TableSpec
 
 LOAD_ID = "load_id"
 
@@ -53,7 +55,10 @@ class Table:
         self.history = History(spark, f"{root}/_history/{spec.name}")
         self._staging = f"{root}/_staging/{spec.name}"
         self._date_folders = [spec.date_partition] if spec.date_partition else []
-        self._ddl = f"{spec.ddl}, {LOAD_ID} string" if spec.stamped else spec.ddl
+        marks = {f"{LOAD_ID} string": spec.stamped, f"{LOAD_NUMBER} bigint": spec.numbered}
+        self._ddl = ", ".join([spec.ddl, *filter(marks.get, marks)])
+        nulls = (f"`{name}` IS NULL" for name in spec.required)
+        self._lacks_required_column = " OR ".join(["false", *nulls])
 
     def exists(self) -> bool:
         """Whether the table was created, even if it is empty, and not dropped since."""
@@ -62,6 +67,7 @@ class Table:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not files.exists(self.spark, self.path):
+            self.history.create()
             files.make_folder(self.spark, self.path)
         elif self._is_dropped():
             self.recreate()
@@ -74,31 +80,47 @@ class Table:
         """Discard the table with its rows, if it exists. Its emptied folder stays, marked so."""
         if self.exists():
             self.recreate()
-            if self._last_staged():
-                self._save(self._conform(self._no_rows()), self._staging, files.WHOLE_FOLDER)
             files.write_note(self.spark, f"{self.path}/_DROPPED")
 
     def clear(self) -> None:
         """Discard the rows but remember their loads, so that a repeat brings none of them back."""
-        self._save(self._conform(self._no_rows()), self.path, files.WHOLE_FOLDER)
-        self.history.new_edition(starts_over=False)
+        self._finish_write()
+        self._move_in(self._no_rows(), "clear", new_load_id())
 
     def stored_rows(self) -> DataFrame:
-        """The rows of the table's files, with the declared and the partition columns."""
+        """The rows of the table's files, with every stored column and the partition's."""
         return self.spark.read.schema(self._ddl).parquet(self.path)
 
     def read(self, start_date: DateBound = None, end_date: DateBound = None) -> DataFrame:
         """The table's rows. The date range applies if rows have a time."""
+        rows = self.stored_rows().drop(LOAD_NUMBER)
         if self.spec.time_column is None:
-            return self.stored_rows()
-        return filter_dates(self.stored_rows(), start_date, end_date, self.spec.time_column)
+            return rows
+        return filter_dates(rows, start_date, end_date, self.spec.time_column)
+
+    def read_loads(self, after: int | None, through: int) -> DataFrame:
+        """The rows that the writes in a range of the log brought to a ``numbered`` table.
+
+        Only the folders that those writes touched are listed. In them, Parquet's statistics
+        skip the files of other loads, and the pages of other loads in a compacted file. Without
+        ``after``, the rows are all that the table held after write ``through``.
+        """
+        number = F.col(LOAD_NUMBER)
+        if after is None:
+            rows = self.stored_rows().where(number.isNull() | (number <= through))
+        elif folders := self._folders_appended_to(range(after + 1, through + 1)):
+            reader = self.spark.read.schema(self._ddl).option("basePath", self.path)
+            rows = reader.parquet(*folders).where(number.between(after + 1, through))
+        else:
+            rows = self._no_rows()
+        return rows.select(*self.spec.columns)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of an append-only table as a stream, from its first row on.
+        """The rows of the table's files as a stream, from its first row on.
 
-        The time column's metadata names the table's edition, by which reports notice a rewrite.
+        The time column's metadata names the table's layout, by which reports notice a rewrite.
         """
-        mark = {"history": self.history.folder, "edition": self.history.edition()}
+        mark = {"history": self.history.folder, "layout": self.history.latest().layout}
         rows = stream_files(self.spark, self.path, "parquet", self.spec.ddl, files_per_batch)
         return rows.withMetadata(self.spec.time_column or rows.columns[0], mark)
 
@@ -109,56 +131,36 @@ class Table:
         """Check rows against the table's constraints, write them and return their number.
 
         Columns are matched by name, and omitted ones take their defaults. ``replace`` discards
-        the old rows even if there are no new ones. ``fail`` appends only to an empty table.
+        the old rows even if there are no new ones, and the new ones may be derived from the old.
+        ``fail`` appends only to an empty table. The rows are computed once, and it is the staged
+        files that are checked.
         """
         if mode not in ("append", "replace", "fail"):
             raise ValueError(f"unknown write mode {mode!r}")
+        self.settle()
         if mode == "fail" and self.exists() and not self.read().isEmpty():
             raise TableNotEmptyError(f"{self.spec.name} already has rows")
-        if mode == "replace" and files.is_read_by(rows, self.path):
-            raise ValueError(f"replacing {self.spec.name} would delete the new rows' own input")
-        self._refuse_nulls(rows)
-        self._refuse_repeated_keys(rows, beside_stored=mode == "append" and self.exists())
-        return self.replace(rows) if mode == "replace" else self.append(rows)
+
+        def check(staged: DataFrame) -> None:
+            self._refuse_nulls(staged)
+            self._refuse_repeated_keys(staged, beside_stored=mode == "append" and self.exists())
+
+        kind = "replace" if mode == "replace" or not self.exists() else "append"
+        if kind == "append":
+            self._refuse_flat_layout()
+        return self._move_in(rows, kind, new_load_id(), check)
 
     def replace(self, rows: DataFrame) -> int:
         """Make rows that are known to be sound the table's only contents."""
-        return self._overwrite(self._conform(rows), files.WHOLE_FOLDER, starts_over=True)
+        self._finish_write()
+        return self._move_in(rows, "replace", new_load_id())
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add rows that are known to be sound, once per load, and return their number."""
         load_id = load_id or new_load_id()
-        rows = self._conform(rows, load_id)
         self._prepare_write()
         count = self.history.rows_of(load_id)
-        if count is None:
-            count = self._save(rows, self._staging, files.WHOLE_FOLDER)
-            self._publish(self._note_staged(load_id, count, is_merge=False))
-        return count
-
-    def upsert(
-        self, load_id: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Insert or update rows by the table's key, once per load, and return them.
-
-        ``combine`` maps the stored rows that share a key with ``incoming`` to the rows to store
-        for all incoming keys. A row must stay in its date partition, and only partitions with a
-        changed row are rewritten.
-        """
-        key, partition = list(self.spec.key), self.spec.date_partition
-        incoming_keys = incoming.select(*key)
-
-        def changed(stored: DataFrame) -> DataFrame:
-            matched = stored.join(incoming_keys, key, "left_semi")
-            return combine(matched).withColumn("_changed", F.lit(True))
-
-        def touched_partitions(stored: DataFrame) -> DataFrame:
-            # Unless the key tells a row's partition, a scan of the stored keys has to find it.
-            located = incoming if partition in key else changed(stored)
-            touched = stored.where(is_among(partition, distinct_dates(located, partition)))
-            return union_all([changed(touched), touched.join(incoming_keys, key, "left_anti")])
-
-        return self.rewrite(load_id, touched_partitions).where("_changed").drop("_changed")
+        return self._move_in(rows, "append", load_id) if count is None else count
 
     def rewrite(self, load_id: str, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Rewrite part of the table from its own rows, once per load.
@@ -171,27 +173,41 @@ class Table:
         self._prepare_write()
         rows = merged(self._with_date_partition(self.stored_rows()))
         if not self.has_load(load_id):
-            rows.write.options(**files.WHOLE_FOLDER).parquet(self._staging, "overwrite")
-            self._publish(self._note_staged(load_id, 0, is_merge=True))
-        elif self._last_staged().get("load_id") != load_id:
+            self._write_back(rows, "merge", load_id)
+        elif self._last_staged().load_id != load_id:
             return rows.limit(0)
         return self.spark.read.schema(rows.schema).parquet(self._staging)
 
-    def unfinished_write(self) -> dict | None:
-        """The note of a write that stopped when its rows were only partly in the table."""
-        note = self._last_staged()
-        is_current = note.get("generation") == self.history.generation()
-        return note if is_current and not self.has_load(note["load_id"]) else None
+    def compact(self, dates: Set[str | None]) -> None:
+        """Write the same rows again into few files: those of some dates, or all if it has none."""
+        self._prepare_write()
+        rows, partition = self._with_date_partition(self.stored_rows()), self.spec.date_partition
+        chosen = rows.where(is_among(partition, dates)) if partition else rows
+        self._write_back(chosen, "compact", new_load_id())
+
+    def unfinished_write(self) -> Write | None:
+        """A write that is staged but not logged, so that its rows may be partly in the table."""
+        write = self._last_staged()
+        return write if write.number and not self.history.has(write.number) else None
 
     def settle(self) -> None:
-        """Complete the :meth:`unfinished_write`, if there is one."""
-        if note := self.unfinished_write():
-            self._publish(note)
+        """Complete what a stopped job left half done."""
+        self._finish_write()
+
+    def was_overwritten_since(self, write: Write) -> bool:
+        """Whether any of the files that the table had after a write are gone, or going."""
+        # In this order, an overwrite that ends between the two looks is seen by one of them.
+        states = (self.unfinished_write(), self.history.latest())
+        return any(state.layout != write.layout for state in states if state)
+
+    def _finish_write(self) -> None:
+        if write := self.unfinished_write():
+            self._publish(write)
 
     def _prepare_write(self) -> None:
+        self.settle()
         self.create()
         self._refuse_flat_layout()
-        self.settle()
 
     def _is_dropped(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_DROPPED")
@@ -199,31 +215,61 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, [], self.spec.ddl)
 
-    def _note_staged(self, load_id: str, rows: int, is_merge: bool) -> dict:
-        generation = self.history.generation()
-        note = {"load_id": load_id, "generation": generation, "rows": rows, "is_merge": is_merge}
-        files.write_note(self.spark, f"{self._staging}/_STAGED", json.dumps(note))
-        return note
-
-    def _last_staged(self) -> dict:
-        return json.loads(files.read_note(self.spark, f"{self._staging}/_STAGED") or "{}")
-
-    def _publish(self, note: Mapping) -> None:
-        count = note["rows"]
-        if note["is_merge"]:
-            extra = [f"{name} date" for name in self._date_folders if name not in self.spec.columns]
-            rows = self.spark.read.schema(", ".join([self._ddl, *extra])).parquet(self._staging)
-            count = self._overwrite(rows, files.WRITTEN_PARTITIONS, starts_over=False)
-        elif count:
+    def _folders_appended_to(self, numbers: range) -> list[str]:
+        if not numbers:
+            return []
+        folders = self.history.entries(numbers).select(F.explode("folders")).distinct().collect()
+        return [files.literally(posixpath.join(self.path, folder)) for (folder,) in folders]
+
+    def _move_in(
+        self,
+        rows: DataFrame,
+        kind: WriteKind,
+        load_id: str,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> int:
+        write = self.history.latest().followed_by(kind, load_id)
+        count = self._save(self._conform(rows, write), self._staging, files.WHOLE_FOLDER)
+        if check:
+            check(self._staged_rows())
+        folders = sorted(files.parquet_files(self.spark, self._staging, bool(self._date_folders)))
+        self._publish(self._note_staged(dataclasses.replace(write, rows=count, folders=folders)))
+        return count
+
+    def _write_back(self, rows: DataFrame, kind: WriteKind, load_id: str) -> None:
+        options = files.WHOLE_FOLDER | files.TASKS_COMMIT
+        rows.write.options(**options).parquet(self._staging, "overwrite")
+        self._publish(self._note_staged(self.history.latest().followed_by(kind, load_id)))
+
+    def _note_staged(self, write: Write) -> Write:
+        files.write_note(self.spark, f"{self._staging}/_STAGED", write.to_note())
+        return write
+
+    def _last_staged(self) -> Write:
+        return Write.from_note(files.read_note(self.spark, f"{self._staging}/_STAGED"))
+
+    def _staged_rows(self) -> DataFrame:
+        extra = [f"{name} date" for name in self._date_folders if name not in self.spec.columns]
+        return self.spark.read.schema(", ".join([self._ddl, *extra])).parquet(self._staging)
+
+    def _publish(self, write: Write) -> None:
+        if write.kind in ("merge", "compact"):
+            write = dataclasses.replace(write, rows=self._overwrite(self._staged_rows()))
+        elif write.kind != "append" and not files.exists(self.spark, f"{self._staging}/_MOVING"):
+            self._discard_rows()
+            files.write_note(self.spark, f"{self._staging}/_MOVING")
+        if write.rows and write.folders:
             files.move_parquet_files(self.spark, self._staging, self.path, bool(self._date_folders))
-        self.history.record(note["load_id"], count)
+        if write.kind in ("append", "merge"):
+            self.history.record(write.load_id, write.rows)
+        self.history.log(write)
 
-    def _overwrite(self, rows: DataFrame, scope: Mapping[str, str], starts_over: bool) -> int:
-        # A stream that starts during the write must not take its files for the final ones.
-        self.history.new_edition(starts_over)
-        count = self._save(rows, self.path, scope)
-        self.history.new_edition(starts_over)
-        return count
+    def _overwrite(self, rows: DataFrame) -> int:
+        return self._save(rows, self.path, files.WRITTEN_PARTITIONS)
+
+    def _discard_rows(self) -> None:
+        nothing = self._conform(self._no_rows(), Write()).write.options(**files.WHOLE_FOLDER)
+        nothing.parquet(self.path, "overwrite", self._date_folders)
 
     def _save(self, rows: DataFrame, path: str, scope: Mapping[str, str]) -> int:
         # Rebalancing gathers each date's rows, so late events do not leave a tiny file per task,
@@ -232,12 +278,15 @@ class Table:
         balanced = rows.hint("rebalance", *(self._date_folders or self.spec.key))
         written = Observation()
         counted = balanced.observe(written, F.count("*").alias("rows"))
-        counted.write.options(**scope).parquet(path, "overwrite", self._date_folders)
+        if self.spec.sorted_by:
+            counted = counted.sortWithinPartitions(*self._date_folders, self.spec.sorted_by)
+        options = {**scope, **files.TASKS_COMMIT, **bloom_filter_options(self.spec.indexed)}
+        counted.write.options(**options).parquet(path, "overwrite", self._date_folders)
         return written.get["rows"]
 
-    def _conform(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    def _conform(self, rows: DataFrame, write: Write) -> DataFrame:
         spec, given = self.spec, set(rows.columns)
-        if unknown := given - {*spec.columns, *self._date_folders, LOAD_ID}:
+        if unknown := given - {*spec.columns, *self._date_folders, LOAD_ID, LOAD_NUMBER}:
             raise ConstraintError(f"{spec.name} has no column {sorted(unknown)}")
         if omitted := set(spec.required) - given:
             raise ConstraintError(f"{spec.name} requires {sorted(omitted)}")
@@ -248,8 +297,10 @@ class Table:
 
         columns = list(map(column, spec.columns))
         if spec.stamped:
-            stamp = F.col(LOAD_ID) if LOAD_ID in given else F.lit(load_id).cast("string")
+            stamp = F.col(LOAD_ID) if LOAD_ID in given else F.lit(write.load_id)
             columns.append(stamp.alias(LOAD_ID))
+        if spec.numbered:
+            columns.append(F.lit(write.number).cast("bigint").alias(LOAD_NUMBER))
         return self._with_date_partition(rows.select(*columns))
 
     def _with_date_partition(self, rows: DataFrame) -> DataFrame:
@@ -262,16 +313,14 @@ class Table:
 
     def _refuse_nulls(self, rows: DataFrame) -> None:
         required = self.spec.required
-        checked = self._conform(rows).select(*required)
-        has_null = " OR ".join(["false", *(f"`{name}` IS NULL" for name in required)])
-        if offender := checked.where(has_null).first():
+        if offender := rows.select(*required).where(self._lacks_required_column).first():
             nulls = [name for name in required if offender[name] is None]
             raise ConstraintError(f"{self.spec.name} does not allow null in {nulls}")
 
     def _refuse_repeated_keys(self, rows: DataFrame, beside_stored: bool) -> None:
         if not self.spec.key:
             return
-        sides = [self._conform(rows), *([self.read()] if beside_stored else [])]
+        sides = [rows, *([self.read()] if beside_stored else [])]
         counts = union_all(sides).groupBy(*self.spec.key).count()
         if repeated := counts.where("count > 1").drop("count").first():
             raise ConstraintError(f"{self.spec.name} would hold {repeated.asDict()} twice")

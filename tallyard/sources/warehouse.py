@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
+from tallyard.feed.screening import quarantined_sessions
 from tallyard.functions.dates import DateBound
 from tallyard.operators.joins import union_all
 from tallyard.sources.ledger import Ledger
+from tallyard.sources.literals import literal_rows
 from tallyard.sources.session_table import SessionTable
 from tallyard.sources.table import Table
-from tallyard.tables import ALL_TABLES, DATA_TABLES, FACT_TABLES
+from tallyard.tables import ALL_TABLES, DATA_TABLES, FACT_TABLES, LOAD_METRICS, SESSIONS
 
 _views_in_use = Lock()
 
@@ -30,8 +32,9 @@ class Warehouse:
         self.root = str(root).rstrip("/")
 
     def table(self, name: str) -> Table:
-        kind = SessionTable if name == "sessions" else Table
-        return kind(self.spark, self.root, ALL_TABLES[name])
+        if name == "sessions":
+            return SessionTable(self.spark, self.root, SESSIONS, self._quarantine_sessions)
+        return Table(self.spark, self.root, ALL_TABLES[name])
 
     def read(
         self, name: str, start_date: DateBound = None, end_date: DateBound = None
@@ -106,6 +109,13 @@ class Warehouse:
                 for name, rows in displaced.items():
                     rows.createTempView(name)
 
+    def _quarantine_sessions(self, sessions: DataFrame, load_id: str) -> None:
+        if sessions.isEmpty():
+            return
+        count = self.table("quarantine").append(quarantined_sessions(sessions), load_id)
+        rejected = literal_rows(self.spark, [("rejected", "sessions", count)], LOAD_METRICS.ddl)
+        self.table("load_metrics").append(rejected, load_id)
+
     def _is_view(self, name: str) -> bool:
         catalog = self.spark.catalog
         return catalog.tableExists(name) and catalog.getTable(name).isTemporary

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.feed.decoding import SESSION_PARTS, decode_events
@@ -35,7 +36,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Validate a stream of log lines and append them to the fact tables and the quarantine.
 
-    With ``with_sessions``, each micro-batch also adds its pieces of ``sessions``.
+    With ``with_sessions``, each micro-batch also adds its pieces of ``sessions``. Reads show them
+    merged at once. They count as one delivery until a compaction or an update folds them in.
     ``job`` names the checkpoint, so each source of the same warehouse needs its own.
     """
     warehouse = Warehouse(lines.sparkSession, target)
@@ -49,10 +51,14 @@ def start_ingest(
 
 
 def start_record_ingest(
-    records: DataFrame, target: str, every: str | None = None, namespace: str = DEFAULT_NAMESPACE
+    records: DataFrame,
+    target: str,
+    every: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+    topic: str | None = None,
 ) -> StreamingQuery:
-    """Update the fact tables and ``sessions`` from a stream of Kafka records."""
-    lines = records_as_lines(records)
+    """Update the fact tables and ``sessions`` from a stream of Kafka records, or one topic's."""
+    lines = records_as_lines(records if topic is None else records.where(F.col("topic") == topic))
     return start_ingest(lines, target, every, with_sessions=True, namespace=namespace, job="broker")
 
 
@@ -76,7 +82,8 @@ def start_sessions(
 
     Sessions have no closing event, so state held by the stream would only ever grow. The table
     is the state instead: each micro-batch adds its pieces to a :class:`SessionTable`. Unlike
-    ``sessions``, it keeps sessions without a user, whom a late event may yet name.
+    ``sessions``, it keeps sessions without a user, whom a late event may yet name. So it does not
+    matter when pieces are folded in, and the stream does that itself.
     """
     spark = lines.sparkSession
     table = SessionTable(spark, target, LIVE_SESSIONS)
@@ -85,5 +92,7 @@ def start_sessions(
     def load(batch: DataFrame, load_id: str) -> None:
         events = decode_events(spread(batch), SESSION_PARTS, namespace)
         table.add_pieces(sessions_of_valid_events(events), load_id)
+        if table.is_fold_due():
+            table.fold()
 
     return start_loads(lines, target, LIVE_SESSIONS.name, load, every)

@@ -9,19 +9,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.dates import midnight
 from tallyard.jobs.compaction import compact_warehouse
-from tallyard.jobs.summaries import DAILY_USAGE
+from tallyard.jobs.incremental import load_new_files
+from tallyard.jobs.refresh import full_refresh
+from tallyard.jobs.summaries import DAILY_USAGE, HOURLY_ERROR_RATE, PRACTICE_SPEND
+from tallyard.operators.joins import union_all
 from tallyard.plans.dataset import Dataset
-from tallyard.reports.inventory import rows_by_day
+from tallyard.reports.inventory import events_by_day, rows_by_day
 from tallyard.sources.broker import RECORD_SCHEMA
 from tallyard.sources.file_streams import stream_files
 from tallyard.sources.lines import read_lines, stream_lines
-from tallyard.sources.scratch import new_folder
+from tallyard.sources.scratch import materialize, new_folder
 from tallyard.sources.session_table import SessionTable
 from tallyard.sources.table import Table
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming import ingest, redeliveries, reports
-from tallyard.tables import FACT_TABLES, SESSIONS
+from tallyard.streaming.sinks import await_all
+from tallyard.tables import DATA_TABLES, FACT_TABLES, SESSIONS
 
 logger = logging.getLogger(__name__)
 
@@ -30,10 +35,6 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines(spark, Dataset(spark, data_dir).log_path)
 
 
-def _rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return Dataset(spark, data_dir).table(table).stream()
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw logs into empty fact tables, and show what each holds per event date."""
     target = new_folder(spark)
@@ -44,17 +45,17 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_from_broker(
     spark: SparkSession, data_dir: str, topic: str = "usage-logs"
 ) -> DataFrame:
-    """Load a topic's archived records, stop and resume. Shows the rows of each table.
+    """Load a topic's records into a copy of the tables, and resume. Shows their rows per date.
 
     ``broker_records`` takes the place of the connector. Everything after it is the live job.
     """
     warehouse = Warehouse(spark, new_folder(spark))
+    warehouse.copy_from(Dataset(spark, data_dir), ("sessions", *FACT_TABLES))
     archive = f"{data_dir}/broker_records.parquet"
     records = stream_files(spark, archive, "parquet", RECORD_SCHEMA, None)
     for _ in ("first run", "resumed run"):
-        subscribed = records.where(F.col("topic") == topic)
-        ingest.start_record_ingest(subscribed, warehouse.root).awaitTermination()
-    return warehouse.table_stats(("sessions", *FACT_TABLES, "quarantine"))
+        ingest.start_record_ingest(records, warehouse.root, topic=topic).awaitTermination()
+    return events_by_day(warehouse.read_facts(), *map(warehouse.read, ("sessions", "quarantine")))
 
 
 def compact_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,23 +94,61 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily usage table that streaming the requests builds up."""
-    target = new_folder(spark)
-    reports.start_daily_usage(_rows(spark, data_dir, "api_requests"), target).awaitTermination()
+    requests, target = Dataset(spark, data_dir).table("api_requests"), new_folder(spark)
+    reports.start_daily_usage(requests, target).awaitTermination()
     return Table(spark, target, DAILY_USAGE).read().orderBy("date")
 
 
 def stream_hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly error rates that streaming the requests and errors builds up."""
     target = new_folder(spark)
-    requests, errors = (_rows(spark, data_dir, name) for name in ("api_requests", "api_errors"))
+    requests, errors = map(Dataset(spark, data_dir).table, ("api_requests", "api_errors"))
     reports.start_hourly_error_rate(requests, errors, target).awaitTermination()
-    return Table(spark, target, reports.HOURLY_ERROR_RATE).read()
+    return Table(spark, target, HOURLY_ERROR_RATE).read()
 
 
 def stream_practice_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly spend per practice that streaming the requests builds up."""
     target = new_folder(spark)
-    requests = _rows(spark, data_dir, "api_requests")
-    employees = Dataset(spark, data_dir).read("employees")
+    requests, employees = map(Dataset(spark, data_dir).table, ("api_requests", "employees"))
     reports.start_practice_spend(requests, employees, target).awaitTermination()
-    return Table(spark, target, reports.PRACTICE_SPEND).read()
+    return Table(spark, target, PRACTICE_SPEND).read()
+
+
+def stream_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three live reports on a copy of the tables, as that is loaded, compacted and refreshed.
+
+    Shows every report's rows after each phase, when its stream has resumed and caught up.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, new_folder(spark))
+    target = new_folder(spark)
+
+    def caught_up(phase: str) -> DataFrame:
+        await_all(reports.start_warehouse_reports(warehouse, target))
+        return materialize(_report_rows(spark, target).select(F.lit(phase).alias("phase"), "*"))
+
+    warehouse.copy_from(dataset, DATA_TABLES)
+    stored = caught_up("stored")
+
+    load_new_files(spark, dataset.log_path, warehouse.root)
+    compact_warehouse(warehouse)
+    compacted = caught_up("compacted")
+
+    full_refresh(spark, dataset.log_path, dataset.roster_path, warehouse.root)
+    return union_all([stored, compacted, caught_up("refreshed")])
+
+
+def _report_rows(spark: SparkSession, target: str) -> DataFrame:
+    periods = (
+        (DAILY_USAGE, midnight("date")),
+        (HOURLY_ERROR_RATE, F.col("hour_start")),
+        (PRACTICE_SPEND, midnight("month_start")),
+    )
+    rows = union_all(
+        Table(spark, target, spec)
+        .read()
+        .withColumns({"report": F.lit(f"stream_{spec.name}"), "period_start": period})
+        for spec, period in periods
+    )
+    figures = ("request_count", "total_tokens", "total_cost", "active_users", "error_count")
+    return rows.select("report", "period_start", "practice", *figures)

@@ -1,86 +1,134 @@
-"""Report tables that follow streams of typed requests and errors.
+"""Report tables that follow the requests and errors as they arrive.
 
-A report whose source table was refreshed or compacted is built anew when its stream starts.
+A report on warehouse tables streams their logs of writes and counts each load once, by its number
+(:mod:`tallyard.streaming.cursor`). It runs beside the loads, goes on through a compaction, and
+builds itself anew after a refresh, all without being restarted.
+
+A source may also be any stream of typed rows, or a plain Parquet table that other tools append
+files to. Those are followed by Spark's own checkpoint.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.dates import month_start
-from tallyard.jobs.summaries import DAILY_USAGE, DailyUsageSummary
+from tallyard.jobs.summaries import (
+    DailyUsageSummary,
+    HourlyErrorSummary,
+    PracticeSpendSummary,
+    Summary,
+)
 from tallyard.operators.joins import union_all
-from tallyard.reports.errors import error_rate_by_hour
-from tallyard.reports.measures import usage_by, with_employees
+from tallyard.sources import files
+from tallyard.sources.history import History
 from tallyard.sources.table import Table
-from tallyard.streaming.sinks import start_report
-from tallyard.tables import TableSpec
-
-HOURLY_ERROR_RATE = TableSpec(
-    "hourly_error_rate",
-    {
-        "hour_start": "timestamp",
-        "request_count": "bigint",
-        "error_count": "bigint",
-        "error_rate": "double",
-    },
-    key=("hour_start",),
-)
+from tallyard.sources.warehouse import Warehouse
+from tallyard.streaming.cursor import LoadCursor
+from tallyard.streaming.sinks import checkpoint_folder, start_loads
 
-PRACTICE_SPEND = TableSpec(
-    "practice_spend",
-    {
-        "practice": "string",
-        "month_start": "date",
-        "request_count": "bigint",
-        "total_tokens": "bigint",
-        "total_cost": "double",
-    },
-    key=("practice", "month_start"),
-)
+Source = Table | DataFrame
 
 
-def start_daily_usage(requests: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+class SourceRewrittenError(RuntimeError):
+    """Files were overwritten under a running stream of them, which must be started again."""
+
+
+def start_daily_usage(requests: Source, target: str, every: str | None = None) -> StreamingQuery:
     """Keep ``daily_usage`` current. A late request corrects its own date and no other."""
-    summary = DailyUsageSummary(requests.sparkSession, target)
-    summary.create()
-    job, add = DAILY_USAGE.name, summary.add_requests
-    return start_report(requests, [requests], target, job, add, summary.recreate, every)
+    return _start(DailyUsageSummary(_session_of(requests), target), [requests], target, every)
 
 
 def start_hourly_error_rate(
-    requests: DataFrame, errors: DataFrame, target: str, every: str | None = None
+    requests: Source, errors: Source, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``hourly_error_rate`` current. Either stream may run ahead of the other.
-
-    The state is one row per hour, so each micro-batch simply writes all of it.
-    """
-    table = Table(requests.sparkSession, target, HOURLY_ERROR_RATE)
-    table.create()
-
-    def publish(all_hours: DataFrame, _: str) -> None:
-        table.replace(all_hours)
-
-    hours, sources, job = error_rate_by_hour(requests, errors), [requests, errors], table.spec.name
-    return start_report(hours, sources, target, job, publish, table.recreate, every, "complete")
+    """Keep ``hourly_error_rate`` current. Either source may run ahead of the other."""
+    summary = HourlyErrorSummary(_session_of(requests), target)
+    return _start(summary, [requests, errors], target, every)
 
 
 def start_practice_spend(
-    requests: DataFrame, employees: DataFrame, target: str, every: str | None = None
+    requests: Source, employees: Source, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``practice_spend``, each practice's monthly requests, tokens and cost, current.
 
-    The table is the only state. Each micro-batch is summed per email before it meets the
-    directory, so no email is hot in the join, and is then added to the table once.
+    With warehouse tables, all months follow the directory: when someone changes practice, their
+    past spend moves along, and no request is read for that.
     """
-    table = Table(requests.sparkSession, target, PRACTICE_SPEND)
-    table.create()
-
-    def by_practice(usage: DataFrame) -> DataFrame:
-        return usage_by(usage, *PRACTICE_SPEND.key).select(*PRACTICE_SPEND.columns)
+    labels = [employees] if isinstance(employees, Table) else []
+    directory = employees.read if labels else lambda: employees
+    summary = PracticeSpendSummary(_session_of(requests), target, directory)
+    return _start(summary, [requests], target, every, labels)
+
+
+def start_warehouse_reports(
+    warehouse: Warehouse, target: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Keep all three reports under ``target`` equal to the warehouse's current tables."""
+    requests, errors, employees = map(warehouse.table, ("api_requests", "api_errors", "employees"))
+    return [
+        start_daily_usage(requests, target, every),
+        start_hourly_error_rate(requests, errors, target, every),
+        start_practice_spend(requests, employees, target, every),
+    ]
+
+
+def _session_of(source: Source) -> SparkSession:
+    return source.spark if isinstance(source, Table) else source.sparkSession
+
+
+def _start(
+    summary: Summary,
+    sources: Sequence[Source],
+    target: str,
+    every: str | None,
+    labels: Sequence[Table] = (),
+) -> StreamingQuery:
+    summary.create()
+    if all(isinstance(source, Table) and source.history.exists() for source in sources):
+        return _follow_loads(summary, sources, labels, target, every)
+    streams = [source.stream() if isinstance(source, Table) else source for source in sources]
+    return _follow_rows(summary, streams, target, every)
+
+
+def _follow_loads(
+    summary: Summary,
+    facts: Sequence[Table],
+    labels: Sequence[Table],
+    target: str,
+    every: str | None,
+) -> StreamingQuery:
+    run = _run_on("loads", summary, target)
+    cursor = LoadCursor(summary, facts, f"{checkpoint_folder(target, run)}/cursor", labels)
+    logs = [table.history.stream() for table in (*facts, *labels) if table.history.exists()]
+    return start_loads(union_all(logs), target, run, lambda *_: cursor.catch_up(), every)
 
-    def add(batch: DataFrame, load_id: str) -> None:
-        by_email = usage_by(batch, "email", month_start("timestamp").alias("month_start"))
-        new = by_practice(with_employees(by_email, employees))
-        table.rewrite(load_id, lambda stored: by_practice(union_all([stored, new])))
 
-    return start_report(requests, [requests], target, table.spec.name, add, table.recreate, every)
+def _follow_rows(
+    summary: Summary, streams: Sequence[DataFrame], target: str, every: str | None
+) -> StreamingQuery:
+    """A checkpoint of a table's files holds for one layout of the table only."""
+    marks = (field.metadata for stream in streams for field in stream.schema)
+    layouts = {mark["history"]: mark["layout"] for mark in marks if "layout" in mark}
+
+    def add(terms: DataFrame, load_id: str) -> None:
+        for folder, layout in layouts.items():
+            if History(summary.spark, folder).latest().layout != layout:
+                raise SourceRewrittenError(f"a source of {summary.name} was rewritten")
+        summary.add(terms, load_id)
+
+    run = _run_on("+".join(["rows", *layouts.values()]), summary, target)
+    return start_loads(summary.terms(*streams), target, run, add, every)
+
+
+def _run_on(feed: str, summary: Summary, target: str) -> str:
+    """The name of the summary's checkpoint. With another feed than last time, both start over."""
+    note = f"{checkpoint_folder(target, summary.name)}/feed"
+    last_feed, _, run = files.read_note(summary.spark, note).partition(" ")
+    if last_feed != feed:
+        if files.exists(summary.spark, checkpoint_folder(target, summary.name)):
+            summary.recreate()
+        run = uuid.uuid4().hex
+        files.write_note(summary.spark, note, f"{feed} {run}")
+    return f"{summary.name}/{run}"

@@ -6,24 +6,17 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyard.sources import files
-from tallyard.sources.history import History
-
 Load = Callable[[DataFrame, str], object]
 
 
-class SourceRewrittenError(RuntimeError):
-    """A table was refreshed or compacted under a running stream, which must be started again."""
-
-
-def _checkpoint(target: str, job: str) -> str:
+def checkpoint_folder(target: str, job: str) -> str:
     return f"{target}/_checkpoints/{job}"
 
 
 def checkpointed(stream: DataFrame, target: str, job: str, every: str | None) -> DataStreamWriter:
     """A writer whose checkpoint lies inside ``target``, so that it shares the tables' fate."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", _checkpoint(target, job))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_folder(target, job))
     return writer.trigger(**trigger)
 
 
@@ -51,34 +44,12 @@ def start_loads(
     return query
 
 
-def start_report(
-    stream: DataFrame,
-    sources: Sequence[DataFrame],
-    target: str,
-    job: str,
-    load: Load,
-    start_over: Callable[[], None],
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Like :func:`start_loads`, for a report on ``sources`` that may be streams of tables.
-
-    When a table is refreshed or compacted, its rows come back in new files, which the stream
-    would count again. A checkpoint therefore belongs to one edition of each table. With another
-    edition, a running stream stops, and a starting one calls ``start_over`` and reads everything.
-    """
-    spark = stream.sparkSession
-    marks = (field.metadata for source in sources for field in source.schema)
-    editions = {mark["history"]: mark["edition"] for mark in marks if "edition" in mark}
-    run = f"{job}/{'+'.join(editions.values()) or 'files'}"
-    has_run, resumes = (files.exists(spark, _checkpoint(target, name)) for name in (job, run))
-    if has_run and not resumes:
-        start_over()
-
-    def load_if_unchanged(batch: DataFrame, load_id: str) -> None:
-        for folder, edition in editions.items():
-            if History(spark, folder).edition() != edition:
-                raise SourceRewrittenError(f"a source of {job} was rewritten; start it again")
-        load(batch, load_id)
-
-    return start_loads(stream, target, run, load_if_unchanged, every, output_mode)
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries to end. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -7,6 +7,8 @@ from pyspark.sql import Column
 
 from tallyard.functions.dates import utc_date, week_start
 
+LOAD_NUMBER = "load_number"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -21,6 +23,10 @@ class TableSpec:
         date_partition: The date column that names the table's folders.
         partition_of: How rows that do not bring that column get it from ``time_column``.
         stamped: Whether each row also stores the ``load_id`` of the write that brought it.
+        numbered: Whether the files also hold each row's ``load_number``, its write's place in the
+            table's log. That lets the rows of a load be found however files are merged later.
+        sorted_by: The column that orders each file, so that a range of it touches few pages.
+        indexed: The column that gets a Bloom filter, so that a few of its values touch few files.
     """
 
     name: str
@@ -32,6 +38,9 @@ class TableSpec:
     date_partition: str | None = None
     partition_of: Callable[[str], Column] = utc_date
     stamped: bool = False
+    numbered: bool = False
+    sorted_by: str | None = None
+    indexed: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -57,6 +66,8 @@ def _fact_table(
         defaults=defaults or {},
         time_column="timestamp",
         date_partition="event_date",
+        numbered=True,
+        sorted_by=LOAD_NUMBER,
     )
 
 
@@ -100,6 +111,8 @@ SESSIONS = TableSpec(
     time_column="started_at",
     date_partition="filed_week",
     partition_of=week_start,
+    sorted_by="started_at",
+    indexed="session_id",
 )
 
 API_REQUESTS = _fact_table(

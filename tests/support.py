@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from tallyard import Warehouse
 from tallyard.concurrency import run_together
 from tallyard.tables import DATA_TABLES
 
-DATASET_TABLES = (*DATA_TABLES, "telemetry_lines", "roster_lines")
+DATASET_TABLES = (*DATA_TABLES, "telemetry_lines", "roster_lines", "broker_records")
 
 
 def samples_folder() -> Path:
@@ -83,6 +83,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _scans(step) -> Iterator:
+    if step.nodeName().startswith("Scan parquet"):
+        yield step
+    elif step.nodeName() == "AdaptiveSparkPlan":
+        yield from _scans(step.executedPlan())
+    elif step.nodeName().endswith("QueryStage"):
+        yield from _scans(step.plan())
+    for index in range(step.children().size()):
+        yield from _scans(step.children().apply(index))
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Fetch a result, and count the rows that Parquet had to decode for it."""
+    result.toArrow()
+    scans = _scans(result._jdf.queryExecution().executedPlan())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def contents(warehouse: Warehouse, names: Iterable[str]) -> dict[str, list[tuple]]:
     """The sorted rows of tables, without the columns that tell when or from where they came."""
     incidental = ("load_id", "filed_week", "created_at", "line_id", "file_name")

@@ -30,6 +30,12 @@ def test_load_then_ask(spark, tmp_path, capsys):
     assert json.loads(run("health")[1])["overview"]["total_tokens"] == 15
     assert "|Data " in run("query", "tokens_by_practice", "--end-date", "2025-05-05")[1]
     assert "|m1 " in run("sql", "SELECT model FROM api_requests WHERE input_tokens = ?", "10")[1]
+    assert "|u1 " in run("session", "s1", "unknown")[1]
+    assert "|replace|" in run("history", "api_requests")[1]
+
+    assert run("follow", str(tmp_path / "live"))[0] == 0
+    spend = spark.read.parquet(str(tmp_path / "live" / "practice_spend.parquet")).first()
+    assert (spend.practice, spend.total_tokens) == ("Data", 15)
 
 
 def test_a_copy_remembers_its_files_and_takes_a_roster(spark, tmp_path, capsys):

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyard import Warehouse
 from tallyard.catalog import duckdb_sql
-from tallyard.jobs.summaries import DAILY_USAGE
+from tallyard.jobs.summaries import DAILY_USAGE, HOURLY_ERROR_RATE, PRACTICE_SPEND
 from tallyard.reports.inventory import rows_by_day
+from tallyard.sources.broker import RECORD_SCHEMA
 from tallyard.sources.lines import stream_lines
 from tallyard.sources.literals import literal_rows
 from tallyard.sources.session_table import SessionTable
@@ -171,10 +172,10 @@ def test_hourly_error_rates_allow_one_stream_to_run_ahead(
         streams = deliver_rows("api_requests", request_half), deliver_rows("api_errors", error_half)
         return reports.start_hourly_error_rate(*streams, target)
 
-    table = Table(spark, target, reports.HOURLY_ERROR_RATE)
+    table = Table(spark, target, HOURLY_ERROR_RATE)
     start(None, 0).awaitTermination()
     assert rows_of(table.read().select("request_count", "error_rate").distinct()) == [(0, None)]
-    stop_once(Table, "replace", after=True)
+    stop_once(Table, "rewrite", after=True)
     _fails(start(0, 1))
     start(1, None).awaitTermination()
     assert_rows(table.read(), expected("stream_hourly_error_rate"))
@@ -193,7 +194,7 @@ def test_practice_spend_adds_a_replayed_batch_once_and_keeps_no_state(
     resumed = start(None)
     resumed.awaitTermination()
     assert not resumed.lastProgress["stateOperators"]
-    spend = Table(spark, target, reports.PRACTICE_SPEND).read()
+    spend = Table(spark, target, PRACTICE_SPEND).read()
     assert_rows(spend, expected("stream_practice_spend"))
 
 
@@ -214,7 +215,42 @@ def test_broker_records_update_the_warehouse_across_restarts(spark, tmp_path, ta
     assert rows_of(warehouse.read("quarantine").select("file_name", "line_id")) == [("usage-3", 2)]
 
 
-def test_a_topics_records_load_what_a_full_refresh_does(spark, odd_dir, expected):
-    counts = dict(replays.stream_ingest_from_broker(spark, odd_dir).collect())
+def test_a_topics_records_load_what_an_update_does(spark, odd_dir, expected):
+    days = replays.stream_ingest_from_broker(spark, odd_dir)
+    counts = dict(days.groupBy("table_name").sum("row_count").collect())
     assert counts.pop("quarantine") > 0
-    assert counts == {name: n for name, n, _ in expected("ingest_full_refresh") if name in counts}
+    assert counts == {name: after for name, *_, after in expected("ingest_incremental")}
+
+
+def _consume(spark, target: str, *values: bytes) -> Warehouse:
+    """Hand made-up records to the broker job, in a run of their own."""
+    folder = f"{target}-records"
+    records = [(value, "usage", 0, offset) for offset, value in enumerate(values)]
+    literal_rows(spark, records, RECORD_SCHEMA).write.parquet(folder, "append")
+    stream = spark.readStream.schema(RECORD_SCHEMA).parquet(folder)
+    ingest.start_record_ingest(stream, target, topic="usage").awaitTermination()
+    return Warehouse(spark, target)
+
+
+def test_a_record_is_one_line_and_fails_whole_if_it_is_not_utf8(spark, target):
+    sound = lines_of([event()])[0].encode()
+    spoiled = sound.replace(b"plain", b"pl\xffin")
+    warehouse = _consume(spark, target, sound.replace(b', "year', b',\n"year'), b" \n", spoiled)
+    assert warehouse.read("api_requests").count() == 1
+    (failure,) = warehouse.read("quarantine").collect()
+    assert failure.stage == "line" and bytes.fromhex(failure.raw_text.split()[-1]) == spoiled
+
+
+def test_whether_a_session_has_a_user_does_not_depend_on_how_records_are_cut(spark, target):
+    def line(session: str, user: str | None, hour: int) -> bytes:
+        time = f"2025-05-05T{hour}:00:00.000Z"
+        return lines_of([event(session=session, user=user, time=time)])[0].encode()
+
+    _consume(spark, target, line("named late", None, 12), line("nameless", "u1", 12))
+    warehouse = _consume(spark, target, line("named late", "u1", 11), line("nameless", None, 11))
+    sessions = warehouse.table("sessions")
+    for _ in ("waiting", "folded"):
+        assert rows_of(sessions.read().select("session_id", "event_count")) == [("named late", 2)]
+        sessions.fold()
+    (set_aside,) = warehouse.read("quarantine").where("stage = 'session'").collect()
+    assert '"nameless"' in set_aside.raw_text and '"event_count":2' in set_aside.raw_text

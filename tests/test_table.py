@@ -129,11 +129,11 @@ def test_a_key_cannot_be_written_twice(spark, warehouse):
     assert table.write(ada, "replace") == table.read().count() == 1
 
 
-def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, warehouse):
+def test_a_table_is_safely_replaced_by_rows_that_are_read_from_it(spark, warehouse):
     table = warehouse.table("user_prompts")
-    table.write(frame(spark, "user_prompts", [{}]))
-    with pytest.raises(ValueError, match="own input"):
-        table.write(table.read().where("prompt_length > 0"), "replace")
+    table.write(frame(spark, "user_prompts", [{"prompt_length": n} for n in (-1, 7)]))
+    assert table.write(table.read().where("prompt_length > 0"), "replace") == 1
+    assert rows_of(table.read().select("prompt_length")) == [(7,)]
     with pytest.raises(ValueError, match="onto itself"):
         warehouse.copy_from(warehouse)
 
