@@ -46,9 +46,14 @@ def test_a_backlog_loads_like_one_delivery_with_one_look_at_ledger_and_sessions(
     changes = load_new_files(spark, str(logs), at_once.root)
 
     stored_rows, opened = Table.stored_rows, Counter()
+
+    def counting(table: Table):
+        opened[table.spec.name] += 1
+        return stored_rows(table)
+
     with monkeypatch.context() as patch:
         patch.setattr(ledger_module, "FILES_PER_DELIVERY", 2)
-        patch.setattr(Table, "stored_rows", lambda t: opened.update([t.spec.name]) or stored_rows(t))
+        patch.setattr(Table, "stored_rows", counting)
         assert load_new_files(spark, str(logs), in_parts.root) == changes
     assert (opened["loaded_files"], opened["sessions"]) == (1, 1)
     assert in_parts.table("api_requests").history.latest().number == 3

@@ -1,4 +1,4 @@
-"""Reports that follow a warehouse by load number equal their batch twins, whatever happens to it."""
+"""Reports that follow a warehouse by load number equal their batch twins, whatever happens."""
 
 import time
 from pathlib import Path
