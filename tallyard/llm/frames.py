@@ -1,10 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyard.sources.scratch import Scratch
 
@@ -48,6 +51,22 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
+def per_row(compute: Callable, ddl: str) -> Callable[..., Column]:
+    """A column function that applies ``compute`` to the plain values of an Arrow batch's rows."""
+    result_type = to_arrow_type(DataType.fromDDL(ddl))
+
+    def each(*columns: pa.Array) -> pa.Array:
+        return pa.array([*map(compute, *(column.to_pylist() for column in columns))], result_type)
+
+    return F.arrow_udf(each, ddl)
+
+
+def joined_in_order(text: Column, *order: str) -> Column:
+    """An aggregate that joins a group's texts in an order. The group must fit a task."""
+    ordered = F.sort_array(F.collect_list(F.struct(*order, text.alias("joined"))))
+    return F.array_join(ordered["joined"], "")
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Scratch]:
     """A scratch block in which each step's shuffle files go as soon as its table is written.

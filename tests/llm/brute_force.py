@@ -1,8 +1,9 @@
 """What the deduplication operators must find, stated as plainly as possible."""
 
+import os
 import re
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import groupby
 
@@ -74,3 +75,27 @@ def without_repeated_lines(rows: Iterable[Document], threshold: float) -> dict[i
                 kept[doc_id].append(line)
             seen.add(own)
     return kept
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", (text or "").translate(_LOWER_CASE))
+
+
+def _one_edit_apart(word: str, other: str) -> bool:
+    same = len(os.path.commonprefix([word, other]))
+    word, other = word[same:], other[same:]
+    return word != other and (word[1:] in (other, other[1:]) or word == other[1:])
+
+
+def spelling_groups(counts: Mapping[str, int]) -> list[tuple]:
+    """Word, form, root, count, number of near words and the form's count, from all pairs."""
+    near = {word: [other for other in counts if _one_edit_apart(word, other)] for word in counts}
+    form = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        form[word] = best if others and counts[best] >= 5 * counts[word] else None
+
+    def root(word: str) -> str:
+        return word if form[word] is None else root(form[word])
+
+    return [(w, form[w], root(w), n, len(near[w]), counts.get(form[w])) for w, n in counts.items()]
