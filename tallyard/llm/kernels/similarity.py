@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from tallyard.llm.kernels.arrays import Ragged, opens_run, ranges, run_offsets
+from tallyard.llm.kernels.arrays import Ragged, offsets_of, opens_run, ranges, run_offsets
 from tallyard.llm.kernels.text import Texts, mix, shingles
 
 
@@ -63,6 +63,42 @@ def bitmaps(sets: Ragged) -> dict[str, np.ndarray]:
     return {name: half.view(np.int64) for name, half in zip(("bits_a", "bits_b"), halves)}
 
 
+def prefixes(rarest_first: Ragged, rule: Similarity, width: int = 1) -> Ragged:
+    """For each set, hashes of ``width`` of its rarest tokens, such that similar sets share one.
+
+    Wider prefixes follow Wang et al. (2016). Tokens fall into g groups by hash. Of the first
+    ``(width - 1) * g + 1`` tokens that two sets share, ``width`` are in one group, so it is enough
+    to combine tokens within a group. g grows with the power of two below the smaller set's size,
+    which keeps the number of combinations in proportion to the size.
+    """
+    size = rarest_first.lengths
+    least = rule.least_partner(size)
+    if width == 1:
+        return rarest_first.heads(np.minimum(size - least + 1, size))
+
+    lowest, highest = (np.frexp(np.maximum(sizes, 1))[1] - 1 for sizes in (least, size))
+    owner = np.repeat(np.arange(len(size)), highest - lowest + 1)
+    smaller = 1 << ranges(lowest, highest - lowest + 1)
+    overlap = rule.least_partner(smaller)
+    widths = np.minimum(width, overlap)
+    groups = np.maximum(np.minimum(smaller - overlap, overlap - 1) // (width - 1), 1)
+    length = (size - least + 1)[owner] + (widths - 1) * groups
+    heads = rarest_first.take(owner).heads(np.minimum(length, size[owner]))
+
+    copy = heads.owners
+    group = copy << 32 | (heads.values & 0xFFFFFFFF).view(np.int64) % groups[copy]
+    order = np.argsort(group)
+    tokens, group = heads.values[order], group[order]
+    group_end = np.searchsorted(group, group, "right")
+    last, sums = np.arange(len(tokens)), tokens + mix(smaller)[copy]
+    for taken in range(1, width):
+        grows = widths[copy[last]] > taken
+        choices = np.where(grows, group_end[last] - last - 1, 1)
+        last, grows = ranges(last + grows, choices), np.repeat(grows, choices)
+        sums = np.repeat(sums, choices) + tokens[last] * grows
+    return Ragged(mix(sums), offsets_of(np.bincount(owner[copy[last]], minlength=len(size))))
+
+
 def has_candidate(
     group: np.ndarray, size: np.ndarray, reach: np.ndarray, bits: np.ndarray, rule: Similarity
 ) -> np.ndarray:
