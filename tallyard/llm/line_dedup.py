@@ -42,7 +42,8 @@ def original_lines(docs: DataFrame, rule: Similarity = SIMILAR_LINES) -> DataFra
     texts = identified(docs).select("doc_id", "text")
     with staging(docs.sparkSession) as scratch:
         sets = scratch.table(distinct_prefixes(_lines(texts), rule))
-        members = scratch.table(with_chunks(scratch.table(candidate_cells(sets, rule))))
+        cells = scratch.table(candidate_cells(sets, rule, lambda items: _lines_of(items, texts)))
+        members = scratch.table(with_chunks(cells))
         verifier = Verifier(_lines_of(members, texts), rule, transitive=False)
         repeats = scratch.table(verifier.within_chunks(members).select("item").distinct())
 

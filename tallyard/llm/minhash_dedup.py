@@ -13,7 +13,7 @@ which loses no pair.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +100,9 @@ def _links_in_crowds(verifier: Verifier, roots: DataFrame, scratch: Scratch) ->
     Every such link has an end outside its cell's largest component, so only those are open.
     """
     prefixes = scratch.table(distinct_prefixes(verifier.texts, verifier.rule))
+    texts_of = partial(verifier.texts.join, on="item", how="left_semi")
     members = scratch.table(
-        candidate_cells(prefixes, verifier.rule)
+        candidate_cells(prefixes, verifier.rule, texts_of)
         .join(roots, F.col("item") == F.col("node"), "left")
         .select("cell", "item", "size", F.coalesce("root", "item").alias("root"))
     )

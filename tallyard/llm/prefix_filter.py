@@ -5,28 +5,43 @@ rarest first. Similar sets then share a token in their short *prefixes*. Their *
 within the threshold of each other, and the *position* of their first shared token leaves both
 enough tokens to reach the overlap. A bitmap of each set bounds the overlap once more.
 
-Texts are rows of an ``item``, of any orderable type, and a binary ``text``.
+As a corpus outgrows its vocabulary, even a set's rarest tokens are in too many prefixes. The sets
+of such a *crowd* meet again under pairs of their rare tokens, then under triples and so on. A crowd
+that more tokens do not thin out consists of sets that really are alike, and becomes a cell.
+
+Texts are rows of an ``item``, which is a whole number or a struct of them, and a binary ``text``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyard.llm.frames import type_of
-from tallyard.llm.kernels.arrays import Ragged, opens_run, pieces, run_offsets
-from tallyard.llm.kernels.similarity import Similarity, bitmaps, fingerprints, has_candidate
+from tallyard.llm.kernels.arrays import Ragged, opens_run, pieces, ranges, run_offsets
+from tallyard.llm.kernels.similarity import (
+    Similarity,
+    bitmaps,
+    fingerprints,
+    has_candidate,
+    prefixes,
+)
 from tallyard.llm.kernels.text import mix
-from tallyard.operators.joins import look_up
+from tallyard.operators.joins import look_up, union_all
 from tallyard.sources.scratch import materialize
 
 MAX_SETS_PER_TOKEN = 5_000
+MAX_PREFIX_WIDTH = 4
 
 _COUNTER_BITS = 20
 _COUNTER_ROWS = 16
-_ENTRIES_PER_PIECE = 200_000
+_ENTRIES_PER_PIECE = 500_000
+_ENTRIES_PER_BUCKET = 200_000
+_MIN_BUCKETS = 512
+_WITNESSES_OF_A_CROWD = 100
 
 
 def _counter_of(tokens: np.ndarray) -> np.ndarray:
@@ -64,7 +79,7 @@ def _commonness(texts: DataFrame, rule: Similarity) -> np.ndarray:
     return table.ravel()
 
 
-def distinct_prefixes(texts: DataFrame, rule: Similarity) -> DataFrame:
+def distinct_prefixes(texts: DataFrame, rule: Similarity, width: int = 1) -> DataFrame:
     """One row per distinct non-empty set: its first ``item``, ``size``, ``prefix`` and bitmap."""
     commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, rule))
 
@@ -73,8 +88,7 @@ def distinct_prefixes(texts: DataFrame, rule: Similarity) -> DataFrame:
             sets = rule.sets(piece["text"])
             order_key = sets.owners << 8 | commonness.value[_counter_of(sets.values)]
             rarest_first = Ragged(sets.values[np.argsort(order_key, kind="stable")], sets.offsets)
-            size = sets.lengths
-            prefix = rarest_first.heads(np.minimum(size - rule.least_partner(size) + 1, size))
+            size, prefix = sets.lengths, prefixes(rarest_first, rule, width)
             columns = {"item": piece["item"], "size": size, "prefix": prefix.to_arrow()}
             yield pa.record_batch(columns | bitmaps(sets) | fingerprints(sets)).filter(size > 0)
 
@@ -88,30 +102,84 @@ def distinct_prefixes(texts: DataFrame, rule: Similarity) -> DataFrame:
         .groupBy("set_a", "set_b")
         .agg(F.min("item").alias("item"), *same_for_copies)
         .drop("set_a", "set_b")
+        .withColumn("entries", F.size("prefix"))
     )
 
 
-def _cells_of_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
-    """Gather each token's sets in a task, and keep those that have a candidate among them."""
+def _reach(size, position, rule: Similarity):
+    """The size of the largest partner that a first shared token at a position allows."""
+    part, whole = rule.ratio
+    room = (size - position) * (part + whole)
+    return (room - room % part) / part - size
+
+
+def _cells_of_groups(
+    sets: DataFrame, rule: Similarity, width: int, left_out: DataFrame | None = None
+) -> DataFrame:
+    """Gather each token's sets in a task, and keep those that have a candidate among them.
+
+    ``left_out`` lists the ``crowded`` tokens of some items. The other tokens fall into buckets of a
+    bounded size, and travel packed: a row for each would cost several times the comparing.
+    """
+    item_type = to_arrow_type(sets.schema["item"].dataType)
+    is_struct = pa.types.is_struct(item_type)
+    parts = [field.type for field in item_type] if is_struct else [item_type]
+    part_types = {f"item{number}": part.to_pandas_dtype() for number, part in enumerate(parts)}
+    own_types = {"token": "<u8", "size": "<u4", "reach": "<u4", "bits_a": "<i8", "bits_b": "<i8"}
+    entry = np.dtype([*own_types.items(), *part_types.items()])
+    total = sets.agg(F.sum("entries")).first()[0] or 0
+    buckets = max(total // _ENTRIES_PER_BUCKET, _MIN_BUCKETS)
+    if left_out is None:
+        sets = sets.withColumn("crowded", F.lit(None).cast("array<bigint>"))
+    else:
+        sets = sets.join(left_out.select("item", "crowded").hint("merge"), "item", "left")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, lambda b: b["entries"].to_numpy(), _ENTRIES_PER_PIECE):
+            lengths, tokens = piece["entries"].to_numpy(), piece["prefix"].flatten().to_numpy()
+            entries = np.empty(len(tokens), entry)
+            items = piece["item"].flatten() if is_struct else [piece["item"]]
+            of_set = {name: piece[name] for name in ("size", "bits_a", "bits_b")}
+            for name, column in (of_set | dict(zip(part_types, items))).items():
+                entries[name] = np.repeat(column.to_numpy(), lengths)
+            position = ranges(np.zeros_like(lengths), lengths) * (width == 1)
+            entries["reach"] = np.minimum(_reach(entries["size"], position, rule), 2**32 - 1)
+            entries["token"] = tokens
+
+            wanted = np.flatnonzero(~np.isin(tokens, piece["crowded"].flatten().unique()))
+            bucket = tokens[wanted] % buckets
+            order = np.argsort(bucket)
+            cuts = run_offsets(opens_run(bucket[order]))
+            buffers = (cuts.astype(np.int32) * entry.itemsize, entries.take(wanted[order]))
+            packed = pa.Array.from_buffers(
+                pa.binary(), len(cuts) - 1, [None, *map(pa.py_buffer, buffers)]
+            )
+            yield pa.record_batch({"bucket": bucket[order[cuts[:-1]]], "text": packed})
 
     def filter_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, lambda b: np.ones(len(b), int), _ENTRIES_PER_PIECE, "token"):
-            group = np.cumsum(opens_run(piece["token"].to_numpy()))
-            piece = piece.take(np.argsort(group << 32 | piece["size"].to_numpy(), kind="stable"))
-            size, reach = piece["size"].to_numpy(), piece["reach"].to_numpy()
-            bits = np.stack([piece["bits_a"], piece["bits_b"]]).view(np.uint64)
+        for piece in pieces(batches, limit=_ENTRIES_PER_BUCKET * entry.itemsize, key="bucket"):
+            entries = np.frombuffer(b"".join(piece["text"].to_pylist()), entry)
+            numbered = pa.array(entries["token"].copy()).dictionary_encode()
+            group = numbered.indices.to_numpy().astype(np.int64)
+            order = np.flatnonzero(np.bincount(group)[group] > 1)
+            order = order[np.argsort(group[order] << 32 | entries["size"][order])]
+            entries, group = entries.take(order), group[order]
+            size, reach = (entries[name].astype(np.int64) for name in ("size", "reach"))
+            bits = np.stack([entries["bits_a"], entries["bits_b"]]).view(np.uint64)
             found = has_candidate(group, size, reach, bits, rule)
 
             names = mix(mix(bits[0, found]) + bits[1, found]).view(np.int64)
             cells = Ragged(names, run_offsets(opens_run(group[found])))
             cell = np.repeat(cells.reduce(np.minimum, names), cells.lengths)
-            yield piece.select(["item", "size"]).filter(found).add_column(0, "cell", pa.array(cell))
+            items = [pa.array(entries[name][found]) for name in part_types]
+            item = pa.StructArray.from_arrays(items, type=item_type) if is_struct else items[0]
+            yield pa.record_batch({"cell": cell, "item": item, "size": size[found]})
 
-    # With one key Spark sorts by radix. Ordering each small group by size is cheaper in the task.
     return (
-        entries.repartition("token")
-        .sortWithinPartitions("token")
-        .mapInArrow(filter_groups, f"cell bigint, item {type_of(entries, 'item')}, size bigint")
+        sets.mapInArrow(pack, "bucket bigint, text binary")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(filter_groups, f"cell bigint, item {type_of(sets, 'item')}, size bigint")
     )
 
 
@@ -131,23 +199,58 @@ def _cells_of_crowds(entries: DataFrame) -> DataFrame:
     return passing.select("cell", "item", "size")
 
 
-def candidate_cells(prefixes: DataFrame, rule: Similarity) -> DataFrame:
+def _crowds(sets: DataFrame) -> DataFrame:
+    """The tokens with over :data:`MAX_SETS_PER_TOKEN` ``members``, and whether each ``thins`` out.
+
+    This only decides which way a token's sets take, never which pairs are found. So it is enough
+    to count sets drawn by hash, of which the smallest crowd still has a hundred.
+    """
+    one_in = max(MAX_SETS_PER_TOKEN // _WITNESSES_OF_A_CROWD, 1)
+    return (
+        sets.where(F.xxhash64("item") % one_in == 0)
+        .select(F.explode("prefix").alias("crowd"), "last_crowd")
+        .groupBy("crowd")
+        .agg((F.count("*") * one_in).alias("members"), F.avg("last_crowd").alias("last_crowd"))
+        .where(F.col("members") > MAX_SETS_PER_TOKEN)
+        .selectExpr("crowd", "members", "last_crowd IS NULL OR 2 * members <= last_crowd AS thins")
+    )
+
+
+def candidate_cells(
+    sets: DataFrame, rule: Similarity, texts_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Rows of ``cell``, ``item`` and ``size`` such that any two similar sets share a cell.
 
+    ``sets`` are :func:`distinct_prefixes`, and ``texts_of`` gives the texts of some items again.
     A cell holds the sets that have a candidate under one prefix token, so no pairs are listed.
     It is named after one member's bitmap, which merges the cells of a family of near copies.
-    A token with more than :data:`MAX_SETS_PER_TOKEN` sets is a crowd, which no task gathers.
     """
-    part, whole = rule.ratio
-    reach = F.expr(f"(size - position) * {part + whole} div {part} - size").alias("reach")
-    entries = prefixes.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", "item", "size", reach, "bits_a", "bits_b"
-    )
-    counts = entries.groupBy(F.col("token").alias("crowd")).count()
-    crowds = materialize(counts.where(F.col("count") > MAX_SETS_PER_TOKEN).select("crowd"))
-    if crowds.isEmpty():
-        return _cells_of_groups(entries, rule).distinct()
-
-    marked = look_up(entries, "token", crowds, "crowd")
-    few, many = (marked.where(f"crowd IS {test}").drop("crowd") for test in ("NULL", "NOT NULL"))
-    return _cells_of_groups(few, rule).union(_cells_of_crowds(many)).distinct()
+    # Below one half, most of a set is its prefix, and there would be too many combinations.
+    widest = MAX_PREFIX_WIDTH if rule.threshold >= 0.5 else 1
+    cells, sets = [], sets.withColumn("last_crowd", F.lit(None).cast("bigint"))
+    for width in range(1, widest + 1):
+        crowds = materialize(_crowds(sets))
+        if crowds.isEmpty():
+            cells.append(_cells_of_groups(sets, rule, width))
+            break
+
+        entries = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+        reach = _reach(F.col("size"), F.col("position") * int(width == 1), rule)
+        crowded = look_up(entries.withColumn("reach", reach), "token", crowds, "crowd")
+        crowded = crowded.where("crowd IS NOT NULL").drop("crowd")
+        goes_on = F.col("thins") & (width < widest)
+        by_set = materialize(
+            crowded.groupBy("item").agg(
+                F.collect_list("token").alias("crowded"),
+                F.max(F.when(goes_on, F.col("members"))).alias("last_crowd"),
+            )
+        )
+        found = _cells_of_groups(sets, rule, width, left_out=by_set)
+        cells.append(materialize(found.union(_cells_of_crowds(crowded.where(~goes_on)))))
+
+        going_on = by_set.where("last_crowd IS NOT NULL").select("item", "last_crowd")
+        if going_on.isEmpty():
+            break
+        wider = distinct_prefixes(materialize(texts_of(going_on)), rule, width + 1)
+        sets = materialize(wider.join(going_on, "item"))
+    return union_all(cells).distinct()

@@ -1,10 +1,17 @@
 """Similar lines and documents are found exactly, also in groups that are too large for a task."""
 
+import itertools
+import random
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyard.llm.kernels.similarity import Similarity
+from tallyard.llm import prefix_filter
+from tallyard.llm.kernels.similarity import Similarity, prefixes
 from tallyard.llm.line_dedup import remove_repeated_lines
 from tallyard.llm.minhash_dedup import near_duplicate_components
+from tallyard.llm.verification import Verifier
 from tests.llm import brute_force
 from tests.llm.corpus import documents
 from tests.support import assert_rows, rows_of
@@ -56,6 +63,42 @@ def test_components_match_brute_force(corpus, task_room):
     )
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+@pytest.mark.parametrize("width", [2, 3, 4])
+def test_similar_sets_share_a_combination_of_their_rarest_tokens(width, threshold):
+    chance, texts = random.Random(width), [""]
+    for size in (1, 2, 3, 4, 5, 7, 8, 9, 16, 20, 33, 70, 130):
+        pool = [f"w{size}x{number}" for number in range(int(size / threshold**0.5) + 1)]
+        texts += [" ".join(chance.sample(pool, chance.randint(size, len(pool)))) for _ in range(25)]
+    rule = Similarity(1, threshold)
+    signed = map(set, prefixes(rule.sets(pa.array(texts)), rule, width).to_arrow().to_pylist())
+    sets = zip((brute_force.shingles(text, 1) for text in texts), signed)
+    shared = [
+        bool(own & others)
+        for (one, own), (other, others) in itertools.combinations(sets, 2)
+        if brute_force.are_similar(one, other, threshold)
+    ]
+    assert len(shared) > 100 and all(shared)
+
+
+def test_a_crowd_of_unlike_lines_is_not_sent_to_verification(spark, monkeypatch):
+    """Each of the few made-up words is in the prefixes of several times too many lines."""
+    monkeypatch.setattr(prefix_filter, "MAX_SETS_PER_TOKEN", 300)
+    chance, vocabulary = random.Random(0), [f"word{number}" for number in range(100)]
+    lines = [chance.sample(vocabulary, 20) for _ in range(20_000)]
+    lines += [line[2:] + ["new"] for line in lines[:50]]
+    links, sent = Verifier._links, []
+
+    def counting(verifier, members, tiles):
+        sent.append(members.select(F.explode(tiles)).count())
+        return links(verifier, members, tiles)
+
+    monkeypatch.setattr(Verifier, "_links", counting)
+    result = remove_repeated_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert_rows(result.where("n_removed > 0").select("doc_id"), zip(range(20_000, 20_050)))
+    assert sum(sent) < 200
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_lines, near_duplicate_components])
 def test_no_documents_give_no_rows(no_docs, operator):
     assert rows_of(operator(no_docs)) == []
