@@ -63,22 +63,37 @@ def _with_stream(docs: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def temperature_weights(
-    docs: DataFrame, exponent: float = 0.5, max_epochs: float = 4.0
+    docs: DataFrame, exponent: float = 0.5, max_epochs: float | None = None
 ) -> DataFrame:
     """A ``weight`` for every ``source``, however small, that follows its size to the given power.
 
-    An exponent below 1 favours small sources, but no weight is more than ``max_epochs`` times
-    what it would be at an exponent of 1. A mixture shares what that cuts off among all sources.
+    An exponent below 1 favours small sources, which are then repeated. With ``max_epochs``, no
+    source's share is more than that many times its share of the documents. What this takes from
+    the smallest sources goes to the others, in proportion, as far as their own limits allow.
     """
+    if max_epochs is not None and max_epochs < 1:
+        raise ValueError("the sources cannot fill a mixture in less than one epoch")
     sizes = materialize(
         identified(docs).groupBy(F.col("source").cast("string").alias("source")).count()
     )
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     power = F.pow(F.col("count") / (largest or 1), exponent)
-    # A sum of doubles would depend on the order of the rows.
-    (scale,) = sizes.agg(F.sum(power.cast("decimal(38, 20)")).cast("double")).first()
-    share = F.least(power / (scale or 1), max_epochs * F.col("count") / (total or 1))
-    return sizes.select("source", F.ceil(share * _WHOLE).alias("weight"))
+    limit = F.lit(1.0) if max_epochs is None else max_epochs * F.col("count") / (total or 1)
+
+    def summed(share: Column) -> Column:
+        # A sum of doubles would depend on the order of the rows.
+        return F.coalesce(F.sum(share.cast("decimal(38, 20)")).cast("double"), F.lit(0.0))
+
+    # Each pass shares out what the limits cut off in the one before, which may limit more sources.
+    scale = 0.0
+    while True:
+        is_free = scale * power <= limit
+        parts = (F.when(is_free, power), F.when(~is_free, limit))
+        free, taken = sizes.agg(*map(summed, parts)).first()
+        last_scale, scale = scale, max(scale, (1 - taken) / free if free else 0)
+        if scale == last_scale or max_epochs is None:
+            break
+    return sizes.select("source", F.ceil(F.least(scale * power, limit) * _WHOLE).alias("weight"))
 
 
 def _blocks(streams: DataFrame, total_weight: int, n_slots: int) -> DataFrame:

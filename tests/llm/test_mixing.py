@@ -47,14 +47,30 @@ def test_blocks_run_earliest_deadline_first_and_never_stray_by_a_whole_block(spa
         assert max(counts) - min(counts) <= 1
 
 
-def test_temperature_weights_keep_tiny_sources_and_limit_repetition(spark):
-    docs = _sources(spark, {"large": 900, "medium": 100, "small": 4, None: 5})
-    weights = dict(temperature_weights(docs).collect())
-    scale = 30 + 10 + 2 + 5**0.5
-    expected = {"large": 30 / scale, "medium": 10 / scale, "small": 16 / 1009, None: 20 / 1009}
+@pytest.mark.parametrize(
+    ("max_epochs", "limited"),
+    [(None, ()), (4, ("small", None)), (2.35, ("small", None, "medium"))],
+)
+def test_temperature_weights_keep_tiny_sources_and_limit_repetition(spark, max_epochs, limited):
+    sizes = {"large": 900, "medium": 100, "small": 4, None: 5}
+    weights = dict(temperature_weights(_sources(spark, sizes), max_epochs=max_epochs).collect())
+    expected = {source: max_epochs * sizes[source] / 1009 for source in limited}
+    roots = {source: size**0.5 for source, size in sizes.items() if source not in limited}
+    scale = (1 - sum(expected.values())) / sum(roots.values())
+    expected |= {source: root * scale for source, root in roots.items()}
     assert weights == pytest.approx({s: share * 10**15 for s, share in expected.items()}, 1e-12)
 
 
+@pytest.mark.parametrize(("max_epochs", "each"), [(None, 4000 / (100 + 3900**0.5)), (4, 4)])
+def test_many_tiny_sources_get_their_stated_share_or_their_limit(spark, max_epochs, each):
+    docs = _sources(spark, {"large": 3900, **{f"tiny{number}": 1 for number in range(100)}})
+    weights = temperature_weights(docs, max_epochs=max_epochs)
+    used = schedule_mixture(docs, weights, block_docs=1).dropna(subset="position")
+    uses = dict(used.groupBy("source").count().collect())
+    assert abs(uses.pop("large") - (4000 - 100 * each)) < 1
+    assert len(uses) == 100 and all(abs(count - each) < 1 for count in uses.values())
+
+
 def test_every_source_of_a_long_tail_gets_its_own_share(spark):
     sizes = {"hot": 4000, **{f"site{number}": 4 for number in range(2000)}}
     source = "if(id < 4000, 'hot', 'site' || id % 2000) AS source"
