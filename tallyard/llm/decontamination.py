@@ -11,6 +11,11 @@ shares m with an item, none of them is among its k smallest with a chance of at
 the item's own ``size - m + 1`` smallest. Pairs whose signatures meet are then verified on the
 shingles themselves, so nothing is reported falsely. It is built-in functions throughout.
 
+Benchmarks repeat an instruction or a preamble in item after item, and signatures drawn from it
+would pair each of them with every document that quotes it. So an item is signed without the
+shingles that many items have. If it leaves out c, a match shares m - c of the rest, and the item
+joins the partition of that size, which keeps the bound on misses.
+
 Words here are lower-cased runs of letters and digits, so that a change of case, punctuation or
 line breaks hides nothing. Chinese and Japanese have no spaces, so each of their characters is a
 word. An item with fewer words than a shingle is one shingle of its own length, and is found
@@ -24,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.binding import let
-from tallyard.llm.frames import identified, staging
+from tallyard.llm.frames import identified, staging, with_totals
 from tallyard.operators.evaluation import with_computed_once
 from tallyard.operators.joins import look_up, union_all
 from tallyard.sources.scratch import Scratch
@@ -32,6 +37,9 @@ from tallyard.sources.scratch import Scratch
 # Signature entries take about 60 bytes each in a broadcast table.
 MAX_BROADCAST_ENTRIES = 1_000_000
 
+# A shingle of more items than this is taken for part of a template.
+MAX_ITEMS_PER_SHINGLE = 4
+
 _SALTS = 16
 
 # Kana and Han characters.
@@ -53,11 +61,15 @@ class ContainmentSearch:
         shingle_words: The words in a shingle.
         min_containment: The share of an item's distinct shingles that a document must have.
         miss_rate: The highest chance of missing a pair at that share. It falls fast above it.
+        max_short_item_documents: An item with fewer words than a shingle may be an answer like
+            "yes". If more documents than this have it, it is common language and no leak: its
+            matches are reported, but remove nothing.
     """
 
     shingle_words: int = 5
     min_containment: float = 0.8
     miss_rate: float = 1e-4
+    max_short_item_documents: int = 10
 
     def __post_init__(self):
         if not (self.shingle_words > 0 and 0 < self.min_containment <= 1 > self.miss_rate >= 0):
@@ -80,9 +92,9 @@ class ContainmentSearch:
         """How many of an item's shingles a document must have."""
         return F.ceil(item_size * self.min_containment - 1e-9).cast("int")
 
-    def signature_length(self, most_in_document: Column, least_in_item: Column) -> Column:
+    def signature_length(self, most_in_document: Column, least_shared: Column) -> Column:
         """The k for a partition of documents and a partition of items, by their size bounds."""
-        kept_share = 1 - F.pow(self.miss_rate, 1 / self.min_shared(least_in_item))
+        kept_share = 1 - F.pow(self.miss_rate, 1 / least_shared)
         return F.ceil(most_in_document * kept_share).cast("int")
 
 
@@ -101,18 +113,29 @@ def _with_sorted_hashes(rows: DataFrame, text: str, search: ContainmentSearch) -
 
 
 def _item_signatures(items: DataFrame, search: ContainmentSearch) -> DataFrame:
-    size = F.size("hashes")
-    return _with_sorted_hashes(items, "item_text", search).select(
+    hashed = _with_sorted_hashes(items, "item_text", search).select("item_key", "hashes")
+    entries = hashed.select("item_key", F.explode("hashes").alias("hash"))
+    is_common = f"items > {MAX_ITEMS_PER_SHINGLE}"
+    commonest_first = F.sort_array(F.collect_list(F.struct("items", "hash")), asc=False)["hash"]
+    templates = (
+        with_totals(entries, ["hash"], "item_key", having=is_common, items=F.count("*"))
+        .groupBy("item_key")
+        .agg(commonest_first.alias("common"))
+    )
+    size, min_shared = F.size("hashes"), search.min_shared(F.size("hashes"))
+    left_out = F.slice(F.coalesce("common", F.array()), 1, min_shared - 1)
+    signature = F.slice(F.array_except("hashes", left_out), 1, size - min_shared + 1)
+    return hashed.join(templates, "item_key", "left").select(
         "item_key",
-        search.min_shared(size).alias("min_shared"),
-        _size_bound(size, F.floor).alias("least_in_item"),
-        F.explode(F.slice("hashes", 1, size - search.min_shared(size) + 1)).alias("min_hash"),
+        min_shared.alias("min_shared"),
+        _size_bound(min_shared - F.size(left_out), F.floor).alias("least_shared"),
+        F.explode(signature).alias("min_hash"),
     )
 
 
 def _candidates(docs: DataFrame, signatures: DataFrame, search: ContainmentSearch) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_key`` whose signatures meet."""
-    entries, least = signatures.agg(F.count("*"), F.min("least_in_item")).first()
+    entries, least = signatures.agg(F.count("*"), F.min("least_shared")).first()
     most = _size_bound(F.size("hashes"), F.ceil)
     signed = with_computed_once(
         _with_sorted_hashes(docs, "text", search),
@@ -130,7 +153,7 @@ def _candidates(docs: DataFrame, signatures: DataFrame, search: ContainmentSearc
         copied = signatures.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
         met = salted.join(copied.hint("merge"), ["min_hash", "salt"])
 
-    length = search.signature_length(F.col("most_in_document"), F.col("least_in_item"))
+    length = search.signature_length(F.col("most_in_document"), F.col("least_shared"))
     hopeful = (F.col("rank") < length) & (F.col("size") >= F.col("min_shared"))
     return met.where(hopeful).select("doc_id", "item_key").distinct()
 
@@ -139,21 +162,23 @@ def _matches(
     texts: DataFrame, items: DataFrame, search: ContainmentSearch, scratch: Scratch
 ) -> DataFrame:
     """The candidate pairs whose ``containment``, measured on the shingles, is high enough."""
-    candidates = scratch.table(_candidates(texts, _item_signatures(items, search), search))
+    signatures = scratch.table(_item_signatures(items, search))
+    candidates = scratch.table(_candidates(texts, signatures, search))
 
     suspects = texts.join(candidates, "doc_id", "left_semi").select(
         "doc_id", search.shingles("text", _spelled_out).alias("shingles")
     )
-    pairs = look_up(candidates, "item_key", items.withColumnRenamed("item_key", "key"), "key")
+    wanted = search.shingles("item_text", _spelled_out).alias("wanted")
+    spelled = scratch.table(
+        items.select(F.col("item_key").alias("key"), "item_id", "item_words", wanted)
+    )
     measured = with_computed_once(
-        pairs.join(suspects, "doc_id").withColumn(
-            "wanted", search.shingles("item_text", _spelled_out)
-        ),
+        look_up(candidates, "item_key", spelled, "key").join(suspects, "doc_id"),
         size=F.size("wanted"),
         shared=F.size(F.array_intersect("shingles", "wanted")),
     )
-    return measured.where(F.col("shared") >= search.min_shared(F.col("size"))).select(
-        "doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment")
+    return measured.where(F.col("shared") >= search.min_shared(F.col("size"))).selectExpr(
+        "doc_id", "item_key", "item_id", "item_words", "shared / size AS containment"
     )
 
 
@@ -162,21 +187,25 @@ def find_contamination(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose exact ``containment`` reaches the threshold.
 
-    ``benchmark`` has ``item_id`` and ``text``. Its repeated rows count once, and an item with a
-    null id is searched for like any other. Documents without a ``doc_id`` are left out, and rows
-    that share one report their highest containment. Null texts and empty tables match nothing.
+    ``item_words`` and ``item_documents`` tell how long the item is and how many documents have it.
+    ``is_leak`` is false where those show it to be common language.
+
+    ``benchmark`` has ``item_id`` and ``text``. Its repeated rows count once, an id with two texts
+    is two items, and an item with a null id is searched for like any other. Documents without a
+    ``doc_id`` are left out, and rows that share one report their highest containment. Null texts
+    and empty tables match nothing.
     """
     texts = identified(docs).select("doc_id", "text")
     with staging(docs.sparkSession) as scratch:
-        # The key only proposes candidates, so items whose keys collide do no harm.
         items = scratch.table(
             benchmark.select(
                 F.xxhash64("item_id", "text").alias("item_key"),
                 "item_id",
                 F.col("text").alias("item_text"),
+                F.size(_words("text")).alias("item_words"),
             ).distinct()
         )
-        width = F.least(F.size(_words("item_text")), F.lit(search.shingle_words))
+        width = F.least("item_words", F.lit(search.shingle_words))
         widths = {n for (n,) in items.select(width).distinct().collect()} - {0}
         matches = []
         for n in sorted(widths) or [search.shingle_words]:
@@ -184,17 +213,31 @@ def find_contamination(
             is_short = n < search.shingle_words
             own_search = replace(search, shingle_words=n, miss_rate=0.0) if is_short else search
             matches.append(_matches(texts, items.where(width == n), own_search, scratch))
-        found = (
+        found = scratch.table(
             union_all(matches)
-            .groupBy("doc_id", "item_id")
+            .groupBy("doc_id", "item_key", "item_id", "item_words")
             .agg(F.max("containment").alias("containment"))
         )
-        return scratch.keep(scratch.table(found))
+        is_rare = F.col("item_documents") <= search.max_short_item_documents
+        is_leak = (F.col("item_words") >= search.shingle_words) | is_rare
+        judged = with_totals(found, ["item_key"], "doc_id", item_documents=F.count("*")).select(
+            "doc_id",
+            "item_id",
+            "containment",
+            "item_words",
+            "item_documents",
+            is_leak.alias("is_leak"),
+        )
+        return scratch.keep(scratch.table(judged))
 
 
 def contamination_report(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """For each document: ``contaminated``, its ``item_ids`` and their highest ``containment``."""
+    """For each document: ``contaminated``, its ``item_ids`` and their highest ``containment``.
+
+    All items that it holds are listed, but only a leak makes it contaminated.
+    """
     by_document = found.groupBy("doc_id").agg(
+        F.bool_or("is_leak").alias("has_leak"),
         F.sort_array(F.collect_list("item_id")).alias("item_ids"),
         F.max("containment").alias("containment"),
     )
@@ -204,7 +247,7 @@ def contamination_report(docs: DataFrame, found: DataFrame) -> DataFrame:
         .join(by_document, "doc_id", "left")
         .select(
             "doc_id",
-            F.col("containment").isNotNull().alias("contaminated"),
+            F.coalesce("has_leak", F.lit(False)).alias("contaminated"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             F.coalesce("containment", F.lit(0.0)).alias("containment"),
         )
@@ -214,6 +257,6 @@ def contamination_report(docs: DataFrame, found: DataFrame) -> DataFrame:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The documents that contain no benchmark item, unchanged."""
-    found = find_contamination(docs, benchmark, search)
+    """The documents that leak no benchmark item, unchanged."""
+    found = find_contamination(docs, benchmark, search).where("is_leak")
     return identified(docs).join(found, docs["doc_id"] == found["doc_id"], "left_anti")

@@ -45,7 +45,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item, unless it is a common word or phrase."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -53,5 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw as many documents as there are, weighting sources by the root of their size.
 
     Adds each row's ``position`` in the mixture and its ``epoch``, which counts earlier uses.
+    To meet the weights, documents of small sources are used more than once, and some clean
+    documents of large sources are not used at all.
     """
     return mix_sources(docs, temperature_weights(docs))

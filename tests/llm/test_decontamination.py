@@ -5,7 +5,8 @@ import re
 import duckdb
 import pytest
 
-from tallyard.llm.decontamination import contamination_report, find_contamination
+from tallyard.llm import decontamination
+from tallyard.llm.decontamination import contamination_report, drop_contaminated, find_contamination
 from tallyard.llm.queries import duckdb_sql
 from tallyard.sources.literals import literal_rows
 from tests.llm.corpus import documents, prose, words
@@ -57,7 +58,42 @@ def test_contamination_matches_brute_force(
     ]
     assert 0.8 in {containment for *_, containment in expected}
     docs = odd_docs.union(documents(spark, _leaks(), clashing=True))
-    assert_rows(find_contamination(docs, benchmark), expected)
+    found = find_contamination(docs, benchmark)
+    assert_rows(found.select("doc_id", "item_id", "containment"), expected)
+
+
+def test_a_template_that_all_items_and_documents_share_makes_no_candidates(spark, monkeypatch):
+    template = " ".join(words(1, 13))
+    questions = [" ".join(words(100 + number, 1 + number % 20)) for number in range(300)]
+    items = [(number, f"{template} q{number} {text}") for number, text in enumerate(questions)]
+    rows = [(n, f"{prose(n + 500, 40)} {template} {prose(n + 900, 9)}") for n in range(300)]
+    rows += [(1000 + number, text.rsplit(" ", 1)[0]) for number, text in items[:40]]
+    items = [item for item in items if item[0] % 20]
+    sets, wanted = ([(i, _shingles(text, True)) for i, text in texts] for texts in (rows, items))
+    expected = [(d, i) for d, own in sets for i, it in wanted if 5 * len(own & it) >= 4 * len(it)]
+
+    candidates, proposed = decontamination._candidates, []
+
+    def counting(*arguments):
+        proposed.append(candidates(*arguments).count())
+        return candidates(*arguments)
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    benchmark = literal_rows(spark, items, "item_id bigint, text string")
+    found = find_contamination(documents(spark, rows), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), expected)
+    assert proposed == [len(expected)] == [38]
+
+
+def test_a_common_short_item_is_reported_but_removes_nothing(spark):
+    items = [(1, "Yes."), (1, "Zugzwang"), (2, prose(5, 12))]
+    benchmark = literal_rows(spark, items, "item_id bigint, text string")
+    rows = [(number, f"{prose(number + 50, 20)} yes") for number in range(30)]
+    rows += [(30, "zugzwang"), (30, "another text"), *((40 + n, prose(5, 12)) for n in range(20))]
+    docs = documents(spark, rows)
+    found = find_contamination(docs, benchmark).drop("doc_id", "containment").distinct()
+    assert_rows(found, [(1, 1, 30, False), (1, 1, 1, True), (2, 12, 20, True)])
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), zip(range(30)))
 
 
 def test_short_and_unspaced_items_are_found_where_they_stand_whole(spark):

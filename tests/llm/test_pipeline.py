@@ -4,6 +4,7 @@ from pathlib import Path
 
 import corpus_pipeline
 from tallyard.sources.literals import literal_rows
+from tallyard.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, words
 
 FOOTER = "Thanks for reading and see you again soon."
@@ -52,5 +53,20 @@ def test_every_stage_takes_effect(spark, tmp_path, scratch_folder):
     assert len(list(scratch_folder.iterdir())) == 1
 
 
+def test_later_stages_keep_blank_texts_and_mix_several_sources(spark, tmp_path):
+    sizes = {"web": 64, "books": 16, None: 4}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    texts = [*(prose(number + 400, 30) for number in range(80)), None, None, "", " "]
+    schema = "doc_id bigint, source string, text string"
+    docs = literal_rows(spark, zip(range(84), sources, texts), schema)
+    data_dir = _write_dataset(spark, tmp_path, [])
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, data_dir))
+
+    assert dict(docs.groupBy("source").count().collect()) == {"web": 48, "books": 24, None: 12}
+    blank = {(row.doc_id, row.text) for row in docs.where("source IS NULL").collect()}
+    assert blank == {(80, None), (81, None), (82, ""), (83, " ")}
+
+
 def test_no_documents_give_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write_dataset(spark, tmp_path, [])).collect() == []
