@@ -1,11 +1,11 @@
 """Find credentials in documents, and let a random forest remove the false alarms.
 
 Loose patterns find candidates: long runs of the characters that keys are made of, quoted values
-of assignments, and whatever is assigned to a secret-like name. None is too long. Most are hashes,
-numbers, identifiers or long words. The forest tells them apart by length, character transitions,
-dictionary coverage, the document's path and the neighbouring words. It is compiled into a SQL
-expression, so a scan is one pass of built-in functions with no shuffle. A null or empty text has
-no candidates, and a null path is empty.
+of assignments, whatever is assigned to a secret-like name, and the passwords of logins in URLs and
+commands. None is too long. Most are hashes, numbers, identifiers or long words. The forest tells
+them apart by length, character transitions, dictionary coverage, the document's path and the
+neighbouring words. It is compiled into a SQL expression, so a scan is one pass of built-in
+functions with no shuffle. A null or empty text has no candidates, and a null path is empty.
 """
 
 from collections.abc import Sequence
@@ -50,8 +50,19 @@ _SECRET_VALUE = (
     r"""|(?:[^\s"']|(?<![=:,(\[{])["'](?=[^\s,;:)\]}]))++"""
 )
 _QUOTED_LEAD = r"""["'](?<=[=:] ?["'])"""
-_QUOTED_VALUE = r"""[^\s"']{6,}+(?=["'])"""
-_ASSIGNED = f"({_SECRET_LEAD})({_SECRET_VALUE})|({_QUOTED_LEAD})({_QUOTED_VALUE})"
+# Of a quoted URL with a login, the password alone is the candidate.
+_QUOTED_VALUE = r"""(?![\w+.-]++://[^\s/:@"']*+:[^\s/@"']++@)[^\s"']{6,}+(?=["'])"""
+_URL_LOGIN = r"://[^\s/:@]*+:"
+_COMMAND_LOGIN = r"""-(?<!\S-)(?:(?:u|-user)[ =]["']?+[^\s:]++:|-password ["']?+)"""
+_ASSIGNED = "|".join(
+    f"({lead})({value})"
+    for lead, value in (
+        (_SECRET_LEAD, _SECRET_VALUE),
+        (_QUOTED_LEAD, _QUOTED_VALUE),
+        (_URL_LOGIN, r"[^\s/@]++(?=@)"),
+        (_COMMAND_LOGIN, r"""[^\s"']++"""),
+    )
+)
 _MARKED_OR_RUN = r"\x00([^\x00]++)\x00|([A-Za-z0-9+/_-]{16,}={0,2})"
 
 FEATURES = (
@@ -70,6 +81,7 @@ FEATURES = (
     "secret_word_before",
     "harmless_word_before",
     "secret_word_after",
+    "login",
     "assigned",
     "quoted",
 )
@@ -120,7 +132,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     unmarked = F.replace("text", F.lit(_MARK), F.lit(" "))
     # Values go first, because a long name is a run too and would take its equals sign along.
-    assigned = F.regexp_replace(unmarked, _ASSIGNED, f"$1$3{_MARK}$2$4{_MARK}")
+    assigned = F.regexp_replace(unmarked, _ASSIGNED, f"$1$3$5$7{_MARK}$2$4$6$8{_MARK}")
     marked = F.regexp_replace(assigned, _MARKED_OR_RUN, f"{_MARK}$1$2{_MARK}")
     return docs.select(
         "doc_id", F.col(path).alias("path"), F.inline(let(F.split(marked, _MARK), _located))
@@ -171,36 +183,46 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "secret_word_before": same_line_before.rlike(_SECRET_WORDS),
         "harmless_word_before": same_line_before.rlike(_HARMLESS_WORDS),
         "secret_word_after": F.substring_index(after, "\n", 1).rlike(_SECRET_WORDS),
+        "login": before.rlike(rf"(?:{_URL_LOGIN}|{_COMMAND_LOGIN})\z"),
         "assigned": before.rlike(r"""[=:] ?["']?\z"""),
         "quoted": before.rlike(r"""["']\z""") & after.rlike("""^["']"""),
     }
     return {name: features[name].cast("double") for name in FEATURES}
 
 
-def _frequent_words(findings: DataFrame, count: int) -> list[str]:
-    """The words seen most often around the findings, which show the corpus's languages."""
-    word = rf"(?<!\p{{L}})[a-z]{{{min(_WORD_LENGTHS)},{max(_WORD_LENGTHS)}}}(?!\p{{L}})"
-    context = F.lower(F.concat_ws(" ", "before", "after"))
-    words = findings.select(F.explode(F.regexp_extract_all(context, F.lit(word), 0)).alias("word"))
-    frequent = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [row.word for row in frequent.collect()]
+def frequent_words(docs: DataFrame, min_share: float = 1e-4) -> list[str]:
+    """The short words that each make up ``min_share`` of all such words in the whole texts.
+
+    They show the corpus's languages. There cannot be more of them than ``1 / min_share``.
+    """
+    word = rf"(?<!\p{{L}})[A-Za-z]{{{min(_WORD_LENGTHS)},{max(_WORD_LENGTHS)}}}+(?!\p{{L}})"
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(word), 0)).alias("word"))
+    with Scratch(docs.sparkSession) as scratch:
+        counts = scratch.table(found.groupBy(F.lower("word").alias("word")).count())
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        return [row.word for row in counts.where(F.col("count") >= min_share * total).collect()]
 
 
 def train_secret_model(
-    findings: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, dictionary_words: int = 1000
+    findings: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, corpus: DataFrame | None = None
 ) -> SecretModel:
     """Fit a model on candidates that were labelled with a boolean ``is_secret``.
 
     ``findings`` needs ``path``, ``before``, ``value`` and ``after`` as :func:`find_candidates`
     gives them. Rows without a label or a value are ignored. At most ``max_training_rows``, drawn
     by hash, are used. Without any, every candidate scores 0.5 and so counts as a secret.
+
+    The dictionary has the :func:`frequent_words` of the documents in ``corpus``, or else of the
+    text around all the findings.
     """
     labelled = findings.select("path", "before", "value", "after", "is_secret").where(
         F.col("is_secret").isNotNull() & (F.col("value") != "")
     )
+    if corpus is None:
+        corpus = labelled.select(F.concat_ws(" ", "before", "after").alias("text"))
+    dictionary = sorted({*_COMMON_WORDS, *frequent_words(corpus)})
     with Scratch(findings.sparkSession) as scratch:
         sample = scratch.table(bounded_sample(labelled, max_training_rows))
-        dictionary = sorted({*_COMMON_WORDS, *_frequent_words(sample, dictionary_words)})
         described = sample.withColumns(_features(dictionary))
         examples, labels = collect_examples(described, FEATURES, "is_secret")
     return SecretModel(fit_random_forest(examples, labels), dictionary)

@@ -59,6 +59,9 @@ def test_assigned_values_are_whole_candidates_at_any_length(spark):
         ("Credentials: password = s3cr3t!Xy9", ["s3cr3t!Xy9"]),
         ("colour=d4rk!red, the key is lost\npassword=\nnext", []),
         ("key." * 50_000, []),
+        ("see postgres://admin:s3cr3t!@db/x or http://db:5432/a@b", ["s3cr3t!"]),
+        ('dsn = "redis://:s3cr3t!@db"', ["s3cr3t!"]),
+        ("curl -u 'me:p4ss!' x --password h1dd3n sort-u a:b", ["p4ss!", "h1dd3n"]),
     ]
     docs = documents(spark, [(i, text) for i, (text, _) in enumerate(cases)])
     found = sorted(find_candidates(docs).select("doc_id", "start", "value").collect())
@@ -73,6 +76,36 @@ def test_dictionary_coverage_counts_overlapping_words_once(spark):
     assert rows_of(values.select(covered)) == [(12,), (0,), (3,)]
 
 
+def _plain_features(value: str, dictionary: list[str]) -> list[float]:
+    def pairs(first: str, second: str) -> int:
+        sides = ((first, second), (second, first))
+        return sum(a in x and b in y for a, b in zip(value, value[1:]) for x, y in sides)
+
+    starts = [(at, w) for at in range(len(value)) for w in dictionary]
+    words = [range(at, at + len(w)) for at, w in starts if value.lower().startswith(w, at)]
+    classes = (string.digits, string.ascii_uppercase, string.hexdigits, "-_/.")
+    counts = [
+        *(sum(character in members for character in value) for members in classes),
+        len(set(value)),
+        pairs(string.ascii_letters, string.digits),
+        pairs(string.ascii_lowercase, string.ascii_uppercase),
+        sum(a == b for a, b in zip(value, value[1:])),
+        len(set().union(*words)),
+    ]
+    return [float(len(value)), *(count / len(value) for count in counts)]
+
+
+def test_the_features_of_a_value_match_a_plain_version(spark):
+    chance, dictionary = random.Random(0), ["pass", "sword", "key", "assay"]
+    bits = [*dictionary, "KEY", *"aaFz09_/.!é😀"]
+    values = ["".join(chance.choices(bits, k=chance.randint(1, 15))) for _ in range(300)]
+    rows = literal_rows(spark, zip(values), "value string")
+    described = rows.withColumns(dict.fromkeys(("path", "before", "after"), F.lit("")))
+    features = described.withColumns(secret_scan._features(dictionary))
+    expected = [tuple(_plain_features(value, dictionary)) for value in values]
+    assert_rows(features.select(*secret_scan.FEATURES[:10]), expected, ordered=True)
+
+
 def test_the_forest_removes_false_alarms_in_unseen_files(spark):
     schema = "doc_id bigint, source string, text string, is_secret boolean"
     files = literal_rows(spark, map(_made_up_file, range(900)), schema).repartition(2)
