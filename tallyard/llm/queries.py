@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
 ``labels`` (``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages``
-(``page_id``, ``url``), each as ``<name>.parquet``.
+(``page_id``, ``url``, ``html``), each as ``<name>.parquet``.
 """
 
 from importlib import resources
@@ -20,7 +20,7 @@ from tallyard.llm.quality_classifier import GOOD_SCORE, quality_score, train_qua
 from tallyard.llm.quality_rules import RULES, base_counts, clean_lines, fails_base_rules
 from tallyard.llm.substring_dedup import remove_repeated_words
 from tallyard.llm.suffix_array_dedup import remove_repeated_bytes
-from tallyard.llm.url_filter import Rule, apply_rules, judge_urls, train_url_model
+from tallyard.llm.url_filter import Rule, judge_urls, label_by_content, train_url_model
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -40,8 +40,8 @@ def duckdb_sql(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+def _is_held_out(id_column: str = "doc_id") -> Column:
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Ensemble:
@@ -112,10 +112,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict. The URLs that the rules decide are the model's labelled examples.
+    """Each page's verdict: a rule's, or else the model's guess whether such a URL leads to junk.
 
-    So few rules teach little, so the model blocks only what it is at least 90% sure of.
+    The model learns from the pages' content, which owes nothing to the rules. A third of the
+    pages are held out to test it.
     """
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = train_url_model(apply_rules(pages, URL_RULES))
-    return judge_urls(pages, model, URL_RULES, block_above=0.9).drop("url")
+    pages = read_table(spark, data_dir, "pages")
+    model = train_url_model(label_by_content(pages.where(~_is_held_out("page_id"))))
+    return judge_urls(pages, model, URL_RULES).drop("url")

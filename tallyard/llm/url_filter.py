@@ -16,13 +16,18 @@ from tallyard.functions.binding import let
 from tallyard.llm.kernels.trees import Ensemble, fit_boosted_trees
 from tallyard.llm.training import MAX_TRAINING_ROWS, bounded_sample, collect_examples
 from tallyard.operators.joins import look_up
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import Scratch
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 # A suffix's share of blocked URLs is drawn towards a half, as if by this many more URLs.
 _PRIOR_URLS = 20
 
+_FOLDS = 5
+
+# Scripts, styles, tags and character references. One that is never closed runs to the end.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^>]*+>?|&#?\w++;"
+
 
 class Rule(NamedTuple):
     """A verdict for a host, with all its subdomains, on the paths that start with ``path``."""
@@ -111,8 +116,8 @@ FEATURES = (
 )
 
 
-def _with_features(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
-    known = look_up(parsed.withColumn("suffix", _suffix()), "suffix", suffixes, "known_suffix")
+def _with_features(parsed: DataFrame, suffixes: DataFrame, key: Column) -> DataFrame:
+    known = look_up(parsed.withColumn("suffix", key), "suffix", suffixes, "known_suffix")
     unseen = {"suffix_urls": 0, "suffix_blocked_share": 0.5}
     return known.fillna(unseen).withColumns(_lexical_features())
 
@@ -133,24 +138,57 @@ def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return urls.withColumns(_host_and_path()).withColumns({"rule": best[0], "verdict": best[1]})
 
 
+def label_by_content(
+    pages: DataFrame, min_words: int = 20, max_symbol_share: float = 0.05
+) -> DataFrame:
+    """The ``url`` of each page that was fetched, with the ``verdict`` that its ``html`` earns it.
+
+    A page is blocked if its visible text has too few words or too many of the characters
+    ``#*$%|``. A model that learns from these labels judges a URL before anything is fetched.
+    """
+
+    def is_junk(text: Column) -> Column:
+        symbols, words = (F.regexp_count(text, F.lit(pattern)) for pattern in ("[#*$%|]", r"\S+"))
+        return (words < min_words) | (symbols > max_symbol_share * F.length(text))
+
+    visible = F.regexp_replace("html", _MARKUP, " ")
+    verdict = F.when(let(visible, is_junk), "block").otherwise("allow")
+    return pages.where("html IS NOT NULL").select("url", verdict.alias("verdict"))
+
+
+def _statistics(counts: DataFrame, key: Column) -> DataFrame:
+    share = (F.sum("blocked") + _PRIOR_URLS / 2) / (F.sum("urls") + _PRIOR_URLS)
+    return counts.groupBy(key.alias("known_suffix")).agg(
+        F.sum("urls").alias("suffix_urls"), share.alias("suffix_blocked_share")
+    )
+
+
 def train_url_model(labelled: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> UrlModel:
     """Fit a model on rows of ``url`` and ``verdict``. Only ``allow`` and ``block`` count.
 
     The suffix statistics cover all those rows. The trees are fitted on at most
     ``max_training_rows`` of them, drawn by hash. Without any, every URL scores 0.5.
+
+    A rare suffix's statistics would give its URLs' own labels away. So the URLs are dealt into
+    folds, and the trees see each with the statistics of the other folds.
     """
-    examples = labelled.where(F.col("verdict").isin("allow", "block")).select(
-        "url", (F.col("verdict") == "block").alias("blocked")
-    )
-    blocked_share = (F.count_if("blocked") + _PRIOR_URLS / 2) / (F.count("*") + _PRIOR_URLS)
-    suffixes = materialize(
-        examples.withColumns(_host_and_path())
-        .groupBy(_suffix().alias("known_suffix"))
-        .agg(F.count("*").alias("suffix_urls"), blocked_share.alias("suffix_blocked_share"))
-    )
-    sample = bounded_sample(examples, max_training_rows).withColumns(_host_and_path())
-    described = _with_features(sample, suffixes)
-    return UrlModel(fit_boosted_trees(*collect_examples(described, FEATURES, "blocked")), suffixes)
+    verdicts = labelled.where(F.col("verdict").isin("allow", "block"))
+    fold = F.pmod(F.hash("url"), F.lit(_FOLDS))
+    with Scratch(labelled.sparkSession) as scratch:
+        examples = scratch.table(verdicts.selectExpr("url", "verdict = 'block' AS blocked"))
+        counts = scratch.table(
+            examples.withColumns(_host_and_path())
+            .groupBy(_suffix().alias("suffix"), fold.alias("fold"))
+            .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
+        )
+        lent = counts.withColumn("to", F.explode(F.lit(list(range(_FOLDS))))).where("to != fold")
+        described = _with_features(
+            bounded_sample(examples, max_training_rows).withColumns(_host_and_path()),
+            _statistics(lent, F.concat("to", "suffix")),
+            F.concat(fold, _suffix()),
+        ).withColumn("suffix_urls", F.col("suffix_urls") * _FOLDS / (_FOLDS - 1))
+        trees = fit_boosted_trees(*collect_examples(described, FEATURES, "blocked"))
+        return UrlModel(trees, scratch.keep(scratch.table(_statistics(counts, F.col("suffix")))))
 
 
 def judge_urls(
@@ -166,7 +204,7 @@ def judge_urls(
     ``block_above``. Each row is judged alone, whatever its id, and no other column is read.
     """
     ruled = apply_rules(urls.select(F.col(id_column).alias("id"), "url"), rules)
-    scored = _with_features(ruled, model.suffixes).withColumn(
+    scored = _with_features(ruled, model.suffixes, _suffix()).withColumn(
         "block_score", F.expr(model.trees.to_sql(FEATURES))
     )
     predicted = F.when(F.col("block_score") > block_above, "block").otherwise("allow")

@@ -1,12 +1,17 @@
 """The longest fitting rule decides a URL, and the trees decide the rest."""
 
+import math
 import random
+import zlib
+from collections import Counter
+from statistics import mean
 
+from tallyard.llm import queries, url_filter
 from tallyard.llm.queries import URL_RULES
 from tallyard.llm.url_filter import apply_rules, judge_urls, train_url_model
 from tallyard.sources.literals import literal_rows
-from tests.llm.corpus import words
-from tests.support import assert_rows, physical_plan
+from tests.llm.corpus import prose, words
+from tests.support import assert_rows, physical_plan, rows_of
 
 LABELLED = "page_id bigint, url string, verdict string"
 
@@ -66,3 +71,57 @@ def test_without_labels_odd_urls_get_their_rule_or_are_allowed(spark):
     judged = judge_urls(clashing, model, URL_RULES)
     assert_rows(judged, [(None, *row[:4], row[4] or "allow", 0.5) for row in RULED])
     assert judge_urls(nothing, model).collect() == []
+
+
+def _plain_features(url: str, host: str, path: str) -> tuple[float, ...]:
+    def digit_share(text: str) -> float:
+        return sum(map(text.count, "0123456789")) / max(len(text), 1)
+
+    def entropy(text: str) -> float:
+        return sum(n / len(text) * math.log2(len(text) / n) for n in Counter(text).values())
+
+    query = url.partition("#")[0].partition("?")[2]
+    extension = path.rpartition(".")[2] if "." in path else ""
+    features = (
+        *(len(url), len(host)),
+        *(len([*filter(None, parts)]) for parts in (host.split("."), path.split("/"))),
+        *(digit_share(url), digit_share(host), host.count("-"), entropy(url), entropy(host)),
+        *(len([*filter(None, query.replace(";", "&").split("&"))]), len(query)),
+        len(extension) * (extension.isascii() and extension.isalnum() and len(extension) <= 8),
+        len(host.split(".")[-1].partition(":")[0]),
+    )
+    return tuple(map(float, features))
+
+
+def test_lexical_features_match_a_plain_version(spark):
+    urls = [*(row[0] for row in RULED), *(_made_up_url(number)[1] for number in range(50))]
+    parsed = apply_rules(literal_rows(spark, zip(urls), "url string"), [])
+    features = (column.cast("double") for column in url_filter._lexical_features().values())
+    expected = [_plain_features(row.url or "", row.host, row.path) for row in parsed.collect()]
+    assert_rows(parsed.select(*features), expected, ordered=True)
+
+
+def test_a_suffix_of_one_url_does_not_give_its_label_away(spark):
+    labelled = spark.range(2000).selectExpr(
+        "id AS page_id",
+        "'http://a.' || left(md5(string(id)), 12) AS url",
+        "if(id % 2 = 0, 'allow', 'block') AS verdict",
+    )
+    judged = judge_urls(labelled, train_url_model(labelled))
+    assert judged.where("(page_id % 2 = 0) = (verdict = 'allow')").count() < 1500
+
+
+def test_the_query_learns_from_what_pages_hold_and_obeys_the_rules(spark, tmp_path):
+    article = f"<script>{'a|b;' * 99}</script><p>{prose(1, 40)} &amp; more"
+    content = {"allow": article, "block": f"<p>{'win### ' * 40}</p>"}
+    made_up = [_made_up_url(number) for number in range(900)]
+    pages = [(number, url, content[verdict]) for number, url, verdict in made_up]
+    pages += [(number, row[0], None) for number, row in enumerate(RULED, 900)]
+    table = literal_rows(spark, pages, "page_id bigint, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+
+    judged = sorted(rows_of(queries.url_filter(spark, str(tmp_path))))
+    held_out = [number for number in range(900) if zlib.crc32(b"%d" % number) % 3 == 1]
+    assert mean(judged[number][4] == made_up[number][2] for number in held_out) > 0.97
+    for found, (_, *parsed, verdict) in zip(judged[900:], RULED, strict=True):
+        assert list(found[1:4]) == parsed and verdict in (None, found[4])
