@@ -13,7 +13,6 @@ from tallyard import Warehouse
 from tallyard.sources import files
 from tallyard.sources.history import History
 from tallyard.sources.table import Table
-from tests.builders import frame
 from tests.support import rows_of
 
 
