@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from tallyard.operators.evaluation import with_computed_once
 from tallyard.operators.joins import Mergeable, join_groups, union_all
 
 INSTANTS_PER_SLICE = 1_000
@@ -35,15 +36,22 @@ def _cuts(rows: DataFrame, clock: str, by: Sequence[str], instants_per_slice: in
     )
 
 
-def _cuts_passed(clock: str) -> Column:
-    """By binary search, how many ``_cuts`` a row has reached. Null if its timeline has none."""
+def _with_slice(rows: DataFrame, clock: str) -> DataFrame:
+    """Add ``_found``: how many ``_cuts`` a row has reached, or null if its timeline has none.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get("_cuts", passed + stride - 1) <= F.col(clock)
-        return F.when(is_passed, passed + stride).otherwise(passed)
-
-    strides = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
-    return F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), advance))
+    Each step of the search narrows it down to an eighth. They are plain expressions, which stay in
+    the join's generated code. A lambda would have the whole array copied into every row.
+    """
+    searched = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+    for bit in reversed(range(0, MAX_CUTS.bit_length(), 3)):
+        reached = (
+            f"WHEN get(_cuts, _slice + {ahead - 1}) <= `{clock}` THEN {ahead}"
+            for ahead in range(min(7 << bit, MAX_CUTS), 0, -(1 << bit))
+        )
+        step = f"_slice + CASE {' '.join(reached)} ELSE 0 END"
+        searched = searched.withColumn("_slice", F.expr(step))
+    # A filter on the slice must not be rewritten in terms of all the steps.
+    return with_computed_once(searched, _found=F.col("_slice"))
 
 
 def running_totals(
@@ -73,9 +81,8 @@ def running_totals(
     # A single timeline needs a key too. If it looked constant, Spark would plan a cross join.
     keyed, keys = rows.withColumn("_only", F.pmod(F.hash(clock), F.lit(1))), by or ["_only"]
     cuts = _cuts(keyed, clock, keys, instants_per_slice)
-    sliced = join_groups(keyed, F.broadcast(cuts), keys, "left").select(
-        *rows.columns, _cuts_passed(clock).alias("_slice")
-    )
+    with_cuts = join_groups(keyed, F.broadcast(cuts), keys, "left")
+    sliced = _with_slice(with_cuts, clock).select(*rows.columns, F.col("_found").alias("_slice"))
     merged = [aggregate(name).alias(name) for name, aggregate in running.items()]
     others = [name for name in sliced.columns if name not in {*running, *summed}]
     instants = sliced.groupBy(*others).agg(*merged, *(F.sum(name).alias(name) for name in summed))
