@@ -4,8 +4,9 @@ import posixpath
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Write options for what an overwrite discards, whatever the session's default is. The values are
@@ -19,6 +20,9 @@ TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 MOVES_AT_ONCE = 32
 
+# What reading a file raises while it is being replaced, or if its writer died before closing it.
+_SIGNS_OF_A_WRITER = ("FileNotFoundException", "EOFException", "ChecksumException")
+
 
 def _java(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -46,6 +50,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    is_folder = file_system.isDirectory(hadoop_path)
+    return is_folder and not file_system.listStatusIterator(hadoop_path).hasNext()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = locate(spark, path)
     file_system.mkdirs(hadoop_path)
@@ -80,11 +90,13 @@ def read_note(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = locate(spark, path)
     if not file_system.exists(hadoop_path):
         return ""
-    file = file_system.open(hadoop_path)
     try:
-        return file.readAllBytes().decode()
-    finally:
-        file.close()
+        with closing(file_system.open(hadoop_path)) as file:
+            return file.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in _SIGNS_OF_A_WRITER:
+            raise
+        return ""
 
 
 def holds_parquet_files(spark: SparkSession, path: str) -> bool:

@@ -62,7 +62,7 @@ class Write:
 
     @classmethod
     def from_note(cls, note: str) -> "Write":
-        return cls(**json.loads(note or "{}"))
+        return cls(**json.loads(note))
 
 
 class History:
@@ -84,6 +84,8 @@ class History:
         number = int(files.read_note(self._spark, f"{self.folder}/search_from") or 0)
         while self.has(number + 1):
             number += 1
+        if not number:
+            return Write()
         return Write.from_note(files.read_note(self._spark, self._entry(number)))
 
     def has(self, number: int) -> bool:

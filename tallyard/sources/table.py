@@ -51,6 +51,7 @@ class Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.root = root
         self.path = f"{root}/{spec.name}.parquet"
         self.history = History(spark, f"{root}/_history/{spec.name}")
         self._staging = f"{root}/_staging/{spec.name}"
@@ -120,7 +121,7 @@ class Table:
 
         The time column's metadata names the table's layout, by which reports notice a rewrite.
         """
-        mark = {"history": self.history.folder, "layout": self.history.latest().layout}
+        mark = {"root": self.root, "table": self.spec.name, "layout": self.history.latest().layout}
         rows = stream_files(self.spark, self.path, "parquet", self.spec.ddl, files_per_batch)
         return rows.withMetadata(self.spec.time_column or rows.columns[0], mark)
 
@@ -194,11 +195,11 @@ class Table:
         """Complete what a stopped job left half done."""
         self._finish_write()
 
-    def was_overwritten_since(self, write: Write) -> bool:
-        """Whether any of the files that the table had after a write are gone, or going."""
+    def was_overwritten_since(self, layout: str) -> bool:
+        """Whether any of the files that the table had in a layout are gone, or going."""
         # In this order, an overwrite that ends between the two looks is seen by one of them.
         states = (self.unfinished_write(), self.history.latest())
-        return any(state.layout != write.layout for state in states if state)
+        return any(state.layout != layout for state in states if state)
 
     def _finish_write(self) -> None:
         if write := self.unfinished_write():
@@ -246,7 +247,8 @@ class Table:
         return write
 
     def _last_staged(self) -> Write:
-        return Write.from_note(files.read_note(self.spark, f"{self._staging}/_STAGED"))
+        note = files.read_note(self.spark, f"{self._staging}/_STAGED")
+        return Write.from_note(note) if note else Write()
 
     def _staged_rows(self) -> DataFrame:
         extra = [f"{name} date" for name in self._date_folders if name not in self.spec.columns]
@@ -268,8 +270,11 @@ class Table:
         return self._save(rows, self.path, files.WRITTEN_PARTITIONS)
 
     def _discard_rows(self) -> None:
-        nothing = self._conform(self._no_rows(), Write()).write.options(**files.WHOLE_FOLDER)
-        nothing.parquet(self.path, "overwrite", self._date_folders)
+        if not files.exists(self.spark, self.path):
+            files.make_folder(self.spark, self.path)
+        elif not files.is_empty_folder(self.spark, self.path):
+            nothing = self._conform(self._no_rows(), Write()).write.options(**files.WHOLE_FOLDER)
+            nothing.parquet(self.path, "overwrite", self._date_folders)
 
     def _save(self, rows: DataFrame, path: str, scope: Mapping[str, str]) -> int:
         # Rebalancing gathers each date's rows, so late events do not leave a tiny file per task,

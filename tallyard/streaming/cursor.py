@@ -18,7 +18,6 @@ from pyspark.errors import PySparkException
 
 from tallyard.jobs.summaries import Summary
 from tallyard.sources import files
-from tallyard.sources.history import Write
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import Table, new_load_id
 
@@ -73,6 +72,7 @@ class LoadCursor:
         latest = {name: table.history.latest() for name, table in self._tables.items()}
         editions = {name: latest[name].edition for name in self._facts}
         numbers = {name: write.number for name, write in latest.items()}
+        layouts = {name: write.layout for name, write in latest.items()}
 
         last = self.last_step()
         if last is None or last.editions != editions:
@@ -83,17 +83,17 @@ class LoadCursor:
                 steps.append(Step(editions, last.through, numbers))
         try:
             for step in steps:
-                self._take(step, latest)
+                self._take(step, layouts)
         except (_OverwrittenError, PySparkException, Py4JJavaError):
-            if not self._was_overwritten(latest):
+            if not self._was_overwritten(layouts):
                 raise
             logger.info("%s waits for a table that is being rewritten", self._summary.name)
             return False
         return True
 
-    def _take(self, step: Step, latest: Mapping[str, Write]) -> None:
+    def _take(self, step: Step, layouts: Mapping[str, str]) -> None:
         summary = self._summary
-        self._refuse_overwritten(latest)
+        self._refuse_overwritten(layouts)
         self._store(step)
         facts = (
             table.read_loads(step.after.get(name), step.through[name])
@@ -101,7 +101,7 @@ class LoadCursor:
         )
         with Scratch(summary.spark) as scratch:
             sums = scratch.table(summary.summed(summary.terms(*facts)))
-            self._refuse_overwritten(latest)
+            self._refuse_overwritten(layouts)
             if step.after:
                 summary.add(sums, step.load_id)
             else:
@@ -114,9 +114,9 @@ class LoadCursor:
     def _store(self, step: Step) -> None:
         files.write_note(self._summary.spark, self._path, json.dumps(asdict(step)))
 
-    def _was_overwritten(self, since: Mapping[str, Write]) -> bool:
+    def _was_overwritten(self, since: Mapping[str, str]) -> bool:
         return any(table.was_overwritten_since(since[name]) for name, table in self._tables.items())
 
-    def _refuse_overwritten(self, since: Mapping[str, Write]) -> None:
+    def _refuse_overwritten(self, since: Mapping[str, str]) -> None:
         if self._was_overwritten(since):
             raise _OverwrittenError

@@ -22,11 +22,11 @@ from tallyard.jobs.summaries import (
 )
 from tallyard.operators.joins import union_all
 from tallyard.sources import files
-from tallyard.sources.history import History
 from tallyard.sources.table import Table
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.cursor import LoadCursor
 from tallyard.streaming.sinks import checkpoint_folder, start_loads
+from tallyard.tables import TableSpec
 
 Source = Table | DataFrame
 
@@ -110,12 +110,15 @@ def _follow_rows(
 ) -> StreamingQuery:
     """A checkpoint of a table's files holds for one layout of the table only."""
     marks = (field.metadata for stream in streams for field in stream.schema)
-    layouts = {mark["history"]: mark["layout"] for mark in marks if "layout" in mark}
+    layouts = {
+        Table(summary.spark, mark["root"], TableSpec(mark["table"], {})): mark["layout"]
+        for mark in marks
+        if "layout" in mark
+    }
 
     def add(terms: DataFrame, load_id: str) -> None:
-        for folder, layout in layouts.items():
-            if History(summary.spark, folder).latest().layout != layout:
-                raise SourceRewrittenError(f"a source of {summary.name} was rewritten")
+        if any(table.was_overwritten_since(layout) for table, layout in layouts.items()):
+            raise SourceRewrittenError(f"a source of {summary.name} was rewritten; start it again")
         summary.add(terms, load_id)
 
     run = _run_on("+".join(["rows", *layouts.values()]), summary, target)

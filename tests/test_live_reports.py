@@ -1,6 +1,7 @@
 """Reports that follow a warehouse by load number equal their batch twins, whatever happens."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from tallyard.jobs.summaries import (
 from tallyard.reports.errors import error_rate_by_hour
 from tallyard.reports.measures import usage_by, with_employees
 from tallyard.reports.usage import daily_token_usage
+from tallyard.sources import files
 from tallyard.sources.history import History
 from tallyard.sources.table import Table
 from tallyard.streaming.cursor import LoadCursor
@@ -223,3 +225,12 @@ def test_a_report_starts_over_when_its_kind_of_source_changes(spark, requests, s
         requests.append(_on(spark, "05-05"))
         start_daily_usage(source, target).awaitTermination()
         _assert_daily_usage(summary, requests)
+
+
+def test_a_note_that_is_being_replaced_reads_as_whole_or_empty(spark, tmp_path):
+    note, texts = str(tmp_path / "note"), ("first " * 200, "second")
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [files.write_note(spark, note, text) for text in texts * 100])
+        while not writing.done():
+            assert files.read_note(spark, note) in ("", *texts)
+    writing.result()
