@@ -129,10 +129,11 @@ def _cells_of_groups(
     entry = np.dtype([*own_types.items(), *part_types.items()])
     total = sets.agg(F.sum("entries")).first()[0] or 0
     buckets = max(total // _ENTRIES_PER_BUCKET, _MIN_BUCKETS)
-    if left_out is None:
-        sets = sets.withColumn("crowded", F.lit(None).cast("array<bigint>"))
-    else:
+    # Spark takes quadratic time to convert a long run of null lists to Arrow.
+    crowded = F.array().cast("array<bigint>")
+    if left_out is not None:
         sets = sets.join(left_out.select("item", "crowded").hint("merge"), "item", "left")
+        crowded = F.coalesce("crowded", crowded)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, lambda b: b["entries"].to_numpy(), _ENTRIES_PER_PIECE):
@@ -176,7 +177,8 @@ def _cells_of_groups(
             yield pa.record_batch({"cell": cell, "item": item, "size": size[found]})
 
     return (
-        sets.mapInArrow(pack, "bucket bigint, text binary")
+        sets.withColumn("crowded", crowded)
+        .mapInArrow(pack, "bucket bigint, text binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(filter_groups, f"cell bigint, item {type_of(sets, 'item')}, size bigint")
