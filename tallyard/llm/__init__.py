@@ -14,6 +14,8 @@ otherwise, odd input has these results:
 * Operators that compare documents (deduplication, decontamination, mixing) leave out rows with
   a null ``doc_id``, which no result could name. Rows that share a ``doc_id`` are one document:
   they are not copies of each other, and what is found for one of them holds for all.
+
+Conversation repair and chat formatting take turns of conversations, and state their own cases.
 """
 
 import sys
