@@ -25,6 +25,7 @@ from tallyard.functions.binding import let
 from tallyard.functions.json_text import (
     is_flawless,
     is_object,
+    may_close_array,
     may_spell,
     parse_object,
     value_of,
@@ -89,9 +90,9 @@ def _is_filled() -> Column:
 def _batch() -> Column:
     """The decoded line, or null if it is no batch."""
     line = F.col("line")
-    # The numbers of an inline message are read along with the line.
-    has_inline_message = line.rlike(r'"message"\s*+:\s*+\{')
-    text = F.when(has_inline_message, with_numbers_as_sent(line)).otherwise(line)
+    # Numbers that stand for an id or a message, or lie in an inline one, are read with the line.
+    reads_numbers = line.rlike(r'"message"\s*+:\s*+[-{\d]') | line.rlike(r'"id"\s*+:\s*+[-\d]')
+    text = F.when(reads_numbers, with_numbers_as_sent(line)).otherwise(line)
     parsed = parse_object(text, _BATCH_FIELDS)
     return F.when(is_flawless(parsed), value_of(parsed)).otherwise(let(text, _salvaged_batch))
 
@@ -170,7 +171,7 @@ def _decode_messages(entries: DataFrame, parts: Parts, namespace: str) -> DataFr
     decoded = {name: value_of(parsed)[name] for name in fields}
     if "attributes" in parts:
         decoded["null_attributes"] = _null_attributes()
-    is_event = (is_flawless(parsed) & ~message.contains("]")) | is_object(message)
+    is_event = (is_flawless(parsed) & ~may_close_array(message)) | is_object(message)
     return with_computed_once(entries, is_event=is_event, **decoded).select(
         *place_columns(entries),
         *_entry_columns(namespace),

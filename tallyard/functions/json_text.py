@@ -21,6 +21,8 @@ _RESPELLED = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(
 _NEXT_RESPELLED = (
     rf'\G((?:[^"]++|{_STRING}(?!{_COLON}{_RESPELLED}))*+{_STRING}{_COLON})({_RESPELLED})'
 )
+# Every message is searched for this. It starts at the colon, which is much rarer than a quote.
+_SIGN_OF_RESPELLED = r':(?<=["\s]:)\s*+(?:-0|-?\d++[.eE])'
 
 
 def with_numbers_as_sent(text: Column) -> Column:
@@ -30,7 +32,7 @@ def with_numbers_as_sent(text: Column) -> Column:
     are only searched for one.
     """
     quoted = F.regexp_replace(text, _NEXT_RESPELLED, '$1"$2"')
-    return F.when(text.rlike(f'"{_COLON}(?:-0|-?\\d++[.eE])'), quoted).otherwise(text)
+    return F.when(text.rlike(_SIGN_OF_RESPELLED), quoted).otherwise(text)
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -52,12 +54,21 @@ def value_of(parsed: Column) -> Column:
 def is_flawless(parsed: Column) -> Column:
     """Whether :func:`parse_object` found exactly one well-formed object whose fields all fit.
 
-    Only text with a ``]`` can pass by closing the array around it. :func:`is_object` is certain.
+    Text that :func:`may_close_array` can pass wrongly. :func:`is_object` is certain.
     """
     is_alone = parsed["ended"].isNotNull() & F.size(parsed["values"]).eqNullSafe(1)
     return parsed["flaw"].isNull() & is_alone & value_of(parsed).isNotNull()
 
 
+def may_close_array(text: Column) -> Column:
+    """False only if text cannot end the array that :func:`parse_object` puts around it unnoticed.
+
+    That takes a ``]`` at the start, or after an object, a null or white space. Any other element
+    would be a flaw.
+    """
+    return text.contains("]") & text.rlike(r"\](?<![^}l\s]\])")
+
+
 def is_object(text: Column) -> Column:
     """Whether text is one well-formed JSON object, whatever it holds.
 

@@ -113,6 +113,28 @@ def test_numbers_reach_extracts_and_checks_as_they_were_sent(spark):
     assert rows_of(validation.with_errors(events).select("errors")) == [([],)] * 2
 
 
+def test_ids_and_messages_that_are_bare_numbers_read_as_they_were_sent(spark):
+    numbers = ["1.50", "5e2", "-0", "9" * 56]
+    lines = [
+        *(f'{{"logEvents": [{{"id": {number}, "message": "{{}}"}}]}}' for number in numbers),
+        *(f'{{"logEvents": [{{"id": "a", "message" : {number}}}]}}' for number in numbers),
+    ]
+    assert_rows(
+        decoding.decode_entries(line_frame(spark, lines)).select("entry_id", "raw_text", "failure"),
+        [row for number in numbers for row in ((number, "{}", None), ("a", number, "message"))],
+    )
+
+
+def test_no_message_passes_as_an_event_by_closing_an_array_early(spark):
+    firsts = ["", " ", "{}", "{}\n", "null", "{},null", "null\t", "1", '""', "true", "[]"]
+    forged = [f'{first}],"values":[{{"body":"a"}}' for first in firsts]
+    sound = ['{"body":"[withheld]"}', '{"body":"[all]","b":[null,{} ]}']
+    entries = decoding.decode_entries(line_frame(spark, [batch(*map(entry, forged + sound))]))
+    assert_rows(
+        entries.select("raw_text", "is_event"), [(text, text in sound) for text in forged + sound]
+    )
+
+
 def test_nothing_may_follow_a_message_and_no_number_is_mended(spark):
     tails = [',"x":1', ",{}", '],"x":[1', '],"ended":true}', ',"ended":true}', "}", "]"]
     broken = [*('{"body":"a"}' + tail for tail in tails), '{"a":01.5}', '{"a":1.}', "{1.5:2.5}"]
