@@ -42,6 +42,18 @@ def _size_in_memory(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    return table.select(_size_in_memory(table)).first().bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcast if it measures small enough, and else for a merge join.
+
+    Unlike :func:`join_side`, this writes nothing, so it suits a side that is cheap to read twice.
+    """
+    return F.broadcast(table) if _fits_broadcast(table) else table.hint("merge")
+
+
 def join_side(rows: DataFrame, *figures: Column) -> tuple[DataFrame, dict]:
     """Write rows out for a join, marked for broadcast if they measure small enough.
 
@@ -62,7 +74,7 @@ def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> Data
     ordinary join, in which no key has more than a small share.
     """
     matches = F.col(key) == F.col(table_key)
-    if table.select(_size_in_memory(table)).first().bytes <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), matches, "left")
 
     most_frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.filters import distinct_dates, is_among
+from tallyard.operators.joins import broadcast_if_small
 
 # A list is part of every task, and with this many keys it opens a few row groups in 100 in vain.
 MAX_LISTED_KEYS = 5_000
@@ -36,6 +37,7 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, key: str, partition: str)
 
     Few keys go to the scan as a list. More than :data:`MAX_LISTED_KEYS` are joined with the key
     column alone, and whole rows are then read only from the date partitions that hold a match.
+    No stored row is shuffled unless the keys measure too large to broadcast.
     """
     wanted = keys.select(key).dropna().distinct()
     listed = wanted.select(F.hex(key)).take(MAX_LISTED_KEYS + 1)
@@ -43,5 +45,6 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, key: str, partition: str)
         # In hexadecimal, no key needs quoting, and the whole list reaches Spark in one call.
         values = ", ".join(f"string(X'{digits}')" for (digits,) in listed)
         return stored.where(f"`{key}` IN ({values})" if listed else "false")
+    wanted = broadcast_if_small(wanted)
     dates = distinct_dates(stored.join(wanted, key, "left_semi"), partition)
     return stored.where(is_among(partition, dates)).join(wanted, key, "left_semi")

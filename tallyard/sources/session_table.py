@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.feed.sessions import combine_sessions
 from tallyard.functions.dates import DateBound, date_literal, week_start
 from tallyard.operators.filters import distinct_dates, filter_dates, is_among
-from tallyard.operators.joins import union_all
+from tallyard.operators.joins import broadcast_if_small, union_all
 from tallyard.sources import files
 from tallyard.sources.lookups import rows_with_keys
 from tallyard.sources.scratch import Scratch
@@ -79,7 +79,8 @@ class SessionTable(Table):
             return in_range
 
         waiting = self._storable(self._waiting_sessions())
-        going_on, others = (in_range.join(waiting, "session_id", how) for how in ("semi", "anti"))
+        ids = broadcast_if_small(waiting.select("session_id"))
+        going_on, others = (in_range.join(ids, "session_id", how) for how in ("semi", "anti"))
         if (start_date, end_date) != (None, None):
             entering = self._pieces.read(start_date, end_date)
             found = self._rows_of(stored, entering)
@@ -106,7 +107,8 @@ class SessionTable(Table):
             def touched_weeks(stored: DataFrame) -> DataFrame:
                 changed = scratch.table(_merged(self._rows_of(stored, incoming), incoming))
                 touched = is_among("filed_week", distinct_dates(changed, "filed_week"))
-                neighbours = stored.where(touched).join(changed, "session_id", "anti")
+                ids = broadcast_if_small(changed.select("session_id"))
+                neighbours = stored.where(touched).join(ids, "session_id", "anti")
                 return union_all([changed, neighbours])
 
             return self.rewrite(load_id, touched_weeks).where("merge_action IS NOT NULL")

@@ -83,22 +83,31 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def _scans(step) -> Iterator:
-    if step.nodeName().startswith("Scan parquet"):
+def _steps(step, name: str) -> Iterator:
+    if step.nodeName().startswith(name):
         yield step
     elif step.nodeName() == "AdaptiveSparkPlan":
-        yield from _scans(step.executedPlan())
+        yield from _steps(step.executedPlan(), name)
     elif step.nodeName().endswith("QueryStage"):
-        yield from _scans(step.plan())
+        yield from _steps(step.plan(), name)
     for index in range(step.children().size()):
-        yield from _scans(step.children().apply(index))
+        yield from _steps(step.children().apply(index), name)
+
+
+def _metric_total(result: DataFrame, step_name: str, metric: str) -> int:
+    result.toArrow()
+    steps = _steps(result._jdf.queryExecution().executedPlan(), step_name)
+    return sum(step.metrics().apply(metric).value() for step in steps)
 
 
 def rows_scanned(result: DataFrame) -> int:
     """Fetch a result, and count the rows that Parquet had to decode for it."""
-    result.toArrow()
-    scans = _scans(result._jdf.queryExecution().executedPlan())
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    return _metric_total(result, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Fetch a result, and count the rows that went through a shuffle for it."""
+    return _metric_total(result, "Exchange", "shuffleRecordsWritten")
 
 
 def contents(warehouse: Warehouse, names: Iterable[str]) -> dict[str, list[tuple]]:

@@ -10,7 +10,7 @@ from tallyard.sources.literals import literal_rows
 from tallyard.sources.session_table import SessionTable
 from tallyard.sources.table import Table
 from tests.builders import at, frame
-from tests.support import assert_rows, rows_of, rows_scanned
+from tests.support import assert_rows, rows_of, rows_scanned, rows_shuffled
 
 STORED = 200_000
 
@@ -38,13 +38,17 @@ def _ids(spark, *ids: str | None):
     return literal_rows(spark, zip(ids), "session_id string")
 
 
-def test_a_week_with_waiting_pieces_reads_few_of_the_stored_sessions(spark, table):
+def _store_twenty_weeks(spark, table: SessionTable) -> None:
     twenty_weeks = f"timestamp_seconds({int(at('2025-01-06').timestamp())} + id % 140 * 86400)"
     table.replace(
         spark.range(STORED).selectExpr(
             "string(id) AS session_id", "'u' AS user_id", f"{twenty_weeks} AS started_at"
         )
     )
+
+
+def test_a_week_with_waiting_pieces_reads_few_of_the_stored_sessions(spark, table):
+    _store_twenty_weeks(spark, table)
     starts = {"0": "03-04", "139": "03-05", **{f"{n} new": "03-06" for n in range(500)}}
     table.add_pieces(_pieces(spark, starts), "batch-1")
 
@@ -58,10 +62,28 @@ def test_a_week_with_waiting_pieces_reads_few_of_the_stored_sessions(spark, tabl
     assert_rows(found.select("session_id", "user_id"), [("0", "u"), ("7 new", "u 03-06")])
 
 
-@pytest.mark.parametrize("listed_keys", [5_000, 2], ids=["few pieces", "many pieces"])
+def test_pieces_that_are_too_many_to_list_shuffle_no_other_stored_session(
+    spark, table, settings, monkeypatch
+):
+    monkeypatch.setattr("tallyard.sources.lookups.MAX_LISTED_KEYS", 2)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    _store_twenty_weeks(spark, table)
+    going_on = [str(number) for number in range(100)]
+    table.add_pieces(_pieces(spark, dict.fromkeys(going_on, "03-04")), "batch-1")
+    week, found = table.read("2025-03-03", "2025-03-09"), table.find(_ids(spark, *going_on))
+    for result in (table.read(), week, found):
+        assert 0 < rows_shuffled(result) < STORED / 100
+
+
+@pytest.mark.parametrize(
+    "listed_keys, broadcast_bytes",
+    [(5_000, 2**20), (2, 2**20), (3, 0)],
+    ids=["few pieces", "many pieces", "too many to broadcast"],
+)
 def test_reads_with_waiting_pieces_equal_those_after_the_fold(
-    spark, table, monkeypatch, listed_keys
+    spark, table, monkeypatch, listed_keys, broadcast_bytes
 ):
+    monkeypatch.setattr("tallyard.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr("tallyard.sources.lookups.MAX_LISTED_KEYS", listed_keys)
     chance = random.Random(listed_keys)
     ids = ["it's", "a\\b", "${x}", "é😀", *(f"s{number}" for number in range(60))]
