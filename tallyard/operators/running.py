@@ -10,12 +10,13 @@ more than one slice. Each slice opens with the balance of those before it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tallyard.operators.evaluation import with_computed_once
 from tallyard.operators.joins import Mergeable, join_groups, union_all
+from tallyard.sources.scratch import materialize
 
 INSTANTS_PER_SLICE = 1_000
 
@@ -36,17 +37,17 @@ def _cuts(rows: DataFrame, clock: str, by: Sequence[str], instants_per_slice: in
     )
 
 
-def _with_slice(rows: DataFrame, clock: str) -> DataFrame:
+def _with_slice(rows: DataFrame, clock: str, most_cuts: int) -> DataFrame:
     """Add ``_found``: how many ``_cuts`` a row has reached, or null if its timeline has none.
 
     Each step of the search narrows it down to an eighth. They are plain expressions, which stay in
     the join's generated code. A lambda would have the whole array copied into every row.
     """
     searched = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(0, MAX_CUTS.bit_length(), 3)):
+    for bit in reversed(range(0, most_cuts.bit_length(), 3)):
         reached = (
             f"WHEN get(_cuts, _slice + {ahead - 1}) <= `{clock}` THEN {ahead}"
-            for ahead in range(min(7 << bit, MAX_CUTS), 0, -(1 << bit))
+            for ahead in range(min(7, most_cuts >> bit) << bit, 0, -(1 << bit))
         )
         step = f"_slice + CASE {' '.join(reached)} ELSE 0 END"
         searched = searched.withColumn("_slice", F.expr(step))
@@ -80,9 +81,11 @@ def running_totals(
 
     # A single timeline needs a key too. If it looked constant, Spark would plan a cross join.
     keyed, keys = rows.withColumn("_only", F.pmod(F.hash(clock), F.lit(1))), by or ["_only"]
-    cuts = _cuts(keyed, clock, keys, instants_per_slice)
+    drawn, longest = _cuts(keyed, clock, keys, instants_per_slice), Observation()
+    cuts = materialize(drawn.observe(longest, F.max(F.size("_cuts")).alias("cuts")))
     with_cuts = join_groups(keyed, F.broadcast(cuts), keys, "left")
-    sliced = _with_slice(with_cuts, clock).select(*rows.columns, F.col("_found").alias("_slice"))
+    placed = _with_slice(with_cuts, clock, longest.get["cuts"] or 0)
+    sliced = placed.select(*rows.columns, F.col("_found").alias("_slice"))
     merged = [aggregate(name).alias(name) for name, aggregate in running.items()]
     others = [name for name in sliced.columns if name not in {*running, *summed}]
     instants = sliced.groupBy(*others).agg(*merged, *(F.sum(name).alias(name) for name in summed))
