@@ -15,6 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A load generates more classes than the default cache holds, so every delivery or micro-batch
+    # would compile them again and run them cold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, executors ask the application for each name that generated
+    # code mentions, and streams share no compiled code. The library adds no artifacts to isolate.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
