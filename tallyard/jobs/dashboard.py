@@ -46,6 +46,7 @@ class Report(NamedTuple):
 # The requests are rolled up twice, and all reports and periods share the results:
 # "hourly" is per hour and model, and "visits" is per date, user, email and session.
 # So are the tool results: "timings" per date, tool and duration, "runs" per date, email and tool.
+# The tool decisions are rolled up once, into "decisions" per date and tool.
 REPORTS = {
     "overview_metrics": Report(usage.overview_metrics, ("visits",), "total_requests"),
     "daily_token_usage": Report(usage.daily_token_usage, ("visits",)),
@@ -60,7 +61,7 @@ REPORTS = {
         partial(people.top_users_by_tokens, top_n=15), ("visits", "employees")
     ),
     "tool_usage_summary": Report(
-        tools.tool_usage_summary, ("tool_decisions", "timings"), "total_executions"
+        tools.tool_usage_summary, ("decisions", "timings"), "total_executions"
     ),
     "tool_usage_by_practice": Report(
         tools.tool_usage_by_practice, ("runs", "employees"), "usage_count"
@@ -71,7 +72,9 @@ REPORTS = {
 }
 
 
-def _rollups(scratch: Scratch, requests: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
+def _rollups(
+    scratch: Scratch, requests: DataFrame, results: DataFrame, decisions: DataFrame
+) -> dict[str, DataFrame]:
     hour, date = (
         period_start("timestamp", seconds).alias("timestamp")
         for seconds in (SECONDS_PER_HOUR, SECONDS_PER_DAY)
@@ -81,6 +84,7 @@ def _rollups(scratch: Scratch, requests: DataFrame, results: DataFrame) -> dict[
         "visits": usage_by(requests, date, "user_id", "email", "session_id"),
         "timings": tools.runs_by(results, date, "tool_name", "duration_ms"),
         "runs": tools.runs_by(results, date, "email", "tool_name"),
+        "decisions": tools.decisions_by(decisions, date, "tool_name"),
     }
     writes = {name: partial(scratch.table, rows) for name, rows in rollups.items()}
     return run_together(requests.sparkSession, writes)
@@ -146,15 +150,14 @@ def publish_dashboard(
     """
     warehouse = Warehouse(spark, warehouse_path)
     with Scratch(spark) as scratch:
-        facts = ("api_requests", "tool_results")
+        facts = ("api_requests", "tool_results", "tool_decisions")
         dated = _rollups(scratch, *(warehouse.read(name, start_date, end_date) for name in facts))
         whole = request_period(dated["hourly"])
         if whole is None:
             logger.warning("No requests to report on in %s; nothing was written", warehouse_path)
             return literal_rows(spark, [], _MANIFEST)
 
-        for name in ("tool_decisions", "api_errors"):
-            dated[name] = warehouse.read(name)
+        dated["api_errors"] = warehouse.read("api_errors")
         periods = _presets(whole, bounded=start_date is not None)
         tables = {name: _in_periods(rows, periods) for name, rows in dated.items()}
         tables["employees"] = warehouse.read("employees")

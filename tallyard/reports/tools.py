@@ -29,17 +29,25 @@ def runs_by(results: DataFrame, *keys: Column | str) -> DataFrame:
     return results.groupBy(*keys).agg(*sums)
 
 
+def decisions_by(decisions: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``total_decisions``, ``accepts`` and ``rejects`` per key, from decisions or such sums."""
+    counts = {
+        "total_decisions": F.count("*"),
+        "accepts": _decided("accept"),
+        "rejects": _decided("reject"),
+    }
+    if "decision" not in decisions.columns:
+        counts = {name: F.sum(name) for name in counts}
+    return decisions.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
+
+
 def _busiest_first() -> tuple[Column, str]:
     return F.desc_nulls_last("total_executions"), "tool_name"
 
 
 def tool_decision_stats(decisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each tool's decisions. Anything but accept and reject counts only in the total."""
-    return decisions.groupBy(*by, "tool_name").agg(
-        F.count("*").alias("total_decisions"),
-        _decided("accept").alias("accepts"),
-        _decided("reject").alias("rejects"),
-    )
+    return decisions_by(decisions, *by, "tool_name")
 
 
 def _run_totals(results: DataFrame) -> DataFrame:

@@ -64,9 +64,9 @@ def test_overall_percentiles_do_not_copy_the_requests(spark, odd_dir):
     assert "Generate" not in plan and "BroadcastHashJoin" in plan
 
 
-def test_no_published_report_reads_requests_or_results_that_are_not_rolled_up():
+def test_no_published_report_reads_requests_or_tool_use_that_is_not_rolled_up():
     inputs = {name for report in REPORTS.values() for name in report.inputs}
-    assert inputs.isdisjoint({"api_requests", "tool_results"})
+    assert inputs.isdisjoint({"api_requests", "tool_results", "tool_decisions"})
 
 
 def test_an_export_does_not_shuffle(spark, odd_dir):
