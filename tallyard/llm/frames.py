@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,10 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SALTS = 64
 
+# By session: how many staging blocks are open, and the setting that the first of them found.
+_open_blocks: dict[SparkSession, tuple[int, str]] = {}
+_open_blocks_lock = threading.Lock()
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``."""
@@ -62,9 +67,30 @@ def per_row(compute: Callable, ddl: str) -> Callable[..., Column]:
 
 
 def joined_in_order(text: Column, *order: str) -> Column:
-    """An aggregate that joins a group's texts in an order. The group must fit a task."""
-    ordered = F.sort_array(F.collect_list(F.struct(*order, text.alias("joined"))))
-    return F.array_join(ordered["joined"], "")
+    """An aggregate that joins a group's texts in an order. The joined text must fit a task.
+
+    Null and empty texts are not gathered, so a group may have any number of them.
+    """
+    filled = F.when(text != "", F.struct(*order, text.alias("joined")))
+    return F.array_join(F.sort_array(F.collect_list(filled))["joined"], "")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the clean-up on until the last block of the session ends, in whichever thread."""
+    with _open_blocks_lock:
+        blocks, found = _open_blocks.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _open_blocks[spark] = blocks + 1, found
+    try:
+        yield
+    finally:
+        with _open_blocks_lock:
+            blocks, found = _open_blocks.pop(spark)
+            if blocks > 1:
+                _open_blocks[spark] = blocks - 1, found
+            else:
+                spark.conf.set(_FREE_SHUFFLES, found)
 
 
 @contextmanager
@@ -74,14 +100,8 @@ def staging(spark: SparkSession) -> Iterator[Scratch]:
     Later steps read only the tables. Spark would otherwise keep the files until its next
     garbage collection, and a job would need the disk of all its steps at once.
     """
-    was_off = spark.conf.get(_FREE_SHUFFLES) != "true"
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with Scratch(spark) as scratch:
-            yield scratch
-    finally:
-        if was_off:
-            spark.conf.set(_FREE_SHUFFLES, "false")
+    with _freeing_shuffles(spark), Scratch(spark) as scratch:
+        yield scratch
 
 
 def with_totals(
