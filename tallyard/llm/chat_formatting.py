@@ -3,7 +3,8 @@
 Every assistant turn becomes an example of its own: all turns before it are its context, and only
 its own text is trained on. Each reply is so trained on exactly once, and sees just what the model
 will see. The output grows with the square of a conversation's length, by design. It is built-in
-functions throughout, and ordinary conversations take one shuffle.
+functions throughout, and ordinary conversations take one shuffle. A long conversation is cut both
+ways, into parts of its turns and runs of its examples, so that all tasks share in writing it.
 
 Input rows have a ``conv_id``, a ``turn``, a ``role`` and a ``text``. Odd input:
 
@@ -24,6 +25,7 @@ from tallyard.operators.ranking import with_position
 from tallyard.sources.scratch import materialize
 
 TURNS_PER_PART = 1_000
+EXAMPLES_PER_RUN = 250
 
 
 @dataclass(frozen=True)
@@ -128,19 +130,43 @@ def _cut_conversations(rows: DataFrame, template: ChatTemplate, turns_per_part:
     return blocks.drop("is_answered").join(counts, ["conv_id", "block"]).drop("block")
 
 
-def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _with_examples(parts: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """A part belongs to the examples of its own replies, and whole to all later ones."""
+    n_examples = F.col("n_replies") + (~F.col("is_answered") & keep_unanswered).cast("int")
+    return (
+        parts.withColumn("n_examples", n_examples)
+        .selectExpr("*", "replies_before AS first_example", "n_examples - 1 AS last_example")
+        .where("first_example <= last_example")
+    )
+
+
+def _dealt_in_runs(parts: DataFrame) -> DataFrame:
+    """Copy each part once for every run of its examples, and spread the copies over all tasks.
+
+    The number of tasks is stated, because Spark would choose it by the bytes that go in.
+    """
+    starts = f"explode(sequence(first_example, last_example, {EXAMPLES_PER_RUN}L))"
+    end = f"least(last_example, first_example + {EXAMPLES_PER_RUN - 1})"
+    runs = parts.withColumn("first_example", F.expr(starts)).withColumn("last_example", F.expr(end))
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartition(tasks, "conv_id", "part", "first_example")
+
+
+def _parts(
+    turns: DataFrame, template: ChatTemplate, keep_unanswered: bool, turns_per_part: int
+) -> DataFrame:
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("long_id"))
     if long_ids.isEmpty():
-        return _whole_conversations(rows, template)
+        return _with_examples(_whole_conversations(rows, template), keep_unanswered)
     marked = look_up(rows, "conv_id", long_ids, "long_id")
     short, long = (marked.where(f"long_id IS {test}") for test in ("NULL", "NOT NULL"))
-    return _whole_conversations(short, template).unionByName(
-        _cut_conversations(long, template, turns_per_part)
-    )
+    whole = _with_examples(_whole_conversations(short, template), keep_unanswered)
+    cut = _with_examples(_cut_conversations(long, template, turns_per_part), keep_unanswered)
+    return whole.unionByName(_dealt_in_runs(cut))
 
 
 def expand_examples(
@@ -163,13 +189,9 @@ def expand_examples(
     """
     if turns_per_part < 1:
         raise ValueError("a part needs room for a turn")
-    n_examples = F.col("n_replies") + (~F.col("is_answered") & keep_unanswered).cast("int")
-    # A part belongs to the examples of its own replies, and whole to all later ones.
     placed = (
-        _parts(turns, template, turns_per_part)
-        .withColumn("n_examples", n_examples)
-        .where("replies_before < n_examples")
-        .withColumn("example", F.expr("explode(sequence(replies_before, n_examples - 1))"))
+        _parts(turns, template, keep_unanswered, turns_per_part)
+        .withColumn("example", F.expr("explode(sequence(first_example, last_example))"))
         .withColumn("reply", F.expr("get(replies, int(example - replies_before))"))
         .withColumn("turns", F.expr("slice(rendered, 1, coalesce(reply + 1, size(rendered)))"))
         .withColumn("text", F.array_join("turns", ""))

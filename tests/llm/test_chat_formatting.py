@@ -37,7 +37,10 @@ def _plain_examples(rows: list[chats.Turn], keep_unanswered: bool) -> dict[tuple
 
 @pytest.mark.parametrize("keep_unanswered", [False, True])
 @pytest.mark.parametrize("turns_per_part", [1000, 3])
-def test_each_reply_is_an_example_with_all_turns_before_it(spark, turns_per_part, keep_unanswered):
+def test_each_reply_is_an_example_with_all_turns_before_it(
+    spark, monkeypatch, turns_per_part, keep_unanswered
+):
+    monkeypatch.setattr("tallyard.llm.chat_formatting.EXAMPLES_PER_RUN", 4)
     rows = chats.odd_turns()
     examples = expand_examples(
         chats.conversations(spark, rows), ChatTemplate(), keep_unanswered, turns_per_part
@@ -52,6 +55,17 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark, turns_per_part
     assert found == _plain_examples(rows, keep_unanswered)
 
 
+def test_all_tasks_share_in_writing_the_examples_of_one_long_conversation(spark):
+    turns = spark.range(12_000).selectExpr(
+        "7L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'Ok.' text"
+    )
+    written = expand_examples(turns).select(F.spark_partition_id().alias("task"), "text")
+    sizes = dict(written.groupBy("task").agg(F.sum(F.octet_length("text"))).collect()).values()
+    exchange = "<|im_start|>user<|im_sep|>Ok.<|im_end|><|im_start|>assistant<|im_sep|>Ok.<|im_end|>"
+    assert sum(sizes) == len(exchange) * sum(range(6_001))
+    assert max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS], ids=["default", "brackets"])
 def test_no_text_can_forge_a_turn_and_every_text_comes_back(spark, template):
     marks = (template.opens, template.separates, template.closes)
