@@ -1,5 +1,6 @@
 """Stored summaries of the fact tables, which take new rows without reading the earlier ones."""
 
+import dataclasses
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
@@ -46,6 +47,9 @@ USER_DAY_USAGE = TableSpec(
     date_partition="date",
 )
 
+# The sums of each delivery of a backlog, until they are all counted in together.
+WAITING_USAGE = dataclasses.replace(USER_DAY_USAGE, name="waiting_usage", date_partition=None)
+
 PRACTICE_SPEND = TableSpec(
     "practice_spend",
     {"practice": "string", "month_start": "date", **_SPEND},
@@ -173,6 +177,7 @@ class DailyUsageSummary(PeriodSummary):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(Table(spark, root, DAILY_USAGE), Table(spark, root, USER_DAY_USAGE))
         self._ledger = Ledger(spark, f"{root}/_daily_usage")
+        self._waiting = Table(spark, f"{root}/_daily_usage", WAITING_USAGE)
 
     def terms(self, requests: DataFrame) -> DataFrame:
         return _usage_terms(requests, USER_DAY_USAGE, utc_date("timestamp"), "user_id")
@@ -182,16 +187,34 @@ class DailyUsageSummary(PeriodSummary):
 
     def rebuild(self, requests: DataFrame) -> None:
         """Replace the summary with that of the given requests."""
+        if self._has_waiting_sums():
+            self._waiting.clear()
         self.replace(self.terms(requests))
 
     def add_new_files(self, log_path: str, namespace: str = DEFAULT_NAMESPACE) -> set[str]:
-        """Count in the sound requests of the log files not seen before. Returns their dates."""
-        dates = set()
+        """Count in the sound requests of the log files not seen before. Returns their dates.
+
+        Late requests make nearly every delivery touch many dates. So deliveries only append their
+        sums, and the stored dates are rewritten once, however long the backlog is.
+        """
+        dates = self._fold_waiting_sums()
         for delivery in self._ledger.claim(log_path):
             events = route_events(delivery.lines, "api_requests", namespace)
             requests = screening.fact_rows(screening.screen_entries(events), "api_requests")
-            dates |= self.add(self.terms(requests), delivery.load_id)
+            self._waiting.append(self.summed(self.terms(requests)), delivery.load_id)
             self._ledger.finish(delivery)
+        return dates | self._fold_waiting_sums()
+
+    def _has_waiting_sums(self) -> bool:
+        self._waiting.settle()
+        return self._waiting.exists() and not self._waiting.read().isEmpty()
+
+    def _fold_waiting_sums(self) -> set[str]:
+        """The fold keeps its id until the sums are cleared, so none may join a stopped one."""
+        if not self._has_waiting_sums():
+            return set()
+        dates = self.add(self._waiting.read(), f"fold-{self._waiting.history.latest().edition}")
+        self._waiting.clear()
         return dates
 
 

@@ -7,13 +7,14 @@ import pytest
 
 from tallyard import Warehouse
 from tallyard.jobs.incremental import TableChange, load_new_files
+from tallyard.jobs.summaries import USER_DAY_USAGE, DailyUsageSummary
 from tallyard.sources import ledger as ledger_module
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.table import Table
 from tallyard.tables import FACT_TABLES
-from tests.builders import event, lines_of, write_lines
+from tests.builders import event, frame, lines_of, write_lines
 from tests.odd_data import odd_log_lines
-from tests.support import contents
+from tests.support import contents, rows_of
 
 
 @pytest.fixture
@@ -102,3 +103,53 @@ def test_sessions_that_a_stopped_run_left_waiting_are_read_and_later_folded(
 
     assert load_new_files(spark, logs, warehouse.root)["sessions"] == TableChange(inserted=1)
     assert warehouse.table("sessions").stored_rows().first().event_count == 2
+
+
+def _offer_requests(folder, users: str) -> str:
+    """A file for each user, with one request of theirs and one of a user who is in all files."""
+    for user in users:
+        requests = [event(**{"user.id": name}) for name in (user, "regular")]
+        write_lines(folder / f"{user}.jsonl", lines_of(requests))
+    return str(folder)
+
+
+def _requests_and_users(summary: DailyUsageSummary) -> list[tuple]:
+    return rows_of(summary.read().select("request_count", "active_users"))
+
+
+def test_a_backlog_rewrites_the_daily_summary_once(spark, tmp_path, two_files_a_delivery):
+    root, logs = str(tmp_path / "summary"), _offer_requests(tmp_path / "logs", "abcde")
+    summary = DailyUsageSummary(spark, root)
+    assert summary.add_new_files(logs) == {"2025-05-05"}
+    assert summary.add_new_files(logs) == set()
+    assert _requests_and_users(summary) == [(10, 6)]
+    assert Table(spark, root, USER_DAY_USAGE).history.latest().number == 1
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [
+        (Ledger, "finish"),
+        (Table, "rewrite", lambda table, *_: table.spec.name == "daily_usage"),
+        (Table, "_discard_rows"),
+    ],
+    ids=["among the deliveries", "between its tables", "while clearing"],
+)
+def test_a_stopped_backlog_counts_once_in_the_daily_summary_though_more_files_come(
+    spark, tmp_path, stop_once, stop
+):
+    summary = DailyUsageSummary(spark, str(tmp_path / "summary"))
+    stop_once(*stop)
+    with pytest.raises(InterruptedError):
+        summary.add_new_files(_offer_requests(tmp_path / "logs", "ab"))
+    summary.add_new_files(_offer_requests(tmp_path / "logs", "c"))
+    assert _requests_and_users(summary) == [(6, 4)]
+
+
+def test_a_rebuild_discards_the_sums_that_a_stopped_backlog_left(spark, tmp_path, stop_once):
+    summary, logs = DailyUsageSummary(spark, str(tmp_path)), _offer_requests(tmp_path / "logs", "a")
+    stop_once(Table, "rewrite")
+    with pytest.raises(InterruptedError):
+        summary.add_new_files(logs)
+    summary.rebuild(frame(spark, "api_requests", [{}]))
+    assert summary.add_new_files(logs) == set() and _requests_and_users(summary) == [(1, 1)]
