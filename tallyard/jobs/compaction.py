@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.concurrency import run_together
-from tallyard.operators.filters import distinct_dates
+from tallyard.operators.filters import distinct_dates, is_among
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import Table
 from tallyard.sources.warehouse import Warehouse
@@ -56,10 +56,12 @@ def compact_table(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> Com
         before = _totals(folders)
         is_scattered = (F.col("files") - 1) * small_file_bytes > F.col("bytes")
         dates = distinct_dates(folders.where(is_scattered), "date")
-    if not dates:
-        return Compaction(*before, *before)
-    table.compact(dates)
-    return Compaction(*before, *_totals(_folders(table)))
+        if not dates:
+            return Compaction(*before, *before)
+        table.compact(dates)
+        rewritten = is_among("date", dates)
+        untouched = folders.where(~F.coalesce(rewritten, F.lit(False)))
+        return Compaction(*before, *_totals(untouched.union(_folders(table).where(rewritten))))
 
 
 def compact_warehouse(
