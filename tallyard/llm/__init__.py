@@ -13,7 +13,8 @@ otherwise, odd input has these results:
   never look at ids, so null and repeated ids and repeated rows are just more rows.
 * Operators that compare documents (deduplication, decontamination, mixing) leave out rows with
   a null ``doc_id``, which no result could name. Rows that share a ``doc_id`` are one document:
-  they are not copies of each other, and what is found for one of them holds for all.
+  they are not copies of each other, and a verdict on one of them holds for all. Substring and
+  suffix-array deduplication cut from each of their texts only what repeats in that text.
 
 Conversation repair and chat formatting take turns of conversations, and state their own cases.
 """

@@ -41,6 +41,10 @@ _ANCHORS_PER_PASSAGE = 32
 # A text that only repeats itself may have no such anchor. It is cut after so many windows.
 _WINDOWS_PER_PASSAGE = 4096
 
+# A text's units are numbered from an origin that its hash picks, further from the next than any
+# text is long. So a place also tells which of the texts with one id it lies in.
+_ORIGIN = "shiftleft(shiftrightunsigned(xxhash64(text), 33), 32)"
+
 _PASSAGES = "route int, doc_id bigint, start bigint, length bigint, text binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -173,9 +177,8 @@ def _recurring_passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         into_passage = start - np.maximum.accumulate(np.where(opens, start, 0))
         opens |= opens_run(into_passage // _WINDOWS_PER_PASSAGE)
         joined = Runs(text[opens], start[opens], end[np.roll(opens, -1)], route[opens])
-        doc_ids = block["doc_id"].to_numpy()
-        passages = _as_passages(units, joined, search.window, doc_ids, np.zeros_like(doc_ids))
-        return pa.Table.from_batches([passages])
+        doc_ids, origins = block["doc_id"].to_numpy(), block["origin"].to_numpy()
+        return pa.Table.from_batches([_as_passages(units, joined, search.window, doc_ids, origins)])
 
     answers = _routes(blocks, search, buckets)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, _PASSAGES)
@@ -252,16 +255,24 @@ def _repeated_spans(
         passages = _split(passages.where("heavy IS NOT NULL"), search, finer_gram)
 
 
+def _spans_by_text(repeated: DataFrame) -> DataFrame:
+    """For each ``doc_id`` and ``origin``, the ``spans`` in order and from the text's own start."""
+    origin = F.shiftleft(F.shiftright("start", 32), 32)
+    span = F.struct(*((F.col(name) - origin).alias(name) for name in ("start", "end")))
+    in_order = F.sort_array(F.collect_list(span)).alias("spans")
+    return repeated.groupBy("doc_id", origin.alias("origin")).agg(in_order)
+
+
 def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """For each document: ``doc_id``, ``n_units``, ``n_removed``, ``spans`` and the rest, ``text``.
 
     The spans are the maximal removed runs, in units, each from ``start`` to before ``end``.
     """
     texts = identified(docs).select(F.col("doc_id").cast("bigint"), utf8())
+    texts = texts.withColumn("origin", F.expr(_ORIGIN))
     with staging(docs.sparkSession) as scratch:
         repeated = union_all(_repeated_spans(_recurring_passages(texts, search), search, scratch))
-        in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-        spans = scratch.keep(scratch.table(repeated.groupBy("doc_id").agg(in_order)))
+        spans = scratch.keep(scratch.table(_spans_by_text(repeated)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -287,4 +298,4 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
             )
 
     schema = f"doc_id bigint, n_units bigint, n_removed bigint, spans {_SPANS}, text binary"
-    return texts.join(spans, "doc_id", "left").mapInArrow(cut, schema)
+    return texts.join(spans, ["doc_id", "origin"], "left").mapInArrow(cut, schema)

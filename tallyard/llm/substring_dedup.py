@@ -54,8 +54,9 @@ def remove_repeated_words(
 
     Returns for each document ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` of
     word numbers, and the remaining ``text`` with its own white space. A null text gives an empty
-    one. Rows without a ``doc_id`` are left out, rows that share one are cut alike, other columns
-    are not read, and no rows give no rows.
+    one. Rows without a ``doc_id`` are left out, and repeated rows are cut alike. Different texts
+    with one id are parts of a document, in the order of their hashes, and each loses only its own
+    repeats. Other columns are not read, and no rows give no rows.
     """
     find = partial(_repeating_windows, window=min_words)
     search = RepeatSearch(

@@ -43,8 +43,9 @@ def remove_repeated_bytes(
 
     Returns for each document ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` of
     byte offsets, and the remaining ``text``. That is binary, because a cut can fall inside a
-    character. A null text gives an empty one. Rows without a ``doc_id`` are left out, rows that
-    share one are cut alike, other columns are not read, and no rows give no rows.
+    character. A null text gives an empty one. Rows without a ``doc_id`` are left out. Rows that
+    share one are not earlier than each other, and each loses only its own repeats. Other columns
+    are not read, and no rows give no rows.
     """
     find = partial(_repeating_windows, window=min_bytes, batch_size=batch_bytes)
     search = RepeatSearch(

@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
 
-def test_what_is_found_for_one_row_holds_for_all_with_its_id(spark):
+def test_each_deduplication_takes_the_rows_of_an_id_as_one_document(spark):
     article = prose(1, 30)
     rows = [(1, article), (2, article), (2, "short one"), (3, "short one")]
     docs = documents(spark, rows).selectExpr("int(doc_id) AS doc_id", "text")
@@ -27,11 +27,30 @@ def test_what_is_found_for_one_row_holds_for_all_with_its_id(spark):
         drop_near_duplicates,
     )
     words, in_bytes, lines, whole = run_together(spark, {op: left(op) for op in operators}).values()
-    assert words == in_bytes == [(1, article), (2, ""), (2, ""), (3, "short one")]
+    assert words == in_bytes == [(1, article), (2, ""), (2, "short one"), (3, "short one")]
     assert lines == [(1, article), (2, article.split("\n")[0]), (2, "short one"), (3, "")]
     assert whole == [(1, article)]
 
 
+def test_each_text_of_an_id_loses_only_its_own_repeats(spark):
+    old, new, twice = (" ".join(f"{word}{n}" for n in range(30)) for word in ("old", "new", "both"))
+    texts = [f"{old} {new}", f"{old} {new}", f"{twice} {old}", twice, None]
+    docs = documents(spark, [(1, old), *((2, text) for text in texts)])
+
+    def left(cut) -> list[str]:
+        rows = rows_of(cut.where("doc_id = 2").selectExpr("string(text)"))
+        return sorted(text.strip() for (text,) in rows)
+
+    operators = {
+        "words": lambda: left(remove_repeated_words(docs, shard_words=25)),
+        "bytes": lambda: left(remove_repeated_bytes(docs, shard_bytes=100)),
+    }
+    assert run_together(spark, operators) == {
+        "words": ["", "", twice, new, new],
+        "bytes": ["", twice, twice, new, new],
+    }
+
+
 def test_a_mixture_uses_the_row_of_the_source_that_was_placed(spark):
     rows = [(i, f"{source} {i}", source) for i in range(20) for source in ("web", "books")]
     docs = literal_rows(spark, rows, "doc_id bigint, text string, source string")
