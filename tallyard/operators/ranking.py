@@ -1,8 +1,8 @@
-"""Top-k lists and global row numbers."""
+"""Top-k lists, global row numbers and batches of bounded size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyard.sources.scratch import materialize
@@ -22,18 +22,22 @@ def leaderboard(
     return placed.where(F.col("place") <= top_n).orderBy(*by, "place")
 
 
+def _numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in order, each with its ``_range`` and a ``_number`` that counts up within it.
+
+    They are written out because range boundaries are sampled, and could differ a second time.
+    """
+    marks = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(marks))
+
+
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's zero-based ``position`` in a total order, and the overall ``row_count``.
 
     The rows are range-partitioned and numbered within each partition. Only the partitions'
-    sizes pass through a single task, to become offsets. The numbered rows are written out
-    because range boundaries are sampled and could differ if they were computed twice.
+    sizes pass through a single task, to become offsets.
     """
-    numbered = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
-        )
-    )
+    numbered = _numbered(rows, order)
     sizes = numbered.groupBy("_range").agg(
         F.count("*").alias("size"), F.min("_number").alias("first_number")
     )
@@ -47,3 +51,29 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return numbered.join(offsets, "_range").select(
         *rows.columns, position.alias("position"), "row_count"
     )
+
+
+def with_batch(
+    rows: DataFrame, *order: Column | str, size: Column, max_rows: int, max_size: int
+) -> DataFrame:
+    """Cut ordered rows into runs, and add each one's ``batch``, counted from 0 without gaps.
+
+    A batch has at most ``max_rows`` rows, and all but its last have a total ``size`` below
+    ``max_size``. So a row of any size finds a place. A null size counts as none.
+    """
+    if min(max_rows, max_size) < 1:
+        raise ValueError("a batch needs room for a row")
+    # A row takes the larger of its two shares of a batch, and at most all of it.
+    room = max_rows * max_size
+    fitting = F.least(F.coalesce(size, F.lit(0)), F.lit(max_size)).cast("decimal(19)")
+    shares = rows.withColumn("_share", F.greatest(fitting * max_rows, F.lit(max_size)))
+
+    def taken_before(window: WindowSpec) -> Column:
+        return F.sum("_share").over(window) - F.col("_share")
+
+    numbered = _numbered(shares, order)
+    ranges = numbered.groupBy("_range").agg(F.sum("_share").alias("_share"))
+    offsets = ranges.select("_range", taken_before(Window.orderBy("_range")).alias("_offset"))
+    within = taken_before(Window.partitionBy("_range").orderBy("_number"))
+    placed = numbered.join(offsets, "_range").withColumn("_offset", F.col("_offset") + within)
+    return placed.select(*rows.columns, F.expr(f"_offset div {room} AS batch"))
