@@ -5,7 +5,8 @@ row of a fact table carries the number of the write that brought it, and keeps i
 summary only has to remember, for each table, the last write that it has counted.
 
 A step of the cursor is stored before the summary changes. If it stops midway, the same rows are
-offered under the same load id again, and they are still the same rows after any compaction.
+offered under the same load id again, and they are still the same rows after any compaction. The
+end of a step goes into a second note, so a job that dies while it writes one leaves the other.
 """
 
 import json
@@ -44,7 +45,7 @@ class _OverwrittenError(Exception):
 
 
 class LoadCursor:
-    """How far a summary has followed its tables, kept in the note at ``path``.
+    """How far a summary has followed its tables, kept in notes whose names start with ``path``.
 
     The rows of ``facts`` are summed. ``labels`` are tables that the report is only joined with, so
     that it is derived again when they change.
@@ -57,11 +58,11 @@ class LoadCursor:
         self._facts = {table.spec.name: table for table in facts}
         self._labels = {table.spec.name: table for table in labels}
         self._tables = self._facts | self._labels
-        self._path = path
+        self._begun, self._done = path, f"{path}-done"
 
     def last_step(self) -> Step | None:
-        note = files.read_note(self._summary.spark, self._path)
-        return Step(**json.loads(note)) if note else None
+        begun, done = self._read(self._begun), self._read(self._done)
+        return done if begun is None or (done and done.load_id == begun.load_id) else begun
 
     def catch_up(self) -> bool:
         """Count in the loads since the last call, or start over if rows were replaced meanwhile.
@@ -94,7 +95,8 @@ class LoadCursor:
     def _take(self, step: Step, layouts: Mapping[str, str]) -> None:
         summary = self._summary
         self._refuse_overwritten(layouts)
-        self._store(step)
+        if step != self._read(self._begun):
+            self._store(step)
         facts = (
             table.read_loads(step.after.get(name), step.through[name])
             for name, table in self._facts.items()
@@ -112,7 +114,14 @@ class LoadCursor:
         logger.info("%s has counted the loads through %s", summary.name, dict(step.through))
 
     def _store(self, step: Step) -> None:
-        files.write_note(self._summary.spark, self._path, json.dumps(asdict(step)))
+        path = self._done if step.is_done else self._begun
+        files.write_note(self._summary.spark, path, json.dumps(asdict(step)))
+
+    def _read(self, path: str) -> Step | None:
+        try:
+            return Step(**json.loads(files.read_note(self._summary.spark, path)))
+        except json.JSONDecodeError:
+            return None
 
     def _was_overwritten(self, since: Mapping[str, str]) -> bool:
         return any(table.was_overwritten_since(since[name]) for name, table in self._tables.items())

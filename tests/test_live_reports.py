@@ -150,6 +150,30 @@ def test_a_stopped_step_counts_once_though_the_table_moves_on(
     _assert_daily_usage(summary, requests)
 
 
+@pytest.mark.parametrize("note", ["cursor", "cursor-done"])
+@pytest.mark.parametrize("written", [0, 30], ids=["emptied", "cut short"])
+def test_a_job_that_dies_inside_a_note_does_not_start_over(
+    spark, requests, summary, cursor, target, rows_taken_in, monkeypatch, note, written
+):
+    requests.append(_on(spark, *["05-05"] * 5))
+    cursor.catch_up()
+    requests.append(_on(spark, "05-05"))
+    write_note = files.write_note
+
+    def dying(session, path: str, text: str = "") -> None:
+        if path != f"{target}/{note}":
+            return write_note(session, path, text)
+        write_note(session, path, text[:written])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_note", dying)
+        cursor.catch_up()
+    rows_taken_in.clear()
+    assert cursor.catch_up() and rows_taken_in == [1]
+    _assert_daily_usage(summary, requests)
+
+
 def test_rows_of_a_load_count_only_once_it_is_in_the_log(
     spark, requests, summary, cursor, stop_once
 ):
