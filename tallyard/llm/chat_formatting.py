@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.frames import staging
 from tallyard.operators.joins import look_up
-from tallyard.operators.ranking import with_position
+from tallyard.operators.ranking import with_batch
 from tallyard.sources.scratch import materialize
 
 TURNS_PER_PART = 1_000
+BYTES_PER_PART = 2**20
 EXAMPLES_PER_RUN = 250
 
+_TURN_BYTES = "bigint(octet_length(role)) + octet_length(text)"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -108,13 +111,16 @@ def _whole_conversations(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def _cut_conversations(rows: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _cut_conversations(
+    rows: DataFrame, template: ChatTemplate, max_turns: int, max_bytes: int
+) -> DataFrame:
     """Like :func:`_whole_conversations`, in parts. Only the parts' counts meet in a window."""
     with staging(rows.sparkSession) as scratch:
         # The last key spreads a crowd of equal rows over the ranges.
         salted = rows.withColumn("origin", F.spark_partition_id())
-        placed = with_position(salted, "conv_id", "turn", "role", "text", "origin")
-        blocked = placed.withColumn("block", F.expr(f"position div {turns_per_part}"))
+        order, size = ("conv_id", "turn", "role", "text", "origin"), F.expr(_TURN_BYTES)
+        placed = with_batch(salted, *order, size=size, max_rows=max_turns, max_size=max_bytes)
+        blocked = placed.withColumnRenamed("batch", "block")
         blocks = scratch.keep(scratch.table(_gathered(blocked, template, "conv_id", "block")))
 
     so_far = Window.partitionBy("conv_id").orderBy("block")
@@ -153,19 +159,20 @@ def _dealt_in_runs(parts: DataFrame) -> DataFrame:
 
 
 def _parts(
-    turns: DataFrame, template: ChatTemplate, keep_unanswered: bool, turns_per_part: int
+    turns: DataFrame, template: ChatTemplate, keep_unanswered: bool, max_turns: int, max_bytes: int
 ) -> DataFrame:
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("long_id"))
+    is_long = F.expr(f"count(*) > {max_turns} OR sum({_TURN_BYTES}) > {max_bytes} AS is_long")
+    measured = rows.groupBy(F.col("conv_id").alias("long_id")).agg(is_long)
+    long_ids = materialize(measured.where("is_long").select("long_id"))
     if long_ids.isEmpty():
         return _with_examples(_whole_conversations(rows, template), keep_unanswered)
     marked = look_up(rows, "conv_id", long_ids, "long_id")
     short, long = (marked.where(f"long_id IS {test}") for test in ("NULL", "NOT NULL"))
     whole = _with_examples(_whole_conversations(short, template), keep_unanswered)
-    cut = _with_examples(_cut_conversations(long, template, turns_per_part), keep_unanswered)
+    cut = _with_examples(_cut_conversations(long, template, max_turns, max_bytes), keep_unanswered)
     return whole.unionByName(_dealt_in_runs(cut))
 
 
@@ -174,6 +181,7 @@ def expand_examples(
     template: ChatTemplate = ChatTemplate(),
     keep_unanswered: bool = False,
     turns_per_part: int = TURNS_PER_PART,
+    bytes_per_part: int = BYTES_PER_PART,
 ) -> DataFrame:
     """One ``example`` per assistant turn, numbered from 0 of a conversation's ``n_examples``.
 
@@ -184,13 +192,14 @@ def expand_examples(
     Turns after the last reply are context to nothing. With ``keep_unanswered``, they make one more
     example, with an empty mask, so that the examples hold every turn.
 
-    No task gathers more than ``turns_per_part`` turns. The examples of a longer conversation come
+    No row gathers more than ``turns_per_part`` turns, or more than ``bytes_per_part`` bytes of
+    input before its last turn, for a turn is never cut. The examples of a longer conversation come
     in several rows, whose texts join in the order of ``part``. All others have only part 0.
     """
-    if turns_per_part < 1:
+    if min(turns_per_part, bytes_per_part) < 1:
         raise ValueError("a part needs room for a turn")
     placed = (
-        _parts(turns, template, keep_unanswered, turns_per_part)
+        _parts(turns, template, keep_unanswered, turns_per_part, bytes_per_part)
         .withColumn("example", F.expr("explode(sequence(first_example, last_example))"))
         .withColumn("reply", F.expr("get(replies, int(example - replies_before))"))
         .withColumn("turns", F.expr("slice(rendered, 1, coalesce(reply + 1, size(rendered)))"))

@@ -36,14 +36,14 @@ def _plain_examples(rows: list[chats.Turn], keep_unanswered: bool) -> dict[tuple
 
 
 @pytest.mark.parametrize("keep_unanswered", [False, True])
-@pytest.mark.parametrize("turns_per_part", [1000, 3])
+@pytest.mark.parametrize("turns_per_part, bytes_per_part", [(1000, 2**30), (3, 2**30), (1000, 90)])
 def test_each_reply_is_an_example_with_all_turns_before_it(
-    spark, monkeypatch, turns_per_part, keep_unanswered
+    spark, monkeypatch, turns_per_part, bytes_per_part, keep_unanswered
 ):
     monkeypatch.setattr("tallyard.llm.chat_formatting.EXAMPLES_PER_RUN", 4)
-    rows = chats.odd_turns()
+    rows, bounds = chats.odd_turns(), (turns_per_part, bytes_per_part)
     examples = expand_examples(
-        chats.conversations(spark, rows), ChatTemplate(), keep_unanswered, turns_per_part
+        chats.conversations(spark, rows), ChatTemplate(), keep_unanswered, *bounds
     )
     found, in_order = {}, sorted(rows_of(examples.select("*", trained_text())))
     for key, parts in groupby(in_order, lambda row: row[:3]):
@@ -66,6 +66,14 @@ def test_all_tasks_share_in_writing_the_examples_of_one_long_conversation(spark)
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_few_but_long_turns_make_no_long_row(spark):
+    role, text = "if(id % 2 = 0, 'user', 'assistant') AS role", "repeat('é', 50000) AS text"
+    examples = expand_examples(spark.range(60).selectExpr("7L conv_id", "id turn", role, text))
+    figures = (F.max(F.octet_length("text")), F.sum(F.col("loss_end") - F.col("loss_start")))
+    longest, trained = examples.agg(*figures).first()
+    assert longest < 2**20 + 101_000 and trained == 30 * 50_000
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS], ids=["default", "brackets"])
 def test_no_text_can_forge_a_turn_and_every_text_comes_back(spark, template):
     marks = (template.opens, template.separates, template.closes)
