@@ -18,7 +18,7 @@ from tallyard.jobs import directory
 from tallyard.jobs.compaction import compact_warehouse
 from tallyard.jobs.dashboard import publish_dashboard
 from tallyard.jobs.health import check_health
-from tallyard.jobs.incremental import load_new_files
+from tallyard.jobs.incremental import delivery_report, load_new_files
 from tallyard.jobs.refresh import InvalidDeliveryError, full_refresh
 from tallyard.jobs.triage import locate_parse_errors
 from tallyard.session import build_session
@@ -53,6 +53,12 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 def _print_json(value: object) -> None:
     print(json.dumps(value, indent=2))
 
@@ -72,10 +78,16 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _update(spark: SparkSession, args: Arguments) -> None:
     """Add the log files that are not loaded yet."""
-    changes = load_new_files(spark, args.logs, args.warehouse, args.namespace)
+    bounds = (args.files_per_delivery, args.bytes_per_delivery, args.max_deliveries)
+    changes = load_new_files(spark, args.logs, args.warehouse, args.namespace, *bounds)
     _print_json({table: asdict(change) for table, change in changes.items()})
 
 
+def _deliveries(spark: SparkSession, args: Arguments) -> None:
+    """List the deliveries of updates, with the rows that each fact table has taken from them."""
+    _emit(delivery_report(Warehouse(spark, args.warehouse)), args)
+
+
 def _employees(spark: SparkSession, args: Arguments) -> None:
     """Replace the employee directory with a roster, or merge the roster into it."""
     if args.merge:
@@ -211,7 +223,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, logs, roster, feed)
     load.add_argument("--reset", action="store_true", help="drop and recreate all tables first")
     load.add_argument("--on-invalid", choices=("quarantine", "keep", "fail"), default="quarantine")
-    command("update", _update, logs, feed)
+    update = command("update", _update, logs, feed)
+    update.add_argument("--files-per-delivery", type=_positive, help="files to load as one")
+    update.add_argument("--bytes-per-delivery", type=_positive, help="their size on disk")
+    update.add_argument("--max-deliveries", type=_positive, help="leave the rest to the next run")
+    command("deliveries", _deliveries, result)
     command("employees", _employees, roster).add_argument("--merge", action="store_true")
     command("stream", _stream, logs, feed, live).add_argument("--files-per-batch", type=int)
     consume = command("consume", _consume, feed, live)

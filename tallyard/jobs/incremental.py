@@ -1,5 +1,6 @@
 """Add new deliveries of log files to a warehouse, exactly once."""
 
+import logging
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
@@ -12,11 +13,14 @@ from tallyard.concurrency import run_together
 from tallyard.feed import screening
 from tallyard.feed.format import DEFAULT_NAMESPACE
 from tallyard.jobs import metrics
+from tallyard.operators.joins import union_all
 from tallyard.sources.ledger import Ledger
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.warehouse import Warehouse
 from tallyard.tables import FACT_TABLES
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableChange:
@@ -71,20 +75,57 @@ def load_delivery(
 
 
 def load_new_files(
-    spark: SparkSession, log_path: str, target: str, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession,
+    log_path: str,
+    target: str,
+    namespace: str = DEFAULT_NAMESPACE,
+    files_per_delivery: int | None = None,
+    bytes_per_delivery: int | None = None,
+    max_deliveries: int | None = None,
 ) -> dict[str, TableChange]:
     """Load the log files under ``log_path`` that the warehouse at ``target`` does not have yet.
 
     What an earlier run left unfinished is completed first. However many deliveries the files make,
     their sessions are merged once, at the end, so the tables come out as after a single delivery.
     Returns the changes to the sessions and the fact tables.
+
+    ``max_deliveries`` fits a long backlog into several runs. One that leaves deliveries for the
+    next does not merge its sessions or count them as changes, but reads show them already.
     """
     warehouse = Warehouse(spark, target)
     warehouse.create_tables()
     ledger, inserted = Ledger(spark, warehouse.root), Counter()
-    for delivery in ledger.claim(log_path):
+    deliveries = ledger.claim(log_path, files_per_delivery, bytes_per_delivery)
+    for loaded, delivery in enumerate(deliveries):
+        if loaded == max_deliveries:
+            logger.info("The next run goes on with %s", delivery.load_id)
+            sessions = TableChange()
+            break
         changes = load_delivery(warehouse, delivery.lines, delivery.load_id, "pieces", namespace)
         ledger.finish(delivery)
         inserted.update({name: changes[name].inserted for name in FACT_TABLES})
-    facts = {name: TableChange(inserted[name]) for name in FACT_TABLES}
-    return {"sessions": _fold_sessions(warehouse), **facts}
+    else:
+        sessions = _fold_sessions(warehouse)
+    return {"sessions": sessions, **{name: TableChange(inserted[name]) for name in FACT_TABLES}}
+
+
+def delivery_report(warehouse: Warehouse) -> DataFrame:
+    """Each delivery since the last refresh: its files, and the rows that each fact table took.
+
+    A table's figure is null until it has taken the delivery, so a stopped run shows how far it
+    came. Only the ledger and the tables' logs are read.
+    """
+    claims = warehouse.read("loaded_files").where("NOT finished")
+    deliveries = claims.groupBy("delivery_id").agg(
+        F.min("file_name").alias("first_file"),
+        F.max("file_name").alias("last_file"),
+        F.count("*").alias("file_count"),
+        F.sum("file_bytes").alias("file_bytes"),
+    )
+    writes = union_all(
+        warehouse.table(name).history.entries().withColumn("table_name", F.lit(name))
+        for name in FACT_TABLES
+    )
+    rows = (F.sum(F.when(F.col("table_name") == t, F.col("rows"))).alias(t) for t in FACT_TABLES)
+    taken = writes.groupBy(F.col("load_id").alias("delivery_id")).agg(*rows)
+    return deliveries.join(taken, "delivery_id", "left").orderBy("first_file")

@@ -1,27 +1,33 @@
 """The record of which log files have been loaded, which makes incremental loads exactly-once.
 
 A run compares the offered files with the ledger once. It deals the new ones, in name order, into
-deliveries of a bounded number of files, because a delivery's paths pass through the application.
+deliveries. Their files are bounded because the paths pass through the application, and their bytes
+because a delivery must fit the scratch folder and is the work that a stop can lose.
+
 That *manifest* is stored before any table changes, with a folder per delivery, so a delivery costs
 the same however long the ledger and the backlog are. A run that stopped is resumed from its
 manifest: the same files come under the same ids, and the tables' repeatable writes do the rest.
 """
 
 import json
+import logging
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.ranking import with_position
+from tallyard.operators.ranking import with_batch
 from tallyard.sources import files
 from tallyard.sources.lines import list_files, read_log_lines
 from tallyard.sources.scratch import Scratch
 from tallyard.sources.table import Table, new_load_id
 from tallyard.tables import LOADED_FILES
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_DELIVERY = 2_000
+BYTES_PER_DELIVERY = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -44,9 +50,10 @@ class Manifest:
 
 
 class Ledger:
-    """The ``loaded_files`` table under ``root``. A loaded file is assumed never to change.
+    """The ``loaded_files`` table under ``root``.
 
     It has a row for each claimed file, and a ``finished`` row for each delivery of a finished run.
+    No file is loaded twice. If one has another size than when :meth:`claim` saw it, each run warns.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -61,16 +68,20 @@ class Ledger:
         is_current = manifest and manifest.generation == self._table.history.latest().generation
         return manifest if is_current and not self._table.has_load(manifest.run_id) else None
 
-    def claim(self, log_path: str) -> Iterator[Delivery]:
+    def claim(
+        self, log_path: str, max_files: int | None = None, max_bytes: int | None = None
+    ) -> Iterator[Delivery]:
         """Yield what an earlier run left, then the files that are new under a path, in name order.
 
-        The caller must :meth:`finish` each delivery before it takes the next.
+        The caller must :meth:`finish` each delivery before it takes the next. The bounds apply to
+        the deliveries of new files, whose last file may pass ``max_bytes``.
         """
         self._table.settle()
         self._table.create()
         if manifest := self.unfinished():
             yield from self._deliveries(manifest)
-        if manifest := self._deal(log_path):
+        bounds = (max_files or FILES_PER_DELIVERY, max_bytes or BYTES_PER_DELIVERY)
+        if manifest := self._deal(log_path, *bounds):
             yield from self._deliveries(manifest)
 
     def finish(self, delivery: Delivery) -> None:
@@ -82,31 +93,50 @@ class Ledger:
         marks = {"delivery_id": F.lit(load_id), "source": F.lit(log_path), "finished": F.lit(True)}
         self._table.replace(loaded.withColumns(marks))
 
-    def _deal(self, log_path: str) -> Manifest | None:
-        """Store the manifest of the files under a path that the ledger lacks, if there are any."""
-        offered, counted = list_files(self._spark, log_path), Observation()
+    def _new_files(self, log_path: str, scratch: Scratch) -> DataFrame | None:
+        """The files under a path that the ledger lacks, if there are any."""
+        known = self._table.read().selectExpr(
+            "file_name", "file_bytes AS claimed_bytes", "true AS is_known"
+        )
+        offered = list_files(self._spark, log_path).join(known, "file_name", "left")
+        news = offered.where("is_known IS NULL OR file_bytes != claimed_bytes")
+        counted = Observation()
+        figures = (
+            "count_if(is_known IS NULL) AS new",
+            "count(is_known) AS changed",
+            "min(if(is_known, file_name, NULL)) AS example",
+        )
+        written = scratch.table(news.observe(counted, *map(F.expr, figures)))
+        if counted.get["changed"]:
+            warning = "%(changed)d loaded file(s) changed and are not read again: first %(example)s"
+            logger.warning(warning, counted.get)
+        if not counted.get["new"]:
+            return None
+        return written.where("is_known IS NULL").select("file_name", "file_bytes")
+
+    def _deal(self, log_path: str, max_files: int, max_bytes: int) -> Manifest | None:
+        """Store the manifest of the new files under a path, if there are any."""
         with Scratch(self._spark) as scratch:
-            unknown = offered.join(self._table.read(), "file_name", "left_anti")
-            new = scratch.table(unknown.observe(counted, F.count("*").alias("files")))
-            if not counted.get["files"]:
+            if (new := self._new_files(log_path, scratch)) is None:
                 return None
-            dealt = with_position(new, "file_name").selectExpr(
-                "file_name", f"position div {FILES_PER_DELIVERY} AS delivery"
-            )
-            writer = dealt.write.options(**files.WHOLE_FOLDER)
-            writer.parquet(self._folder, "overwrite", "delivery")
-
-        deliveries = -(-counted.get["files"] // FILES_PER_DELIVERY)
+            dealt = with_batch(
+                new, "file_name", size=F.col("file_bytes"), max_rows=max_files, max_size=max_bytes
+            ).withColumnRenamed("batch", "delivery")
+            last = Observation()
+            writer = dealt.observe(last, F.max("delivery").alias("delivery")).write
+            writer.options(**files.WHOLE_FOLDER).parquet(self._folder, "overwrite", "delivery")
+
+        deliveries = last.get["delivery"] + 1
         generation = self._table.history.latest().generation
         manifest = Manifest(new_load_id(), log_path, deliveries, generation)
         files.write_note(self._spark, f"{self._folder}/_MANIFEST", json.dumps(asdict(manifest)))
         return manifest
 
     def _deliveries(self, manifest: Manifest) -> Iterator[Delivery]:
-        reader = self._spark.read.schema("file_name string, delivery bigint")
+        reader = self._spark.read.schema("file_name string, file_bytes bigint, delivery bigint")
         load_id = F.concat_ws("-", F.lit(manifest.run_id), F.col("delivery").cast("string"))
         known = [load_id.alias("delivery_id"), F.lit(manifest.source).alias("source")]
-        claims = reader.parquet(self._folder).select("file_name", *known)
+        claims = reader.parquet(self._folder).select("file_name", "file_bytes", *known)
         self._table.append(claims.withColumn("finished", F.lit(False)), f"{manifest.run_id}-claims")
 
         for number in range(manifest.deliveries):

@@ -110,11 +110,15 @@ def read_log_lines(
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each file under a path, without reading any text."""
+    """The ``file_name`` and ``file_bytes`` of each file under a path, without reading any text.
+
+    The files of an archive have no known size.
+    """
     if is_archive(path):
-        return read_lines(spark, path).select("file_name").distinct()
+        names = read_lines(spark, path).select("file_name").distinct()
+        return names.withColumn("file_bytes", F.lit(None).cast("bigint"))
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_name"))
+    return files.selectExpr("_metadata.file_path AS file_name", "length AS file_bytes")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

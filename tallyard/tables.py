@@ -192,6 +192,7 @@ LOADED_FILES = TableSpec(
         "delivery_id": "string",
         "source": "string",
         "file_name": "string",
+        "file_bytes": "bigint",
         "finished": "boolean",
         "recorded_at": "timestamp",
     },

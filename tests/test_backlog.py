@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tallyard import Warehouse
-from tallyard.jobs.incremental import TableChange, load_new_files
+from tallyard.jobs.incremental import TableChange, delivery_report, load_new_files
 from tallyard.jobs.summaries import USER_DAY_USAGE, DailyUsageSummary
 from tallyard.sources import ledger as ledger_module
 from tallyard.sources.ledger import Ledger
@@ -28,10 +28,10 @@ def _offer(folder, names: str) -> str:
     return str(folder)
 
 
-def _take(ledger: Ledger, logs: str, count: int | None = None) -> list[str]:
+def _take(ledger: Ledger, logs: str, count: int | None = None, **bounds) -> list[str]:
     """Finish so many deliveries, or all, and return the lines of each."""
     taken = []
-    for delivery in itertools.islice(ledger.claim(logs), count):
+    for delivery in itertools.islice(ledger.claim(logs, **bounds), count):
         taken.append("".join(sorted(row.line for row in delivery.lines.collect())))
         ledger.finish(delivery)
     return taken
@@ -77,6 +77,39 @@ def test_a_stopped_run_resumes_its_manifest_before_files_that_came_later(
     assert ledger.unfinished() is None and _take(ledger, logs) == []
 
 
+def test_large_files_make_short_deliveries(spark, tmp_path):
+    ledger, logs = Ledger(spark, str(tmp_path / "root")), _offer(tmp_path / "logs", "defgh")
+    for name, size in {"a": 5000, "b": 50, "c": 50}.items():
+        write_lines(tmp_path / "logs" / name, [name, *[""] * (size - 2)])
+    assert _take(ledger, logs, max_files=4, max_bytes=100) == ["a", "bc", "defg", "h"]
+
+
+def test_a_loaded_file_that_grows_is_reported_and_not_loaded_again(spark, tmp_path, caplog):
+    ledger, logs = Ledger(spark, str(tmp_path / "root")), _offer(tmp_path / "logs", "ab")
+    assert _take(ledger, logs) == ["ab"] and _take(ledger, logs) == []
+    assert "changed" not in caplog.text
+
+    write_lines(tmp_path / "logs" / "b", ["b", "more"])
+    assert _take(ledger, _offer(tmp_path / "logs", "c")) == ["c"]
+    assert "1 loaded file(s) changed" in caplog.text and "logs/b" in caplog.text
+
+
+def test_a_backlog_may_be_spread_over_runs_and_shows_how_far_it_is(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    logs = _offer_requests(tmp_path / "logs", "abc")
+
+    def run() -> tuple:
+        bounds = {"files_per_delivery": 2, "max_deliveries": 1}
+        changes = load_new_files(spark, logs, warehouse.root, **bounds)
+        report = delivery_report(warehouse).select("file_count", "api_requests", "api_errors")
+        return changes["sessions"], warehouse.read("sessions").first().event_count, rows_of(report)
+
+    assert run() == (TableChange(), 4, [(2, 4, 0), (1, None, None)])
+    assert run() == (TableChange(inserted=1), 6, [(2, 4, 0), (1, 2, 0)])
+    assert warehouse.read("api_requests").count() == 6
+    assert Ledger(spark, warehouse.root).unfinished() is None
+
+
 def test_a_refresh_discards_an_unfinished_manifest(spark, tmp_path, two_files_a_delivery):
     ledger, logs = Ledger(spark, str(tmp_path / "root")), _offer(tmp_path / "logs", "abc")
     _take(ledger, logs, 1)
