@@ -6,6 +6,7 @@ what it finds there afterwards. The dataset itself never changes.
 
 import datetime
 import logging
+import math
 from contextlib import suppress
 from functools import partial
 
@@ -16,7 +17,7 @@ from tallyard.concurrency import run_together
 from tallyard.jobs import directory, sessions
 from tallyard.jobs.dashboard import publish_dashboard
 from tallyard.jobs.health import check_health
-from tallyard.jobs.incremental import load_new_files
+from tallyard.jobs.incremental import delivery_report, load_new_files
 from tallyard.jobs.refresh import InvalidDeliveryError, OnInvalid, full_refresh, load_summary
 from tallyard.jobs.summaries import DailyUsageSummary, write_activity_sketches
 from tallyard.jobs.triage import split_events
@@ -24,7 +25,8 @@ from tallyard.operators.filters import is_among
 from tallyard.plans.dataset import Dataset
 from tallyard.reports import engagement, inventory, people
 from tallyard.sources import exports
-from tallyard.sources.lines import read_log_lines
+from tallyard.sources.ledger import FILES_PER_DELIVERY
+from tallyard.sources.lines import list_files, read_log_lines
 from tallyard.sources.literals import literal_rows
 from tallyard.sources.scratch import new_folder
 from tallyard.sources.table import TableNotEmptyError
@@ -129,6 +131,19 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported.join(after, "table_name")
 
 
+def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log files as a backlog, in two runs. Shows what each delivery brought.
+
+    A delivery has a third of the files, within the usual bound. The first run ends after one, and
+    the second resumes its manifest.
+    """
+    log_path, warehouse = Dataset(spark, data_dir).log_path, _scratch_warehouse(spark)
+    third = min(math.ceil(list_files(spark, log_path).count() / 3), FILES_PER_DELIVERY)
+    load_new_files(spark, log_path, warehouse.root, files_per_delivery=third, max_deliveries=1)
+    load_new_files(spark, log_path, warehouse.root)
+    return delivery_report(warehouse).drop("delivery_id", "file_bytes")
+
+
 def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory that the roster alone gives, without incomplete and conflicting records."""
     warehouse = _scratch_warehouse(spark)

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import midnight
+from tallyard.functions.dates import midnight, utc_date
 from tallyard.jobs.compaction import compact_warehouse
 from tallyard.jobs.incremental import load_new_files
 from tallyard.jobs.refresh import full_refresh
@@ -83,6 +83,21 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SessionTable(spark, target, ingest.LIVE_SESSIONS).read().select(*SESSIONS.columns)
 
 
+def stream_recent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest sessions as a reader sees them while the streamed pieces wait to be folded in.
+
+    The raw logs are streamed into a copy of ``sessions``. Shows the sessions that then start on
+    the last seven stored dates or later, or all if no stored session has a start.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, new_folder(spark))
+    warehouse.copy_from(dataset, ["sessions"])
+    first_date = F.date_sub(F.max(utc_date("started_at")), 6).cast("string")
+    (start_date,) = dataset.read("sessions").agg(first_date).first()
+    lines = _lines(spark, data_dir)
+    ingest.start_ingest(lines, warehouse.root, with_sessions=True).awaitTermination()
+    return warehouse.read("sessions", start_date).select(*SESSIONS.columns)
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per body, how many events are left without their copies, and how many have no id."""
     target = new_folder(spark)
