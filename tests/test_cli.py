@@ -38,6 +38,22 @@ def test_load_then_ask(spark, tmp_path, capsys):
     assert (spend.practice, spend.total_tokens) == ("Data", 15)
 
 
+def test_an_update_stops_after_so_many_deliveries_and_lists_the_rest(spark, tmp_path, capsys):
+    for name in "ab":
+        write_lines(tmp_path / "logs" / name, lines_of([event()]))
+    root, listed = str(tmp_path / "warehouse"), str(tmp_path / "listed")
+    update = ["update", root, "--logs", str(tmp_path / "logs"), "--bytes-per-delivery", "1"]
+    assert main([*update, "--max-deliveries", "1"], spark) == 0
+    assert json.loads(capsys.readouterr().out)["api_requests"]["inserted"] == 1
+
+    assert main(["deliveries", root, "--output", listed], spark) == 0
+    found = {(row.file_bytes, row.api_requests) for row in spark.read.parquet(listed).collect()}
+    size = (tmp_path / "logs" / "a").stat().st_size
+    assert found == {(size, 1), (size, None)}
+    with pytest.raises(SystemExit):
+        main([*update, "--max-deliveries", "0"], spark)
+
+
 def test_a_copy_remembers_its_files_and_takes_a_roster(spark, tmp_path, capsys):
     def run(*arguments) -> dict:
         assert main(list(map(str, arguments)), spark) == 0
