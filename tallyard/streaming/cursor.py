@@ -11,7 +11,7 @@ end of a step goes into a second note, so a job that dies while it writes one le
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
@@ -24,6 +24,9 @@ from tallyard.sources.table import Table, new_load_id
 
 logger = logging.getLogger(__name__)
 
+# Bounds the log entries that a step names, and what a stop costs a summary that is far behind.
+WRITES_PER_STEP = 1_000
+
 
 @dataclass(frozen=True)
 class Step:
@@ -40,6 +43,16 @@ class Step:
     is_done: bool = False
 
 
+def _steps_on(last: Step, goal: Mapping[str, int]) -> Iterator[Step]:
+    """The steps that are left up to the ``goal`` of each table, an unfinished last one first."""
+    if not last.is_done:
+        yield last
+    while (after := last.through) != goal:
+        through = {name: min(goal[name], after.get(name, 0) + WRITES_PER_STEP) for name in goal}
+        last = Step(last.editions, after, through)
+        yield last
+
+
 class _OverwrittenError(Exception):
     """Files were overwritten while they were read, so rows may be missing or doubled."""
 
@@ -67,8 +80,8 @@ class LoadCursor:
     def catch_up(self) -> bool:
         """Count in the loads since the last call, or start over if rows were replaced meanwhile.
 
-        Loads may go on beside this. If a table is being compacted or refreshed, nothing that was
-        read is counted and the result is false. Call again when that write is in the table's log.
+        Loads may go on beside this. If a table is being compacted or refreshed, the step under way
+        is not counted and the result is false. Call again when that write is in the table's log.
         """
         latest = {name: table.history.latest() for name, table in self._tables.items()}
         editions = {name: latest[name].edition for name in self._facts}
@@ -76,12 +89,8 @@ class LoadCursor:
         layouts = {name: write.layout for name, write in latest.items()}
 
         last = self.last_step()
-        if last is None or last.editions != editions:
-            steps = [Step(editions, {}, numbers)]
-        else:
-            steps = [] if last.is_done else [last]
-            if last.through != numbers:
-                steps.append(Step(editions, last.through, numbers))
+        starts_over = last is None or last.editions != editions
+        steps = [Step(editions, {}, numbers)] if starts_over else _steps_on(last, numbers)
         try:
             for step in steps:
                 self._take(step, layouts)

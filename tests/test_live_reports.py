@@ -174,6 +174,23 @@ def test_a_job_that_dies_inside_a_note_does_not_start_over(
     _assert_daily_usage(summary, requests)
 
 
+def test_a_report_that_is_far_behind_keeps_the_steps_it_took_before_a_stop(
+    spark, requests, summary, cursor, rows_taken_in, stop_once, monkeypatch
+):
+    monkeypatch.setattr("tallyard.streaming.cursor.WRITES_PER_STEP", 2)
+    requests.append(_on(spark, "05-05"))
+    cursor.catch_up()
+    for date in ("05-05", "05-06", "05-05", "05-07", "05-06"):
+        requests.append(_on(spark, date))
+    stop_once(LoadCursor, "_take", lambda _, step, __: step.after["api_requests"] == 3)
+    with pytest.raises(InterruptedError):
+        cursor.catch_up()
+
+    rows_taken_in.clear()
+    assert cursor.catch_up() and rows_taken_in == [2, 1]
+    _assert_daily_usage(summary, requests)
+
+
 def test_rows_of_a_load_count_only_once_it_is_in_the_log(
     spark, requests, summary, cursor, stop_once
 ):
