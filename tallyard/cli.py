@@ -174,7 +174,9 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the fact tables as JSONL log batches and the directory as CSV."""
     warehouse = Warehouse(spark, args.warehouse)
     facts = warehouse.read_facts(args.start_date, args.end_date)
-    exports.write_log_batches(facts, f"{args.target}/logs", namespace=args.namespace)
+    exports.write_log_batches(
+        facts, f"{args.target}/logs", namespace=args.namespace, compression=args.compression
+    )
     exports.write_employees_csv(warehouse.read("employees"), f"{args.target}/roster")
 
 
@@ -252,7 +254,14 @@ def _parser() -> argparse.ArgumentParser:
     command("copy", _copy).add_argument("--source", required=True, help="folder to copy from")
     command("health", _health)
     command("dashboard", _dashboard, dates, result).add_argument("target")
-    command("export", _export, dates, feed).add_argument("target")
+    export = command("export", _export, dates, feed)
+    export.add_argument("target")
+    export.add_argument(
+        "--compression",
+        choices=("gzip", "none"),
+        default=exports.LOG_COMPRESSION,
+        help="of the log files",
+    )
     query = command("query", _query, dates, result)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("--top-n", type=int, help="length of a top list")

@@ -63,25 +63,33 @@ def _batch_opening(row: Column) -> Column:
 
 
 def _table_text(rows: DataFrame, table: str, batch_size: int, namespace: str) -> DataFrame:
-    """One piece per row, in time order within each input split, and one that ends the split.
+    """One piece per row, in time order within each batch, and one that ends each input split.
+
+    Batches are filled day by day and session by session. A session's long ids then recur close
+    together and compress well, however many sessions were open at once.
 
     Sorting by all columns makes a retried task number its rows the same way.
     """
     row, number = F.col("row"), F.col("number")
+    time = row["timestamp"]
     place_in_split = number.bitwiseAND(2**33 - 1)
+    batch_start = place_in_split - place_in_split % batch_size
     with_one_ending = F.when(place_in_split == 0, F.array(row, F.lit(None))).otherwise(F.array(row))
     numbered = (
         rows.select(F.struct(*FACT_TABLES[table].columns).alias("row"))
         .withColumn("number", F.monotonically_increasing_id())
         .select(F.explode(with_one_ending).alias("row"))
-        .sortWithinPartitions(F.asc_nulls_last(row["timestamp"]), row)
+        .withColumn("date", utc_date(time))
+        .sortWithinPartitions(F.asc_nulls_last("date"), row["session_id"], row)
+        .select(row, F.monotonically_increasing_id().alias("number"))
+        .sortWithinPartitions(batch_start, F.asc_nulls_last(time), number)
         .withColumn("number", F.monotonically_increasing_id())
     )
 
     table_digit = F.lit(str(list(FACT_TABLES).index(table) + 1))
     entry = F.struct(
         F.concat(table_digit, F.lpad(number.cast("string"), _ENTRY_ID_DIGITS - 1, "0")).alias("id"),
-        F.unix_millis(row["timestamp"]).alias("timestamp"),
+        F.unix_millis(time).alias("timestamp"),
         _message(row, table, namespace).alias("message"),
     )
     lead = (

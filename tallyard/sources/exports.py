@@ -13,6 +13,9 @@ from tallyard.feed.roster import CSV_OPTIONS, CSV_SCHEMA
 from tallyard.sources.files import own_output
 from tallyard.tables import ROSTER_COLUMNS
 
+# Log text repeats its keys and ids in every entry, so it is many times the size of the tables.
+LOG_COMPRESSION = "gzip"
+
 # Naming the line separator stops the reader from rewriting carriage returns inside fields.
 _CSV_FILES = {**CSV_OPTIONS, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
@@ -22,10 +25,13 @@ def write_log_batches(
     folder: str,
     batch_size: int = MAX_BATCH_SIZE,
     namespace: str = DEFAULT_NAMESPACE,
-    compression: str | None = None,
+    compression: str | None = LOG_COMPRESSION,
 ) -> None:
     """Write the rows of the given fact tables as JSONL files with one log batch per line.
 
+    The files are gzipped, and the loads read them directly. ``compression="none"`` gives plain
+    text. Entries are in time order within a batch, but not from one batch to the next.
+
     The format keeps times to the millisecond and leaves nulls out, so when the files are loaded
     again, a null number comes back as its column's default.
     """

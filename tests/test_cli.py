@@ -1,5 +1,6 @@
 """The command line, from raw files that are made up for the test to a report."""
 
+import gzip
 import json
 from unittest.mock import Mock
 
@@ -38,6 +39,15 @@ def test_load_then_ask(spark, tmp_path, capsys):
     assert (spend.practice, spend.total_tokens) == ("Data", 15)
 
 
+def test_exported_logs_are_gzipped_unless_plain_text_is_asked_for(spark, odd_dir, tmp_path):
+    def export(*options: str) -> list[bytes]:
+        assert main(["export", odd_dir, str(tmp_path), *options], spark) == 0
+        return [file.read_bytes() for file in sorted(tmp_path.glob("logs/part-*"))]
+
+    plain = export("--compression", "none")
+    assert plain and list(map(gzip.decompress, export())) == plain
+
+
 def test_an_update_stops_after_so_many_deliveries_and_lists_the_rest(spark, tmp_path, capsys):
     for name in "ab":
         write_lines(tmp_path / "logs" / name, lines_of([event()]))

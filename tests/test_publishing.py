@@ -1,6 +1,7 @@
 """Exports and the dashboard's published reports."""
 
 import datetime
+import gzip
 import json
 from functools import partial
 from pathlib import Path
@@ -24,6 +25,23 @@ from tests.builders import ROSTER_HEADER, day, line_frame
 from tests.support import assert_rows, rows_of
 
 
+def _gzipped_lines(folder: Path) -> list[bytes]:
+    texts = (gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))
+    return [line for text in texts for line in text.splitlines()]
+
+
+def _prompts(spark, open_sessions: int):
+    """5,000 prompts, made up for the test, in sessions of ten of which so many take turns."""
+    session = f"concat(id div {10 * open_sessions}, '-', id % {open_sessions})"
+    return spark.range(0, 5000, numPartitions=1).selectExpr(
+        f"md5({session}) AS session_id",
+        f"sha2({session}, 256) AS user_id",
+        f"concat({session}, '@example.test') AS email",
+        "timestamp_seconds(1746403200 + id) AS timestamp",
+        "int(id % 100) AS prompt_length",
+    )
+
+
 def test_exported_logs_load_back_as_the_same_rows(spark, odd_dir, tmp_path):
     facts, folder = Warehouse(spark, odd_dir).read_facts(), str(tmp_path / "logs")
     write_log_batches({"api_errors": facts["api_errors"]}, folder)
@@ -39,7 +57,7 @@ def test_exported_logs_load_back_as_the_same_rows(spark, odd_dir, tmp_path):
 
 def test_exported_batches_are_short_ordered_and_dated_by_the_first_entry(spark, odd_dir, tmp_path):
     write_log_batches(Warehouse(spark, odd_dir).read_facts(), str(tmp_path))
-    lines = [line for file in tmp_path.glob("part-*") for line in file.read_bytes().splitlines()]
+    lines = _gzipped_lines(tmp_path)
     ids = []
     for batch in map(json.loads, lines):
         times = [entry["timestamp"] for entry in batch["logEvents"]]
@@ -53,6 +71,30 @@ def test_exported_batches_are_short_ordered_and_dated_by_the_first_entry(spark,
     assert len(ids) == len(set(ids)) > 400
 
 
+def test_an_export_stays_small_however_many_sessions_are_open_at_once(spark, tmp_path):
+    def size(open_sessions: int, **options: str) -> int:
+        prompts = _prompts(spark, open_sessions)
+        write_log_batches({"user_prompts": prompts}, str(tmp_path), **options)
+        return sum(file.stat().st_size for file in tmp_path.glob("part-*"))
+
+    quiet, busy, plain = size(1), size(500), size(500, compression="none")
+    assert busy < plain / 10
+    assert busy < 1.25 * quiet
+
+
+@pytest.mark.parametrize("batch_size", [1, 7, 10])
+def test_overlapping_sessions_are_exported_in_full_ordered_batches(spark, tmp_path, batch_size):
+    write_log_batches({"user_prompts": _prompts(spark, 500)}, str(tmp_path), batch_size)
+    batches = [
+        [entry["timestamp"] for entry in json.loads(line)["logEvents"]]
+        for line in _gzipped_lines(tmp_path)
+    ]
+    assert {len(times) for times in batches[:-1]} == {batch_size}
+    assert all(times == sorted(times) for times in batches)
+    seconds = sorted(time // 1000 for times in batches for time in times)
+    assert seconds == list(range(1746403200, 1746403200 + 5000))
+
+
 def test_the_roster_load_reads_an_exported_directory(spark, sample_dir, tmp_path):
     employees = Warehouse(spark, sample_dir).read("employees").drop("created_at")
     write_employees_csv(employees.repartition(3), str(tmp_path))
